@@ -1,5 +1,6 @@
 """Advancing the stored type 2 histories. A run that stops leaves the earlier history intact."""
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
@@ -34,6 +35,32 @@ class SnapshotRun:
     open_versions: int
 
 
+class Snapshot:
+    """A table's staged state ``compared`` with its stored ``history``; a dry run until recorded.
+
+    States between two snapshots go unrecorded, and the version of a deleted row stays open.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: SourceTable,
+        raw: DataFrame,
+        run_at: datetime | None = None,
+    ):
+        self._key = table.key
+        self._recorded_at = moment(run_at or datetime.now(UTC))
+        self.history = warehouse.gold(snapshot_name(table))
+        current = current_state(raw, table).where(f"{table.key} is not null")
+        schema = schema_of(scd2.open_versions(current, table.key, self._recorded_at))
+        self.compared = scd2.compare_with_history(current, self.history.read(schema), table.key)
+
+    def record(self) -> Table:
+        """Write the versions that close or open, creating the history if there is none."""
+        changes = scd2.snapshot_changes(self.compared, self._key, self._recorded_at)
+        return self.history.upsert(changes, MergeRule([self._key, "valid_from"]))
+
+
 def snapshot_name(table: SourceTable) -> str:
     return f"{table.name}_snapshot"
 
@@ -42,32 +69,19 @@ def advance_histories(
     warehouse: Warehouse, raw: RawLogs, run_at: datetime | None = None
 ) -> list[SnapshotRun]:
     """The scheduled snapshot of customers and accounts; it needs no refresh before it."""
-    steps = [partial(take_snapshot, warehouse, t, raw[t], run_at) for t in TRACKED_TABLES]
-    return together(warehouse.spark, *steps)
-
 
-def take_snapshot(
-    warehouse: Warehouse, table: SourceTable, raw: DataFrame, run_at: datetime | None = None
-) -> SnapshotRun:
-    """Record the table's staged state in its history, creating the history if there is none.
+    def advance(table: SourceTable) -> SnapshotRun:
+        snapshot = Snapshot(warehouse, table, raw[table], run_at)
+        with held(snapshot.compared, eager=False):
+            kinds = Counter(dict(snapshot.compared.groupBy("change_kind").count().collect()))
+            if kinds["new"] or kinds["changed"] or not snapshot.history.exists():
+                snapshot.record()
+        name = snapshot_name(table)
+        stored = publish_view(GOLD, name, snapshot.history.read())
+        sizes = stored.selectExpr("count(*)", "count_if(valid_to is null)").first()
+        return SnapshotRun(name, kinds.total(), kinds["new"], kinds["changed"], *sizes)
 
-    Only the versions that close or open are written. States between two snapshots go unrecorded,
-    and the version of a deleted row stays open.
-    """
-    name, key = snapshot_name(table), table.key
-    history = warehouse.gold(name)
-    recorded_at = moment(run_at or datetime.now(UTC))
-    current = current_state(raw, table).where(f"{key} is not null")
-    before = history.read(schema_of(scd2.open_versions(current, key, recorded_at)))
-    with held(scd2.compare_with_history(current, before, key)) as compared:
-        kinds = dict(compared.groupBy("change_kind").count().collect())
-        new, changed = kinds.get("new", 0), kinds.get("changed", 0)
-        if new or changed or not history.exists():
-            changes = scd2.snapshot_changes(compared, key, recorded_at)
-            history.upsert(changes, MergeRule([key, "valid_from"]))
-    after = publish_view(GOLD, name, history.read())
-    total, still_open = after.selectExpr("count(*)", "count_if(valid_to is null)").first()
-    return SnapshotRun(name, sum(kinds.values()), new, changed, total, still_open)
+    return together(warehouse.spark, *[partial(advance, table) for table in TRACKED_TABLES])
 
 
 def take_snapshot_with_deletes(
@@ -85,7 +99,7 @@ def take_snapshot_with_deletes(
 def backfill_history(
     warehouse: Warehouse, table: SourceTable, raw: DataFrame, job_runs: DataFrame
 ) -> Table:
-    """Rebuild a lost history as its schedule recorded it; ``take_snapshot`` can continue it."""
+    """Rebuild a lost history as its schedule recorded it; later snapshots continue it."""
     rebuilt = scheduled_history(raw, table, Calendar(job_runs, "snapshot"))
     return warehouse.gold(snapshot_name(table)).replace(rebuilt)
 
@@ -95,6 +109,6 @@ def store_daily_balances(
 ) -> Table:
     """Build or restate the closing balances of some days; other stored days stay as they are."""
     days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
-    # Rebalancing gives each day few files, and still splits a large day over many tasks.
-    balances = daily_balances(raw, first_day, last_day).hint("rebalance", "balance_date")
-    return warehouse.gold("daily_account_balances").replace_partitions(balances, "balance_date", days)
+    balances = daily_balances(raw, first_day, last_day)
+    target = warehouse.gold("daily_account_balances")
+    return target.replace_partitions(balances, "balance_date", days)

@@ -86,9 +86,7 @@ def merge_fact(
     """
     fact = warehouse.gold("fct_transactions")
     if fact.exists():
-        mark = marts.high_water_mark(fact.read())
-        since = mark + 1 if lookback is None else mark - lookback // timedelta(milliseconds=1)
-        raw = raw.where(F.col("source_ts_ms") >= since)
+        raw = marts.above_mark(raw, marts.high_water_mark(fact.read()), lookback)
     changes = marts.fct_transactions(raw, accounts)
     if lookback is not None:
         changes = changes.where("transaction_id is not null")

@@ -36,7 +36,8 @@ def _insert_into(warehouse: Warehouse, table: SourceTable, requests: DataFrame)
     with ExitStack() as holding:
         judged = screen_inserts(requests, table, existing)
         for column, verdict in unique.items():
-            judged = refuse_taken(holding.enter_context(held(judged)), existing[table], column, verdict)
+            holding.enter_context(held(judged))
+            judged = refuse_taken(judged, existing[table], column, verdict)
         judged = judged.fillna({"verdict": "accepted"})
         judged = judged.withColumn("accepted", F.expr("verdict = 'accepted'"))
         judged.write.partitionBy("accepted").parquet(folder)

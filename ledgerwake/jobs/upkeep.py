@@ -1,4 +1,4 @@
-"""Upkeep of the raw tables. Run these while no load is running: a table has one writer at a time."""
+"""Upkeep of the raw tables. Run these between loads: a table has one writer at a time."""
 
 from datetime import datetime
 from functools import partial

@@ -12,7 +12,7 @@ from ledgerwake.sources.warehouse import RawLogs
 
 
 def hourly_changes(raw: RawLogs, start: datetime, end: datetime) -> DataFrame:
-    """The distinct inserts, updates and deletes of each table in every hour, quiet ones included."""
+    """Each table's distinct inserts, updates and deletes in every hour, quiet ones included."""
     first_ms, end_ms = to_epoch_ms(start), to_epoch_ms(end)
     in_period = f"op != 'r' and source_ts_ms >= {first_ms} and source_ts_ms < {end_ms}"
     tallies = []

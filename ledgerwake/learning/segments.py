@@ -37,8 +37,8 @@ def learn_centres(features: DataFrame, segments: int = 5) -> DataFrame:
     if customers:
         # The start of k-means is sampled per partition. A layout that follows only from the data
         # makes reruns agree on any cluster.
-        tasks = customers // _CUSTOMERS_PER_TASK + 1
-        fixed = features.repartition(max(tasks, 4), "customer_id").sortWithinPartitions("customer_id")
+        tasks = max(4, customers // _CUSTOMERS_PER_TASK)
+        fixed = features.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
         points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(fixed)
         with held(points.select("features")) as training:
             model = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.01).fit(training)

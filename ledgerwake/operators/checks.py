@@ -27,7 +27,7 @@ class PrimaryKey:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Declares the ``relationships`` test: each non-null value is in the same column of a parent."""
+    """Declares the ``relationships`` test: each non-null value is in the parent's same column."""
 
     model: str
     column: str
@@ -45,7 +45,7 @@ class ForeignKey:
 
 
 def duplicate_values(rows: DataFrame, column: str) -> DataFrame:
-    """Each non-null ``value`` of the column that occurs more than once, with its ``occurrences``."""
+    """Each non-null ``value`` of the column that is repeated, with its ``occurrences``."""
     return _value_counts(rows, column).where("value is not null and occurrences > 1")
 
 

@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(graph: DataFrame) -> DataFrame:
     """Move the lower end of each edge to its own least neighbour."""
     least = _least_neighbours(graph).withColumnRenamed("high", "low")
-    return lookup(graph, least, ["low"]).selectExpr("high", "coalesce(least, low) as low").distinct()
+    moved = lookup(graph, least, ["low"]).selectExpr("high", "coalesce(least, low) as low")
+    return moved.distinct()
 
 
 def _small_star(graph: DataFrame) -> DataFrame:

@@ -22,15 +22,16 @@ def literal_frame(spark: SparkSession, records: Iterable[Mapping], schema: str)
 
 
 @contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
+def held(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Compute the rows once for several uses, and release them afterwards.
 
-    Their lineage is kept, so a lost executor only costs recomputation. They are computed at once,
-    which lets later joins be planned from their measured size.
+    Their lineage is kept, so a lost executor only costs recomputation. Computing them at once lets
+    joins be planned from their measured size; otherwise the first use computes them.
     """
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        if eager:
+            rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerwake.operators.frames import held
 from ledgerwake.operators.latest import latest_per_key
 from ledgerwake.operators.merge import MergeRule
-from ledgerwake.sources.tables import Table, schema_of
+from ledgerwake.sources.tables import Marks, Table, schema_of
 
 
 @contextmanager
@@ -29,28 +29,33 @@ def superseding(
     with held(latest_per_key(events, [key])) as newest:
         stored = state.read(schema_of(newest.select(kept))).join(newest, key, "left_semi")
         compared = newest.join(stored.select(key, F.struct("*").alias("old")), key, "left")
-        with held(compared.where("old is null or position > old.position")) as changes:
+        changes = compared.where("old is null or position > old.position")
+        with held(changes, eager=False):
             yield changes
             state.upsert(changes.select(kept), MergeRule([key], nulls_match=False))
 
 
-@contextmanager
-def unseen(rows: DataFrame, seen: Table, identity: Sequence[str]) -> Iterator[DataFrame]:
-    """One row for each ``identity`` that is not in ``seen`` yet; the caller appends them to it.
+def append_unseen(rows: DataFrame, seen: Table, identity: Sequence[str], marks: Marks) -> DataFrame:
+    """Append one row for each ``identity`` that ``seen`` lacks, and return those rows.
+
+    A batch that is run again appends nothing and gets the same rows back.
 
     Rows of one identity must have the same non-null ``source_ts_ms``, so that only the stored rows
     in the batch's span of time need reading. Streaming ``dropDuplicates`` would instead send all
     copies of a row to one task and keep every identity in the state store for good.
     """
-    with held(rows.dropDuplicates(list(identity))) as offered:
-        if not seen.exists():
-            yield offered
-            return
-        known = near_in_time(seen.read(), offered).selectExpr(
-            *[f"{name} as _seen_{name}" for name in identity]
-        )
-        same = F.expr(" and ".join(f"{name} <=> _seen_{name}" for name in identity))
-        yield offered.join(known.join(offered, same, "left_semi"), same, "left_anti")
+    offered = rows.dropDuplicates(list(identity))
+    if not seen.exists():
+        seen.append(offered, marks)
+    elif not seen.has_reached(marks):
+        with held(offered, eager=False):
+            known = near_in_time(seen.read(), offered).selectExpr(
+                *[f"{name} as _seen_{name}" for name in identity]
+            )
+            same = F.expr(" and ".join(f"{name} <=> _seen_{name}" for name in identity))
+            repeats = known.join(offered, same, "left_semi")
+            seen.append(offered.join(repeats, same, "left_anti"), marks)
+    return seen.last_appended()
 
 
 def near_in_time(stored: DataFrame, batch: DataFrame, margin_ms: int = 0) -> DataFrame:

@@ -1,6 +1,5 @@
 """Update, insert and delete by key."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +23,7 @@ class MergeRule:
             row. Without it the change always wins. A deleted row leaves no order behind.
     """
 
-    keys: Sequence[str]
+    keys: list[str]
     nulls_match: bool = True
     order: str | None = None
 
@@ -40,11 +39,16 @@ def merge_upsert(target: DataFrame, changes: DataFrame, rule: MergeRule) -> Data
     if rule.order:
         contested = target.join(changed_keys, same_key, "left_semi")
         # As the first column, the flag decides a tie in favour of the change.
-        sides = [contested.selectExpr("false as _new", "*"), changes.selectExpr("true as _new", "*")]
+        sides = [contested.selectExpr("0 as _new", "*"), changes.selectExpr("1 as _new", "*")]
         changes = winning_changes(union_all(sides), rule, rule.order).drop("_new")
-    if DELETED in changes.columns:
-        changes = changes.where(f"{DELETED} is not true").drop(DELETED)
-    return target.join(changed_keys, same_key, "left_anti").unionByName(changes)
+    return target.join(changed_keys, same_key, "left_anti").unionByName(without_deletes(changes))
+
+
+def without_deletes(changes: DataFrame) -> DataFrame:
+    """The rows that the changes leave behind."""
+    if DELETED not in changes.columns:
+        return changes
+    return changes.where(f"{DELETED} is not true").drop(DELETED)
 
 
 def winning_changes(changes: DataFrame, rule: MergeRule, order: str) -> DataFrame:

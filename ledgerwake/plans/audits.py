@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from ledgerwake.banking import ACCOUNTS, TRANSACTIONS
 from ledgerwake.functions.numbers import MONEY, sum_money, to_double, to_money
-from ledgerwake.functions.times import SECOND_MS, period_of_ms
+from ledgerwake.functions.times import SECOND_MS, epoch_ms, period_of_ms
 from ledgerwake.operators.joins import lookup
+from ledgerwake.operators.latest import earliest_per_key, latest_per_key
 from ledgerwake.operators.ordered import previous, row_number
 from ledgerwake.plans.events import (
     all_tables,
     along_timeline,
+    change_events,
     first_deliveries,
     keyed_events,
+    staged_events,
     typed,
 )
+from ledgerwake.plans.staging import current_state
 from ledgerwake.schema import Field, Kind, SourceTable
 from ledgerwake.sources.warehouse import RawLogs
 
@@ -62,6 +66,64 @@ def offset_gaps(raw: RawLogs) -> DataFrame:
     )
 
 
+def repeated_uploads(archive: DataFrame) -> DataFrame:
+    """The landing files that repeat an earlier file line for line, under another name.
+
+    Loads go by path and would take both. A file's content is a sum of digests of its numbered
+    lines, so no task has to hold a whole file.
+    """
+    digest = F.sha2(F.concat_ws("|", "line_no", "line_text"), 256)
+    halves = [
+        F.sum(F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(20,0)"))
+        for start in (1, 17)
+    ]
+    files = (
+        archive.withColumn("digest", digest)
+        .groupBy("file_path")
+        .agg(
+            F.max("landed_at").alias("landed_at"),
+            F.count("*").alias("lines"),
+            F.concat_ws("|", *halves).alias("content"),
+        )
+    )
+    originals = earliest_per_key(files, ["content"], "landed_at").selectExpr(
+        "content", "file_path as original_path", "landed_at as original_landed_at"
+    )
+    compared = lookup(files, originals, ["content"], "inner")
+    return compared.where("file_path != original_path").drop("content")
+
+
+def deleted_but_staged(raw: DataFrame, table: SourceTable) -> DataFrame:
+    """The keys whose last change is a delete, yet which staging and the marts still show."""
+    last = latest_per_key(change_events(raw, table), [table.key])
+    deleted = last.where("op = 'd'").selectExpr(table.key, "changed_at as deleted_at")
+    return deleted.join(current_state(raw, table, []), table.key).selectExpr(
+        f"'{table.name}' as table_name", f"{table.key} as row_id", "last_updated_at", "deleted_at"
+    )
+
+
+def late_parents(raw: RawLogs, table: SourceTable, column: str) -> DataFrame:
+    """The parents that arrived after an event which names them in ``column``, or never did."""
+    parent = table.field(column).parent
+
+    def arrivals(source: SourceTable, field: str, name: str) -> DataFrame:
+        events = staged_events(raw[source], source, [field]).where(f"{field} is not null")
+        return events.groupBy(F.col(field).alias("parent_id")).agg(
+            F.min("position.ingested_at").alias(name)
+        )
+
+    needed, came = arrivals(table, column, "needed_at"), arrivals(parent, parent.key, "arrived_at")
+    return (
+        needed.join(came, "parent_id", "left")
+        .where("arrived_at is null or arrived_at > needed_at")
+        .select(
+            F.lit(parent.name).alias("parent_table"),
+            "*",
+            (epoch_ms("arrived_at") - epoch_ms("needed_at")).alias("wait_ms"),
+        )
+    )
+
+
 def chain_breaks(raw: DataFrame, table: SourceTable) -> DataFrame:
     """The events that don't follow from their key's previous one, with the ``break_kind``.
 
@@ -73,7 +135,9 @@ def chain_breaks(raw: DataFrame, table: SourceTable) -> DataFrame:
         F.struct(*table.attributes).alias("image"),
         F.struct(*typed(table, "before", table.attributes)).alias("found"),
     )
-    chained = along_timeline(events, [table.key], seq=row_number(), prior=previous("struct(op, image)"))
+    chained = along_timeline(
+        events, [table.key], seq=row_number(), prior=previous("struct(op, image)")
+    )
     return chained.selectExpr(
         table.key,
         "seq",
@@ -164,16 +228,14 @@ def balance_reconciliation(raw: RawLogs) -> DataFrame:
     cell_ms = 2 * PAIRING_MS
     same_cell = ["account_id", "amount", "cell"]
     reach = F.expr(
-        f"""inline(array(
-                struct(source_ts_ms - {PAIRING_MS} as covered_from, bigint(null) as covered_until),
-                struct(bigint(null) as covered_from, source_ts_ms + {PAIRING_MS} as covered_until)))"""
-    )
+        f"stack(2, source_ts_ms - {PAIRING_MS}, null, null, source_ts_ms + {PAIRING_MS})"
+    ).alias("from_ms", "until_ms")
     cover = (
         bookings(raw[TRANSACTIONS])
         .select("account_id", "amount", reach)
-        .withColumn("cell", period_of_ms("coalesce(covered_from, covered_until)", cell_ms))
+        .withColumn("cell", period_of_ms("coalesce(from_ms, until_ms)", cell_ms))
         .groupBy(*same_cell)
-        .agg(F.min("covered_from").alias("covered_from"), F.max("covered_until").alias("covered_until"))
+        .agg(F.min("from_ms").alias("covered_from"), F.max("until_ms").alias("covered_until"))
     )
     moves = first_deliveries(balance_moves(raw[ACCOUNTS]), "account_id", "amount")
     located = moves.withColumn("cell", period_of_ms("source_ts_ms", cell_ms))

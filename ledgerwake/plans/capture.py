@@ -113,7 +113,8 @@ def _request_slice(requests: DataFrame) -> Column:
 
 
 def _image(names: Column, cells: Column) -> Column:
-    members = F.transform(names, lambda name, n: F.concat(F.lit('"'), name, F.lit('":'), cells[n]))
+    """A JSON object from names and their values' JSON text; cells without a name drop out."""
+    members = F.zip_with(names, cells, lambda k, v: F.concat(F.lit('"'), k, F.lit('":'), v))
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 

@@ -92,7 +92,7 @@ def deleted_customers(raw: DataFrame) -> DataFrame:
 
 
 def mark_erased(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add each raw customer row's ``customer_id``, and ``erased``: whether it is in ``customers``."""
+    """Add each raw row's ``customer_id``, and ``erased``: whether it is in ``customers``."""
     keyed = with_subject(raw.withColumn("table_name", F.lit(CUSTOMERS.name)))
     listed = customers.selectExpr("customer_id as row_id", "true as listed")
     return lookup(keyed, listed, ["row_id"]).selectExpr(

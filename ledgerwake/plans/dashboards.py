@@ -40,8 +40,9 @@ def transaction_rollup(marts: Marts) -> DataFrame:
 
 
 def customer_summary(marts: Marts, active_since: datetime) -> DataFrame:
-    """Each customer's holdings and activity; one without a completed transaction since
-    ``active_since`` is dormant.
+    """Each customer's holdings and activity.
+
+    A customer without a completed transaction since ``active_since`` is dormant.
     """
     holdings = (
         marts.dim_accounts.withColumn("balance", to_money("balance"))
@@ -90,9 +91,8 @@ def top_merchants(marts: Marts, places: int = 10) -> DataFrame:
         .withColumn("merchant_key", F.lower(F.trim("merchant")))
         .where("status = 'COMPLETED' and amount < 0")
         .where("transaction_ts is not null and merchant_key != ''")
-        .groupBy(
-            "account_id", "customer_id", "merchant_key", month_of("transaction_ts").alias("txn_month")
-        )
+        .withColumn("txn_month", month_of("transaction_ts"))
+        .groupBy("account_id", "customer_id", "merchant_key", "txn_month")
         .agg(sum_money("-amount").alias("spent"), F.count("*").alias("transactions"))
     )
     in_dollars = marts.dim_accounts.where("currency = 'USD'").select("account_id")
@@ -108,8 +108,8 @@ def top_merchants(marts: Marts, places: int = 10) -> DataFrame:
     )
     # Spark applies the limit inside each task before this window's shuffle.
     ranking = Window.partitionBy("country", "txn_month").orderBy(F.desc("spent"), "merchant_key")
-    ranked = totals.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    return ranked.select(
+    ranked = totals.withColumn("place", F.row_number().over(ranking))
+    return ranked.where(F.col("place") <= places).select(
         "country", "txn_month", "place", "merchant_key", "spent", "transactions", "customers"
     )
 

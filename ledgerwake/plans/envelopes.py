@@ -105,7 +105,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_subject(records: DataFrame) -> DataFrame:
-    """Add ``row_id``: the key of the table ``table_name`` in the after image, else in the before."""
+    """Add ``row_id``: the key of ``table_name`` in the after image, else in the before image."""
     keys = [table.key for table in TABLES]
 
     def key_in(image: str) -> Column:

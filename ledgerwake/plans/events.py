@@ -43,8 +43,9 @@ def position() -> Column:
 
 def change_digest() -> Column:
     """A SHA-256 of the op, change time and image texts: equal for all deliveries of one change."""
-    lengths = [f"coalesce(octet_length({text}), -1)" for text in ("op", "after_json", "before_json")]
-    parts = ", ".join(["source_ts_ms", *lengths, "op", "after_json", "before_json"])
+    texts = ("op", "after_json", "before_json")
+    lengths = [f"coalesce(octet_length({text}), -1)" for text in texts]
+    parts = ", ".join(["source_ts_ms", *lengths, *texts])
     return F.expr(f"unhex(sha2(concat_ws('|', {parts}), 256))")
 
 
@@ -66,7 +67,7 @@ def changed_before(raw: DataFrame, before: datetime) -> DataFrame:
 
 def all_tables(raw: RawLogs) -> DataFrame:
     """The raw tables as one, told apart by ``table_name``."""
-    return union_all(rows.withColumn("table_name", F.lit(table.name)) for table, rows in raw.items())
+    return union_all(raw[table].withColumn("table_name", F.lit(table.name)) for table in raw)
 
 
 def typed(table: SourceTable, image: str, fields: Sequence[str]) -> list[Column]:
@@ -122,8 +123,8 @@ def keyed_events(
 def first_deliveries(events: DataFrame, key: str, *carried: str | Column) -> DataFrame:
     """Reduce keyed events to one row per change, placed where it was first delivered.
 
-    Keeps the key, ``op``, ``position``, ``source_ts_ms``, ``changed_at`` and ``carried``. The images
-    cross the shuffle only as their digest.
+    Keeps the key, ``op``, ``position``, ``source_ts_ms``, ``changed_at`` and ``carried``. The
+    images cross the shuffle only as their digest.
     """
     narrow = events.select(key, "digest", "op", "position", *carried)
     times = {

@@ -35,7 +35,7 @@ def full_history(raw: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def tracked_history(raw: DataFrame, table: SourceTable, tracked: Sequence[str]) -> DataFrame:
-    """Type 2 history in which only a change of the ``tracked`` columns, or a delete, ends a version."""
+    """Type 2 history whose versions end only with a delete or a change of ``tracked`` columns."""
     values = f"if(op = 'd', null, struct({', '.join(tracked)}))"
     runs = along_timeline(
         change_events(raw, table, tracked),
@@ -74,7 +74,9 @@ def overdraft_episodes(raw: DataFrame) -> DataFrame:
             F.expr("max(next.op = 'd') filter (where not next.overdrawn) as deleted"),
         )
     )
-    outcome = F.expr("case deleted when true then 'deleted' when false then 'recovered' else 'open' end")
+    outcome = F.expr(
+        "case when deleted then 'deleted' when not deleted then 'recovered' else 'open' end"
+    )
     return episodes.withColumn("outcome", outcome).drop("deleted")
 
 

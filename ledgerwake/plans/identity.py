@@ -25,7 +25,8 @@ def identity_clusters(raw: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("hub"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    members = connected_components(lookup(known, hubs, ["contact"], "inner").select("customer_id", "hub"))
+    links = lookup(known, hubs, ["contact"], "inner").select("customer_id", "hub")
+    members = connected_components(links)
 
     followers = members.selectExpr("node as customer_id", "component as cluster_id")
     sizes = followers.groupBy("cluster_id").agg(F.expr("count(*) + 1 as cluster_size"))
@@ -44,4 +45,5 @@ def _contacts(raw: DataFrame) -> DataFrame:
     )
     email = "if(contains(email, '@'), email, null)"
     phone = f"if(length(phone) >= {MIN_PHONE_DIGITS}, phone, null)"
-    return normalized.selectExpr("customer_id", f"explode(array({email}, {phone})) as contact").distinct()
+    contacts = normalized.selectExpr("customer_id", f"explode(array({email}, {phone})) as contact")
+    return contacts.distinct()

@@ -1,6 +1,7 @@
 """The star schema: two dimensions and the transaction fact."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -82,6 +83,13 @@ def high_water_mark(fact: DataFrame) -> int:
     return fact.select(F.coalesce(epoch_ms("max(ingested_at)"), F.lit(EMPTY_MARK_MS))).first()[0]
 
 
+def above_mark(raw: DataFrame, mark_ms: int, lookback: timedelta | None = None) -> DataFrame:
+    """The raw rows strictly above the mark or, with a lookback, at most that far behind it."""
+    if lookback is None:
+        return raw.where(F.col("source_ts_ms") > mark_ms)
+    return raw.where(F.col("source_ts_ms") >= mark_ms - lookback // timedelta(milliseconds=1))
+
+
 def merge_preview(fact: DataFrame, incoming: DataFrame) -> DataFrame:
     """What merging the raw rows ``incoming`` would do to each of their transactions."""
     events = staged_events(incoming, TRANSACTIONS, ["transaction_id", "status", "amount"])

@@ -21,9 +21,10 @@ def screen_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def posted_transactions(screened: DataFrame) -> DataFrame:
     """One completed transaction per accepted posting, with the exact balances around it."""
-    accepted = screened.where("reason is null").withColumn("slice", period_of("posted_at", SLICE_MS))
+    accepted = screened.where("reason is null")
+    sliced = accepted.withColumn("slice", period_of("posted_at", SLICE_MS))
     order = ["posted_at", "posting_id"]
-    posted = scan(accepted, ["account_id"], order, "slice", net=running_sum("delta"))
+    posted = scan(sliced, ["account_id"], order, "slice", net=running_sum("delta"))
     return posted.selectExpr(
         "posting_id",
         "account_id",

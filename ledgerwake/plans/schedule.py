@@ -5,6 +5,8 @@ so the events are read once or twice however many runs there are. The windows he
 per run, and the calendar does not grow with the data.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,15 +77,6 @@ def source_freshness(raw: RawLogs, refreshes: Calendar) -> DataFrame:
 def high_water_losses(raw: DataFrame, refreshes: Calendar) -> DataFrame:
     """The transactions with an event that the fact's strict high-water mark skips."""
     dated = raw.where(IS_STAGED).where("source_ts_ms is not null")
-    earlier_runs = (
-        Window.partitionBy("job_name").orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    marks = (
-        refreshes.with_next_run(dated, "ingested_at")
-        .groupBy("job_name", "started_at")
-        .agg(F.max("source_ts_ms").alias("newest_ms"))
-        .select("started_at", F.max("newest_ms").over(earlier_runs).alias("mark_ms"))
-    )
     events = staged_events(dated, TRANSACTIONS, ["transaction_id"]).select(
         "transaction_id", "position.source_ts_ms", "position.ingested_at"
     )
@@ -93,7 +86,7 @@ def high_water_losses(raw: DataFrame, refreshes: Calendar) -> DataFrame:
                 when newest_skipped_ms > newest_merged_ms then 'stale' else 'harmless' end"""
     )
     return (
-        lookup(in_runs, marks, ["started_at"])
+        lookup(in_runs, _marks(dated, refreshes), ["started_at"])
         .withColumn("skipped", F.expr("(source_ts_ms <= mark_ms) is true"))
         .groupBy("transaction_id")
         .agg(
@@ -107,6 +100,40 @@ def high_water_losses(raw: DataFrame, refreshes: Calendar) -> DataFrame:
     )
 
 
+def lookback_coverage(raw: DataFrame, refreshes: Calendar, hours: Sequence[int]) -> DataFrame:
+    """For each candidate lookback, how many events behind their run's mark it would recover."""
+    dated = raw.where(IS_STAGED).where("source_ts_ms is not null")
+    in_runs = refreshes.with_next_run(dated, "ingested_at")
+    late = (
+        lookup(in_runs, _marks(dated, refreshes), ["started_at"], "inner")
+        .where("source_ts_ms <= mark_ms")
+        .selectExpr("mark_ms - source_ts_ms as behind_ms")
+    )
+    candidates = ", ".join(
+        f"struct({n} as lookback_hours, count_if(behind_ms <= {n * HOUR_MS}) as recovered_events)"
+        for n in hours
+    )
+    counted = late.selectExpr("count(*) as late_events", f"array({candidates}) as candidates")
+    return counted.select("late_events", F.inline("candidates")).selectExpr(
+        "lookback_hours",
+        "late_events",
+        "recovered_events",
+        "late_events - recovered_events as lost_events",
+    )
+
+
+def _marks(dated: DataFrame, refreshes: Calendar) -> DataFrame:
+    """Each run's high-water mark, ``mark_ms``: the newest change among earlier runs' events."""
+    in_order = Window.partitionBy("job_name").orderBy("started_at")
+    earlier_runs = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        refreshes.with_next_run(dated, "ingested_at")
+        .groupBy("job_name", "started_at")
+        .agg(F.max("source_ts_ms").alias("newest_ms"))
+        .select("started_at", F.max("newest_ms").over(earlier_runs).alias("mark_ms"))
+    )
+
+
 def stranded_files(archive: DataFrame, refreshes: Calendar) -> DataFrame:
     """For each archived landing file, the run that loads it if a run loads only its own date."""
     files = (

@@ -30,8 +30,8 @@ def restated_accounts(raw: DataFrame, at: datetime) -> DataFrame:
         live = live_rows(change_events(changed_before(rows, at), ACCOUNTS, fields), "account_id")
         return live.select("account_id", F.struct(*fields).alias(name))
 
-    both = states(raw, "actual").join(states(arrived(raw, before=at), "known"), "account_id", "full")
-    return both.selectExpr(
+    actual, known = states(raw, "actual"), states(arrived(raw, before=at), "known")
+    return actual.join(known, "account_id", "full").selectExpr(
         "account_id",
         "actual is not null as existed",
         *[f"actual.{name}" for name in fields],
@@ -88,7 +88,8 @@ def point_in_time(fact: DataFrame, raw: RawLogs) -> DataFrame:
     )
     fields = ["customer_id", "account_status", "balance"]
     accounts = _timeline(raw[ACCOUNTS], ACCOUNTS, fields)
-    with_account = as_of(transactions, accounts, "account_id", "transaction_ts", "account").selectExpr(
+    matched = as_of(transactions, accounts, "account_id", "transaction_ts", "account")
+    with_account = matched.selectExpr(
         *transactions.columns, *[f"account.{name} as {name}_then" for name in fields]
     )
     customers = _timeline(raw[CUSTOMERS], CUSTOMERS, ["country"])
@@ -103,7 +104,11 @@ def _timeline(raw: DataFrame, table: SourceTable, fields: Sequence[str]) -> Data
     """
     state = ", ".join(f"if(op = 'd', null, {name}) as {name}" for name in fields)
     states = change_events(raw, table, fields).selectExpr(
-        f"{table.key} as key", "op", "position", "source_ts_ms as since_ms", f"struct({state}) as state"
+        f"{table.key} as key",
+        "op",
+        "position",
+        "source_ts_ms as since_ms",
+        f"struct({state}) as state",
     )
     origins = earliest_per_key(states, ["key"]).where("op = 'r'")
     since_ever = origins.withColumn("since_ms", F.lit(to_epoch_ms(datetime.min)))

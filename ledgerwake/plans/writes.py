@@ -71,7 +71,7 @@ def screen_inserts(
 
 
 def refuse_taken(screened: DataFrame, existing: DataFrame, column: str, verdict: str) -> DataFrame:
-    """Give ``verdict`` to each passing insert whose value a row or an earlier passing insert has."""
+    """Give ``verdict`` to each passing insert whose value a row or an earlier such insert has."""
     claims = union_all(
         [screened.where("verdict is null").select(column, "request_id"), existing.select(column)]
     )
@@ -123,14 +123,16 @@ def _bound_violation(field: Field) -> Column | None:
 
     def finding(reason: str, length: str = "int(null)") -> Column:
         return F.expr(
-            f"struct('{field.name}' as column_name, '{reason}' as reason, {length} as actual_length)"
+            f"struct('{field.name}' as column_name, '{reason}' as reason, "
+            f"{length} as actual_length)"
         )
 
     if field.max_length:
         # Only strings have a length. The JSON type is looked up just for the few overlong values.
-        json_type = f"schema_of_variant(try_variant_get(try_parse_json(row_json), '$.{field.name}'))"
-        too_long = f"length({text}) > {field.max_length} and ({json_type} != 'STRING') is not true"
-        return F.when(F.expr(too_long), finding("too_long", f"length({text})"))
+        member = f"try_variant_get(try_parse_json(row_json), '$.{field.name}')"
+        is_string = F.expr(f"(schema_of_variant({member}) = 'STRING') is not false")
+        too_long = F.when(is_string, finding("too_long", f"length({text})"))
+        return F.when(F.expr(f"length({text}) > {field.max_length}"), too_long)
     if field.kind is Kind.MONEY:
         too_large = is_decimal(text) & parse_money(text).isNull()
         return F.when(~is_decimal(text), finding("not_numeric")).when(

@@ -9,6 +9,8 @@ from ledgerwake.plans.marts import Marts
 from ledgerwake.schema import Kind
 from ledgerwake.sources.exports import Export
 
+LOOKBACK_HOURS = (0, 1, 6, 24, 72, 168, 336)
+
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key on which the marts and the source database disagree."""
@@ -26,7 +28,7 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of topic offsets that never reached the raw tables."""
-    return audits.offset_gaps(Export(spark, data_dir).raw_logs())
+    return audits.offset_gaps(Export(spark, data_dir).raw_headers())
 
 
 def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,35 @@ def high_water_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.high_water_losses(export.raw_log(TRANSACTIONS), _refreshes(export))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the events that the strict mark skips each length of lookback would recover."""
+    export = Export(spark, data_dir)
+    raw = export.raw_headers()[TRANSACTIONS]
+    return schedule.lookback_coverage(raw, _refreshes(export), LOOKBACK_HOURS)
+
+
+def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and accounts that arrived after their first child, and how long it waited."""
+    raw = Export(spark, data_dir).raw_logs()
+    return union_all(
+        audits.late_parents(raw, table, field.name)
+        for table in TABLES
+        for field in table.fields
+        if field.parent
+    )
+
+
+def deleted_rows_in_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the source has deleted but the marts keep, because staging ignores deletes."""
+    raw = Export(spark, data_dir).raw_logs()
+    return union_all(audits.deleted_but_staged(rows, table) for table, rows in raw.items())
+
+
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files that were uploaded again under a new name and would load twice."""
+    return audits.repeated_uploads(Export(spark, data_dir).landing_lines())
+
+
 def stranded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files that loading only each run's date would miss, and the others' waits."""
     export = Export(spark, data_dir)
@@ -59,7 +90,7 @@ def stranded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every refresh, how many raw rows were new and how stale each table was."""
     export = Export(spark, data_dir)
-    return schedule.source_freshness(export.raw_logs(), _refreshes(export))
+    return schedule.source_freshness(export.raw_headers(), _refreshes(export))
 
 
 def _refreshes(export: Export) -> schedule.Calendar:

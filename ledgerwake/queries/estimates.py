@@ -25,7 +25,7 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the delay from change to arrival, per table and day."""
-    return sketches.arrival_lag(Export(spark, data_dir).raw_logs())
+    return sketches.arrival_lag(Export(spark, data_dir).raw_headers())
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def change_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transactions ranked by how unusual their amount, merchant and hour are for the account."""
+    """Transactions ranked by how unusual their amount, merchant and hour are for the account."""
     raw = Export(spark, data_dir).raw_logs()
     fields = ["account_id", "amount", "merchant", "transaction_ts"]
     return anomalies.anomaly_scores(

@@ -28,8 +28,8 @@ def accounts_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def _weekly_snapshots(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
     raw, warehouse = Export(spark, data_dir).raw_log(table), Warehouse.scratch(spark)
     for cutoff in dates.RUN_CUTOFFS:
-        jobs.take_snapshot(warehouse, table, arrived(raw, before=cutoff), cutoff)
-    return warehouse.gold(jobs.snapshot_name(table)).read().drop("recorded_at")
+        history = jobs.Snapshot(warehouse, table, arrived(raw, before=cutoff), cutoff).record()
+    return history.read().drop("recorded_at")
 
 
 def snapshot_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ _RECORD_COLUMNS = ("op", "row_id", "after_json", "before_json", "source_ts_ms",
 
 def initial_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every source row as a snapshot message; show each with some values of its image."""
+    sources = Export(spark, data_dir).sources_to_encode()
     folder = scratch_folder(spark, "topics")
-    capture.publish_snapshot(Export(spark, data_dir).sources(), dates.SOURCE_EXPORTED_AT, folder)
+    capture.publish_snapshot(sources, dates.SOURCE_EXPORTED_AT, folder)
     return _published(spark, folder).select(
         "topic",
         to_integer(_member("after", *[table.key for table in TABLES])).alias("row_id"),
@@ -150,7 +151,8 @@ def bronze_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     files = load.load_report(warehouse).selectExpr(
         "table_name", "1 as files", "rows_loaded", "errors_seen as rows_rejected"
     )
-    every_table = literal_frame(spark, [{"table_name": n} for n in TABLE_NAMES], "table_name string")
+    names = [{"table_name": name} for name in TABLE_NAMES]
+    every_table = literal_frame(spark, names, "table_name string")
     counts = ("files", "rows_before", "rows_loaded", "rows_rejected", "rows_after")
     return (
         union_all([every_table, before, files, stored_rows("rows_after")])

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwake.jobs import runs
+from ledgerwake.jobs.capture import publish_snapshot
 from ledgerwake.jobs.history import advance_histories
 from ledgerwake.jobs.marts import stored_marts
 from ledgerwake.operators.frames import literal_frame, union_all
 from ledgerwake.operators.joins import lookup
 from ledgerwake.plans.events import arrived
-from ledgerwake.queries.dates import RUN_CUTOFFS
+from ledgerwake.plans.marts import Marts
+from ledgerwake.queries.dates import RUN_CUTOFFS, SOURCE_EXPORTED_AT
 from ledgerwake.session import together
 from ledgerwake.sources.exports import Export
 from ledgerwake.sources.landing import LandingZone
+from ledgerwake.sources.topics import stream_stored
 from ledgerwake.sources.warehouse import Warehouse
 
 _CHANGE_TIMES = {
@@ -71,8 +74,8 @@ def deploy_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return [{"gate": gate, **asdict(step)} for step in runs.release(warehouse, gate)]
 
     releases = together(spark, *[partial(release, gate) for gate in runs.GATES])
-    records = [step for steps in releases for step in steps]
-    return literal_frame(spark, records, "gate string, step string, outcome string, row_count bigint")
+    schema = "gate string, step string, outcome string, row_count bigint"
+    return literal_frame(spark, [step for steps in releases for step in steps], schema)
 
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +84,19 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = export.seed_raw_tables(Warehouse.scratch(spark))
     backlog = LandingZone.scratch(spark).restore(export.landing_lines())
     runs.catch_up(warehouse, export.message_stream(), [backlog], raise_on_failure=False)
+    return _wide_fact(stored_marts(warehouse))
 
-    marts = stored_marts(warehouse)
+
+def bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same view of a warehouse that was started from nothing but a snapshot of the source."""
+    warehouse = Warehouse.scratch(spark)
+    sources = Export(spark, data_dir).sources_to_encode()
+    publish_snapshot(sources, SOURCE_EXPORTED_AT, warehouse.path("topics"))
+    runs.catch_up(warehouse, stream_stored(spark, warehouse.path("topics")), raise_on_failure=False)
+    return _wide_fact(stored_marts(warehouse))
+
+
+def _wide_fact(marts: Marts) -> DataFrame:
     described = ["account_type", "account_status", "balance"]
     accounts = marts.dim_accounts.select("account_id", *described)
     customers = marts.dim_customers.select("customer_id", "full_name")

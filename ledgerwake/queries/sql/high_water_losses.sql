@@ -1,18 +1,9 @@
-WITH judged AS (
-    SELECT transaction_id, source_ts_ms,
-        coalesce(source_ts_ms <= max(source_ts_ms) OVER (
-            ORDER BY started_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
-        ), false) AS skipped
-    FROM (
-        SELECT * FROM raw_events WHERE table_name = 'transactions' AND op <> 'd' AND source_ts_ms IS NOT NULL
-    ) e
-    ASOF JOIN (SELECT * FROM run_times WHERE job_name = 'refresh') r ON e.ingested_at < r.started_at
-)
 SELECT transaction_id, count(*) FILTER (skipped) AS skipped_events,
     count(*) FILTER (NOT skipped) AS merged_events,
     max(source_ts_ms) FILTER (skipped) AS newest_skipped_ms,
     max(source_ts_ms) FILTER (NOT skipped) AS newest_merged_ms,
     CASE WHEN merged_events = 0 THEN 'missing' WHEN newest_skipped_ms > newest_merged_ms THEN 'stale'
          ELSE 'harmless' END AS effect
-FROM judged WHERE transaction_id IS NOT NULL
+FROM (SELECT *, coalesce(source_ts_ms <= mark_ms, false) AS skipped FROM marked_events)
+WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id HAVING skipped_events > 0

@@ -23,9 +23,8 @@ def stream_current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fct_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact built from the raw tables and then upserted straight from the change topic."""
-    raw, warehouse = Export(spark, data_dir).raw_logs(), Warehouse.scratch(spark)
-    rebuild_dim_accounts(warehouse, current_state(raw[ACCOUNTS], ACCOUNTS))
-    tables.seed_live_fact(warehouse, raw[TRANSACTIONS])
+    warehouse = Export(spark, data_dir).seed_raw_tables(Warehouse.scratch(spark))
+    rebuild_dim_accounts(warehouse, current_state(warehouse.raw_log(ACCOUNTS), ACCOUNTS))
     replay = _message_replay(spark, data_dir)
     return play(tables.live_fact(warehouse, replay.stream), replay)
 

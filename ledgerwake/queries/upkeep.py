@@ -31,7 +31,8 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Export(spark, data_dir).seed_raw_tables(Warehouse.scratch(spark))
     erased = jobs.erase_deleted_customers(warehouse)
     filled = " + ".join(
-        f"coalesce(array_size(array_compact(map_values({image}))), 0)" for image in ("after", "before")
+        f"coalesce(array_size(array_compact(map_values({image}))), 0)"
+        for image in ("after", "before")
     )
     return (
         change_log.mark_erased(warehouse.raw_log(CUSTOMERS), erased.read())

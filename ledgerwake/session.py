@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,7 +43,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Cut the rows' lineage by writing them to shared scratch space, where they outlive executors."""
+    """Cut the rows' lineage by writing them to shared scratch space, which outlives executors."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, name)
     rows.write.parquet(folder)

@@ -40,6 +40,10 @@ class Export:
     def sources(self) -> dict[SourceTable, DataFrame]:
         return {table: self.source(table) for table in TABLES}
 
+    def sources_to_encode(self) -> dict[SourceTable, DataFrame]:
+        """The source tables, shared out over the cores for turning every row into JSON."""
+        return {table: self._read_spread(f"src_{table.name}", table.schema) for table in TABLES}
+
     def raw_log(self, table: SourceTable) -> DataFrame:
         """The loaded change events of a table."""
         return self._read_spread(f"{table.name}_raw", RAW_SCHEMA)
@@ -47,6 +51,13 @@ class Export:
     def raw_logs(self) -> RawLogs:
         return {table: self.raw_log(table) for table in TABLES}
 
+    def raw_headers(self) -> RawLogs:
+        """The raw tables without their images, for work that parses nothing."""
+        return {
+            table: self._read(f"{table.name}_raw", RAW_SCHEMA).drop("after_json", "before_json")
+            for table in TABLES
+        }
+
     def messages(self) -> DataFrame:
         """The messages on the change topics."""
         return self._read_spread("cdc_messages", MESSAGE_SCHEMA)
@@ -65,7 +76,7 @@ class Export:
 
     def write_requests(self) -> DataFrame:
         """Inserts, updates and deletes offered to the source tables."""
-        return self._read("write_requests", WRITE_REQUEST_SCHEMA)
+        return self._read_spread("write_requests", WRITE_REQUEST_SCHEMA)
 
     def job_runs(self) -> DataFrame:
         """The scheduler's calendar of refresh and snapshot runs."""
@@ -89,6 +100,8 @@ class Export:
     def _attach(self, name: str, target: Table, schema: str) -> None:
         if not FileSystem(self.spark, self.folder).exists(self.path(name)):
             raise FileNotFoundError(self.path(name))
+        if target.exists():
+            raise FileExistsError(f"{target.path} has been started already")
         target.attach(self.path(name), schema)
 
     def _read(self, name: str, schema: str) -> DataFrame:

@@ -17,13 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwake.operators.frames import literal_frame, union_all
-from ledgerwake.operators.merge import DELETED, MergeRule, merge_upsert, winning_changes
+from ledgerwake.operators.merge import (
+    DELETED,
+    MergeRule,
+    merge_upsert,
+    winning_changes,
+    without_deletes,
+)
 from ledgerwake.sources.files import FileSystem, escape_glob
 
-# An upsert stores only its changes, as a patch that readers merge in. Once the patches are this
-# large relative to the table, or this many, the next upsert rewrites the table without them.
-MAX_PATCH_SHARE = 0.25
-MAX_PATCHES = 200
+# An upsert stores only its changes, as a patch that readers merge in. The table is rewritten
+# without patches once they are too many, or large both in themselves and relative to the rest.
+MAX_PATCHES = 100
+MAX_PATCH_BYTES = 64 * 1024 * 1024
+MAX_PATCH_SHARE = 0.5
 
 _PATCH_NO = "_patch_no"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -68,7 +75,8 @@ class Version:
     @property
     def needs_rewrite(self) -> bool:
         patched = sum(patch.size for patch in self.patches)
-        return len(self.patches) >= MAX_PATCHES or patched > MAX_PATCH_SHARE * self.size
+        allowed = max(MAX_PATCH_BYTES, MAX_PATCH_SHARE * self.size)
+        return len(self.patches) > MAX_PATCHES or patched > allowed
 
 
 class Table:
@@ -120,23 +128,39 @@ class Table:
         if base.patches or base.partition_by:
             raise ValueError(f"{self.path} is merged or partitioned and takes no appended rows")
         self._require_schema(base, schema)
-        added = (self._part(folder),) if self._files.exists(folder) else ()
+        added = (self._part(folder),) if FileSystem(self.spark, folder).exists(folder) else ()
         return self._publish(base, Version(schema=schema, parts=base.parts + added), marks)
 
+    def last_appended(self) -> DataFrame:
+        """The rows that the latest ``append`` added."""
+        version = self.version()
+        return self._scan(version.parts[-1:], version.schema)
+
+    def before_last_append(self) -> DataFrame:
+        """The rows that the table had before the latest ``append``."""
+        version = self.version()
+        return self._scan(version.parts[:-1], version.schema)
+
     def upsert(self, changes: DataFrame, rule: MergeRule, marks: Marks | None = None) -> "Table":
         """Merge one change per key into the table, creating it if need be.
 
-        Usually only the changes are written, so the cost does not grow with the table.
+        The changes are computed once, and usually nothing else is read or written.
         """
-        base = self.version()
         schema = schema_of(changes.drop(DELETED))
+        base = self.version()
+        if not base.number:
+            return self.replace(without_deletes(changes), marks)
         self._require_schema(base, schema)
-        if not base.number or base.needs_rewrite or base.rule not in (None, rule):
-            target = self._rows(replace(base, schema=schema))
-            whole = Version(schema=schema, parts=(self._write(merge_upsert(target, changes, rule)),))
-            return self._publish(base, whole, marks)
+        if base.rule not in (None, rule):
+            base = self.rewrite().version()
         patch = self._write(changes.withColumn(_PATCH_NO, F.lit(len(base.patches))))
-        return self._publish(base, replace(base, patches=(*base.patches, patch), rule=rule), marks)
+        patched = replace(base, patches=(*base.patches, patch), rule=rule)
+        self._publish(base, patched, marks)
+        return self.rewrite() if patched.needs_rewrite else self
+
+    def rewrite(self) -> "Table":
+        """Store the same rows as one plain folder, which any Parquet reader can use."""
+        return self.replace(self.read())
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> "Table":
         """Replace the partitions with the given dates or numbers by ``rows``, keeping the others.
@@ -155,10 +179,11 @@ class Table:
             raise ValueError(f"rows fall outside the partitions to replace: {sorted(stray)}")
         kept = [part for part in base.parts if part.folder.rpartition("/")[2] not in replaced]
         parts = (*kept, *(self._part(f"{folder}/{name}") for name in written))
-        return self._publish(base, Version(schema=schema_of(rows), parts=parts, partition_by=column))
+        partitioned = Version(schema=schema_of(rows), parts=parts, partition_by=column)
+        return self._publish(base, partitioned)
 
     def unused_folders(self) -> list[str]:
-        """Folders that only earlier versions name, for the operator's retention policy to remove."""
+        """The folders that only earlier versions name, for a retention policy to remove."""
         names = self._files.names(f"{self.path}/versions", "*.json")
         used = [
             {part.folder for part in version.parts + version.patches}
@@ -198,7 +223,8 @@ class Table:
         return self._part(folder)
 
     def _part(self, folder: str) -> Part:
-        return Part(self._files.qualify(folder), self._files.size(folder))
+        files = FileSystem(self.spark, folder)
+        return Part(files.qualify(folder), files.size(folder))
 
     def _require_schema(self, base: Version, schema: str) -> None:
         if base.number and base.schema != schema:

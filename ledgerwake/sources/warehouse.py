@@ -12,7 +12,7 @@ from ledgerwake.session import scratch_folder
 from ledgerwake.sources.files import FileSystem, spread
 from ledgerwake.sources.tables import Table
 
-BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
+BRONZE, SILVER, GOLD, SOURCE, STATE = LAYERS = ("bronze", "silver", "gold", "source", "state")
 
 # A stored raw row also names the landing file that it came from.
 STORED_RAW_SCHEMA = f"{RAW_SCHEMA}, file_path string"
@@ -44,11 +44,11 @@ class Warehouse:
 
     def source(self, name: str) -> Table:
         """The warehouse's own copy of an operational table, which bulk writes go to."""
-        return self.table("source", name)
+        return self.table(SOURCE, name)
 
     def state(self, name: str) -> Table:
         """A table that an incremental job keeps for its own next run."""
-        return self.table("state", name)
+        return self.table(STATE, name)
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, self.path(layer, name))
@@ -81,6 +81,13 @@ class Warehouse:
         found = {name: self.table(layer, name) for name in names}
         return {name: table for name, table in found.items() if table.exists()}
 
+    def unused_folders(self) -> list[str]:
+        """The folders inside the warehouse that only earlier versions of its tables name."""
+        inside = f"{FileSystem(self.spark, self.root).qualify(self.root)}/"
+        tables = [table for layer in LAYERS for table in self.tables(layer).values()]
+        unused = [folder for table in tables for folder in table.unused_folders()]
+        return [folder for folder in unused if folder.startswith(inside)]
+
 
 def publish_view(layer: str, name: str, rows: DataFrame) -> DataFrame:
     """Let the session's SQL query the rows as ``name`` and as ``<layer>_<name>``."""

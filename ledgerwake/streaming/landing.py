@@ -9,6 +9,9 @@ from ledgerwake.functions.json_text import json_row
 from ledgerwake.plans.envelopes import decode_lines, decode_messages, landing_line
 from ledgerwake.sources.landing import LandingZone, date_of, table_of
 
+# A few hundred megabytes. Small files make every later listing and load slow.
+RECORDS_PER_FILE = 1_000_000
+
 # Broken messages land under this name, which no load reads.
 REJECTED = "_rejected"
 REJECT_SCHEMA = (
@@ -19,7 +22,7 @@ REJECT_COLUMNS = tuple(column.split()[0] for column in REJECT_SCHEMA.split(","))
 
 
 def land(
-    messages: DataFrame, zone: LandingZone, progress: str, records_per_file: int = 1_000_000
+    messages: DataFrame, zone: LandingZone, progress: str, records_per_file: int = RECORDS_PER_FILE
 ) -> DataStreamWriter:
     """Write each change message once as a JSON line, by table and UTC date of arrival.
 

@@ -16,6 +16,9 @@ from ledgerwake.sources.tables import schema_of
 from ledgerwake.sources.topics import stream_stored
 from ledgerwake.streaming.runner import LiveJob, drain
 
+# A period often comes from few tasks. Small row groups let all cores share in reading it.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 class Replay:
     """A ``stream`` over ``rows``, which appear in it unchanged, one numbered period at a time."""
@@ -25,8 +28,8 @@ class Replay:
         self._periods = periods
         self._folder = scratch_folder(spark, "replay")
         self._files = FileSystem(spark, self._folder)
-        waiting = rows.withColumn("period", period)
-        waiting.write.partitionBy("period").parquet(f"{self._folder}/waiting")
+        waiting = rows.withColumn("period", period).write.partitionBy("period")
+        waiting.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self._folder}/waiting")
         self.stream = stream_stored(spark, f"{self._folder}/arrived", schema_of(rows))
 
     @classmethod

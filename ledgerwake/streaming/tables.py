@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwake.banking import TRANSACTIONS
 from ledgerwake.functions.times import from_epoch_ms
 from ledgerwake.operators.frames import held, union_all
-from ledgerwake.operators.incremental import unseen
+from ledgerwake.operators.incremental import append_unseen
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import earliest_per_key, latest_per_key
 from ledgerwake.operators.merge import DELETED, MergeRule
@@ -44,25 +44,22 @@ def current_rows(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
     newest = latest_per_key(events, [table.key]).drop("position")
 
     def apply(changes: DataFrame, _: Marks) -> None:
-        with held(changes):
-            target.upsert(changes, MergeRule([table.key], nulls_match=False))
+        target.upsert(changes, MergeRule([table.key], nulls_match=False))
 
     writer = each_batch(newest, warehouse.progress(name), apply).outputMode("update")
     return LiveJob(writer, lambda: target.read(schema_of(newest.drop(DELETED))))
 
 
-def seed_live_fact(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Start the fact of ``live_fact`` from the raw transaction events that are loaded already."""
-    warehouse.gold("fct_transactions_live").replace(_fact_rows(warehouse, raw))
-
-
 def live_fact(warehouse: Warehouse, messages: DataFrame) -> LiveJob:
     """Upsert the transaction fact straight from a stream of messages, keeping broken ones aside.
 
-    Rows carry their event's position instead of obeying a high-water mark, so late transactions
-    get in and a batch never reads the stored fact. Owners come from the stored ``dim_accounts``.
+    The fact starts from the warehouse's raw transactions, and owners come from its stored
+    ``dim_accounts``. Rows carry their event's position instead of obeying a high-water mark, so
+    late transactions get in and a batch never reads the stored fact.
     """
     fact = warehouse.gold("fct_transactions_live")
+    if not fact.exists():
+        fact.replace(_fact_rows(warehouse, warehouse.raw_log(TRANSACTIONS)))
     rejects = warehouse.bronze("fct_transactions_live_rejects")
     decoded = decode_messages(messages.where(F.col("topic") == TRANSACTIONS.topic))
 
@@ -79,12 +76,9 @@ def live_fact(warehouse: Warehouse, messages: DataFrame) -> LiveJob:
                 lambda: keep_rejects(batch, marks),
             )
 
-    def result() -> DataFrame:
-        return fact.read(schema_of(_fact_rows(warehouse, decoded))).drop("position")
-
     lean = decoded.withColumn("msg_value", F.expr("if(reason is null, null, msg_value)"))
-    progress = warehouse.progress("fct_transactions_live")
-    return LiveJob(each_batch(lean.drop("before_json"), progress, apply), result)
+    writer = each_batch(lean.drop("before_json"), warehouse.progress("live_fact"), apply)
+    return LiveJob(writer, lambda: fact.read().drop("position"))
 
 
 def _fact_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -108,7 +102,7 @@ def live_history(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
     def apply(batch: DataFrame, _: Marks) -> None:
         with held(batch):
             reach = batch.groupBy(key).agg(F.min("position.source_ts_ms").alias("from_ms"))
-            # The last row before a key's reach stands in for all earlier ones, so it weighs its seq.
+            # The last row before a key's reach stands in for all earlier ones and weighs its seq.
             disturbed = (
                 lookup(timeline.read(schema), reach, [key], "inner")
                 .where("until_ms is null or until_ms >= from_ms")
@@ -141,13 +135,13 @@ def distinct_feed(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> L
     """Append each change once, however late a repeat comes. The feed is its own memory."""
     name = f"{table.name}_feed"
     feed = warehouse.silver(name)
-    changes = with_row_key(raw.dropna(subset=["op", "source_ts_ms"]), table).select(
-        table.key, "op", "source_ts_ms", "after_json", "before_json", change_digest().alias("digest")
+    dated = raw.dropna(subset=["op", "source_ts_ms"]).withColumn("digest", change_digest())
+    changes = with_row_key(dated, table).select(
+        table.key, "op", "source_ts_ms", "after_json", "before_json", "digest"
     )
 
-    def apply(batch: DataFrame, _: Marks) -> None:
-        with unseen(batch, feed, ["digest"]) as fresh:
-            feed.append(fresh)
+    def apply(batch: DataFrame, marks: Marks) -> None:
+        append_unseen(batch, feed, ["digest"], marks)
 
     writer = each_batch(changes, warehouse.progress(name), apply)
     return LiveJob(writer, lambda: feed.read(schema_of(changes)).drop("digest"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwake.banking import TRANSACTIONS
 from ledgerwake.functions.numbers import MONEY_TOTAL, sum_money, to_money
 from ledgerwake.functions.times import MINUTE_MS, epoch_ms, from_epoch_ms, period_of_ms
-from ledgerwake.operators.frames import held, union_all
+from ledgerwake.operators.frames import union_all
 from ledgerwake.operators.incremental import superseding
 from ledgerwake.operators.merge import MergeRule
 from ledgerwake.plans.envelopes import decode_messages
@@ -28,7 +28,7 @@ def change_volume(
     window_ms: int = 30 * MINUTE_MS,
     late_after_ms: int = 30 * MINUTE_MS,
 ) -> LiveJob:
-    """Count the messages' inserts, updates, deletes and delays per table and window of change time."""
+    """Count inserts, updates, deletes and late messages per table and window of change time."""
     target = warehouse.gold("change_volume")
     volume = (
         decode_messages(messages)
@@ -48,8 +48,7 @@ def change_volume(
     )
 
     def apply(updated: DataFrame, _: Marks) -> None:
-        with held(updated):
-            target.upsert(updated, MergeRule(["table_name", "window_start"]))
+        target.upsert(updated, MergeRule(["table_name", "window_start"]))
 
     writer = each_batch(volume, warehouse.progress("change_volume"), apply).outputMode("update")
     return LiveJob(writer, lambda: target.read(schema_of(volume)))

@@ -1,7 +1,7 @@
 """Streams that watch for patterns across events: pairs, bursts and timeouts.
 
-Each keeps the events that it may still need in a table. Where a job publishes its result before
-that memory, a batch that is run again finds the same new events and skips the result by its marks.
+Each first appends a batch's events to a table of those that it may still need, and then updates its
+result. Both writes carry the batch's marks, so a batch that is run again repeats neither.
 """
 
 from datetime import timedelta
@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from ledgerwake.banking import TRANSACTIONS
 from ledgerwake.functions.numbers import MONEY, MONEY_TOTAL, sum_money, to_money
 from ledgerwake.functions.times import MINUTE_MS, epoch_us, from_epoch_ms, period_of_ms
-from ledgerwake.operators.frames import held, union_all
-from ledgerwake.operators.incremental import near_in_time, unseen
+from ledgerwake.operators.frames import union_all
+from ledgerwake.operators.incremental import append_unseen, near_in_time
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.merge import DELETED, MergeRule
 from ledgerwake.plans.audits import PAIRING_MS, balance_moves, bookings
 from ledgerwake.plans.events import first_deliveries, keyed_events
 from ledgerwake.plans.histories import settlements
-from ledgerwake.sources.tables import Marks
+from ledgerwake.sources.tables import Marks, Table
 from ledgerwake.sources.warehouse import Warehouse
 from ledgerwake.streaming.runner import LiveJob, each_batch
 
+_SETTLEMENT_FIELDS = ("account_id", "amount", "status")
 _PAIR_SCHEMA = (
     f"account_id bigint, transaction_id bigint, amount {MONEY}, balance_after {MONEY}, "
     "moved_at timestamp_ntz, booked_at timestamp_ntz"
@@ -53,14 +54,11 @@ def posting_pairs(warehouse: Warehouse, accounts: DataFrame, transactions: DataF
     )
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        with unseen(batch, seen, batch.columns) as fresh, held(fresh):
-            if not pairs.has_reached(marks):
-                candidates = [fresh.withColumn("is_new", F.lit(True))]
-                if seen.exists():
-                    near = near_in_time(seen.read(), fresh, PAIRING_MS)
-                    candidates.append(near.withColumn("is_new", F.lit(False)))
-                pairs.append(_new_pairs(union_all(candidates)), marks)
-            seen.append(fresh)
+        fresh = append_unseen(batch, seen, batch.columns, marks)
+        if not pairs.has_reached(marks):
+            near = near_in_time(seen.before_last_append(), fresh, PAIRING_MS)
+            both = union_all([fresh.withColumn("is_new", F.lit(True)), near])
+            pairs.append(_new_pairs(both), marks)
 
     writer = each_batch(legs, warehouse.progress("posting_pairs"), apply)
     return LiveJob(writer, lambda: pairs.read(_PAIR_SCHEMA))
@@ -110,11 +108,10 @@ def account_bursts(
     rule = MergeRule(["account_id", "started_ms"], nulls_match=False)
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        with unseen(batch, seen, batch.columns) as fresh, held(fresh):
-            if not sessions.has_reached(marks):
-                changes = _session_changes(fresh, sessions.read(_SESSION_SCHEMA), gap_ms)
-                sessions.upsert(changes, rule, marks)
-            seen.append(fresh)
+        fresh = append_unseen(batch, seen, batch.columns, marks)
+        if not sessions.has_reached(marks):
+            changes = _session_changes(fresh, sessions.read(_SESSION_SCHEMA), gap_ms)
+            sessions.upsert(changes, rule, marks)
 
     def result() -> DataFrame:
         bursts = sessions.read(_SESSION_SCHEMA).where(F.col("transactions") >= at_least)
@@ -185,40 +182,37 @@ def pending_timeouts(
     alerts = warehouse.gold("pending_timeouts")
     history = warehouse.state("settlement_events")
     patience_us = patience // timedelta(microseconds=1)
-    is_pending = "op != 'd' and status = 'PENDING'"
+    rule = MergeRule(["transaction_id"], nulls_match=False)
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         newest_arrival = batch.select(epoch_us("max(ingested_at)")).first()[0]
         if newest_arrival is None or alerts.has_reached(marks):
             return
+        if not history.has_reached(marks):
+            events = keyed_events(batch, TRANSACTIONS, _SETTLEMENT_FIELDS)
+            kept = ["transaction_id", "digest", "op", "position", "source_ts_ms"]
+            history.append(events.select(*kept, *_SETTLEMENT_FIELDS), marks)
         clock_before = alerts.version().marks.get("clock", newest_arrival)
         clock = max(clock_before, newest_arrival)
-        fields = ["account_id", "amount", "status"]
-        events = keyed_events(batch, TRANSACTIONS, fields).select(
-            "transaction_id", "digest", "op", "position", "source_ts_ms", *fields
-        )
-        with held(events):
-            if not history.has_reached(marks):
-                history.append(events, marks)
-            stored = history.read()
-            due_now = F.col("source_ts_ms").between(
-                (clock_before - patience_us) // 1000, (clock - patience_us) // 1000
-            )
-            stirred = union_all([events, stored.where(is_pending).where(due_now)])
-            concerned = lookup(
-                stored, stirred.select("transaction_id").distinct(), ["transaction_id"], "left_semi"
-            )
-            settled = settlements(first_deliveries(concerned, "transaction_id", *fields))
-            alerts.upsert(
-                _alerts(settled, patience_us, clock),
-                MergeRule(["transaction_id"], nulls_match=False),
-                {**marks, "clock": clock},
-            )
+        settled = _settle_again(history, clock_before - patience_us, clock - patience_us)
+        alerts.upsert(_alerts(settled, patience_us, clock), rule, {**marks, "clock": clock})
 
     writer = each_batch(raw, warehouse.progress("pending_timeouts"), apply)
     return LiveJob(writer, lambda: alerts.read(_ALERT_SCHEMA))
 
 
+def _settle_again(history: Table, from_us: int, until_us: int) -> DataFrame:
+    """The settlements of the last batch's transactions and of those that went pending in a span."""
+    stored = history.read()
+    key = ["transaction_id"]
+    pending = stored.where("status = 'PENDING'")
+    mentioned = lookup(pending, history.last_appended().select(key).distinct(), key, "left_semi")
+    falling_due = pending.where(F.col("source_ts_ms").between(from_us // 1000, until_us // 1000))
+    ids = union_all([mentioned, falling_due]).select(key).distinct()
+    concerned = lookup(stored, ids, key, "left_semi")
+    return settlements(first_deliveries(concerned, "transaction_id", *_SETTLEMENT_FIELDS))
+
+
 def _alerts(settled: DataFrame, patience_us: int, clock_us: int) -> DataFrame:
     """An alert for each overdue settlement, and a withdrawal for each other one."""
     due_at = F.expr(f"timestampadd(microsecond, {patience_us}, pending_at)")

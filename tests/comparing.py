@@ -34,7 +34,8 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> in
     with connect(data_dir) as connection:
         relation = connection.sql(definitions.statement(name))
         types = [str(column_type).lower() for column_type in relation.types]
-        assert result.dtypes == [(c, SPARK_TYPES.get(t, t)) for c, t in zip(relation.columns, types)]
+        spark_types = [SPARK_TYPES.get(name, name) for name in types]
+        assert result.dtypes == list(zip(relation.columns, spark_types))
         expected = _bag(relation.fetchall(), result.columns)
     actual = _bag(result.collect(), result.columns)
     missing, extra = expected - actual, actual - expected
