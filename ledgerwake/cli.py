@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TABLE_NAMES, TABLES, TRANSACTIONS
 from ledgerwake.jobs import capture, history, load, runs, upkeep
@@ -23,11 +22,12 @@ from ledgerwake.sources import database, topics
 from ledgerwake.sources.exports import Export
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.warehouse import LAYERS, Warehouse, publish_view
-from ledgerwake.streaming import runner, tables, totals, watches
+from ledgerwake.streaming import tables, totals, watches
 from ledgerwake.streaming.landing import RECORDS_PER_FILE, land, rejected_messages
+from ledgerwake.streaming.runner import LiveJob
 
 # The streaming jobs, each built from a warehouse and a stream of messages.
-STREAMS: dict[str, Callable[[Warehouse, DataFrame], runner.LiveJob]] = {
+STREAMS: dict[str, Callable[[Warehouse, DataFrame], LiveJob]] = {
     "current-accounts": lambda w, m: tables.current_rows(w, raw_rows(m, ACCOUNTS), ACCOUNTS),
     "fact": tables.live_fact,
     "customer-history": lambda w, m: tables.live_history(w, raw_rows(m, CUSTOMERS), CUSTOMERS),
@@ -129,7 +129,7 @@ def _release(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the change topics."""
     job = STREAMS[args.name](Warehouse(spark, args.warehouse), _messages(spark, args))
-    _start(job.writer, args)
+    _start(job, args)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -144,9 +144,9 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the warehouse's folders that no current table needs."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
-        print(folder)
+    """List the warehouse's files and folders that no current table needs."""
+    for path in Warehouse(spark, args.warehouse).unused_paths():
+        print(path)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -174,11 +174,11 @@ def _zones(spark: SparkSession, args: Namespace) -> list[LandingZone]:
     return [LandingZone(spark, root) for root in args.landing]
 
 
-def _start(writer: DataStreamWriter, args: Namespace) -> None:
+def _start(job: LiveJob, args: Namespace) -> None:
     if args.every:
-        runner.follow(writer, args.every)
+        job.follow(args.every)
     else:
-        runner.drain(writer)
+        job.drain()
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

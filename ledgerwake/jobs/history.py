@@ -15,10 +15,10 @@ from ledgerwake.operators.merge import MergeRule
 from ledgerwake.plans.histories import daily_balances
 from ledgerwake.plans.schedule import Calendar, scheduled_history
 from ledgerwake.plans.staging import current_state, live_state
-from ledgerwake.schema import SourceTable
+from ledgerwake.schema import RawLogs, SourceTable
 from ledgerwake.session import together
 from ledgerwake.sources.tables import Table, schema_of
-from ledgerwake.sources.warehouse import GOLD, RawLogs, Warehouse, publish_view
+from ledgerwake.sources.warehouse import GOLD, Warehouse, publish_view
 
 TRACKED_TABLES = (CUSTOMERS, ACCOUNTS)
 

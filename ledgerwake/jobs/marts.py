@@ -13,9 +13,10 @@ from ledgerwake.operators.merge import DELETED, MergeRule, merge_upsert
 from ledgerwake.plans import marts
 from ledgerwake.plans.events import keyed_events, staged_events
 from ledgerwake.plans.staging import current_state, staging_models
+from ledgerwake.schema import RawLogs
 from ledgerwake.session import together
 from ledgerwake.sources.tables import Table, schema_of
-from ledgerwake.sources.warehouse import GOLD, SILVER, RawLogs, Warehouse, publish_view
+from ledgerwake.sources.warehouse import GOLD, SILVER, Warehouse, publish_view
 
 # As in SQL's MERGE, a transaction without an id matches no stored row.
 _BY_TRANSACTION = MergeRule(["transaction_id"], nulls_match=False)

@@ -8,8 +8,9 @@ from ledgerwake.operators.frames import union_all
 from ledgerwake.plans import profiling
 from ledgerwake.plans.envelopes import IS_EXPECTED_SKIP, decode_messages
 from ledgerwake.plans.marts import FOREIGN_KEYS, PRIMARY_KEYS, Marts
+from ledgerwake.schema import RawLogs
 from ledgerwake.sources.tables import Table
-from ledgerwake.sources.warehouse import RawLogs, Warehouse
+from ledgerwake.sources.warehouse import Warehouse
 
 
 class QualityError(RuntimeError):
@@ -34,9 +35,10 @@ def require_passed(report: DataFrame) -> None:
 
 def store_orphans(warehouse: Warehouse, marts: Marts) -> Table:
     """Store the rows behind failed relationship tests, by their own key and the missing one."""
+    models = marts.by_name()
     own_key = {key.model: key.column for key in PRIMARY_KEYS}
     orphans = union_all(
-        key.orphans(marts.by_name()).select(
+        checks.orphan_rows(models[key.model], models[key.parent], key.column).select(
             F.lit(key.model).alias("model"),
             F.lit(key.column).alias("column_name"),
             F.col(own_key[key.model]).alias("row_id"),

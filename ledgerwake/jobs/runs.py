@@ -16,7 +16,6 @@ from ledgerwake.session import together
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.warehouse import Warehouse
 from ledgerwake.streaming.landing import land
-from ledgerwake.streaming.runner import drain
 
 GATES = ("strict", "warn")
 
@@ -86,6 +85,6 @@ def catch_up(
     The messages land inside the warehouse. A rerun lands and loads nothing twice.
     """
     own_zone = LandingZone(warehouse.spark, warehouse.path("landing"))
-    drain(land(messages, own_zone, warehouse.progress("landing")))
+    land(messages, own_zone, warehouse.progress("landing")).drain()
     zones = [own_zone, *other_zones]
     return refresh(warehouse, zones, full_refresh=True, raise_on_failure=raise_on_failure)

@@ -1,14 +1,14 @@
-"""Upkeep of the raw tables. Run these between loads: a table has one writer at a time."""
+"""Upkeep of the raw tables. A rewrite that a load overtakes fails and can be run again."""
 
 from datetime import datetime
 from functools import partial
 
 from ledgerwake.banking import CUSTOMERS, TABLES
 from ledgerwake.plans import change_log
-from ledgerwake.schema import SourceTable
+from ledgerwake.schema import RawLogs, SourceTable
 from ledgerwake.session import together
 from ledgerwake.sources.tables import Table
-from ledgerwake.sources.warehouse import RawLogs, Warehouse
+from ledgerwake.sources.warehouse import Warehouse
 
 
 def store_change_log(warehouse: Warehouse, raw: RawLogs) -> Table:
@@ -28,8 +28,7 @@ def compact_raw_tables(warehouse: Warehouse, keep_since: datetime) -> None:
     """
 
     def compact(table: SourceTable) -> None:
-        kept = change_log.compacted(warehouse.raw_log(table), table, keep_since)
-        warehouse.raw(table).replace(kept)
+        warehouse.rewrite_raw_log(table, lambda raw: change_log.compacted(raw, table, keep_since))
 
     together(warehouse.spark, *[partial(compact, table) for table in TABLES])
 
@@ -37,10 +36,12 @@ def compact_raw_tables(warehouse: Warehouse, keep_since: datetime) -> None:
 def erase_deleted_customers(warehouse: Warehouse) -> Table:
     """Blank the personal data of deleted customers in the raw table; return the list of them.
 
-    The data is gone for readers at once. It is gone from storage when the raw table's
-    ``unused_folders`` and the old landing files have been removed.
+    Readers of the raw table and of staging stop seeing the data at once, and the dimension drops it
+    at its next rebuild. Histories keep their versions. The data leaves storage when the warehouse's
+    ``unused_paths`` and the old landing files are removed.
     """
-    raw = warehouse.raw_log(CUSTOMERS)
-    erased = warehouse.silver("erased_customers").replace(change_log.deleted_customers(raw))
-    warehouse.raw(CUSTOMERS).replace(change_log.without_personal_data(raw, erased.read()))
+    deleted = change_log.deleted_customers(warehouse.raw_log(CUSTOMERS))
+    erased = warehouse.silver("erased_customers").replace(deleted)
+    blank = partial(change_log.without_personal_data, customers=erased.read())
+    warehouse.rewrite_raw_log(CUSTOMERS, blank)
     return erased

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.operators.joins import lookup
-from ledgerwake.operators.ordered import row_number, scan
+from ledgerwake.operators.ordered import running_sum, scan
 from ledgerwake.session import materialize
 
 # The prior counts as this many transactions of an account.
@@ -19,12 +19,12 @@ _DEGREES = 6
 # The variance of log amounts is never taken to be smaller, or a fixed fee would flag a cent more.
 _MIN_VARIANCE = 0.01
 _DAY_PARTS = 6
-# Scores are ranked in slices of this width, so that no task sorts them all.
-_SCORE_SLICE = 0.001
+# Scores are given in thousandths, which keeps the number of distinct scores small.
+_STEPS_PER_NAT = 1000
 
 
 def anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every transaction of a known id and account with its surprises, score and ``anomaly_rank``.
+    """Every transaction of a known id and account with its surprises, score and ``main_reason``.
 
     A null amount or time is no surprise, and having no merchant is a habit like any other.
     """
@@ -49,15 +49,31 @@ def anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         "merchant": _merchant_surprise(),
         "hour": _hour_surprise(),
     }
-    scored = compared.select(
+    reasons = [F.expr(f"struct({name}_surprise as nats, '{name}' as name)") for name in surprises]
+    total = sum(F.col(f"{name}_surprise") for name in surprises)
+    return compared.select(
         "transaction_id",
         "account_id",
         "transaction_ts",
         "amount",
         "merchant",
-        *[F.round(value, 6).alias(f"{name}_surprise") for name, value in surprises.items()],
+        *[_in_steps(value).alias(f"{name}_surprise") for name, value in surprises.items()],
+    ).withColumns({"anomaly_score": _in_steps(total), "main_reason": F.greatest(*reasons)["name"]})
+
+
+def with_rank(scored: DataFrame) -> DataFrame:
+    """Add ``anomaly_rank``, from 1 for the most unusual; equal scores share a rank.
+
+    The ranks come from counting the rows of each distinct score, so the rows are never sorted.
+    """
+    counts = (
+        scored.groupBy("anomaly_score")
+        .agg(F.count("*").alias("tied"))
+        .selectExpr("*", "-anomaly_score as descending", "floor(-anomaly_score) as slice")
     )
-    return _ranked(scored, list(surprises))
+    counted = scan(counts, [], ["descending"], "slice", so_far=running_sum("tied"))
+    ranks = counted.selectExpr("anomaly_score", "so_far - tied + 1 as anomaly_rank")
+    return lookup(scored, ranks, ["anomaly_score"]).select(*scored.columns, "anomaly_rank")
 
 
 def _profiles(observed: DataFrame, visits: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -106,14 +122,5 @@ def _hour_surprise() -> Column:
     return F.expr(f"greatest(0, -ln({likelihood}))")
 
 
-def _ranked(scored: DataFrame, reasons: list[str]) -> DataFrame:
-    total = " + ".join(f"{name}_surprise" for name in reasons)
-    parts = ", ".join(f"struct({name}_surprise as surprise, '{name}' as name)" for name in reasons)
-    summed = scored.selectExpr(
-        "*", f"round({total}, 6) as anomaly_score", f"greatest({parts}).name as main_reason"
-    )
-    sliced = summed.selectExpr(
-        "*", "-anomaly_score as _order", f"floor(-anomaly_score / {_SCORE_SLICE}) as _slice"
-    )
-    ranked = scan(sliced, [], ["_order", "transaction_id"], "_slice", anomaly_rank=row_number())
-    return ranked.drop("_order", "_slice")
+def _in_steps(nats: Column) -> Column:
+    return F.rint(nats * _STEPS_PER_NAT) / _STEPS_PER_NAT

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwake.functions.times import HOUR_MS, from_epoch_ms, moment, period_of_ms, to_epoch_ms
 from ledgerwake.operators.frames import union_all
 from ledgerwake.plans.events import change_events
-from ledgerwake.sources.warehouse import RawLogs
+from ledgerwake.schema import RawLogs
 
 
 def hourly_changes(raw: RawLogs, start: datetime, end: datetime) -> DataFrame:

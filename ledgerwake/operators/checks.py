@@ -1,52 +1,40 @@
-"""Key tests on tables. Each check gives its failing rows and passes when there are none."""
+"""Key tests on tables. A test passes when it finds no failures."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwake.operators.frames import union_all
+from ledgerwake.operators.frames import literal_frame, union_all
 from ledgerwake.operators.joins import lookup
 
-
-@dataclass(frozen=True)
-class PrimaryKey:
-    """Declares two tests of a column: ``unique`` and ``not_null``."""
-
-    model: str
-    column: str
-
-    def failures(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        totals = _value_counts(models[self.model], self.column).selectExpr(
-            "count_if(value is not null and occurrences > 1) as unique",
-            "coalesce(sum(occurrences) filter (where value is null), 0) as not_null",
-        )
-        return totals.unpivot([], ["unique", "not_null"], "check_name", "failures")
+# What each test counts for a value that ``holders`` rows and ``parents`` parent rows have.
+_FAILURES = {
+    "unique": "if(value is not null and holders > 1, 1, 0)",
+    "not_null": "if(value is null, holders, 0)",
+    "relationships": "if(value is not null and parents = 0, holders, 0)",
+}
 
 
 @dataclass(frozen=True)
-class ForeignKey:
-    """Declares the ``relationships`` test: each non-null value is in the parent's same column."""
+class Key:
+    """A model's own key column or, with ``parent``, one that points to that model's same column."""
 
     model: str
     column: str
-    parent: str
-
-    def orphans(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        return orphan_rows(models[self.model], models[self.parent], self.column)
+    parent: str | None = None
 
-    def failures(self, models: Mapping[str, DataFrame]) -> DataFrame:
-        children = _value_counts(models[self.model], self.column)
-        parents = models[self.parent].select(F.col(self.column).alias("value"))
-        return orphan_rows(children, parents, "value").selectExpr(
-            "'relationships' as check_name", "coalesce(sum(occurrences), 0) as failures"
-        )
+    @property
+    def tests(self) -> tuple[str, ...]:
+        return ("relationships",) if self.parent else ("unique", "not_null")
 
 
 def duplicate_values(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null ``value`` of the column that is repeated, with its ``occurrences``."""
-    return _value_counts(rows, column).where("value is not null and occurrences > 1")
+    counted = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("occurrences"))
+    return counted.where("value is not null and occurrences > 1")
 
 
 def orphan_rows(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
@@ -55,15 +43,38 @@ def orphan_rows(children: DataFrame, parents: DataFrame, column: str) -> DataFra
     return lookup(referring, parents.select(column), [column], "left_anti")
 
 
-def report(models: Mapping[str, DataFrame], keys: Sequence[PrimaryKey | ForeignKey]) -> DataFrame:
-    """One row per declared test with its number of failures; a failed test stops no other."""
-    return union_all(
-        key.failures(models).select(
-            F.lit(key.model).alias("model"), F.lit(key.column).alias("column_name"), "*"
-        )
-        for key in keys
-    ).withColumn("passed", F.col("failures") == 0)
-
-
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("occurrences"))
+def report(models: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+    """One row per test of the keys with its number of ``failures``.
+
+    All tests share one scan of each model and one aggregation, so the key columns must have a
+    common type.
+    """
+    per_value = (
+        _key_values(models, keys)
+        .groupBy("key_no", "value")
+        .agg(F.expr("count_if(not is_parent) as holders"), F.expr("count_if(is_parent) as parents"))
+    )
+    per_key = per_value.groupBy("key_no").agg(
+        *[F.expr(f"sum({count}) as {test}_failures") for test, count in _FAILURES.items()]
+    )
+    results = [
+        f"""if(key_no = {key_no}, struct('{key.model}' as model, '{key.column}' as column_name,
+               '{test}' as check_name, {test}_failures as failures), null)"""
+        for key_no, key in enumerate(keys)
+        for test in key.tests
+    ]
+    tests = per_key.selectExpr(f"inline(array_compact(array({', '.join(results)})))")
+    return tests.withColumn("passed", F.col("failures") == 0)
+
+
+def _key_values(models: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+    """Every value of every key and of its parent, and one blank row per key for empty models."""
+    roles = defaultdict(list)
+    for key_no, key in enumerate(keys):
+        role = f"struct({key_no} as key_no, {key.column} as value, {{}} as is_parent)"
+        roles[key.model].append(role.format("false"))
+        if key.parent:
+            roles[key.parent].append(role.format("true"))
+    values = [models[name].selectExpr(f"inline(array({', '.join(roles[name])}))") for name in roles]
+    blanks = [{"key_no": key_no} for key_no in range(len(keys))]
+    return union_all([*values, literal_frame(values[0].sparkSession, blanks, "key_no int")])

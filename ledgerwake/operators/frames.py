@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwake.session import preferring
+
+# Without this, cached rows keep every shuffle partition, and a small batch is written as that many
+# tiny files.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames by column name; a column that a frame lacks is null there."""
@@ -28,7 +34,8 @@ def held(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     Their lineage is kept, so a lost executor only costs recomputation. Computing them at once lets
     joins be planned from their measured size; otherwise the first use computes them.
     """
-    rows.persist()
+    with preferring(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         if eager:
             rows.write.format("noop").mode("append").save()

@@ -30,11 +30,12 @@ def as_of(rows: DataFrame, states: DataFrame, key: str, at: str, name: str) -> D
     millisecond, and a non-null ``state``. Both sides are laid on one timeline per key and states
     are carried forward along it, so rows are never paired with the versions that they don't match.
     """
-    # Rows without a time can match nothing. They lose their key and are scattered over the slices.
+    # Rows without a key or a time can match nothing, and are scattered over the null key's slices.
+    can_match = F.col(key).isNotNull() & F.col(at).isNotNull()
     scattered = F.pmod(F.xxhash64(*rows.columns), F.lit(365 * DAY_MS))
     questions = rows.select(
-        F.when(F.col(at).isNotNull(), F.col(key)).alias("key"),
-        F.coalesce(epoch_ms(at), scattered).alias("since_ms"),
+        F.when(can_match, F.col(key)).alias("key"),
+        F.when(can_match, epoch_ms(at)).otherwise(scattered).alias("since_ms"),
         F.lit(True).alias("asks"),
         F.struct("*").alias("row"),
     )

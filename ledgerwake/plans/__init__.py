@@ -1 +1 @@
-"""The warehouse's models as functions from DataFrames to DataFrames; nothing here writes."""
+"""The warehouse's models as functions from DataFrames to DataFrames; none publishes a table."""

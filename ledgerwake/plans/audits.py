@@ -21,8 +21,7 @@ from ledgerwake.plans.events import (
     typed,
 )
 from ledgerwake.plans.staging import current_state
-from ledgerwake.schema import Field, Kind, SourceTable
-from ledgerwake.sources.warehouse import RawLogs
+from ledgerwake.schema import Field, Kind, RawLogs, SourceTable
 
 # A balance update and its transaction are written together, so their change times are this close.
 PAIRING_MS = 5 * SECOND_MS

@@ -20,8 +20,7 @@ from ledgerwake.plans.events import (
     position,
     with_row_key,
 )
-from ledgerwake.schema import RAW_COLUMNS, SourceTable
-from ledgerwake.sources.warehouse import RawLogs
+from ledgerwake.schema import RAW_COLUMNS, RawLogs, SourceTable
 
 # The members of an erased customer's images that say nothing about the person.
 KEPT_AFTER_ERASURE = ("customer_id", "created_at", "updated_at")

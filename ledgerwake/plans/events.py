@@ -23,8 +23,7 @@ from ledgerwake.functions.wire import staged_value
 from ledgerwake.operators.frames import union_all
 from ledgerwake.operators.latest import earliest_per_key, latest_per_key
 from ledgerwake.operators.ordered import SLICE_MS, Measure, scan
-from ledgerwake.schema import SourceTable
-from ledgerwake.sources.warehouse import RawLogs
+from ledgerwake.schema import RawLogs, SourceTable
 
 IS_STAGED = "op != 'd'"
 IS_DATED_CHANGE = "op in ('r', 'c', 'u', 'd') and source_ts_ms is not null"

@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 
 from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerwake.functions.times import epoch_ms, from_epoch_ms
-from ledgerwake.operators.checks import ForeignKey, PrimaryKey
+from ledgerwake.operators.checks import Key
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import latest_per_key
 from ledgerwake.plans.events import staged_events
 from ledgerwake.plans.staging import current_state
-from ledgerwake.sources.warehouse import RawLogs
+from ledgerwake.schema import RawLogs
 
 # The high-water mark of a fact without change times: 1900-01-01 in epoch milliseconds.
 EMPTY_MARK_MS = -2_208_988_800_000
 
 PRIMARY_KEYS = (
-    PrimaryKey("dim_customers", "customer_id"),
-    PrimaryKey("dim_accounts", "account_id"),
-    PrimaryKey("fct_transactions", "transaction_id"),
+    Key("dim_customers", "customer_id"),
+    Key("dim_accounts", "account_id"),
+    Key("fct_transactions", "transaction_id"),
 )
 FOREIGN_KEYS = (
-    ForeignKey("dim_accounts", "customer_id", parent="dim_customers"),
-    ForeignKey("fct_transactions", "account_id", parent="dim_accounts"),
+    Key("dim_accounts", "customer_id", parent="dim_customers"),
+    Key("fct_transactions", "account_id", parent="dim_accounts"),
 )
 
 

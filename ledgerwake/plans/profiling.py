@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwake.functions.json_text import parse_members, parse_object
 from ledgerwake.functions.wire import staged_value
 from ledgerwake.plans.events import IS_STAGED, all_tables
-from ledgerwake.schema import Kind, SourceTable
-from ledgerwake.sources.warehouse import RawLogs
+from ledgerwake.schema import Kind, RawLogs, SourceTable
 
 
 def missing_required(raw: DataFrame, table: SourceTable) -> DataFrame:

@@ -17,9 +17,8 @@ from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import latest_per_key
 from ledgerwake.operators.scd2 import open_versions
 from ledgerwake.plans.events import IS_STAGED, all_tables, staged_events
-from ledgerwake.schema import SourceTable
+from ledgerwake.schema import RawLogs, SourceTable
 from ledgerwake.sources.landing import date_of, table_of
-from ledgerwake.sources.warehouse import RawLogs
 
 
 class Calendar:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwake.functions.times import epoch_ms
 from ledgerwake.plans.events import all_tables
-from ledgerwake.sources.warehouse import RawLogs
+from ledgerwake.schema import RawLogs
 
 # 2**14 registers: 16 KB a day, and a standard error below 1 percent.
 _SKETCH_BITS = 14

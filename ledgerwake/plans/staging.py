@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerwake.operators.latest import latest_per_key
 from ledgerwake.plans.events import change_events, live_rows, staged_events
-from ledgerwake.schema import SourceTable
-from ledgerwake.sources.warehouse import RawLogs
+from ledgerwake.schema import RawLogs, SourceTable
 
 
 def current_state(

@@ -18,8 +18,7 @@ from ledgerwake.plans.events import (
     keyed_events,
     live_rows,
 )
-from ledgerwake.schema import SourceTable
-from ledgerwake.sources.warehouse import RawLogs
+from ledgerwake.schema import RawLogs, SourceTable
 
 
 def restated_accounts(raw: DataFrame, at: datetime) -> DataFrame:

@@ -77,7 +77,9 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions ranked by how unusual their amount, merchant and hour are for the account."""
     raw = Export(spark, data_dir).raw_logs()
     fields = ["account_id", "amount", "merchant", "transaction_ts"]
-    return anomalies.anomaly_scores(
+    scored = anomalies.anomaly_scores(
         marts.newest_transactions(raw[TRANSACTIONS], fields),
         current_state(raw[ACCOUNTS], ACCOUNTS, ["account_type", "currency"]),
     )
+    stored = Warehouse.scratch(spark).gold("anomaly_scores").replace(scored)
+    return anomalies.with_rank(stored.read())

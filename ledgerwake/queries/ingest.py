@@ -16,9 +16,8 @@ from ledgerwake.sources import topics
 from ledgerwake.sources.exports import Export
 from ledgerwake.sources.landing import LandingZone, date_of
 from ledgerwake.sources.warehouse import Warehouse
-from ledgerwake.streaming.landing import land, landed_records
+from ledgerwake.streaming.landing import land
 from ledgerwake.streaming.replay import Replay
-from ledgerwake.streaming.runner import drain
 
 _RECORD_COLUMNS = ("op", "row_id", "after_json", "before_json", "source_ts_ms", "ingested_at")
 
@@ -82,9 +81,10 @@ def _money(image: str) -> Column:
 
 def landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the change topics as JSON-lines files, and read the landed records back."""
-    zone = LandingZone.scratch(spark)
-    drain(land(Export(spark, data_dir).message_stream(), zone, scratch_folder(spark, "progress")))
-    return with_subject(landed_records(zone)).select(
+    messages = Export(spark, data_dir).message_stream()
+    job = land(messages, LandingZone.scratch(spark), scratch_folder(spark, "progress"))
+    job.drain()
+    return with_subject(job.result()).select(
         "table_name", "msg_partition", "msg_offset", "dt", *_RECORD_COLUMNS
     )
 
@@ -92,13 +92,12 @@ def landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the landed offsets after a first run, a restart with more messages, and an idle one."""
     replay = Replay.cut_at(Export(spark, data_dir).messages(), "msg_ts", [dates.LANDING_OUTAGE])
-    zone = LandingZone.scratch(spark)
-    writer = land(replay.stream, zone, scratch_folder(spark, "progress"))
+    job = land(replay.stream, LandingZone.scratch(spark), scratch_folder(spark, "progress"))
 
     def run(run_no: int) -> DataFrame:
-        drain(writer)
+        job.drain()
         # The files are listed now, so later runs add nothing to this frame.
-        return landed_records(zone).withColumn("run_no", F.lit(run_no))
+        return job.result().withColumn("run_no", F.lit(run_no))
 
     runs = [run(run_no) for run_no in replay.arrivals()]
     runs.append(run(len(runs) + 1))

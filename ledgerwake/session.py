@@ -1,9 +1,11 @@
-"""The Spark session: recommended settings, shared scratch space and concurrent steps."""
+"""The Spark session: preferred settings, shared scratch space and concurrent steps."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,31 +13,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Joins on hot keys rely on the first two. Results depend on no setting.
+# Joins on hot keys rely on the first two, which are Spark's defaults. No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def session_builder(app_name: str = "ledgerwake") -> SparkSession.Builder:
     """A builder with the recommended settings; the master and sizes are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Briefly apply those of the settings that the session's owner has not chosen."""
+    with _changing_settings:
+        open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in open_choices:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in open_choices:
+                spark.conf.unset(name)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path that no other run uses, in the shared folder named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwake-"))
         shared = context.getCheckpointDir()

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwake.banking import TABLES
-from ledgerwake.schema import MESSAGE_SCHEMA, RAW_SCHEMA, SourceTable
+from ledgerwake.schema import MESSAGE_SCHEMA, RAW_SCHEMA, RawLogs, SourceTable
 from ledgerwake.sources.files import FileSystem, escape_glob, spread
 from ledgerwake.sources.tables import Table
 from ledgerwake.sources.topics import stream_stored
-from ledgerwake.sources.warehouse import STORED_RAW_SCHEMA, RawLogs, Warehouse
+from ledgerwake.sources.warehouse import STORED_RAW_SCHEMA, Warehouse
 
 LANDING_LINE_SCHEMA = "file_path string, line_no bigint, line_text string, landed_at timestamp_ntz"
 POSTING_SCHEMA = (

@@ -75,7 +75,8 @@ class FileSystem:
         """Rename a file or folder; never replaces an existing one."""
         if self.exists(target):
             raise FileExistsError(target)
-        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.exists(parent := self._path(target).getParent()):
+            self._fs.mkdirs(parent)
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

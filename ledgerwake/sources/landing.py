@@ -84,10 +84,10 @@ class LandingZone:
         Spark's writers choose their own file names, so each task streams its files out itself.
         Lines are never gathered in memory, and a file appears only when it is complete.
         """
-        root = self.root
+        root = re.sub("^s3a:", "s3:", self.root.removeprefix("file:"))
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = pyarrow.fs.FileSystem.from_uri(root.removeprefix("file:"))
+            files, folder = pyarrow.fs.FileSystem.from_uri(root)
             lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
             for file_path, file_lines in groupby(lines, key=itemgetter(0)):
                 if ".." in file_path.split("/"):

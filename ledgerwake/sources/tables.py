@@ -4,12 +4,12 @@ Spark cannot overwrite Parquet files while it reads them, and a failed overwrite
 So every write goes to a new folder, and a small version file that names the table's folders is
 created last. Readers see the old table or the new one, and a stopped write changes nothing.
 
-A table has one writer at a time. Nothing is ever deleted here; see ``Table.unused_folders``.
+A table has one writer at a time. Nothing is ever deleted here; see ``Table.unused_paths``.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -32,6 +32,10 @@ MAX_PATCHES = 100
 MAX_PATCH_BYTES = 64 * 1024 * 1024
 MAX_PATCH_SHARE = 0.5
 
+# Frequent appends leave many small folders. Once there are this many, they are gathered into one.
+MAX_SMALL_PARTS = 100
+SMALL_PART_BYTES = 256 * 1024 * 1024
+
 _PATCH_NO = "_patch_no"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -68,6 +72,10 @@ class Version:
             rule=stored.rule and MergeRule(**stored.rule),
         )
 
+    @property
+    def folders(self) -> set[str]:
+        return {part.folder for part in self.parts + self.patches}
+
     @property
     def size(self) -> int:
         return sum(part.size for part in self.parts)
@@ -95,17 +103,13 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, schema_if_missing: str | None = None) -> DataFrame:
+    def read(self, schema_if_missing: str = "") -> DataFrame:
         """The rows as of now; later writes don't affect the result.
 
         A table that was never written reads as empty if a schema is given, and is an error if not.
         """
         version = self.version()
-        if version.number:
-            return self._rows(version)
-        if schema_if_missing is None:
-            raise FileNotFoundError(f"no table has been published in {self.path}")
-        return self._rows(Version(schema=schema_if_missing))
+        return self._rows(version if version.number else Version(schema=schema_if_missing))
 
     def has_reached(self, marks: Marks) -> bool:
         """Whether writes with these marks, or later ones, were published already."""
@@ -114,9 +118,7 @@ class Table:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Make ``rows`` the whole table."""
-        base = self.version()
-        whole = Version(schema=schema_of(rows), parts=(self._write(rows),))
-        return self._publish(base, whole, marks)
+        return self._replace(self.version(), rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Add rows, creating the table if need be."""
@@ -129,7 +131,7 @@ class Table:
             raise ValueError(f"{self.path} is merged or partitioned and takes no appended rows")
         self._require_schema(base, schema)
         added = (self._part(folder),) if FileSystem(self.spark, folder).exists(folder) else ()
-        return self._publish(base, Version(schema=schema, parts=base.parts + added), marks)
+        return self._publish(base, Version(schema=schema, parts=self._gather(base) + added), marks)
 
     def last_appended(self) -> DataFrame:
         """The rows that the latest ``append`` added."""
@@ -158,9 +160,13 @@ class Table:
         self._publish(base, patched, marks)
         return self.rewrite() if patched.needs_rewrite else self
 
-    def rewrite(self) -> "Table":
-        """Store the same rows as one plain folder, which any Parquet reader can use."""
-        return self.replace(self.read())
+    def rewrite(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> "Table":
+        """Store the rows, or what ``change`` makes of them, as one plain folder.
+
+        If another writer publishes in the meantime, this fails rather than lose its rows.
+        """
+        base = self.version()
+        return self._replace(base, change(self._rows(base)))
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> "Table":
         """Replace the partitions with the given dates or numbers by ``rows``, keeping the others.
@@ -182,16 +188,16 @@ class Table:
         partitioned = Version(schema=schema_of(rows), parts=parts, partition_by=column)
         return self._publish(base, partitioned)
 
-    def unused_folders(self) -> list[str]:
-        """The folders that only earlier versions name, for a retention policy to remove."""
-        names = self._files.names(f"{self.path}/versions", "*.json")
-        used = [
-            {part.folder for part in version.parts + version.patches}
-            for version in map(self._read_version, names)
-        ]
-        return sorted(set().union(*used) - used[-1]) if used else []
+    def unused_paths(self) -> list[str]:
+        """Earlier version files and the folders that only they name, for retention to remove."""
+        *earlier, newest = self._files.names(f"{self.path}/versions", "*.json")
+        folders = set().union(*(self._read_version(name).folders for name in earlier))
+        unused = sorted(folders - self._read_version(newest).folders)
+        return unused + [f"{self.path}/versions/{name}" for name in earlier]
 
     def _rows(self, version: Version) -> DataFrame:
+        if not version.schema:
+            raise FileNotFoundError(f"no table has been published in {self.path}")
         rows = self._scan(version.parts, version.schema, version.partition_by)
         if not version.patches:
             return rows
@@ -214,6 +220,17 @@ class Table:
             scans.append(reader.parquet(*partitions))
         return union_all(scans)
 
+    def _replace(self, base: Version, rows: DataFrame, marks: Marks | None = None) -> "Table":
+        whole = Version(schema=schema_of(rows), parts=(self._write(rows),))
+        return self._publish(base, whole, marks)
+
+    def _gather(self, base: Version) -> tuple[Part, ...]:
+        small = [part for part in base.parts if part.size < SMALL_PART_BYTES]
+        if len(small) < MAX_SMALL_PARTS:
+            return base.parts
+        large = [part for part in base.parts if part.size >= SMALL_PART_BYTES]
+        return (*large, self._write(self._scan(small, base.schema).hint("rebalance")))
+
     def _new_folder(self) -> str:
         return f"{self.path}/data/{uuid.uuid4().hex}"
 

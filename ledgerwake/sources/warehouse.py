@@ -1,13 +1,13 @@
 """Where the warehouse keeps its tables."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwake.banking import TABLES
-from ledgerwake.schema import RAW_SCHEMA, SourceTable
+from ledgerwake.schema import RAW_SCHEMA, RawLogs, SourceTable
 from ledgerwake.session import scratch_folder
 from ledgerwake.sources.files import FileSystem, spread
 from ledgerwake.sources.tables import Table
@@ -17,9 +17,6 @@ BRONZE, SILVER, GOLD, SOURCE, STATE = LAYERS = ("bronze", "silver", "gold", "sou
 # A stored raw row also names the landing file that it came from.
 STORED_RAW_SCHEMA = f"{RAW_SCHEMA}, file_path string"
 
-# The raw change events of each source table.
-RawLogs = Mapping[SourceTable, DataFrame]
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -61,6 +58,11 @@ class Warehouse:
         stored = self.raw(table)
         return spread(stored.read(STORED_RAW_SCHEMA), stored.version().size)
 
+    def rewrite_raw_log(self, table: SourceTable, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the loaded events of a source table by what ``change`` makes of them."""
+        stored = self.raw(table)
+        stored.rewrite(lambda rows: change(spread(rows, stored.version().size)))
+
     def raw_logs(self) -> RawLogs:
         return {table: self.raw_log(table) for table in TABLES}
 
@@ -81,12 +83,12 @@ class Warehouse:
         found = {name: self.table(layer, name) for name in names}
         return {name: table for name, table in found.items() if table.exists()}
 
-    def unused_folders(self) -> list[str]:
-        """The folders inside the warehouse that only earlier versions of its tables name."""
+    def unused_paths(self) -> list[str]:
+        """The paths inside the warehouse that only earlier versions of its tables need."""
         inside = f"{FileSystem(self.spark, self.root).qualify(self.root)}/"
         tables = [table for layer in LAYERS for table in self.tables(layer).values()]
-        unused = [folder for table in tables for folder in table.unused_folders()]
-        return [folder for folder in unused if folder.startswith(inside)]
+        unused = [path for table in tables for path in table.unused_paths()]
+        return [path for path in unused if path.startswith(inside)]
 
 
 def publish_view(layer: str, name: str, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each job configures a ``DataStreamWriter``, and ``runner`` starts it. No job sets a watermark,
+Each function returns a ``LiveJob``, which can be drained or left running. None sets a watermark,
 because a change may arrive weeks late and must still count.
 """

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwake.banking import TABLE_NAMES, TOPICS
 from ledgerwake.functions.json_text import json_row
 from ledgerwake.plans.envelopes import decode_lines, decode_messages, landing_line
 from ledgerwake.sources.landing import LandingZone, date_of, table_of
+from ledgerwake.streaming.runner import LiveJob
 
 # A few hundred megabytes. Small files make every later listing and load slow.
 RECORDS_PER_FILE = 1_000_000
@@ -23,7 +23,7 @@ REJECT_COLUMNS = tuple(column.split()[0] for column in REJECT_SCHEMA.split(","))
 
 def land(
     messages: DataFrame, zone: LandingZone, progress: str, records_per_file: int = RECORDS_PER_FILE
-) -> DataStreamWriter:
+) -> LiveJob:
     """Write each change message once as a JSON line, by table and UTC date of arrival.
 
     Tombstones and foreign topics are skipped. Broken messages are kept with their original bytes.
@@ -36,13 +36,14 @@ def land(
         F.when(is_good, F.col("table_name")).otherwise(REJECTED).alias("table_name"),
         F.col("ingested_at").cast("date").alias("dt"),
     )
-    return (
+    writer = (
         lines.writeStream.format("text")
         .partitionBy("table_name", "dt")
         .option("path", zone.root)
         .option("maxRecordsPerFile", records_per_file)
         .option("checkpointLocation", progress)
     )
+    return LiveJob(zone.spark, writer, lambda: landed_records(zone))
 
 
 def landed_records(zone: LandingZone) -> DataFrame:

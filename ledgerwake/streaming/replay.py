@@ -14,7 +14,7 @@ from ledgerwake.session import scratch_folder
 from ledgerwake.sources.files import FileSystem
 from ledgerwake.sources.tables import schema_of
 from ledgerwake.sources.topics import stream_stored
-from ledgerwake.streaming.runner import LiveJob, drain
+from ledgerwake.streaming.runner import LiveJob
 
 # A period often comes from few tasks. Small row groups let all cores share in reading it.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
@@ -61,5 +61,5 @@ def play(job: LiveJob, *replays: Replay) -> DataFrame:
     The job stops after each period and resumes from its checkpoint for the next.
     """
     for _ in zip(*[replay.arrivals() for replay in replays], strict=True):
-        drain(job.writer)
+        job.drain()
     return job.result()

@@ -2,21 +2,40 @@
 
 import json
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerwake.session import is_local, preferring
 from ledgerwake.sources.files import FileSystem
 from ledgerwake.sources.tables import Marks
 
 
-class LiveJob(NamedTuple):
-    """A stream that is ready to start, and a way to read what it has stored so far."""
+@dataclass(frozen=True)
+class LiveJob:
+    """A stream that is ready to start, and a way to read the ``result`` it has stored so far."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
+    def drain(self) -> None:
+        """Resume from stored progress, process everything that is available now, and stop."""
+        self._run(availableNow=True)
+
+    def follow(self, every: str = "1 minute") -> None:
+        """Resume from stored progress and keep running."""
+        self._run(processingTime=every)
+
+    def _run(self, **trigger: bool | str) -> None:
+        with preferring(self.spark, _state_settings(self.spark)):
+            query = self.writer.trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
 
 def each_batch(
     stream: DataFrame, progress: str, apply: Callable[[DataFrame, Marks], None]
@@ -35,19 +54,16 @@ def each_batch(
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Resume from stored progress, process everything that is available now, and stop."""
-    _run(writer.trigger(availableNow=True))
-
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State on disk rather than in the heap, in partitions that suit the available cores.
 
-def follow(writer: DataStreamWriter, every: str = "1 minute") -> None:
-    """Resume from stored progress and keep running."""
-    _run(writer.trigger(processingTime=every))
-
-
-def _run(writer: DataStreamWriter) -> None:
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    A stream keeps its first number of partitions for good, and a cluster may still be growing.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200)),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }

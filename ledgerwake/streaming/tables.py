@@ -47,7 +47,7 @@ def current_rows(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
         target.upsert(changes, MergeRule([table.key], nulls_match=False))
 
     writer = each_batch(newest, warehouse.progress(name), apply).outputMode("update")
-    return LiveJob(writer, lambda: target.read(schema_of(newest.drop(DELETED))))
+    return LiveJob(warehouse.spark, writer, lambda: target.read(schema_of(newest.drop(DELETED))))
 
 
 def live_fact(warehouse: Warehouse, messages: DataFrame) -> LiveJob:
@@ -78,7 +78,7 @@ def live_fact(warehouse: Warehouse, messages: DataFrame) -> LiveJob:
 
     lean = decoded.withColumn("msg_value", F.expr("if(reason is null, null, msg_value)"))
     writer = each_batch(lean.drop("before_json"), warehouse.progress("live_fact"), apply)
-    return LiveJob(writer, lambda: fact.read().drop("position"))
+    return LiveJob(warehouse.spark, writer, lambda: fact.read().drop("position"))
 
 
 def _fact_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def live_history(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
             F.col("until_ms").isNull().alias("is_current"),
         )
 
-    return LiveJob(each_batch(events, warehouse.progress(name), apply), result)
+    return LiveJob(warehouse.spark, each_batch(events, warehouse.progress(name), apply), result)
 
 
 def distinct_feed(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> LiveJob:
@@ -144,4 +144,4 @@ def distinct_feed(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> L
         append_unseen(batch, feed, ["digest"], marks)
 
     writer = each_batch(changes, warehouse.progress(name), apply)
-    return LiveJob(writer, lambda: feed.read(schema_of(changes)).drop("digest"))
+    return LiveJob(warehouse.spark, writer, lambda: feed.read(schema_of(changes)).drop("digest"))

@@ -51,7 +51,7 @@ def change_volume(
         target.upsert(updated, MergeRule(["table_name", "window_start"]))
 
     writer = each_batch(volume, warehouse.progress("change_volume"), apply).outputMode("update")
-    return LiveJob(writer, lambda: target.read(schema_of(volume)))
+    return LiveJob(warehouse.spark, writer, lambda: target.read(schema_of(volume)))
 
 
 def daily_totals(warehouse: Warehouse, raw: DataFrame) -> LiveJob:
@@ -95,4 +95,4 @@ def daily_totals(warehouse: Warehouse, raw: DataFrame) -> LiveJob:
             totals.replace(summed.where("transactions > 0"), marks)
 
     writer = each_batch(events, warehouse.progress("daily_totals"), apply)
-    return LiveJob(writer, lambda: totals.read(_DAILY_SCHEMA))
+    return LiveJob(warehouse.spark, writer, lambda: totals.read(_DAILY_SCHEMA))

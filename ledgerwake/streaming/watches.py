@@ -61,7 +61,7 @@ def posting_pairs(warehouse: Warehouse, accounts: DataFrame, transactions: DataF
             pairs.append(_new_pairs(both), marks)
 
     writer = each_batch(legs, warehouse.progress("posting_pairs"), apply)
-    return LiveJob(writer, lambda: pairs.read(_PAIR_SCHEMA))
+    return LiveJob(warehouse.spark, writer, lambda: pairs.read(_PAIR_SCHEMA))
 
 
 def _new_pairs(legs: DataFrame) -> DataFrame:
@@ -123,7 +123,8 @@ def account_bursts(
             "volume",
         )
 
-    return LiveJob(each_batch(inserts, warehouse.progress("account_sessions"), apply), result)
+    writer = each_batch(inserts, warehouse.progress("account_sessions"), apply)
+    return LiveJob(warehouse.spark, writer, result)
 
 
 def _session_changes(fresh: DataFrame, stored: DataFrame, gap_ms: int) -> DataFrame:
@@ -198,7 +199,7 @@ def pending_timeouts(
         alerts.upsert(_alerts(settled, patience_us, clock), rule, {**marks, "clock": clock})
 
     writer = each_batch(raw, warehouse.progress("pending_timeouts"), apply)
-    return LiveJob(writer, lambda: alerts.read(_ALERT_SCHEMA))
+    return LiveJob(warehouse.spark, writer, lambda: alerts.read(_ALERT_SCHEMA))
 
 
 def _settle_again(history: Table, from_us: int, until_us: int) -> DataFrame:

@@ -209,14 +209,15 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark):
     schema = TRANSACTIONS.schema.replace("decimal(14,2)", "double")
     accounts = spark.range(4).selectExpr("id as account_id", "'' as account_type", "'' as currency")
     scored = anomalies.anomaly_scores(literal_frame(spark, records, schema), accounts)
-    first = scored.where("anomaly_rank <= 3").select("transaction_id", "main_reason")
-    assert sorted(first.collect()) == [(1, "amount"), (2, "hour"), (3, "merchant")]
+    first = anomalies.with_rank(scored).where("anomaly_rank <= 3")
+    reasons = sorted(first.select("transaction_id", "main_reason").collect())
+    assert reasons == [(1, "amount"), (2, "hour"), (3, "merchant")]
 
 
 def test_every_transaction_of_an_account_is_ranked_by_its_score(spark, data_dir):
     result = estimates.transaction_anomaly_scores(spark, data_dir).collect()
     sql = "SELECT transaction_id FROM fact WHERE transaction_id + account_id IS NOT NULL ORDER BY 1"
     assert sorted(row[:1] for row in result) == select(data_dir, sql, fact="fct_transactions")
-    by_score = sorted(result, key=lambda row: (-row.anomaly_score, row.transaction_id))
-    assert [row.anomaly_rank for row in by_score] == list(range(1, len(result) + 1))
+    descending = sorted(-row.anomaly_score for row in result)
+    assert all(r.anomaly_rank == bisect_left(descending, -r.anomaly_score) + 1 for r in result)
     assert all(0 <= row.anomaly_score < math.inf for row in result)

@@ -17,7 +17,6 @@ from ledgerwake.sources.exports import LANDING_LINE_SCHEMA, WRITE_REQUEST_SCHEMA
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.tables import Table
 from ledgerwake.streaming.landing import land, landed_records, rejected_messages
-from ledgerwake.streaming.runner import drain
 from tests.made_up import write_export
 
 GOOD = b'{"op": "c", "after": {"account_id": 1, "balance": 100.0}, "ts_ms": 1000}'
@@ -43,7 +42,8 @@ def publish_and_land(spark, zone, tmp_path, tmp_path_factory):
         messages = [{**place, "msg_offset": next(offsets), "msg_value": v} for v in values]
         export = write_export(tmp_path_factory.mktemp("messages"), cdc_messages=messages)
         Export(spark, export).messages().write.mode("append").parquet(inbox)
-        drain(land(topics.stream_stored(spark, inbox), zone, str(tmp_path / "progress"), **options))
+        stream = topics.stream_stored(spark, inbox)
+        land(stream, zone, str(tmp_path / "progress"), **options).drain()
 
     return run
 

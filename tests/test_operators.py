@@ -124,9 +124,9 @@ def test_key_tests_count_repeats_nulls_and_orphans(spark):
 
     models = {"parent": ids(1, 2, 2, 2, None, None), "child": ids(1, 3, 3, None), "empty": ids()}
     declared = [
-        checks.PrimaryKey("parent", "id"),
-        checks.PrimaryKey("empty", "id"),
-        checks.ForeignKey("child", "id", parent="parent"),
+        checks.Key("parent", "id"),
+        checks.Key("empty", "id"),
+        checks.Key("child", "id", parent="parent"),
     ]
     assert sorted(checks.report(models, declared).drop("column_name").collect()) == [
         ("child", "relationships", 2, False),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwake.queries.catalog import all_queries
 from ledgerwake.sources.tables import Table
 from ledgerwake.streaming import replay
-from ledgerwake.streaming.runner import drain
+from ledgerwake.streaming.runner import LiveJob
 from tests.comparing import assert_matches_definition
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -23,7 +23,8 @@ def shuffled(rows, arrival: str) -> replay.Replay:
 @pytest.fixture(scope="module")
 def rough_runs(spark, awkward_dir):
     """Every stream with shuffled arrivals, crashing before and after a write to each table."""
-    publish, crashed, restarted = Table._publish, set(), set()
+    publish, drain = Table._publish, LiveJob.drain
+    crashed, restarted = set(), set()
 
     def publish_or_crash(table: Table, base, *arguments):
         if base.number == 1 and table.path not in crashed:
@@ -34,18 +35,18 @@ def rough_runs(spark, awkward_dir):
             raise ConnectionError(CRASH)
         return table
 
-    def drain_with_restarts(writer) -> None:
+    def drain_with_restarts(job: LiveJob) -> None:
         try:
-            drain(writer)
+            drain(job)
         except StreamingQueryException as error:
             if CRASH not in str(error):
                 raise
-            restarted.add(writer)
-            drain_with_restarts(writer)
+            restarted.add(job)
+            drain_with_restarts(job)
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
         patch.setattr(Table, "_publish", publish_or_crash)
-        patch.setattr(replay, "drain", drain_with_restarts)
+        patch.setattr(LiveJob, "drain", drain_with_restarts)
         patch.setattr(replay.Replay, "evenly", shuffled)
         results = {name: pool.submit(query, spark, awkward_dir) for name, query in STREAMS.items()}
         wait(results.values())

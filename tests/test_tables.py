@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerwake.operators.merge import DELETED, MergeRule
-from ledgerwake.session import scratch_folder, together
+from ledgerwake.session import preferring, scratch_folder, together
 from ledgerwake.sources import tables
 
 
@@ -48,13 +48,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, values):
     assert content(table) == [(1, "kept")]
 
 
-def test_a_second_writer_cannot_overwrite_the_first(table, values, monkeypatch):
-    stale = table.replace(values("(1, 'a')")).version()
-    table.replace(values("(2, 'first')"))
-    with monkeypatch.context() as patch, pytest.raises(FileExistsError):
-        patch.setattr(table, "version", lambda: stale)
-        table.replace(values("(3, 'second')"))
-    assert content(table) == [(2, "first")]
+def test_a_rewrite_fails_rather_than_lose_rows_appended_meanwhile(table, values):
+    def overtaken(rows):
+        table.append(values("(2, 'b')"))
+        return rows
+
+    with pytest.raises(FileExistsError):
+        table.replace(values("(1, 'a')")).rewrite(overtaken)
+    assert content(table) == [(1, "a"), (2, "b")]
+
+
+def test_small_appends_are_gathered_without_hiding_the_last(table, values, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_PARTS", 3)
+    for key in range(4):
+        table.append(values(f"({key}, 'a')"))
+    assert len(table.version().parts) == 2
+    assert content(table) == [(key, "a") for key in range(4)]
+    assert table.last_appended().collect() == [(3, "a")]
 
 
 @pytest.mark.parametrize("max_patches", [100, 1])
@@ -107,12 +117,14 @@ def test_only_the_listed_partitions_are_replaced(table, values):
         table.replace_partitions(first, "v", [one])
 
 
-def test_unused_folders_are_listed_but_never_those_outside(warehouse, table, values, tmp_path):
+def test_unused_paths_are_listed_but_never_those_outside(warehouse, table, values, tmp_path):
     values("(1, 'a')").write.parquet(str(tmp_path / "outside"))
     table.attach(str(tmp_path / "outside"), "k int, v string").append(values("(2, 'b')"))
     superseded = table.version().parts[-1].folder
     assert content(table.rewrite()) == [(1, "a"), (2, "b")]
-    assert warehouse.unused_folders() == [superseded]
+    folder, *version_files = warehouse.unused_paths()
+    assert folder == superseded
+    assert [int(Path(path).stem) for path in version_files] == [1, 2]
     assert Path(superseded.removeprefix("file:")).exists()
 
 
@@ -127,6 +139,13 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         scratch_folder(cluster(), "edges")
 
 
+def test_preferred_settings_yield_to_the_owner_and_do_not_stay(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with preferring(spark, {chosen: "3", unset: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
+    assert spark.conf.get(unset, None) is None
+
+
 def test_concurrent_steps_all_finish_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
