@@ -1,6 +1,6 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
-The exit status is 1 when key tests fail a refresh or stop a release.
+The exit status is 1 when a quality check fails a refresh or stops a release.
 """
 
 import argparse
@@ -12,11 +12,13 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TABLE_NAMES, TABLES, TRANSACTIONS
-from ledgerwake.jobs import capture, history, load, runs, upkeep
-from ledgerwake.jobs.marts import publish_staging
+from ledgerwake.jobs import capture, history, load, marts, runs, upkeep
 from ledgerwake.jobs.quality import QualityError
+from ledgerwake.plans import audits, profiling, sketches
 from ledgerwake.plans.envelopes import raw_rows
+from ledgerwake.plans.events import arrived
 from ledgerwake.queries.catalog import all_queries
+from ledgerwake.schema import RawLogs
 from ledgerwake.session import session_builder
 from ledgerwake.sources import database, topics
 from ledgerwake.sources.exports import Export
@@ -41,13 +43,21 @@ STREAMS: dict[str, Callable[[Warehouse, DataFrame], LiveJob]] = {
     "pending-timeouts": lambda w, m: watches.pending_timeouts(w, raw_rows(m, TRANSACTIONS)),
 }
 
+AUDITS: dict[str, Callable[[RawLogs], DataFrame]] = {
+    "offset-gaps": audits.offset_gaps,
+    "chain-breaks": lambda raw: audits.chain_breaks(raw[ACCOUNTS], ACCOUNTS),
+    "balances": audits.balance_reconciliation,
+    "schema-drift": profiling.schema_drift,
+    "arrival-lag": sketches.arrival_lag,
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         args.run(spark or session_builder().getOrCreate(), args)
     except QualityError as error:
-        print(f"key tests failed: {error}", file=sys.stderr)
+        print(f"quality check failed: {error}", file=sys.stderr)
         return 1
     return 0
 
@@ -98,6 +108,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         _zones(spark, args),
         full_refresh=args.full_refresh,
         lookback=args.lookback_hours,
+        strict_casts=args.strict_casts,
         raise_on_failure=not args.no_fail,
     ).show(truncate=False)
 
@@ -132,6 +143,23 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _start(job, args)
 
 
+def _repair_owners(spark: SparkSession, args: Namespace) -> None:
+    """Give stored fact rows their account's current owner."""
+    warehouse = Warehouse(spark, args.warehouse)
+    print(f"repaired {marts.repair_owners(warehouse, warehouse.raw_log(ACCOUNTS)).count()} rows")
+
+
+def _mirror(spark: SparkSession, args: Namespace) -> None:
+    """Apply newly arrived raw rows to the month-by-month copy of the transactions table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    marts.merge_mirror(warehouse, arrived(warehouse.raw_log(TRANSACTIONS), since=args.since))
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Run an audit on the warehouse's raw tables."""
+    _deliver(AUDITS[args.name](Warehouse(spark, args.warehouse).raw_logs()), args)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Drop repeated and superseded events from the raw tables."""
     upkeep.compact_raw_tables(Warehouse(spark, args.warehouse), args.keep_since)
@@ -152,7 +180,7 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query the warehouse's tables and staging views by name."""
     warehouse = Warehouse(spark, args.warehouse)
-    publish_staging(warehouse.raw_logs())
+    marts.publish_staging(warehouse.raw_logs())
     for layer in LAYERS:
         for name, table in warehouse.tables(layer).items():
             publish_view(layer, name, table.read())
@@ -239,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
 
     added = command("refresh", _refresh, warehouse, zones, tested)
     added.add_argument("--full-refresh", action="store_true", help="rebuild the fact")
+    added.add_argument("--strict-casts", action="store_true", help="stop at unreadable values")
     added.add_argument("--lookback-hours", type=_hours, help="also merge events behind the mark")
 
     command("catch-up", _catch_up, warehouse, messages, zones, tested)
@@ -249,6 +278,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("stream", _stream, warehouse, messages, pace).add_argument("name", choices=STREAMS)
 
+    command("repair-owners", _repair_owners, warehouse)
+
+    added = command("mirror", _mirror, warehouse)
+    added.add_argument("--since", type=datetime.fromisoformat, help="skip earlier arrivals")
+
+    command("audit", _audit, warehouse, output).add_argument("name", choices=AUDITS)
+
     added = command("compact", _compact, warehouse)
     added.add_argument("--keep-since", type=datetime.fromisoformat, required=True)
 

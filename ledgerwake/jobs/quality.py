@@ -14,7 +14,7 @@ from ledgerwake.sources.warehouse import Warehouse
 
 
 class QualityError(RuntimeError):
-    """Key tests failed on the marts. The marts stay published."""
+    """The data failed a check. Whatever was published before the check stays published."""
 
 
 def run_key_tests(warehouse: Warehouse, marts: Marts) -> DataFrame:
@@ -55,6 +55,13 @@ def quarantine_unreadable(warehouse: Warehouse, raw: RawLogs) -> Table:
     return warehouse.bronze("unreadable_rows").replace(unreadable)
 
 
+def require_readable(warehouse: Warehouse, raw: RawLogs) -> None:
+    """Quarantine the rows with unreadable values, and raise ``QualityError`` if there are any."""
+    quarantine = quarantine_unreadable(warehouse, raw)
+    if rows := quarantine.read().count():
+        raise QualityError(f"{rows} raw rows hold unreadable values; see {quarantine.path}")
+
+
 def store_skipped_messages(warehouse: Warehouse, messages: DataFrame) -> Table:
     """Store why each message that is not landed is skipped, and the bytes of the broken ones."""
     skipped = decode_messages(messages).where("reason is not null")

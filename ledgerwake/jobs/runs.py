@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwake.jobs.history import TRACKED_TABLES, advance_histories, snapshot_name
 from ledgerwake.jobs.load import load_new_files
 from ledgerwake.jobs.marts import build_marts
-from ledgerwake.jobs.quality import require_passed, run_key_tests
+from ledgerwake.jobs.quality import require_passed, require_readable, run_key_tests
 from ledgerwake.session import together
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.warehouse import Warehouse
@@ -35,15 +35,20 @@ def refresh(
     *,
     full_refresh: bool = False,
     lookback: timedelta | None = None,
+    strict_casts: bool = False,
     raise_on_failure: bool = True,
 ) -> DataFrame:
     """Load new landing files, publish staging, update the marts, test them and return the report.
 
-    The tests run on the published tables, and a failure does not undo publishing.
+    The tests run on the published tables, and a failure does not undo publishing. With
+    ``strict_casts``, a value that staging would read as null stops the run before the marts change.
     """
     for zone in zones:
         load_new_files(warehouse, zone)
-    marts = build_marts(warehouse, warehouse.raw_logs(), full_refresh, lookback)
+    raw = warehouse.raw_logs()
+    if strict_casts:
+        require_readable(warehouse, raw)
+    marts = build_marts(warehouse, raw, full_refresh, lookback)
     report = run_key_tests(warehouse, marts)
     if raise_on_failure:
         require_passed(report)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwake.functions.times import DAY_MS, epoch_ms, period_of_ms
+from ledgerwake.functions.times import epoch_ms
 from ledgerwake.operators.frames import union_all
-from ledgerwake.operators.ordered import SLICE_MS, previous, scan
+from ledgerwake.operators.ordered import previous, scan, slices_at
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,25 +23,35 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def as_of(rows: DataFrame, states: DataFrame, key: str, at: str, name: str) -> DataFrame:
+def as_of(
+    rows: DataFrame, states: DataFrame, key: str, at: str, name: str, slices: Column
+) -> DataFrame:
     """Add as ``name`` the state that each row's ``key`` had at its timestamp ``at``.
 
     ``states`` has the columns ``key``, ``since_ms``, ``position``, which orders states of the same
     millisecond, and a non-null ``state``. Both sides are laid on one timeline per key and states
     are carried forward along it, so rows are never paired with the versions that they don't match.
+    ``slices`` comes from ``as_of_slices``.
     """
-    # Rows without a key or a time can match nothing, and are scattered over the null key's slices.
-    can_match = F.col(key).isNotNull() & F.col(at).isNotNull()
-    scattered = F.pmod(F.xxhash64(*rows.columns), F.lit(365 * DAY_MS))
+    # The lot spreads rows of one instant over slices. States have none, and so come first.
     questions = rows.select(
-        F.when(can_match, F.col(key)).alias("key"),
-        F.when(can_match, epoch_ms(at)).otherwise(scattered).alias("since_ms"),
-        F.lit(True).alias("asks"),
+        F.col(key).alias("key"),
+        _or_earliest(epoch_ms(at)).alias("since_ms"),
+        F.hash(*rows.columns).alias("lot"),
         F.struct("*").alias("row"),
     )
-    answers = states.where("key is not null").withColumn("asks", F.lit(False))
-    timeline = union_all([questions, answers])
-    sliced = timeline.withColumn("slice", period_of_ms("since_ms", SLICE_MS))
-    order = ["since_ms", "asks", "position"]
-    answered = scan(sliced, ["key"], order, "slice", answer=previous("state"))
-    return answered.where("asks").select("row.*", F.col("answer").alias(name))
+    timeline = union_all([questions, states.where("key is not null")]).withColumn("slice", slices)
+    order = ["since_ms", "lot", "position"]
+    answered = scan(timeline, ["key"], order, "slice", answer=previous("state"))
+    return answered.where("lot is not null").select("row.*", F.col("answer").alias(name))
+
+
+def as_of_slices(sample: DataFrame) -> Column:
+    """Slices for ``as_of`` from a sample of both sides' times, in the column ``since_ms``."""
+    drawn = {"since_ms": _or_earliest(F.col("since_ms")), "lot": F.hash(F.rand(0))}
+    return slices_at(sample.withColumns(drawn), list(drawn))
+
+
+def _or_earliest(millis: Column) -> Column:
+    """Place a missing time before all states, where it matches none."""
+    return F.coalesce(millis, F.lit(-(2**63)))

@@ -7,21 +7,23 @@ a third of the table. ``scan`` cuts each key's rows into consecutive slices inst
 2. the closing rows of a key's slices meet and work out what each slice inherits from the others;
 3. every slice adds what it inherited.
 
-A window therefore holds either one slice or one row per slice. The input is read once, nothing is
-sampled or joined, and the result equals that of the plain window.
+A window therefore holds either one slice or one row per slice, and the result equals that of the
+plain window. ``slices_at`` cuts the slices at sampled rows, so they stay even when a key's rows
+come in one burst or share one instant. The sample decides only the balance, never the result.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from ledgerwake.functions.times import MINUTE_MS
-
-# The slice length for rows in time order. A key has about 100,000 such slices a year.
-SLICE_MS = 5 * MINUTE_MS
+_SLICES_PER_TASK = 32
+_MAX_SLICES = 1 << 16
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class SliceEnds(NamedTuple):
@@ -70,6 +72,34 @@ def scan(
     return measured.drop(*local, *inherited)
 
 
+def sample_rows(rows: DataFrame) -> DataFrame:
+    """Enough random rows for ``slices_at``; their number depends on the cluster, not the data."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    total = rows.agg(F.count("*")).scalar()
+    return rows.where(F.rand(0) * total < min(_SLICES_PER_TASK * tasks, _MAX_SLICES))
+
+
+def slices_at(sample: DataFrame, order: Sequence[str]) -> Column:
+    """A row's slice: the number of rows in ``sample`` that are not after it in ``order``."""
+    named = sample.select([F.col(name).alias(f"c{n}") for n, name in enumerate(order)]).dropna()
+    cuts_json = named.select(F.to_json(F.collect_list(F.struct("*")), _EXACT_TIMES)).first()[0]
+    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(named.schema), _EXACT_TIMES))
+
+    def advance(passed: Column, step: Column) -> Column:
+        # Column by column: inside a lambda, comparing structs is many times slower.
+        reached = F.lit(True)
+        for n, name in reversed(list(enumerate(order))):
+            cut, own = F.get(cuts[f"c{n}"], passed + step - 1), F.col(name)
+            reached = (cut < own) | ((cut == own) & reached)
+        return F.when(reached, passed + step).otherwise(passed)
+
+    # A binary search, with steps that halve from the largest power of two in the sample's size.
+    steps = [1 << bit for bit in reversed(range(len(json.loads(cuts_json)).bit_length() or 1))]
+    return F.aggregate(F.expr(f"array({', '.join(map(str, steps))})"), F.lit(0), advance)
+
+
 def row_number() -> Measure:
     """The row's number from 1, as a 64-bit integer."""
     return running_sum("1")
@@ -78,7 +108,8 @@ def row_number() -> Measure:
 def running_sum(value: str, ties_by: str | None = None) -> Measure:
     """The sum of a non-null value up to and including the row.
 
-    With ``ties_by``, the first order column, later rows that are equal in it count as well.
+    With ``ties_by``, the first order column, later rows that are equal in it count as well. The
+    slices must then be cut by that column alone.
     """
 
     def within(column: Column, window: WindowSpec) -> Column:

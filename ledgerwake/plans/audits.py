@@ -18,6 +18,7 @@ from ledgerwake.plans.events import (
     first_deliveries,
     keyed_events,
     staged_events,
+    timeline_slices,
     typed,
 )
 from ledgerwake.plans.staging import current_state
@@ -26,7 +27,7 @@ from ledgerwake.schema import Field, Kind, RawLogs, SourceTable
 # A balance update and its transaction are written together, so their change times are this close.
 PAIRING_MS = 5 * SECOND_MS
 
-_OFFSETS_PER_BLOCK = 1 << 16
+_OFFSETS_PER_BLOCK = 1 << 14
 
 
 def offset_gaps(raw: RawLogs) -> DataFrame:
@@ -135,7 +136,11 @@ def chain_breaks(raw: DataFrame, table: SourceTable) -> DataFrame:
         F.struct(*typed(table, "before", table.attributes)).alias("found"),
     )
     chained = along_timeline(
-        events, [table.key], seq=row_number(), prior=previous("struct(op, image)")
+        events,
+        [table.key],
+        timeline_slices(raw),
+        seq=row_number(),
+        prior=previous("struct(op, image)"),
     )
     return chained.selectExpr(
         table.key,
@@ -165,7 +170,7 @@ def column_changes(raw: DataFrame, table: SourceTable, columns: Sequence[str]) -
         table.key,
         F.expr(f"if({comparable}, array_compact(array({differences})), null) as changes"),
     )
-    numbered = along_timeline(events, [table.key], seq=row_number())
+    numbered = along_timeline(events, [table.key], timeline_slices(raw), seq=row_number())
     return numbered.select(table.key, "seq", "changed_at", F.inline("changes"))
 
 

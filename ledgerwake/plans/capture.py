@@ -20,12 +20,9 @@ from ledgerwake.functions.numbers import to_integer
 from ledgerwake.functions.times import epoch_ms, moment
 from ledgerwake.functions.wire import to_wire
 from ledgerwake.operators.frames import union_all
-from ledgerwake.operators.ordered import previous, scan
+from ledgerwake.operators.ordered import previous, sample_rows, scan, slices_at
 from ledgerwake.schema import SourceTable
 
-# The range of request ids is cut into this many slices, over which a hot key's writes spread.
-_REQUEST_SLICES = 4096
-
 
 def snapshot_messages(rows: DataFrame, table: SourceTable, taken_at: datetime) -> DataFrame:
     """One message with op r for every row of a source table."""
@@ -50,9 +47,8 @@ def change_messages(sources: Mapping[SourceTable, DataFrame], requests: DataFram
     """
     width = max(len(table.fields) for table in sources)
     writes = union_all(_writes(rows, requests, table) for table, rows in sources.items())
-    sliced = writes.withColumn("slice", _request_slice(requests))
-
     keys, order = ["topic", "row_id"], ["request_id"]
+    sliced = writes.withColumn("slice", slices_at(sample_rows(requests), order))
     traced = scan(sliced, keys, order, "slice", last_verb=previous("nullif(verb, 'update')"))
     effective = traced.where("(verb = 'insert') != (last_verb <=> 'insert')")
     carried = {f"old_{n}": previous(f"get(cells, {n})") for n in range(width)}
@@ -106,12 +102,6 @@ def _writes(rows: DataFrame, requests: DataFrame, table: SourceTable) -> DataFra
     return union_all([offered, existing]).withColumn("topic", F.lit(table.topic))
 
 
-def _request_slice(requests: DataFrame) -> Column:
-    low, high = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    length = ((high or 0) - (low or 0)) // _REQUEST_SLICES + 1
-    return F.expr(f"coalesce(request_id, {low or 0}L) div {length}L")
-
-
 def _image(names: Column, cells: Column) -> Column:
     """A JSON object from names and their values' JSON text; cells without a name drop out."""
     members = F.zip_with(names, cells, lambda k, v: F.concat(F.lit('"'), k, F.lit('":'), v))

@@ -15,9 +15,11 @@ from ledgerwake.operators.ordered import row_number
 from ledgerwake.plans.envelopes import with_subject
 from ledgerwake.plans.events import (
     IS_DATED_CHANGE,
+    all_tables,
     along_timeline,
     change_events,
     position,
+    timeline_slices,
     with_row_key,
 )
 from ledgerwake.schema import RAW_COLUMNS, RawLogs, SourceTable
@@ -47,7 +49,8 @@ def clean_log(raw: RawLogs) -> DataFrame:
         .groupBy(*same_change)
         .agg(F.min(position()).alias("position"), F.count("*").alias("copies"))
     )
-    return along_timeline(changes, ["table_name", "row_id"], seq=row_number()).select(
+    slices = timeline_slices(all_tables(raw))
+    return along_timeline(changes, ["table_name", "row_id"], slices, seq=row_number()).select(
         "table_name",
         "row_id",
         "seq",

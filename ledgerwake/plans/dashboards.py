@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwake.functions.numbers import MONEY_TOTAL, sum_money, to_money
-from ledgerwake.functions.times import moment, month_of, period_of
+from ledgerwake.functions.times import moment, month_of
 from ledgerwake.operators.joins import lookup
-from ledgerwake.operators.ordered import SLICE_MS, running_sum, scan
+from ledgerwake.operators.ordered import running_sum, sample_rows, scan, slices_at
 from ledgerwake.plans.marts import Marts
 
 
@@ -114,25 +114,16 @@ def top_merchants(marts: Marts, places: int = 10) -> DataFrame:
     )
 
 
-def running_activity(transactions: DataFrame) -> DataFrame:
+def running_activity(transactions: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Statement lines: completed transactions with a running total and their last 24 hours.
 
     A sliding window would need the whole account in one task. Instead each line enters the
     account's timeline at its own time and leaves it a day later, which turns the sliding totals
-    into running ones.
+    into running ones. Give a ``sample`` of the transactions if they are costly to read twice.
     """
-    lines = (
-        _with_money(transactions)
-        .where("status = 'COMPLETED'")
-        .dropna(subset=["transaction_id", "account_id", "transaction_ts", "amount"])
-    )
-    enters_and_leaves = F.expr(
-        """inline(array(struct(transaction_ts as at, 1 as step),
-                        struct(transaction_ts + interval 24 hours as at, -1 as step)))"""
-    )
-    timeline = lines.select("transaction_id", "account_id", "amount", enters_and_leaves)
+    slices = slices_at(_steps(sample_rows(transactions) if sample is None else sample), ["at"])
     measured = scan(
-        timeline.withColumn("slice", period_of("at", SLICE_MS)),
+        _steps(transactions).withColumn("slice", slices),
         ["account_id"],
         ["at", "transaction_id"],
         "slice",
@@ -153,6 +144,18 @@ def running_activity(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _steps(transactions: DataFrame) -> DataFrame:
+    lines = (
+        _with_money(transactions)
+        .where("status = 'COMPLETED'")
+        .dropna(subset=["transaction_id", "account_id", "transaction_ts", "amount"])
+    )
+    enters_and_leaves = "stack(2, transaction_ts, 1, transaction_ts + interval 24 hours, -1)"
+    return lines.selectExpr(
+        "transaction_id", "account_id", "amount", f"{enters_and_leaves} as (at, step)"
+    )
+
+
 def _with_money(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("amount", to_money("amount"))
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from ledgerwake.functions.json_text import parse_object
 from ledgerwake.functions.numbers import to_integer
-from ledgerwake.functions.times import from_epoch_ms, moment, period_of_ms, to_epoch_ms
+from ledgerwake.functions.times import from_epoch_ms, moment, to_epoch_ms
 from ledgerwake.functions.wire import staged_value
 from ledgerwake.operators.frames import union_all
 from ledgerwake.operators.latest import earliest_per_key, latest_per_key
-from ledgerwake.operators.ordered import SLICE_MS, Measure, scan
+from ledgerwake.operators.ordered import Measure, sample_rows, scan, slices_at
 from ledgerwake.schema import RawLogs, SourceTable
 
 IS_STAGED = "op != 'd'"
@@ -96,7 +96,7 @@ def with_row_key(
     keyed = (
         raw.withColumn("after", parse_object("after_json", members))
         .withColumn("before", parse_object(before_text, members))
-        .withColumn(table.key, to_integer(f"if(op = 'd', before.{table.key}, after.{table.key})"))
+        .withColumn(table.key, to_integer(f"if(op = 'd', before, after).{table.key}"))
     )
     return keyed if with_before else keyed.drop("before")
 
@@ -143,7 +143,19 @@ def live_rows(events: DataFrame, key: str) -> DataFrame:
     return latest_per_key(events, [key]).where("op != 'd'")
 
 
-def along_timeline(events: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
-    """Compute measures over each key's events in order, with hot keys split by time."""
-    sliced = events.withColumn("_slice", period_of_ms("position.source_ts_ms", SLICE_MS))
+def timeline_slices(raw: DataFrame) -> Column:
+    """Even slices of the events in these raw rows, found without parsing any."""
+    return position_slices(raw.select(position().alias("position")))
+
+
+def position_slices(events: DataFrame) -> Column:
+    """Even slices of events that have a ``position``."""
+    return slices_at(sample_rows(events), ["position.source_ts_ms", "position.msg_offset"])
+
+
+def along_timeline(
+    events: DataFrame, keys: Sequence[str], slices: Column, **measures: Measure
+) -> DataFrame:
+    """Compute measures over each key's events in order, with hot keys split into ``slices``."""
+    sliced = events.withColumn("_slice", slices)
     return scan(sliced, keys, ["position"], "_slice", **measures).drop("_slice")

@@ -14,7 +14,7 @@ from ledgerwake.functions.times import epoch_ms
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import earliest_per_key
 from ledgerwake.operators.ordered import following, row_number, run_number
-from ledgerwake.plans.events import along_timeline, change_events, changed_before
+from ledgerwake.plans.events import along_timeline, change_events, changed_before, timeline_slices
 from ledgerwake.schema import SourceTable
 
 
@@ -22,7 +22,11 @@ def full_history(raw: DataFrame, table: SourceTable) -> DataFrame:
     """Type 2 history with one version per event that is no delete, ended by the next event."""
     events = change_events(raw, table, table.attributes)
     chained = along_timeline(
-        events, [table.key], seq=row_number(), next=following("struct(op, changed_at)")
+        events,
+        [table.key],
+        timeline_slices(raw),
+        seq=row_number(),
+        next=following("struct(op, changed_at)"),
     )
     return chained.where("op != 'd'").selectExpr(
         table.key,
@@ -40,6 +44,7 @@ def tracked_history(raw: DataFrame, table: SourceTable, tracked: Sequence[str])
     runs = along_timeline(
         change_events(raw, table, tracked),
         [table.key],
+        timeline_slices(raw),
         run=run_number(values),
         next_at=following("changed_at"),
     )
@@ -60,6 +65,7 @@ def overdraft_episodes(raw: DataFrame) -> DataFrame:
     runs = along_timeline(
         events.withColumn("overdrawn", F.expr("op != 'd' and balance < 0")),
         ["account_id"],
+        timeline_slices(raw),
         run=run_number("nullif(overdrawn, false)"),
         next=following("struct(op, changed_at, overdrawn)"),
     )

@@ -38,10 +38,11 @@ class Marts(NamedTuple):
     fct_transactions: DataFrame
 
     @classmethod
-    def from_raw(cls, raw: RawLogs) -> "Marts":
-        """The marts as a full rebuild would give them."""
+    def from_raw(cls, raw: RawLogs, accounts: DataFrame | None = None) -> "Marts":
+        """The marts as a full rebuild would give them; ``accounts`` may be built already."""
         customers = with_full_name(current_state(raw[CUSTOMERS], CUSTOMERS))
-        accounts = current_state(raw[ACCOUNTS], ACCOUNTS)
+        if accounts is None:
+            accounts = current_state(raw[ACCOUNTS], ACCOUNTS)
         return cls(customers, accounts, fct_transactions(raw[TRANSACTIONS], accounts))
 
     def by_name(self) -> dict[str, DataFrame]:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.functions.numbers import MONEY_TOTAL
-from ledgerwake.functions.times import period_of
 from ledgerwake.operators.joins import lookup
-from ledgerwake.operators.ordered import SLICE_MS, running_sum, scan
+from ledgerwake.operators.ordered import running_sum, sample_rows, scan, slices_at
 
 
 def screen_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -22,8 +21,8 @@ def screen_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 def posted_transactions(screened: DataFrame) -> DataFrame:
     """One completed transaction per accepted posting, with the exact balances around it."""
     accepted = screened.where("reason is null")
-    sliced = accepted.withColumn("slice", period_of("posted_at", SLICE_MS))
     order = ["posted_at", "posting_id"]
+    sliced = accepted.withColumn("slice", slices_at(sample_rows(accepted), order))
     posted = scan(sliced, ["account_id"], order, "slice", net=running_sum("delta"))
     return posted.selectExpr(
         "posting_id",

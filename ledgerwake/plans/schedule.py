@@ -6,8 +6,9 @@ per run, and the calendar does not grow with the data.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerwake.banking import TABLE_NAMES, TRANSACTIONS
@@ -20,6 +21,9 @@ from ledgerwake.plans.events import IS_STAGED, all_tables, staged_events
 from ledgerwake.schema import RawLogs, SourceTable
 from ledgerwake.sources.landing import date_of, table_of
 
+# A calendar is broadcast if its runs and the hours that they span are no more than this many.
+MAX_BROADCAST_ROWS = 500_000
+
 
 class Calendar:
     """The times at which a job started and went on to succeed."""
@@ -33,20 +37,35 @@ class Calendar:
 
         Each run's wait is listed under the hours that it spans, which makes this an equi-join.
         """
-        first_hour = F.lit(self.runs.select(period_of("min(started_at)", HOUR_MS)).first()[0])
+        first_hour = F.lit(self._extent.first_hour)
         in_order = Window.partitionBy("job_name").orderBy("started_at")
         hours = F.sequence(
             F.coalesce(period_of("_since", HOUR_MS), first_hour), period_of("started_at", HOUR_MS)
         )
         waits = self.times.withColumn("_since", F.lag("started_at").over(in_order))
-        by_hour = waits.withColumn("_hour", F.explode(hours))
         timed = rows.withColumn("_hour", F.greatest(period_of(at, HOUR_MS), first_hour))
         return (
-            lookup(timed, by_hour, ["_hour"], "inner")
+            self.join(timed, waits.withColumn("_hour", F.explode(hours)), "_hour")
             .where(f"{at} < started_at and (_since is null or {at} >= _since)")
             .drop("_hour", "_since")
         )
 
+    def join(self, rows: DataFrame, per_run: DataFrame, key: str) -> DataFrame:
+        """An inner join with a frame that has at most one row per run and hour of its wait."""
+        runs, first_hour, last_hour = self._extent
+        if runs + last_hour - first_hour <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(per_run), key)
+        return lookup(rows, per_run, [key], "inner")
+
+    @cached_property
+    def _extent(self) -> Row:
+        measured = self.runs.select(
+            F.count("*").alias("runs"),
+            period_of("min(started_at)", HOUR_MS).alias("first_hour"),
+            period_of("max(started_at)", HOUR_MS).alias("last_hour"),
+        )
+        return measured.fillna(0).first()
+
 
 def source_freshness(raw: RawLogs, refreshes: Calendar) -> DataFrame:
     """For every run and table: the rows visible, the rows new, and the age of the newest change."""
@@ -85,7 +104,7 @@ def high_water_losses(raw: DataFrame, refreshes: Calendar) -> DataFrame:
                 when newest_skipped_ms > newest_merged_ms then 'stale' else 'harmless' end"""
     )
     return (
-        lookup(in_runs, _marks(dated, refreshes), ["started_at"])
+        refreshes.join(in_runs, _marks(dated, refreshes), "started_at")
         .withColumn("skipped", F.expr("(source_ts_ms <= mark_ms) is true"))
         .groupBy("transaction_id")
         .agg(
@@ -104,7 +123,7 @@ def lookback_coverage(raw: DataFrame, refreshes: Calendar, hours: Sequence[int])
     dated = raw.where(IS_STAGED).where("source_ts_ms is not null")
     in_runs = refreshes.with_next_run(dated, "ingested_at")
     late = (
-        lookup(in_runs, _marks(dated, refreshes), ["started_at"], "inner")
+        refreshes.join(in_runs, _marks(dated, refreshes), "started_at")
         .where("source_ts_ms <= mark_ms")
         .selectExpr("mark_ms - source_ts_ms as behind_ms")
     )

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwake.banking import TRANSACTIONS
+from ledgerwake.banking import ACCOUNTS, TRANSACTIONS
+from ledgerwake.operators.ordered import sample_rows
 from ledgerwake.plans import dashboards
 from ledgerwake.plans.marts import Marts, newest_transactions
+from ledgerwake.plans.staging import current_state, stg_transactions
 from ledgerwake.queries.dates import CAPTURE_START
+from ledgerwake.session import materialize
 from ledgerwake.sources.exports import Export
 
 
@@ -16,7 +19,9 @@ def transaction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's holdings, activity and dormancy."""
-    return dashboards.customer_summary(_marts(spark, data_dir), active_since=CAPTURE_START)
+    raw = Export(spark, data_dir).raw_logs()
+    accounts = materialize(current_state(raw[ACCOUNTS], ACCOUNTS), "accounts")
+    return dashboards.customer_summary(Marts.from_raw(raw, accounts), active_since=CAPTURE_START)
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +33,8 @@ def account_running_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines with a running total and the activity of the preceding 24 hours."""
     raw = Export(spark, data_dir).raw_log(TRANSACTIONS)
     fields = ["account_id", "amount", "status", "transaction_ts"]
-    return dashboards.running_activity(newest_transactions(raw, fields))
+    sample = stg_transactions(sample_rows(raw))
+    return dashboards.running_activity(newest_transactions(raw, fields), sample)
 
 
 def _marts(spark: SparkSession, data_dir: str) -> Marts:

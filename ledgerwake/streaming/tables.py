@@ -16,7 +16,13 @@ from ledgerwake.operators.latest import earliest_per_key, latest_per_key
 from ledgerwake.operators.merge import DELETED, MergeRule
 from ledgerwake.operators.ordered import following, running_sum
 from ledgerwake.plans.envelopes import decode_messages
-from ledgerwake.plans.events import along_timeline, change_digest, keyed_events, with_row_key
+from ledgerwake.plans.events import (
+    along_timeline,
+    change_digest,
+    keyed_events,
+    position_slices,
+    with_row_key,
+)
 from ledgerwake.plans.marts import newest_transactions, with_owner
 from ledgerwake.schema import SourceTable
 from ledgerwake.session import together
@@ -100,18 +106,11 @@ def live_history(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
     schema = f"{schema_of(events)}, seq bigint, until_ms bigint"
 
     def apply(batch: DataFrame, _: Marks) -> None:
-        with held(batch):
-            reach = batch.groupBy(key).agg(F.min("position.source_ts_ms").alias("from_ms"))
-            # The last row before a key's reach stands in for all earlier ones and weighs its seq.
-            disturbed = (
-                lookup(timeline.read(schema), reach, [key], "inner")
-                .where("until_ms is null or until_ms >= from_ms")
-                .selectExpr(*batch.columns, "if(position.source_ts_ms < from_ms, seq, 1) as weight")
-            )
-            both = union_all([disturbed, batch.withColumn("weight", F.lit(1))])
+        with held(batch), held(_disturbed(timeline.read(schema), batch, key), eager=False) as rows:
             renumbered = along_timeline(
-                earliest_per_key(both, [key, "digest"]),
+                rows,
                 [key],
+                position_slices(rows),
                 seq=running_sum("weight"),
                 until_ms=following("position.source_ts_ms"),
             )
@@ -131,6 +130,22 @@ def live_history(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
     return LiveJob(warehouse.spark, each_batch(events, warehouse.progress(name), apply), result)
 
 
+def _disturbed(timeline: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The batch's events and the stored ones that they may displace, each once.
+
+    Every row has the ``weight`` 1, except a key's last row before the batch's earliest: it stands
+    in for all earlier rows and weighs its own number.
+    """
+    reach = batch.groupBy(key).agg(F.min("position.source_ts_ms").alias("from_ms"))
+    stored = (
+        lookup(timeline, reach, [key], "inner")
+        .where("until_ms is null or until_ms >= from_ms")
+        .selectExpr(*batch.columns, "if(position.source_ts_ms < from_ms, seq, 1) as weight")
+    )
+    both = union_all([stored, batch.withColumn("weight", F.lit(1))])
+    return earliest_per_key(both, [key, "digest"])
+
+
 def distinct_feed(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> LiveJob:
     """Append each change once, however late a repeat comes. The feed is its own memory."""
     name = f"{table.name}_feed"

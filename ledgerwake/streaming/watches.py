@@ -15,6 +15,7 @@ from ledgerwake.functions.times import MINUTE_MS, epoch_us, from_epoch_ms, perio
 from ledgerwake.operators.frames import union_all
 from ledgerwake.operators.incremental import append_unseen, near_in_time
 from ledgerwake.operators.joins import lookup
+from ledgerwake.operators.latest import earliest_per_key
 from ledgerwake.operators.merge import DELETED, MergeRule
 from ledgerwake.plans.audits import PAIRING_MS, balance_moves, bookings
 from ledgerwake.plans.events import first_deliveries, keyed_events
@@ -190,9 +191,10 @@ def pending_timeouts(
         if newest_arrival is None or alerts.has_reached(marks):
             return
         if not history.has_reached(marks):
-            events = keyed_events(batch, TRANSACTIONS, _SETTLEMENT_FIELDS)
-            kept = ["transaction_id", "digest", "op", "position", "source_ts_ms"]
-            history.append(events.select(*kept, *_SETTLEMENT_FIELDS), marks)
+            events = keyed_events(batch, TRANSACTIONS, _SETTLEMENT_FIELDS).select(
+                "transaction_id", "digest", "op", "position", "source_ts_ms", *_SETTLEMENT_FIELDS
+            )
+            history.append(earliest_per_key(events, ["transaction_id", "digest"]), marks)
         clock_before = alerts.version().marks.get("clock", newest_arrival)
         clock = max(clock_before, newest_arrival)
         settled = _settle_again(history, clock_before - patience_us, clock - patience_us)

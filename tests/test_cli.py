@@ -35,6 +35,9 @@ def test_a_warehouse_is_built_and_kept_from_the_command_line(spark, run, sample_
     assert run("land", topics=topics, landing=landing, progress=tmp_path / "progress") == 0
     assert run("refresh", warehouse=lake, landing=landing, lookback_hours=1) == 1
     assert run("release", warehouse=lake) == 1
+    assert run("repair-owners", warehouse=lake) == 0
+    assert run("mirror", warehouse=lake, since="2026-01-29") == 0
+    assert run("audit", "arrival-lag", warehouse=lake) == 0
     assert run("erase", warehouse=lake) == 0
     assert run("compact", warehouse=lake, keep_since="2026-02-01") == 0
     assert run("unused", warehouse=lake) == 0

@@ -148,6 +148,13 @@ def test_a_failed_test_fails_the_refresh_after_publishing(spark, warehouse, expo
         assert rows(spark.sql(f"select * from {view}")) == rows(published)
 
 
+def test_strict_casts_stop_the_refresh_before_the_marts(warehouse, export):
+    with pytest.raises(QualityError, match="unreadable"):
+        runs.refresh(export.seed_raw_tables(warehouse), [], strict_casts=True)
+    assert not warehouse.tables("gold")
+    assert warehouse.bronze("unreadable_rows").read().count() > 0
+
+
 def test_a_stopped_release_writes_no_history(warehouse, export):
     steps = runs.release(export.seed_raw_tables(warehouse))
     assert [step.outcome for step in steps] == ["ok", "ok", "ok", "failed", "skipped", "skipped"]

@@ -3,6 +3,7 @@
 from itertools import groupby
 from random import Random
 
+import pytest
 from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwake.operators import checks, ordered
 from ledgerwake.operators.components import connected_components
 from ledgerwake.operators.frames import literal_frame
-from ledgerwake.operators.joins import as_of
+from ledgerwake.operators.joins import as_of, as_of_slices
 from ledgerwake.operators.latest import earliest_per_key, latest_per_key
 from tests.made_up import at
 
@@ -65,13 +66,12 @@ def test_scan_equals_a_walk_over_each_whole_key(spark, triples):
     st.lists(st.tuples(keys, st.integers(0, 12)), min_size=8),
 )
 def test_as_of_finds_the_last_state_at_or_before_each_row(spark, asked, changes):
-    step = ordered.SLICE_MS // 2
     questions = [
-        {"id": n, "owner": key, "ts": None if t is None else at(t * step).isoformat()}
+        {"id": n, "owner": key, "ts": None if t is None else at(t).isoformat()}
         for n, (key, t) in enumerate(asked)
     ]
     states = [
-        {"key": key, "since_ms": t * step, "position": n, "state": n}
+        {"key": key, "since_ms": t, "position": n, "state": n}
         for n, (key, t) in enumerate(changes)
     ]
     answered = as_of(
@@ -80,6 +80,7 @@ def test_as_of_finds_the_last_state_at_or_before_each_row(spark, asked, changes)
         key="owner",
         at="ts",
         name="found",
+        slices=as_of_slices(spark.range(20).selectExpr("id div 2 as since_ms")),
     )
 
     def search(key: int | None, t: int | None) -> int | None:
@@ -92,6 +93,13 @@ def test_as_of_finds_the_last_state_at_or_before_each_row(spark, asked, changes)
     assert sorted(answered.select("id", "found").collect()) == expected
 
 
+@pytest.mark.parametrize("cuts", [[], [5], [9, 2, 2, 7], list(range(0, 20, 2))])
+def test_a_slice_is_the_number_of_sampled_rows_up_to_the_row(spark, cuts):
+    sample = literal_frame(spark, [{"id": cut} for cut in cuts], "id bigint")
+    sliced = spark.range(-1, 21).select("id", ordered.slices_at(sample, ["id"]))
+    assert sliced.collect() == [(n, sum(cut <= n for cut in cuts)) for n in range(-1, 21)]
+
+
 def test_one_row_per_key_is_a_whole_row_and_null_is_a_key(spark):
     rows = spark.sql(
         """select * from values (1, 1, 'old'), (1, 2, null), (1, 2, null), (null, 5, 'x'),

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.banking import ACCOUNTS, TRANSACTIONS
-from ledgerwake.operators import ordered
 from ledgerwake.operators.joins import lookup
-from ledgerwake.plans import marts
+from ledgerwake.plans import marts, schedule
+from ledgerwake.plans.postings import posted_transactions
 from ledgerwake.plans.staging import current_state
 from ledgerwake.queries.catalog import all_queries
 from ledgerwake.sources.exports import Export
 from ledgerwake.sources.files import spread
+from tests.comparing import assert_matches_definition
 
 
 def plan(rows: DataFrame, run: bool = False) -> str:
@@ -42,15 +43,36 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, setting
     assert "skew=true" in plan(total(lookup(rows, counts, ["key"])), run=True)
 
 
-def test_a_scan_over_a_single_key_uses_all_tasks(spark, settings):
+def test_postings_to_one_account_at_one_instant_use_all_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    rows = spark.range(100_000).selectExpr("id", "id div 1000000 as key", "id div 100 as slice")
-    numbered = ordered.scan(rows, ["key"], ["id"], "slice", number=ordered.row_number())
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("number = id + 1")))
+    screened = spark.range(100_000).selectExpr(
+        "id as posting_id",
+        "id div 1000000 as account_id",
+        "timestampadd(day, id div 1000000, timestamp_ntz'2026-01-29') as posted_at",
+        "1.00 as delta",
+        "0.00 as opening_balance",
+        *[f"string(null) as {name}" for name in ("transaction_type", "merchant", "reason")],
+    )
+    posted = posted_transactions(screened)
+    tasks = posted.groupBy(F.spark_partition_id()).agg(
+        F.expr("count_if(balance_before = posting_id)")
+    )
     right = [count for _, count in tasks.collect()]
     assert sum(right) == 100_000
     assert max(right) < 20_000
-    assert not re.search(r"hashpartitioning\(key#\w+, \d+\)", plan(numbered))
+    assert not re.search(r"hashpartitioning\(account_id#\w+, \d+\)", plan(posted))
+
+
+def test_a_calendar_too_large_to_broadcast_gives_the_same_result(
+    spark, awkward_dir, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    query = all_queries()["high_water_losses"]
+    assert "Broadcast" in plan(query(spark, awkward_dir))
+    monkeypatch.setattr(schedule, "MAX_BROADCAST_ROWS", 10)
+    result = query(spark, awkward_dir)
+    assert "Broadcast" not in plan(result)
+    assert_matches_definition(result, "high_water_losses", awkward_dir)
 
 
 def test_staging_filters_at_the_scan_and_reduces_before_the_shuffle(spark, sample_dir, settings):
@@ -71,11 +93,19 @@ def test_the_high_water_mark_reaches_the_parquet_scan(spark, sample_dir, setting
 
 @pytest.mark.parametrize(
     ("name", "scans"),
-    [("pending_settlement", 1), ("account_running_activity", 1), ("transaction_rollup", 3)],
+    [
+        ("pending_settlement", 1),
+        ("account_running_activity", 1),
+        ("transaction_rollup", 3),
+        # Its accounts are parsed once and stored before this plan runs.
+        ("customer_summary", 2),
+        # Accounts are read twice: as staging sees them, and as a timeline.
+        ("fct_point_in_time", 4),
+    ],
 )
-def test_each_raw_table_is_scanned_once(spark, sample_dir, name, scans):
+def test_branches_of_a_plan_share_their_parsing(spark, sample_dir, name, scans):
     text = plan(all_queries()[name](spark, sample_dir), run=True)
-    assert text.count("FileScan parquet") == scans
+    assert len(re.findall(r"FileScan parquet \[[^\]]*after_json", text)) == scans
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", text)
 
 
