@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
-The exit status is 1 when a quality check fails a refresh or stops a release.
+The exit status is 1 when a quality check fails a refresh or stops a release, and 2 when an
+argument is wrong.
 """
 
 import argparse
@@ -22,6 +23,7 @@ from ledgerwake.schema import RawLogs
 from ledgerwake.session import session_builder
 from ledgerwake.sources import database, topics
 from ledgerwake.sources.exports import Export
+from ledgerwake.sources.files import FileSystem
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.warehouse import LAYERS, Warehouse, publish_view
 from ledgerwake.streaming import tables, totals, watches
@@ -56,6 +58,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = _parser().parse_args(arguments)
     try:
         args.run(spark or session_builder().getOrCreate(), args)
+    except (FileNotFoundError, FileExistsError) as error:
+        print(f"ledgerwake: error: {error}", file=sys.stderr)
+        return 2
     except QualityError as error:
         print(f"quality check failed: {error}", file=sys.stderr)
         return 1
@@ -85,7 +90,7 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _rejects(spark: SparkSession, args: Namespace) -> None:
     """Show the broken messages that landing kept aside."""
-    _deliver(rejected_messages(LandingZone(spark, args.landing)), args)
+    _deliver(rejected_messages(LandingZone(spark, _existing(spark, args.landing))), args)
 
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
@@ -104,10 +109,10 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load new files, update the marts and test them."""
     runs.refresh(
-        Warehouse(spark, args.warehouse),
+        Warehouse(spark, args.warehouse) if args.landing else _warehouse(spark, args),
         _zones(spark, args),
         full_refresh=args.full_refresh,
-        lookback=args.lookback_hours,
+        lookback=None if args.lookback_hours is None else timedelta(hours=args.lookback_hours),
         strict_casts=args.strict_casts,
         raise_on_failure=not args.no_fail,
     ).show(truncate=False)
@@ -125,13 +130,13 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Advance the type 2 histories of customers and accounts."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     print(*history.advance_histories(warehouse, warehouse.raw_logs()), sep="\n")
 
 
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and test all models, and take snapshots if the gate allows."""
-    steps = runs.release(Warehouse(spark, args.warehouse), args.gate)
+    steps = runs.release(_warehouse(spark, args), args.gate)
     print(*steps, sep="\n")
     if any(step.outcome == "skipped" for step in steps):
         raise QualityError("the release stopped before its snapshots")
@@ -139,47 +144,47 @@ def _release(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the change topics."""
-    job = STREAMS[args.name](Warehouse(spark, args.warehouse), _messages(spark, args))
+    job = STREAMS[args.name](_warehouse(spark, args), _messages(spark, args))
     _start(job, args)
 
 
 def _repair_owners(spark: SparkSession, args: Namespace) -> None:
     """Give stored fact rows their account's current owner."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     print(f"repaired {marts.repair_owners(warehouse, warehouse.raw_log(ACCOUNTS)).count()} rows")
 
 
 def _mirror(spark: SparkSession, args: Namespace) -> None:
     """Apply newly arrived raw rows to the month-by-month copy of the transactions table."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     marts.merge_mirror(warehouse, arrived(warehouse.raw_log(TRANSACTIONS), since=args.since))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Run an audit on the warehouse's raw tables."""
-    _deliver(AUDITS[args.name](Warehouse(spark, args.warehouse).raw_logs()), args)
+    _deliver(AUDITS[args.name](_warehouse(spark, args).raw_logs()), args)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Drop repeated and superseded events from the raw tables."""
-    upkeep.compact_raw_tables(Warehouse(spark, args.warehouse), args.keep_since)
+    upkeep.compact_raw_tables(_warehouse(spark, args), args.keep_since)
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
     """Blank the personal data of deleted customers in the raw table."""
-    erased = upkeep.erase_deleted_customers(Warehouse(spark, args.warehouse))
+    erased = upkeep.erase_deleted_customers(_warehouse(spark, args))
     print(f"erased {erased.read().count()} customers")
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse's files and folders that no current table needs."""
-    for path in Warehouse(spark, args.warehouse).unused_paths():
+    for path in _warehouse(spark, args).unused_paths():
         print(path)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query the warehouse's tables and staging views by name."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     marts.publish_staging(warehouse.raw_logs())
     for layer in LAYERS:
         for name, table in warehouse.tables(layer).items():
@@ -192,14 +197,25 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.export), args)
 
 
+def _existing(spark: SparkSession, path: str) -> str:
+    """A missing input would read as empty, and a mistyped path would pass for a quiet day."""
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, _existing(spark, args.warehouse))
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.brokers:
         return topics.stream_live(spark, args.brokers)
-    return topics.stream_stored(spark, args.topics)
+    return topics.stream_stored(spark, _existing(spark, args.topics))
 
 
 def _zones(spark: SparkSession, args: Namespace) -> list[LandingZone]:
-    return [LandingZone(spark, root) for root in args.landing]
+    return [LandingZone(spark, _existing(spark, root)) for root in args.landing]
 
 
 def _start(job: LiveJob, args: Namespace) -> None:
@@ -216,10 +232,6 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerwake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -268,7 +280,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command("refresh", _refresh, warehouse, zones, tested)
     added.add_argument("--full-refresh", action="store_true", help="rebuild the fact")
     added.add_argument("--strict-casts", action="store_true", help="stop at unreadable values")
-    added.add_argument("--lookback-hours", type=_hours, help="also merge events behind the mark")
+    added.add_argument("--lookback-hours", type=float, help="also merge events behind the mark")
 
     command("catch-up", _catch_up, warehouse, messages, zones, tested)
     command("history", _history, warehouse)

@@ -93,7 +93,7 @@ def take_snapshot_with_deletes(
     if not history.exists():
         return history.replace(scd2.first_numbered_versions(current))
     changes = scd2.changes_with_deletes(current, history.read(), table.key, moment(run_at))
-    return history.upsert(changes, MergeRule([table.key, "version_no"], nulls_match=False))
+    return history.upsert(changes, MergeRule([table.key, "version_no"]))
 
 
 def backfill_history(

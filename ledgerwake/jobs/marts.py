@@ -18,8 +18,9 @@ from ledgerwake.session import together
 from ledgerwake.sources.tables import Table, schema_of
 from ledgerwake.sources.warehouse import GOLD, SILVER, Warehouse, publish_view
 
-# As in SQL's MERGE, a transaction without an id matches no stored row.
-_BY_TRANSACTION = MergeRule(["transaction_id"], nulls_match=False)
+# Rows without an id are told apart by their change time. One that a merge brings is above the mark,
+# so it matches no stored row and is inserted, as in SQL's MERGE.
+_FACT_RULE = MergeRule(["transaction_id", "if(transaction_id is null, ingested_at, null)"])
 
 
 def publish_staging(raw: RawLogs) -> dict[str, DataFrame]:
@@ -59,10 +60,12 @@ def stored_marts(warehouse: Warehouse) -> marts.Marts:
 
 
 def rebuild_dim_customers(warehouse: Warehouse, stg_customers: DataFrame) -> Table:
+    """Replace the stored customer dimension in full."""
     return warehouse.gold("dim_customers").replace(marts.with_full_name(stg_customers))
 
 
 def rebuild_dim_accounts(warehouse: Warehouse, stg_accounts: DataFrame) -> Table:
+    """Replace the stored account dimension in full."""
     return warehouse.gold("dim_accounts").replace(stg_accounts)
 
 
@@ -93,22 +96,16 @@ def merge_fact(
         changes = changes.where("transaction_id is not null")
     if run_no is not None:
         changes = changes.withColumn("last_run", F.lit(run_no))
-    return fact.upsert(changes, _BY_TRANSACTION)
+    return fact.upsert(changes, _FACT_RULE)
 
 
 def repair_owners(warehouse: Warehouse, raw_accounts: DataFrame) -> DataFrame:
     """Give stored fact rows their account's current owner, and return the repaired rows."""
     fact = warehouse.gold("fct_transactions")
-    stored = fact.read()
     owners = current_state(raw_accounts, ACCOUNTS, ["customer_id"])
-    outdated = marts.with_corrected_owner(stored, owners)
+    outdated = marts.with_corrected_owner(fact.read(), owners)
     repairs = warehouse.silver("owner_repairs").replace(outdated).read()
-    repaired = repairs.drop("old_customer_id")
-    if repairs.where("transaction_id is null").isEmpty():
-        fact.upsert(repaired, _BY_TRANSACTION)
-    else:
-        # Rows without an id are told apart by their change time.
-        fact.upsert(repaired, MergeRule(["transaction_id", "ingested_at"]))
+    fact.upsert(repairs.drop("old_customer_id"), _FACT_RULE)
     return repairs
 
 
@@ -150,6 +147,6 @@ def merge_mirror(warehouse: Warehouse, new_rows: DataFrame) -> Table:
         in_months = F.col("txn_month").isin([month for month in months if month])
         if None in months:
             in_months |= F.col("txn_month").isNull()
-        merged = merge_upsert(stored.where(in_months), rows, _BY_TRANSACTION)
+        merged = merge_upsert(stored.where(in_months), rows, MergeRule([key]))
         mirror.replace_partitions(merged, "txn_month", months)
     return mirror

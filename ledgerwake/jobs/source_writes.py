@@ -1,5 +1,6 @@
 """Bulk writes to the warehouse's copies of the source tables."""
 
+from collections.abc import Mapping
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -22,29 +23,40 @@ QUARANTINE_SCHEMA = (
 def insert_checked(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Insert the offered rows that meet every constraint and quarantine the others.
 
-    Parent tables go first, so a row may refer to a parent that the same batch inserts. Returns
-    each insert request's ``row_id`` and ``verdict``.
+    Parent tables are checked first, so a row may name a parent that the same batch inserts. Nothing
+    is published until all are checked. Returns each insert request's ``row_id`` and ``verdict``.
     """
-    return union_all([_insert_into(warehouse, table, requests) for table in TABLES])
+    existing = {table: warehouse.source(table.name).read(table.schema) for table in TABLES}
+    folders = {table: warehouse.new_folder("inserts") for table in TABLES}
+    verdicts = []
+    for table, folder in folders.items():
+        checked = _check_inserts(requests, table, existing, folder)
+        existing[table] = existing[table].union(checked.where("accepted").select(*table.columns))
+        row_id = F.col(table.key).alias("row_id")
+        verdicts.append(checked.select("request_id", "table_name", row_id, "verdict"))
 
+    quarantine = warehouse.source("quarantined_inserts")
+    for table, folder in folders.items():
+        warehouse.source(table.name).attach(f"{folder}/accepted=true", table.schema)
+        quarantine.attach(f"{folder}/accepted=false", QUARANTINE_SCHEMA)
+    return union_all(verdicts)
 
-def _insert_into(warehouse: Warehouse, table: SourceTable, requests: DataFrame) -> DataFrame:
-    existing = {other: warehouse.source(other.name).read(other.schema) for other in TABLES}
+
+def _check_inserts(
+    requests: DataFrame, table: SourceTable, existing: Mapping[SourceTable, DataFrame], folder: str
+) -> DataFrame:
+    """Write the table's inserts with their verdicts to ``folder``, split by ``accepted``."""
     unique = {table.key: "duplicate_key"}
     unique |= {field.name: f"duplicate_{field.name}" for field in table.fields if field.unique}
-    folder = warehouse.new_folder("inserts")
     with ExitStack() as holding:
-        judged = screen_inserts(requests, table, existing)
+        checked = screen_inserts(requests, table, existing)
         for column, verdict in unique.items():
-            holding.enter_context(held(judged))
-            judged = refuse_taken(judged, existing[table], column, verdict)
-        judged = judged.fillna({"verdict": "accepted"})
-        judged = judged.withColumn("accepted", F.expr("verdict = 'accepted'"))
-        judged.write.partitionBy("accepted").parquet(folder)
-    warehouse.source(table.name).attach(f"{folder}/accepted=true", table.schema)
-    warehouse.source("quarantined_inserts").attach(f"{folder}/accepted=false", QUARANTINE_SCHEMA)
-    stored = warehouse.spark.read.schema(judged.schema).parquet(folder)
-    return stored.selectExpr("request_id", "table_name", f"{table.key} as row_id", "verdict")
+            holding.enter_context(held(checked, eager=False))
+            checked = refuse_taken(checked, existing[table], column, verdict)
+        checked = checked.fillna({"verdict": "accepted"})
+        checked = checked.withColumn("accepted", F.expr("verdict = 'accepted'"))
+        checked.write.partitionBy("accepted").parquet(folder)
+    return requests.sparkSession.read.schema(checked.schema).parquet(folder)
 
 
 def post_balances(warehouse: Warehouse, accounts: DataFrame, postings: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def superseding(
         changes = compared.where("old is null or position > old.position")
         with held(changes, eager=False):
             yield changes
-            state.upsert(changes.select(kept), MergeRule([key], nulls_match=False))
+            state.upsert(changes.select(kept), MergeRule([key]))
 
 
 def append_unseen(rows: DataFrame, seen: Table, identity: Sequence[str], marks: Marks) -> DataFrame:

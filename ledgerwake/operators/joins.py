@@ -37,7 +37,7 @@ def as_of(
     questions = rows.select(
         F.col(key).alias("key"),
         _or_earliest(epoch_ms(at)).alias("since_ms"),
-        F.hash(*rows.columns).alias("lot"),
+        F.xxhash64(*rows.columns).alias("lot"),
         F.struct("*").alias("row"),
     )
     timeline = union_all([questions, states.where("key is not null")]).withColumn("slice", slices)
@@ -48,7 +48,7 @@ def as_of(
 
 def as_of_slices(sample: DataFrame) -> Column:
     """Slices for ``as_of`` from a sample of both sides' times, in the column ``since_ms``."""
-    drawn = {"since_ms": _or_earliest(F.col("since_ms")), "lot": F.hash(F.rand(0))}
+    drawn = {"since_ms": _or_earliest(F.col("since_ms")), "lot": F.xxhash64(F.rand(0))}
     return slices_at(sample.withColumns(drawn), list(drawn))
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.operators.frames import union_all
@@ -17,25 +17,26 @@ class MergeRule:
     """How changes meet the rows of a target.
 
     Attributes:
-        keys: The columns that identify a row.
-        nulls_match: Whether null equals null in them. If not, a null key is always inserted.
+        keys: The columns or SQL expressions that identify a row; null equals null in them.
         order: A column whose greatest value wins, so that an old change cannot replace a newer
             row. Without it the change always wins. A deleted row leaves no order behind.
     """
 
     keys: list[str]
-    nulls_match: bool = True
     order: str | None = None
 
+    def key_columns(self) -> dict[str, Column]:
+        return {f"_key_{n}": F.expr(key) for n, key in enumerate(self.keys)}
+
 
 def merge_upsert(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """The target after ``changes``, which hold one row per key.
+    """The target after ``changes``, which hold one row per key unless the rule has an order.
 
     The target is only filtered by the changed keys, so it is not shuffled while those are few.
     """
-    changed_keys = changes.selectExpr(*[f"`{key}` as `_changed_{key}`" for key in rule.keys])
-    equals = "<=>" if rule.nulls_match else "="
-    same_key = F.expr(" and ".join(f"`{key}` {equals} `_changed_{key}`" for key in rule.keys))
+    keys = rule.key_columns()
+    changed_keys = changes.select(*[key.alias(name) for name, key in keys.items()])
+    same_key = F.expr(" and ".join(f"({key}) <=> {name}" for key, name in zip(rule.keys, keys)))
     if rule.order:
         contested = target.join(changed_keys, same_key, "left_semi")
         # As the first column, the flag decides a tie in favour of the change.
@@ -44,17 +45,14 @@ def merge_upsert(target: DataFrame, changes: DataFrame, rule: MergeRule) -> Data
     return target.join(changed_keys, same_key, "left_anti").unionByName(without_deletes(changes))
 
 
+def winning_changes(changes: DataFrame, rule: MergeRule, order: str) -> DataFrame:
+    """Reduce changes that compete for a key to the one with the greatest ``order``."""
+    keys = rule.key_columns()
+    return latest_per_key(changes.withColumns(keys), list(keys), order).drop(*keys)
+
+
 def without_deletes(changes: DataFrame) -> DataFrame:
     """The rows that the changes leave behind."""
     if DELETED not in changes.columns:
         return changes
     return changes.where(f"{DELETED} is not true").drop(DELETED)
-
-
-def winning_changes(changes: DataFrame, rule: MergeRule, order: str) -> DataFrame:
-    """Reduce changes that compete for a key to the one with the greatest ``order``."""
-    if rule.nulls_match:
-        return latest_per_key(changes, rule.keys, order)
-    lacks_key = " or ".join(f"`{key}` is null" for key in rule.keys)
-    apart = changes.withColumn("_apart", F.expr(f"if({lacks_key}, `{order}`, null)"))
-    return latest_per_key(apart, [*rule.keys, "_apart"], order).drop("_apart")

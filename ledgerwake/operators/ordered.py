@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 _SLICES_PER_TASK = 32
-_MAX_SLICES = 1 << 16
+_MAX_SLICES = 1 << 14
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -49,7 +49,8 @@ def scan(
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows in ascending ``order``.
 
-    The column ``slice_by`` must not be null and must never decrease along ``order``.
+    No two rows of a key may be equal in ``order``. The column ``slice_by`` must not be null and
+    must never decrease along it.
     """
     one_slice = Window.partitionBy(*keys, slice_by)
     in_slice = one_slice.orderBy(*order)

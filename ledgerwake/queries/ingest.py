@@ -14,7 +14,7 @@ from ledgerwake.queries import dates
 from ledgerwake.session import scratch_folder
 from ledgerwake.sources import topics
 from ledgerwake.sources.exports import Export
-from ledgerwake.sources.landing import LandingZone, date_of
+from ledgerwake.sources.landing import LandingZone, date_of, table_of
 from ledgerwake.sources.warehouse import Warehouse
 from ledgerwake.streaming.landing import land
 from ledgerwake.streaming.replay import Replay
@@ -89,6 +89,24 @@ def landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bounded_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topics in files of at most 500 records; count each folder's files and records."""
+    messages, zone = Export(spark, data_dir).message_stream(), LandingZone.scratch(spark)
+    land(messages, zone, scratch_folder(spark, "progress"), records_per_file=500).drain()
+    return (
+        zone.read_lines()
+        .groupBy("file_path")
+        .count()
+        .groupBy(table_of("file_path").alias("table_name"), date_of("file_path").alias("dt"))
+        .agg(
+            F.sum("count").alias("records"),
+            F.count("*").alias("files"),
+            F.max("count").alias("largest_file"),
+        )
+        .where(F.col("table_name").isin(*TABLE_NAMES))
+    )
+
+
 def landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the landed offsets after a first run, a restart with more messages, and an idle one."""
     replay = Replay.cut_at(Export(spark, data_dir).messages(), "msg_ts", [dates.LANDING_OUTAGE])

@@ -99,7 +99,7 @@ class Export:
 
     def _attach(self, name: str, target: Table, schema: str) -> None:
         if not FileSystem(self.spark, self.folder).exists(self.path(name)):
-            raise FileNotFoundError(self.path(name))
+            raise FileNotFoundError(f"{self.path(name)} does not exist")
         if target.exists():
             raise FileExistsError(f"{target.path} has been started already")
         target.attach(self.path(name), schema)

@@ -74,7 +74,7 @@ class FileSystem:
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder; never replaces an existing one."""
         if self.exists(target):
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} exists already")
         if not self._fs.exists(parent := self._path(target).getParent()):
             self._fs.mkdirs(parent)
         if not self._fs.rename(self._path(source), self._path(target)):

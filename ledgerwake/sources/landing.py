@@ -48,9 +48,13 @@ class LandingZone:
         """An empty zone in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark, "landing"))
 
+    def is_streamed(self) -> bool:
+        """Whether a stream writes here. Then only the files that it committed count."""
+        return self._files.exists(f"{self.root}/_spark_metadata")
+
     def list_files(self, tables: Sequence[str], day: date | None = None) -> DataFrame:
         """The ``file_path`` of every complete file of these tables, of one date or of all."""
-        if self._files.exists(f"{self.root}/_spark_metadata"):
+        if self.is_streamed():
             # Only a read of the root consults the stream's log, which hides files of failed tasks.
             folders = [self.root]
         else:

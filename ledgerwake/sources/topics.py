@@ -64,17 +64,14 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
 def store(messages: DataFrame, folder: str, partitions: int = 64) -> None:
     """Append messages to stored topics, one folder per topic.
 
-    ``messages`` have ``topic``, ``msg_key``, ``msg_value``, ``msg_ts`` and a ``sequence`` that is
-    unique in its topic. A key always goes to the same partition. Offsets follow the sequence and
-    start above those already stored; they may have holes, which saves a global sort.
+    ``messages`` have ``topic``, ``msg_key``, ``msg_value``, ``msg_ts`` and a serial number,
+    ``sequence``. A key always goes to the same partition. Offsets are the sequence counted from the
+    end of what is stored; they may have holes, which saves a global sort.
     """
     spark = messages.sparkSession
     shift = 0
     if FileSystem(spark, folder).exists(folder):
-        last_offset = read_stored(spark, folder).agg(F.max("msg_offset")).first()[0]
-        first_sequence = messages.agg(F.min("sequence")).first()[0]
-        if last_offset is not None and first_sequence is not None:
-            shift = last_offset + 1 - first_sequence
+        shift = read_stored(spark, folder).selectExpr("greatest(max(msg_offset) + 1, 0)").first()[0]
     addressed = messages.select(
         "topic",
         F.pmod(F.hash("msg_key"), F.lit(partitions)).alias("msg_partition"),

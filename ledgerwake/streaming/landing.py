@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwake.banking import TABLE_NAMES, TOPICS
 from ledgerwake.functions.json_text import json_row
 from ledgerwake.plans.envelopes import decode_lines, decode_messages, landing_line
+from ledgerwake.sources.files import FileSystem
 from ledgerwake.sources.landing import LandingZone, date_of, table_of
 from ledgerwake.streaming.runner import LiveJob
 
@@ -29,6 +30,7 @@ def land(
     Tombstones and foreign topics are skipped. Broken messages are kept with their original bytes.
     There is no shuffle and no state, and every batch is written in full, however short.
     """
+    _require_own_progress(zone, progress)
     decoded = decode_messages(messages.where(F.col("topic").isin(*TOPICS)))
     is_good = F.col("reason").isNull()
     lines = decoded.where("not reason <=> 'tombstone'").select(
@@ -46,6 +48,16 @@ def land(
     return LiveJob(zone.spark, writer, lambda: landed_records(zone))
 
 
+def _require_own_progress(zone: LandingZone, progress: str) -> None:
+    """Spark's file sink silently skips batch numbers that it has seen, even from another stream."""
+    has_progress = FileSystem(zone.spark, progress).exists(f"{progress}/metadata")
+    if zone.is_streamed() and not has_progress:
+        raise FileExistsError(
+            f"a stream has landed in {zone.root} before, but {progress} holds no progress; "
+            "use that stream's progress folder or a new landing folder"
+        )
+
+
 def landed_records(zone: LandingZone) -> DataFrame:
     """The records in the zone's files, with their ``table_name``, ``dt`` and ``file_path``."""
     lines = zone.read_lines().where(table_of("file_path").isin(*TABLE_NAMES))

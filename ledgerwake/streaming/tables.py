@@ -50,7 +50,7 @@ def current_rows(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
     newest = latest_per_key(events, [table.key]).drop("position")
 
     def apply(changes: DataFrame, _: Marks) -> None:
-        target.upsert(changes, MergeRule([table.key], nulls_match=False))
+        target.upsert(changes, MergeRule([table.key]))
 
     writer = each_batch(newest, warehouse.progress(name), apply).outputMode("update")
     return LiveJob(warehouse.spark, writer, lambda: target.read(schema_of(newest.drop(DELETED))))
@@ -114,7 +114,7 @@ def live_history(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
                 seq=running_sum("weight"),
                 until_ms=following("position.source_ts_ms"),
             )
-            timeline.upsert(renumbered.drop("weight"), MergeRule([key, "seq"], nulls_match=False))
+            timeline.upsert(renumbered.drop("weight"), MergeRule([key, "seq"]))
 
     def result() -> DataFrame:
         versions = timeline.read(schema).where("op != 'd'")

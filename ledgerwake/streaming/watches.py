@@ -106,7 +106,7 @@ def account_bursts(
         .where("account_id is not null")
         .select("account_id", "transaction_id", "amount", "source_ts_ms")
     )
-    rule = MergeRule(["account_id", "started_ms"], nulls_match=False)
+    rule = MergeRule(["account_id", "started_ms"])
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         fresh = append_unseen(batch, seen, batch.columns, marks)
@@ -184,7 +184,7 @@ def pending_timeouts(
     alerts = warehouse.gold("pending_timeouts")
     history = warehouse.state("settlement_events")
     patience_us = patience // timedelta(microseconds=1)
-    rule = MergeRule(["transaction_id"], nulls_match=False)
+    rule = MergeRule(["transaction_id"])
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         newest_arrival = batch.select(epoch_us("max(ingested_at)")).first()[0]

@@ -61,3 +61,11 @@ def test_every_stream_runs_on_stored_topics(spark, run, awkward_dir, warehouse):
 def test_a_named_query_prints_its_rows(run, sample_dir, capsys):
     assert run("query", "offset_gaps", export=sample_dir, rows=3) == 0
     assert "first_missing" in capsys.readouterr().out
+
+
+def test_a_mistyped_path_is_an_error_and_not_an_empty_input(run, tmp_path, capsys):
+    missing = tmp_path / "missing"
+    assert run("refresh", warehouse=tmp_path, landing=missing) == 2
+    assert run("release", warehouse=missing) == 2
+    assert run("land", topics=missing, landing=tmp_path / "a", progress=tmp_path / "b") == 2
+    assert capsys.readouterr().err.count(f"{missing} does not exist") == 3

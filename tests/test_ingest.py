@@ -6,17 +6,20 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 
 from ledgerwake.banking import ACCOUNTS, CUSTOMERS
 from ledgerwake.jobs import capture, load
 from ledgerwake.operators.frames import literal_frame
 from ledgerwake.plans.envelopes import LINE_MEMBERS, raw_rows
 from ledgerwake.plans.staging import live_state
-from ledgerwake.sources import topics
+from ledgerwake.queries.ingest import bounded_flush
+from ledgerwake.sources import database, topics
 from ledgerwake.sources.exports import LANDING_LINE_SCHEMA, WRITE_REQUEST_SCHEMA, Export
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.tables import Table
 from ledgerwake.streaming.landing import land, landed_records, rejected_messages
+from tests.comparing import select
 from tests.made_up import write_export
 
 GOOD = b'{"op": "c", "after": {"account_id": 1, "balance": 100.0}, "ts_ms": 1000}'
@@ -99,6 +102,19 @@ def test_files_are_capped_and_restarts_only_add_to_them(publish_and_land, root):
     assert {path: landed_files(root)[path] for path in first} == first
 
 
+def test_landing_refuses_to_continue_a_zone_without_its_progress(spark, publish_and_land, zone):
+    publish_and_land(GOOD)
+    with pytest.raises(FileExistsError, match="holds no progress"):
+        land(topics.stream_stored(spark, f"{zone.root}-topics"), zone, f"{zone.root}-progress")
+
+
+def test_capped_files_hold_every_record(spark, sample_dir):
+    folders = sorted(bounded_flush(spark, sample_dir).collect())
+    sql = "SELECT table_name, dt, count(*) FROM landed GROUP BY ALL ORDER BY ALL"
+    assert [row[:3] for row in folders] == select(sample_dir, sql, landed="landing_job")
+    assert all(row.records / row.files <= row.largest_file <= 500 for row in folders)
+
+
 def test_a_file_that_a_lost_task_left_behind_is_not_loaded(publish_and_land, root, zone, warehouse):
     publish_and_land(GOOD)
     upload(root, "table_name=accounts/dt=2026-01-25/part-uncommitted.txt", "{}")
@@ -198,3 +214,19 @@ def test_broker_records_become_messages_in_utc(spark):
     assert topics.from_broker_records(records).collect() == [
         ("t", 2, 9, b"k", b"v", datetime(2026, 1, 25))
     ]
+
+
+def test_a_database_table_is_read_by_key_ranges_in_its_declared_types(spark, monkeypatch):
+    # No database is involved: this stands in for Spark's JDBC reader and records its arguments.
+    calls = []
+
+    def jdbc(_, url: str, table: str, properties: dict, **ranges):
+        calls.append(ranges)
+        if table != "accounts":
+            return spark.sql("select 3, 90")
+        return literal_frame(spark, [{"account_id": 3}], ACCOUNTS.schema.replace("bigint", "int"))
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    rows = database.read_source(spark, "jdbc:none", ACCOUNTS, connections=4)
+    assert dict(rows.dtypes)["account_id"] == "bigint"
+    assert list(calls[-1].values()) == ["account_id", 3, 90, 4]

@@ -78,8 +78,8 @@ def test_upserts_update_insert_and_delete(table, values, monkeypatch, max_patche
     assert len(table.version().patches) == (2 if max_patches > 1 else 0)
 
 
-def test_null_keys_can_be_made_to_match_nothing(table, values):
-    rule = MergeRule(["k"], nulls_match=False)
+def test_a_key_expression_can_keep_null_keys_apart(table, values):
+    rule = MergeRule(["k", "if(k is null, v, null)"])
     for text in "abc":
         table.upsert(values(f"(1, '{text}'), (null, '{text}')"), rule)
     assert content(table) == [(1, "c"), (None, "a"), (None, "b"), (None, "c")]
