@@ -20,7 +20,7 @@ _SECONDS_BELOW = 31_536_000_000
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 _YEAR_1_US = -62_135_596_800_000_000
 _YEAR_10000_US = 253_402_300_800_000_000
-_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+_DATE_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
 _ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
 
 
@@ -93,7 +93,7 @@ def parse_timestamp(text: str) -> Column:
 
 def parse_instant(text: str) -> Column:
     """An ISO date-time as UTC; one without a zone offset is taken to be UTC already."""
-    micros = f"unix_micros(try_cast({text} as timestamp))"
+    micros = f"unix_micros(try_cast({text} as timestamp_ltz))"
     return F.expr(
         rf"""case when {text} rlike r'{_DATE_TIME}{_ZONE}\z'
                   then timestampadd(microsecond, {micros}, {_EPOCH})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.operators.joins import lookup
-from ledgerwake.operators.ordered import running_sum, scan
+from ledgerwake.operators.ordered import running_sum, scan_slices
 from ledgerwake.session import materialize
 
 # The prior counts as this many transactions of an account.
@@ -71,7 +71,7 @@ def with_rank(scored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("tied"))
         .selectExpr("*", "-anomaly_score as descending", "floor(-anomaly_score) as slice")
     )
-    counted = scan(counts, [], ["descending"], "slice", so_far=running_sum("tied"))
+    counted = scan_slices(counts, [], ["descending"], "slice", so_far=running_sum("tied"))
     ranks = counted.selectExpr("anomaly_score", "so_far - tied + 1 as anomaly_rank")
     return lookup(scored, ranks, ["anomaly_score"]).select(*scored.columns, "anomaly_rank")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwake.functions.times import epoch_ms
 from ledgerwake.operators.frames import union_all
-from ledgerwake.operators.ordered import previous, scan, slices_at
+from ledgerwake.operators.ordered import previous, scan_slices, slices_at
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -42,7 +42,7 @@ def as_of(
     )
     timeline = union_all([questions, states.where("key is not null")]).withColumn("slice", slices)
     order = ["since_ms", "lot", "position"]
-    answered = scan(timeline, ["key"], order, "slice", answer=previous("state"))
+    answered = scan_slices(timeline, ["key"], order, "slice", answer=previous("state"))
     return answered.where("lot is not null").select("row.*", F.col("answer").alias(name))
 
 

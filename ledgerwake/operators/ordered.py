@@ -1,28 +1,30 @@
-"""Ordered calculations per key that never put a whole key into one task.
+"""Ordered calculations per key that never put a hot key into one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, which fails when one account holds
-a third of the table. ``scan`` cuts each key's rows into consecutive slices instead:
+a third of the table. ``scan`` cuts the rows of such keys into consecutive slices instead:
 
 1. every slice computes its measures on its own;
 2. the closing rows of a key's slices meet and work out what each slice inherits from the others;
 3. every slice adds what it inherited.
 
-A window therefore holds either one slice or one row per slice, and the result equals that of the
-plain window. ``slices_at`` cuts the slices at sampled rows, so they stay even when a key's rows
-come in one burst or share one instant. The sample decides only the balance, never the result.
+Ordinary keys skip the last two shuffles. ``slices_at`` finds the hot keys in a small sample and
+cuts at sampled rows, so slices stay even when a key's rows come in one burst or share one instant.
+The sample decides only the balance: the result always equals that of the plain window.
 """
 
-import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-_SLICES_PER_TASK = 32
-_MAX_SLICES = 1 << 14
+# A key that would fill one task is drawn about 32 times, so it cannot pass for an ordinary one.
+_DRAWS_PER_TASK = 32
+_MAX_DRAWS = 1 << 15
+_HOT_DRAWS = 4
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -49,19 +51,31 @@ def scan(
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows in ascending ``order``.
 
-    No two rows of a key may be equal in ``order``. The column ``slice_by`` must not be null and
-    must never decrease along it.
+    No two rows of a key may be equal in ``order``. For each key, the column ``slice_by`` is either
+    null throughout, or never null and never decreasing along ``order``.
     """
+    whole_key = Window.partitionBy(*keys).orderBy(*order)
+    plain = {name: measure.within(measure.column, whole_key) for name, measure in measures.items()}
+    ordinary = rows.where(F.col(slice_by).isNull()).withColumns(plain)
+    hot = rows.where(F.col(slice_by).isNotNull())
+    return ordinary.unionByName(scan_slices(hot, keys, order, slice_by, **measures))
+
+
+def scan_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str, **measures: Measure
+) -> DataFrame:
+    """``scan`` for rows that all have a slice. It reads them once, where ``scan`` does twice."""
     one_slice = Window.partitionBy(*keys, slice_by)
     in_slice = one_slice.orderBy(*order)
-    local = {"_closes": F.lead(slice_by).over(in_slice).isNull()}
+    # The next row's slice is null for a closing row, and the row's own slice for every other.
+    local = {"_group": F.lead(slice_by).over(in_slice)}
     for name, measure in measures.items():
         local[f"_first_{name}"] = F.first(measure.column).over(_so_far(in_slice))
         local[f"_local_{name}"] = measure.within(measure.column, in_slice)
 
-    # Rows that close no slice stay among their own slice and pass through unchanged.
-    closes = F.col("_closes")
-    closing_rows = Window.partitionBy(*keys, F.when(~closes, F.col(slice_by))).orderBy(slice_by)
+    # So a key's closing rows meet, while the others stay in their slices and pass through.
+    closes = F.col("_group").isNull()
+    closing_rows = Window.partitionBy(*keys, "_group").orderBy(slice_by)
     inherited, results = {}, {}
     for name, measure in measures.items():
         ends = SliceEnds(F.col(f"_first_{name}"), measure.column, F.col(f"_local_{name}"))
@@ -79,14 +93,28 @@ def sample_rows(rows: DataFrame) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(partitions, spark.sparkContext.defaultParallelism)
     total = rows.agg(F.count("*")).scalar()
-    return rows.where(F.rand(0) * total < min(_SLICES_PER_TASK * tasks, _MAX_SLICES))
+    return rows.where(F.rand(0) * total < min(_DRAWS_PER_TASK * tasks, _MAX_DRAWS))
+
+
+def slices_at(sample: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> Column:
+    """A row's slice: the number of rows in ``sample`` that are not after it in ``order``.
+
+    With ``keys``, only keys that recur in the sample are sliced, and the others get null.
+    """
+    cut = F.struct(*[F.col(name).alias(f"c{n}") for n, name in enumerate(order)])
+    key = F.hash(*keys) if keys else F.lit(0)
+    drawn = sample.select(key.alias("key"), cut.alias("cut"))
+    found = drawn.select("key", F.to_json("cut", _EXACT_TIMES)).collect()
+    draws = Counter(row.key for row in found)
+    hot = {hashed for hashed, count in draws.items() if count >= _HOT_DRAWS or not keys}
+    cuts = [text for hashed, text in found if hashed in hot]
+    number = _count_up_to(cuts, drawn.schema["cut"].dataType, order)
+    return F.when(key.isin(sorted(hot)), number) if keys else number
 
 
-def slices_at(sample: DataFrame, order: Sequence[str]) -> Column:
-    """A row's slice: the number of rows in ``sample`` that are not after it in ``order``."""
-    named = sample.select([F.col(name).alias(f"c{n}") for n, name in enumerate(order)]).dropna()
-    cuts_json = named.select(F.to_json(F.collect_list(F.struct("*")), _EXACT_TIMES)).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(named.schema), _EXACT_TIMES))
+def _count_up_to(json_cuts: list[str], cut_type: DataType, order: Sequence[str]) -> Column:
+    listed = F.lit(f"[{','.join(json_cuts)}]")
+    cuts = F.sort_array(F.from_json(listed, ArrayType(cut_type), _EXACT_TIMES))
 
     def advance(passed: Column, step: Column) -> Column:
         # Column by column: inside a lambda, comparing structs is many times slower.
@@ -97,7 +125,7 @@ def slices_at(sample: DataFrame, order: Sequence[str]) -> Column:
         return F.when(reached, passed + step).otherwise(passed)
 
     # A binary search, with steps that halve from the largest power of two in the sample's size.
-    steps = [1 << bit for bit in reversed(range(len(json.loads(cuts_json)).bit_length() or 1))]
+    steps = [1 << bit for bit in reversed(range(len(json_cuts).bit_length() or 1))]
     return F.aggregate(F.expr(f"array({', '.join(map(str, steps))})"), F.lit(0), advance)
 
 

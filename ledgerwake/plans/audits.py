@@ -17,8 +17,8 @@ from ledgerwake.plans.events import (
     change_events,
     first_deliveries,
     keyed_events,
+    sample_events,
     staged_events,
-    timeline_slices,
     typed,
 )
 from ledgerwake.plans.staging import current_state
@@ -138,7 +138,7 @@ def chain_breaks(raw: DataFrame, table: SourceTable) -> DataFrame:
     chained = along_timeline(
         events,
         [table.key],
-        timeline_slices(raw),
+        sample_events(raw, table),
         seq=row_number(),
         prior=previous("struct(op, image)"),
     )
@@ -170,7 +170,7 @@ def column_changes(raw: DataFrame, table: SourceTable, columns: Sequence[str]) -
         table.key,
         F.expr(f"if({comparable}, array_compact(array({differences})), null) as changes"),
     )
-    numbered = along_timeline(events, [table.key], timeline_slices(raw), seq=row_number())
+    numbered = along_timeline(events, [table.key], sample_events(raw, table), seq=row_number())
     return numbered.select(table.key, "seq", "changed_at", F.inline("changes"))
 
 

@@ -20,7 +20,7 @@ from ledgerwake.functions.numbers import to_integer
 from ledgerwake.functions.times import epoch_ms, moment
 from ledgerwake.functions.wire import to_wire
 from ledgerwake.operators.frames import union_all
-from ledgerwake.operators.ordered import previous, sample_rows, scan, slices_at
+from ledgerwake.operators.ordered import previous, sample_rows, scan_slices, slices_at
 from ledgerwake.schema import SourceTable
 
 
@@ -49,17 +49,18 @@ def change_messages(sources: Mapping[SourceTable, DataFrame], requests: DataFram
     writes = union_all(_writes(rows, requests, table) for table, rows in sources.items())
     keys, order = ["topic", "row_id"], ["request_id"]
     sliced = writes.withColumn("slice", slices_at(sample_rows(requests), order))
-    traced = scan(sliced, keys, order, "slice", last_verb=previous("nullif(verb, 'update')"))
+    last_verb = previous("nullif(verb, 'update')")
+    traced = scan_slices(sliced, keys, order, "slice", last_verb=last_verb)
     effective = traced.where("(verb = 'insert') != (last_verb <=> 'insert')")
     carried = {f"old_{n}": previous(f"get(cells, {n})") for n in range(width)}
-    filled = scan(effective, keys, order, "slice", **carried).where("request_id is not null")
+    filled = scan_slices(effective, keys, order, "slice", **carried)
 
     names = F.coalesce(
         *[F.when(F.col("topic") == table.topic, F.lit(list(table.columns))) for table in sources]
     )
     old = F.array(*carried)
     new = F.zip_with("cells", old, lambda given, kept: F.coalesce(given, kept))
-    changes = filled.select(
+    changes = filled.where("request_id is not null").select(
         "topic",
         _image(F.slice(names, 1, 1), F.array(F.col("row_id").cast("string"))).alias("msg_key"),
         F.col("requested_at").alias("msg_ts"),

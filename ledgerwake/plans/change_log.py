@@ -11,15 +11,13 @@ from ledgerwake.functions.times import from_epoch_ms, moment
 from ledgerwake.operators.frames import union_all
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import latest_per_key
-from ledgerwake.operators.ordered import row_number
+from ledgerwake.operators.ordered import row_number, sample_rows
 from ledgerwake.plans.envelopes import with_subject
 from ledgerwake.plans.events import (
     IS_DATED_CHANGE,
-    all_tables,
     along_timeline,
     change_events,
     position,
-    timeline_slices,
     with_row_key,
 )
 from ledgerwake.schema import RAW_COLUMNS, RawLogs, SourceTable
@@ -49,8 +47,9 @@ def clean_log(raw: RawLogs) -> DataFrame:
         .groupBy(*same_change)
         .agg(F.min(position()).alias("position"), F.count("*").alias("copies"))
     )
-    slices = timeline_slices(all_tables(raw))
-    return along_timeline(changes, ["table_name", "row_id"], slices, seq=row_number()).select(
+    drawn = combined_log({table: sample_rows(rows) for table, rows in raw.items()})
+    sample = drawn.withColumn("position", position())
+    return along_timeline(changes, ["table_name", "row_id"], sample, seq=row_number()).select(
         "table_name",
         "row_id",
         "seq",

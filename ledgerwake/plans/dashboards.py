@@ -121,7 +121,8 @@ def running_activity(transactions: DataFrame, sample: DataFrame | None = None) -
     account's timeline at its own time and leaves it a day later, which turns the sliding totals
     into running ones. Give a ``sample`` of the transactions if they are costly to read twice.
     """
-    slices = slices_at(_steps(sample_rows(transactions) if sample is None else sample), ["at"])
+    sample = sample_rows(transactions) if sample is None else sample
+    slices = slices_at(_steps(sample), ["at"], ["account_id"])
     measured = scan(
         _steps(transactions).withColumn("slice", slices),
         ["account_id"],

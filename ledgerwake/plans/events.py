@@ -143,19 +143,15 @@ def live_rows(events: DataFrame, key: str) -> DataFrame:
     return latest_per_key(events, [key]).where("op != 'd'")
 
 
-def timeline_slices(raw: DataFrame) -> Column:
-    """Even slices of the events in these raw rows, found without parsing any."""
-    return position_slices(raw.select(position().alias("position")))
-
-
-def position_slices(events: DataFrame) -> Column:
-    """Even slices of events that have a ``position``."""
-    return slices_at(sample_rows(events), ["position.source_ts_ms", "position.msg_offset"])
+def sample_events(raw: DataFrame, table: SourceTable) -> DataFrame:
+    """The sample that ``along_timeline`` needs; only the sampled rows are parsed."""
+    return keyed_events(sample_rows(raw), table)
 
 
 def along_timeline(
-    events: DataFrame, keys: Sequence[str], slices: Column, **measures: Measure
+    events: DataFrame, keys: Sequence[str], sample: DataFrame, **measures: Measure
 ) -> DataFrame:
-    """Compute measures over each key's events in order, with hot keys split into ``slices``."""
+    """Compute measures over each key's events in order; keys are split if hot in ``sample``."""
+    slices = slices_at(sample, ["position.source_ts_ms", "position.msg_offset"], keys)
     sliced = events.withColumn("_slice", slices)
     return scan(sliced, keys, ["position"], "_slice", **measures).drop("_slice")

@@ -14,7 +14,7 @@ from ledgerwake.functions.times import epoch_ms
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import earliest_per_key
 from ledgerwake.operators.ordered import following, row_number, run_number
-from ledgerwake.plans.events import along_timeline, change_events, changed_before, timeline_slices
+from ledgerwake.plans.events import along_timeline, change_events, changed_before, sample_events
 from ledgerwake.schema import SourceTable
 
 
@@ -24,7 +24,7 @@ def full_history(raw: DataFrame, table: SourceTable) -> DataFrame:
     chained = along_timeline(
         events,
         [table.key],
-        timeline_slices(raw),
+        sample_events(raw, table),
         seq=row_number(),
         next=following("struct(op, changed_at)"),
     )
@@ -44,7 +44,7 @@ def tracked_history(raw: DataFrame, table: SourceTable, tracked: Sequence[str])
     runs = along_timeline(
         change_events(raw, table, tracked),
         [table.key],
-        timeline_slices(raw),
+        sample_events(raw, table),
         run=run_number(values),
         next_at=following("changed_at"),
     )
@@ -65,7 +65,7 @@ def overdraft_episodes(raw: DataFrame) -> DataFrame:
     runs = along_timeline(
         events.withColumn("overdrawn", F.expr("op != 'd' and balance < 0")),
         ["account_id"],
-        timeline_slices(raw),
+        sample_events(raw, ACCOUNTS),
         run=run_number("nullif(overdrawn, false)"),
         next=following("struct(op, changed_at, overdrawn)"),
     )

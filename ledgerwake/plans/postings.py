@@ -21,9 +21,9 @@ def screen_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 def posted_transactions(screened: DataFrame) -> DataFrame:
     """One completed transaction per accepted posting, with the exact balances around it."""
     accepted = screened.where("reason is null")
-    order = ["posted_at", "posting_id"]
-    sliced = accepted.withColumn("slice", slices_at(sample_rows(accepted), order))
-    posted = scan(sliced, ["account_id"], order, "slice", net=running_sum("delta"))
+    keys, order = ["account_id"], ["posted_at", "posting_id"]
+    sliced = accepted.withColumn("slice", slices_at(sample_rows(accepted), order, keys))
+    posted = scan(sliced, keys, order, "slice", net=running_sum("delta"))
     return posted.selectExpr(
         "posting_id",
         "account_id",

@@ -14,15 +14,9 @@ from ledgerwake.operators.incremental import append_unseen
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import earliest_per_key, latest_per_key
 from ledgerwake.operators.merge import DELETED, MergeRule
-from ledgerwake.operators.ordered import following, running_sum
+from ledgerwake.operators.ordered import following, running_sum, sample_rows
 from ledgerwake.plans.envelopes import decode_messages
-from ledgerwake.plans.events import (
-    along_timeline,
-    change_digest,
-    keyed_events,
-    position_slices,
-    with_row_key,
-)
+from ledgerwake.plans.events import along_timeline, change_digest, keyed_events, with_row_key
 from ledgerwake.plans.marts import newest_transactions, with_owner
 from ledgerwake.schema import SourceTable
 from ledgerwake.session import together
@@ -110,7 +104,7 @@ def live_history(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
             renumbered = along_timeline(
                 rows,
                 [key],
-                position_slices(rows),
+                sample_rows(rows),
                 seq=running_sum("weight"),
                 until_ms=following("position.source_ts_ms"),
             )

@@ -15,12 +15,14 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # A zone with daylight saving shows up any conversion that depends on the session.
     "spark.sql.session.timeZone": "America/New_York",
-    # Thousands of tiny jobs spend most of their time compiling; these let them share the work.
+    # Thousands of tiny jobs spend most of their time planning and compiling; these cut that down.
     "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:MetaspaceSize=512m -Xms3g"
     ),
 }
 

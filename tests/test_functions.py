@@ -69,6 +69,7 @@ def test_timestamps_are_read_in_every_unit_and_as_iso_text(check):
         "2026-03-08 02:30:00": datetime(2026, 3, 8, 2, 30),
     }
     unreadable = ["2026-02-30 00:00:00", "2026-01-01", "2026-01-01T00:00:00Z", "-5", "9" * 40, ""]
+    unreadable += ["0000-01-01 00:00:00", "2026-01-01 24:00:00"]
     check(times.parse_timestamp("x"), readable | dict.fromkeys(unreadable))
 
 

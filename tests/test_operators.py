@@ -39,7 +39,7 @@ def test_scan_equals_a_walk_over_each_whole_key(spark, triples):
         "after": ordered.following("id"),
         "run": ordered.run_number("v"),
     }
-    sliced = rows.withColumn("slice", F.expr("t div 3"))
+    sliced = rows.withColumn("slice", F.expr("if(key = 2, null, t div 3)"))
     scanned = ordered.scan(sliced, ["key"], ["t", "id"], "slice", **measures)
 
     def walk(record: dict) -> tuple:
@@ -100,6 +100,15 @@ def test_a_slice_is_the_number_of_sampled_rows_up_to_the_row(spark, cuts):
     assert sliced.collect() == [(n, sum(cut <= n for cut in cuts)) for n in range(-1, 21)]
 
 
+def test_only_keys_that_recur_in_the_sample_are_sliced(spark):
+    rows = spark.range(90_000).selectExpr("id", "case id % 3 when 0 then -1 when 1 then id end key")
+    slices = ordered.slices_at(ordered.sample_rows(rows), ["id"], ["key"])
+    sliced = rows.groupBy("key").agg(F.count_distinct(slices).alias("slices")).where("slices > 0")
+    found = dict(sliced.collect())
+    assert set(found) == {-1, None}
+    assert min(found.values()) > 40
+
+
 def test_one_row_per_key_is_a_whole_row_and_null_is_a_key(spark):
     rows = spark.sql(
         """select * from values (1, 1, 'old'), (1, 2, null), (1, 2, null), (null, 5, 'x'),

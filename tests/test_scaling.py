@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.banking import ACCOUNTS, TRANSACTIONS
+from ledgerwake.operators import ordered
 from ledgerwake.operators.joins import lookup
 from ledgerwake.plans import marts, schedule
 from ledgerwake.plans.postings import posted_transactions
@@ -60,7 +61,14 @@ def test_postings_to_one_account_at_one_instant_use_all_tasks(spark, settings):
     right = [count for _, count in tasks.collect()]
     assert sum(right) == 100_000
     assert max(right) < 20_000
-    assert not re.search(r"hashpartitioning\(account_id#\w+, \d+\)", plan(posted))
+
+
+def test_a_scan_without_hot_keys_is_one_plain_window(spark):
+    rows = spark.range(100_000).selectExpr("id", "id div 2 as key")
+    slices = ordered.slices_at(ordered.sample_rows(rows), ["id"], ["key"])
+    sliced = rows.withColumn("slice", slices)
+    numbered = ordered.scan(sliced, ["key"], ["id"], "slice", number=ordered.row_number())
+    assert plan(numbered).count("Exchange") == 1
 
 
 def test_a_calendar_too_large_to_broadcast_gives_the_same_result(
@@ -95,6 +103,7 @@ def test_the_high_water_mark_reaches_the_parquet_scan(spark, sample_dir, setting
     ("name", "scans"),
     [
         ("pending_settlement", 1),
+        ("overdraft_episodes", 1),
         ("account_running_activity", 1),
         ("transaction_rollup", 3),
         # Its accounts are parsed once and stored before this plan runs.
