@@ -27,7 +27,7 @@ def superseding(
     """
     kept = [key, "position", *remember]
     with held(latest_per_key(events, [key])) as newest:
-        stored = state.read(schema_of(newest.select(kept))).join(newest, key, "left_semi")
+        stored = state.read(schema_of(newest.select(kept)), among=newest.select(key))
         compared = newest.join(stored.select(key, F.struct("*").alias("old")), key, "left")
         changes = compared.where("old is null or position > old.position")
         with held(changes, eager=False):

@@ -9,19 +9,22 @@ from ledgerwake.banking import ACCOUNTS, TRANSACTIONS
 from ledgerwake.functions.numbers import MONEY, sum_money, to_double, to_money
 from ledgerwake.functions.times import SECOND_MS, epoch_ms, period_of_ms
 from ledgerwake.operators.joins import lookup
-from ledgerwake.operators.latest import earliest_per_key, latest_per_key
+from ledgerwake.operators.latest import earliest_per_key
 from ledgerwake.operators.ordered import previous, row_number
 from ledgerwake.plans.events import (
+    IS_DATED_CHANGE,
+    IS_STAGED,
     all_tables,
     along_timeline,
-    change_events,
+    change_digest,
     first_deliveries,
     keyed_events,
+    position,
     sample_events,
     staged_events,
     typed,
+    with_row_key,
 )
-from ledgerwake.plans.staging import current_state
 from ledgerwake.schema import Field, Kind, RawLogs, SourceTable
 
 # A balance update and its transaction are written together, so their change times are this close.
@@ -95,10 +98,22 @@ def repeated_uploads(archive: DataFrame) -> DataFrame:
 
 def deleted_but_staged(raw: DataFrame, table: SourceTable) -> DataFrame:
     """The keys whose last change is a delete, yet which staging and the marts still show."""
-    last = latest_per_key(change_events(raw, table), [table.key])
-    deleted = last.where("op = 'd'").selectExpr(table.key, "changed_at as deleted_at")
-    return deleted.join(current_state(raw, table, []), table.key).selectExpr(
-        f"'{table.name}' as table_name", f"{table.key} as row_id", "last_updated_at", "deleted_at"
+    keyed = with_row_key(raw, table).where(f"{table.key} is not null")
+    placed = keyed.withColumns({"position": position(), "digest": change_digest()})
+    event = "struct(position, op, changed_at)"
+    newest = (
+        first_deliveries(placed, table.key)
+        .groupBy(table.key)
+        .agg(
+            F.expr(f"max({event}) filter (where {IS_DATED_CHANGE}) as last"),
+            F.expr(f"max({event}) filter (where {IS_STAGED}) as staged"),
+        )
+    )
+    return newest.where("last.op = 'd' and staged is not null").selectExpr(
+        f"'{table.name}' as table_name",
+        f"{table.key} as row_id",
+        "staged.changed_at as last_updated_at",
+        "last.changed_at as deleted_at",
     )
 
 

@@ -9,14 +9,16 @@ A table has one writer at a time. Nothing is ever deleted here; see ``Table.unus
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwake.operators.frames import literal_frame, union_all
+from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.merge import (
     DELETED,
     MergeRule,
@@ -103,13 +105,15 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, schema_if_missing: str = "") -> DataFrame:
+    def read(self, schema_if_missing: str = "", among: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes don't affect the result.
 
         A table that was never written reads as empty if a schema is given, and is an error if not.
+        ``among`` holds values of key columns. Other rows are dropped before patches are merged in,
+        so looking up a small batch shuffles nothing of the table.
         """
         version = self.version()
-        return self._rows(version if version.number else Version(schema=schema_if_missing))
+        return self._rows(version if version.number else Version(schema=schema_if_missing), among)
 
     def has_reached(self, marks: Marks) -> bool:
         """Whether writes with these marks, or later ones, were published already."""
@@ -195,30 +199,41 @@ class Table:
         unused = sorted(folders - self._read_version(newest).folders)
         return unused + [f"{self.path}/versions/{name}" for name in earlier]
 
-    def _rows(self, version: Version) -> DataFrame:
+    def _rows(self, version: Version, among: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            return lookup(rows, among, among.columns, "left_semi").select(rows.columns)
+
         if not version.schema:
             raise FileNotFoundError(f"no table has been published in {self.path}")
-        rows = self._scan(version.parts, version.schema, version.partition_by)
+        scan = self._scan_partitions if version.partition_by else self._scan
+        rows = wanted(scan(version.parts, version.schema))
         if not version.patches:
             return rows
         patch_schema = f"{version.schema}, {DELETED} boolean, {_PATCH_NO} int"
-        patches = self._scan(version.patches, patch_schema)
+        patches = wanted(self._read(version.patches, patch_schema))
         if len(version.patches) > 1 and not version.rule.order:
             patches = winning_changes(patches, version.rule, _PATCH_NO)
         return merge_upsert(rows, patches.drop(_PATCH_NO), version.rule)
 
-    def _scan(
-        self, parts: Iterable[Part], schema: str, partition_by: str | None = None
-    ) -> DataFrame:
-        folders = [part.folder for part in parts]
-        if folders and not partition_by:
-            return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
-        scans = [literal_frame(self.spark, [], schema).limit(0)]
-        for parent in sorted({folder.rpartition("/")[0] for folder in folders}):
-            partitions = [escape_glob(path) for path in folders if path.startswith(f"{parent}/")]
-            reader = self.spark.read.schema(schema).option("basePath", parent)
-            scans.append(reader.parquet(*partitions))
-        return union_all(scans)
+    def _scan(self, parts: Sequence[Part], schema: str) -> DataFrame:
+        # Spark sizes a scan's tasks by its number of files too. Beside many small files, the
+        # largest part would be left to very few tasks.
+        by_size = sorted(parts, key=lambda part: part.size)
+        largest = self._read(by_size[-1:], schema)
+        return largest.union(self._read(by_size[:-1], schema)) if len(parts) > 1 else largest
+
+    def _scan_partitions(self, parts: Sequence[Part], schema: str) -> DataFrame:
+        by_write = groupby(sorted(parts), key=lambda part: part.folder.rpartition("/")[0])
+        scans = [self._read(list(written), schema, basePath=base) for base, written in by_write]
+        return union_all([self._read([], schema), *scans])
+
+    def _read(self, parts: Sequence[Part], schema: str, **options: str) -> DataFrame:
+        if not parts:
+            return literal_frame(self.spark, [], schema).where("false")
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*[escape_glob(part.folder) for part in parts])
 
     def _replace(self, base: Version, rows: DataFrame, marks: Marks | None = None) -> "Table":
         whole = Version(schema=schema_of(rows), parts=(self._write(rows),))

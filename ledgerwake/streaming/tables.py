@@ -100,15 +100,10 @@ def live_history(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
     schema = f"{schema_of(events)}, seq bigint, until_ms bigint"
 
     def apply(batch: DataFrame, _: Marks) -> None:
-        with held(batch), held(_disturbed(timeline.read(schema), batch, key), eager=False) as rows:
-            renumbered = along_timeline(
-                rows,
-                [key],
-                sample_rows(rows),
-                seq=running_sum("weight"),
-                until_ms=following("position.source_ts_ms"),
-            )
-            timeline.upsert(renumbered.drop("weight"), MergeRule([key, "seq"]))
+        with held(batch):
+            stored = timeline.read(schema, among=batch.select(key).distinct())
+            with held(_disturbed(stored, batch, key), eager=False) as rows:
+                timeline.upsert(_renumbered(rows, key), MergeRule([key, "seq"]))
 
     def result() -> DataFrame:
         versions = timeline.read(schema).where("op != 'd'")
@@ -140,6 +135,16 @@ def _disturbed(timeline: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return earliest_per_key(both, [key, "digest"])
 
 
+def _renumbered(disturbed: DataFrame, key: str) -> DataFrame:
+    return along_timeline(
+        disturbed,
+        [key],
+        sample_rows(disturbed),
+        seq=running_sum("weight"),
+        until_ms=following("position.source_ts_ms"),
+    ).drop("weight")
+
+
 def distinct_feed(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> LiveJob:
     """Append each change once, however late a repeat comes. The feed is its own memory."""
     name = f"{table.name}_feed"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwake.banking import TRANSACTIONS
 from ledgerwake.functions.numbers import MONEY, MONEY_TOTAL, sum_money, to_money
 from ledgerwake.functions.times import MINUTE_MS, epoch_us, from_epoch_ms, period_of_ms
-from ledgerwake.operators.frames import union_all
+from ledgerwake.operators.frames import held, union_all
 from ledgerwake.operators.incremental import append_unseen, near_in_time
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import earliest_per_key
@@ -58,7 +58,9 @@ def posting_pairs(warehouse: Warehouse, accounts: DataFrame, transactions: DataF
         fresh = append_unseen(batch, seen, batch.columns, marks)
         if not pairs.has_reached(marks):
             near = near_in_time(seen.before_last_append(), fresh, PAIRING_MS)
-            both = union_all([fresh.withColumn("is_new", F.lit(True)), near])
+            sought = fresh.select("account_id", "amount").distinct()
+            partners = lookup(near, sought, sought.columns, "left_semi")
+            both = union_all([fresh.withColumn("is_new", F.lit(True)), partners])
             pairs.append(_new_pairs(both), marks)
 
     writer = each_batch(legs, warehouse.progress("posting_pairs"), apply)
@@ -111,8 +113,8 @@ def account_bursts(
     def apply(batch: DataFrame, marks: Marks) -> None:
         fresh = append_unseen(batch, seen, batch.columns, marks)
         if not sessions.has_reached(marks):
-            changes = _session_changes(fresh, sessions.read(_SESSION_SCHEMA), gap_ms)
-            sessions.upsert(changes, rule, marks)
+            stored = sessions.read(_SESSION_SCHEMA, among=fresh.select("account_id").distinct())
+            sessions.upsert(_session_changes(fresh, stored, gap_ms), rule, marks)
 
     def result() -> DataFrame:
         bursts = sessions.read(_SESSION_SCHEMA).where(F.col("transactions") >= at_least)
@@ -197,23 +199,22 @@ def pending_timeouts(
             history.append(earliest_per_key(events, ["transaction_id", "digest"]), marks)
         clock_before = alerts.version().marks.get("clock", newest_arrival)
         clock = max(clock_before, newest_arrival)
-        settled = _settle_again(history, clock_before - patience_us, clock - patience_us)
-        alerts.upsert(_alerts(settled, patience_us, clock), rule, {**marks, "clock": clock})
+        with held(_stirred(history, clock_before - patience_us, clock - patience_us)) as ids:
+            stored = history.read(among=ids)
+            events = first_deliveries(stored, "transaction_id", *_SETTLEMENT_FIELDS)
+            changes = _alerts(settlements(events), patience_us, clock)
+            alerts.upsert(changes, rule, {**marks, "clock": clock})
 
     writer = each_batch(raw, warehouse.progress("pending_timeouts"), apply)
     return LiveJob(warehouse.spark, writer, lambda: alerts.read(_ALERT_SCHEMA))
 
 
-def _settle_again(history: Table, from_us: int, until_us: int) -> DataFrame:
-    """The settlements of the last batch's transactions and of those that went pending in a span."""
-    stored = history.read()
-    key = ["transaction_id"]
-    pending = stored.where("status = 'PENDING'")
-    mentioned = lookup(pending, history.last_appended().select(key).distinct(), key, "left_semi")
-    falling_due = pending.where(F.col("source_ts_ms").between(from_us // 1000, until_us // 1000))
-    ids = union_all([mentioned, falling_due]).select(key).distinct()
-    concerned = lookup(stored, ids, key, "left_semi")
-    return settlements(first_deliveries(concerned, "transaction_id", *_SETTLEMENT_FIELDS))
+def _stirred(history: Table, from_us: int, until_us: int) -> DataFrame:
+    """The ever pending transactions that the last batch mentions or that went pending in a span."""
+    key = "transaction_id"
+    mentioned = history.read(among=history.last_appended().select(key).distinct())
+    in_span = history.read().where(F.col("source_ts_ms").between(from_us // 1000, until_us // 1000))
+    return mentioned.union(in_span).where("status = 'PENDING'").select(key).distinct()
 
 
 def _alerts(settled: DataFrame, patience_us: int, clock_us: int) -> DataFrame:

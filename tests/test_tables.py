@@ -91,6 +91,13 @@ def test_an_ordered_merge_ignores_older_changes(table, values):
     assert content(table) == [(1, 5), (2, 7), (3, 1)]
 
 
+def test_a_read_among_some_keys_sees_their_patches(table, values):
+    table.replace(values("(1, 'a'), (2, 'b'), (3, 'c'), (4, 'd')"))
+    changes = values("(1, 'A', false), (2, '', true), (4, 'D', false)", f"k, v, {DELETED}")
+    found = table.upsert(changes, MergeRule(["k"])).read(among=values("(1), (2), (3)", "k"))
+    assert sorted(found.collect()) == [(1, "A"), (3, "c")]
+
+
 def test_rows_of_another_schema_are_refused(table, values):
     table.replace(values("(1, 'a')"))
     with pytest.raises(ValueError, match="holds"):
