@@ -3,7 +3,9 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from functools import cache
 from random import Random
 
 import numpy as np
@@ -16,15 +18,31 @@ from ledgerwake.learning import anomalies, failure_risk, forecast, segments
 from ledgerwake.operators.frames import literal_frame
 from ledgerwake.plans import sketches
 from ledgerwake.queries import dates, estimates
+from ledgerwake.queries.catalog import Query
 from tests.comparing import select
 from tests.made_up import JANUARY_MS, at
 
+EXPORTS = ("sample_dir", "awkward_dir", "empty_dir")
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+
+@pytest.fixture(params=EXPORTS)
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def rows_of(request, spark):
+    """A query's rows on an export. The first call runs it on all exports side by side."""
+    folders = [request.getfixturevalue(export) for export in EXPORTS]
+
+    @cache
+    def on_all(query: Query) -> dict[str, list]:
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(folders, pool.map(lambda path: query(spark, path).collect(), folders)))
+
+    return lambda query, folder: on_all(query)[folder]
+
+
 def area_under_curve(labels: np.ndarray, scores: np.ndarray) -> float:
     differences = scores[labels][:, None] - scores[~labels][None, :]
     return (np.sign(differences).mean() + 1) / 2
@@ -34,10 +52,10 @@ def log_loss(labels: np.ndarray, probabilities: np.ndarray | float) -> float:
     return -np.log(np.where(labels, probabilities, 1 - probabilities)).mean()
 
 
-def test_active_accounts_are_within_five_percent(spark, data_dir):
+def test_active_accounts_are_within_five_percent(rows_of, data_dir):
     sql = "SELECT transaction_ts::DATE, account_id FROM log"
     events = [row for row in select(data_dir, sql, log="stg_transactions") if None not in row]
-    result = estimates.approx_active_accounts(spark, data_dir).collect()
+    result = rows_of(estimates.approx_active_accounts, data_dir)
     assert {r.activity_date: r.event_count for r in result} == Counter(day for day, _ in events)
     for row in result:
         for span in (1, 7, 30):
@@ -55,13 +73,13 @@ def test_daily_sketches_answer_any_range_of_days(spark):
     assert estimate == pytest.approx(150_000, rel=0.05)
 
 
-def test_lag_percentiles_are_real_lags_near_their_rank(spark, data_dir):
+def test_lag_percentiles_are_real_lags_near_their_rank(rows_of, data_dir):
     sql = """SELECT table_name, ingested_at::DATE, epoch_us(ingested_at) // 1000 - source_ts_ms
              FROM log WHERE source_ts_ms IS NOT NULL ORDER BY 3"""
     groups = defaultdict(list)
     for table_name, day, lag in select(data_dir, sql, log="raw_events"):
         groups[table_name, day].append(lag)
-    result = estimates.approx_arrival_lag(spark, data_dir).collect()
+    result = rows_of(estimates.approx_arrival_lag, data_dir)
     assert len(result) == len(groups)
     for row in result:
         lags = groups[row.table_name, row.arrival_date]
@@ -83,8 +101,8 @@ def assert_finds_hot_keys(result: list, name: str, counts: Counter) -> None:
         assert abs(row.estimated_events - counts[value]) <= 0.001 * total
 
 
-def test_hot_keys_are_complete_and_close(spark, data_dir):
-    result = estimates.approx_hot_keys(spark, data_dir).collect()
+def test_hot_keys_are_complete_and_close(rows_of, data_dir):
+    result = rows_of(estimates.approx_hot_keys, data_dir)
     for name in ("account_id", "merchant"):
         sql = f"SELECT {name}::VARCHAR, count(*) FROM log WHERE {name} IS NOT NULL GROUP BY 1"
         counts = Counter(dict(select(data_dir, sql, log="stg_transactions")))
@@ -102,13 +120,13 @@ def test_hot_keys_stand_out_from_more_values_than_a_summary_holds(spark):
     assert_finds_hot_keys(result, "key", counts)
 
 
-def test_segment_features_are_exact_and_every_customer_is_assigned(spark, data_dir):
+def test_segment_features_are_exact_and_every_customer_is_assigned(rows_of, data_dir):
     sql = """SELECT customer_id, ln(1 + count(*)), ln(1 + sum(greatest(amount, 0))),
                  ln(1 + sum(greatest(-amount, 0)))
              FROM fact WHERE status = 'COMPLETED' AND customer_id + amount IS NOT NULL
              GROUP BY 1 ORDER BY 1"""
     expected = select(data_dir, sql, fact="fct_transactions")
-    result = sorted(estimates.customer_segments(spark, data_dir).collect())
+    result = sorted(rows_of(estimates.customer_segments, data_dir))
     assert [row[:4] for row in result] == [pytest.approx(row) for row in expected]
     assert {row.segment for row in result} <= set(range(5))
 
@@ -133,17 +151,18 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir):
     assert [row.segment for row in sorted(again.collect())] == list(labels)
 
 
-def test_every_later_pending_transaction_gets_a_proper_probability(spark, data_dir):
+def test_every_later_pending_transaction_gets_a_proper_probability(rows_of, data_dir):
     sql = f"""SELECT transaction_id, pending_at,
                   CASE outcome WHEN 'FAILED' THEN true WHEN 'COMPLETED' THEN false END
               FROM settled WHERE pending_at >= '{dates.RISK_TRAINED_AT}' ORDER BY 1"""
-    result = sorted(estimates.pending_failure_model(spark, data_dir).collect())
+    result = sorted(rows_of(estimates.pending_failure_model, data_dir))
     assert [row[:3] for row in result] == select(data_dir, sql, settled="pending_settlement")
     assert all(0 < row.failure_probability < 1 for row in result)
 
 
-def test_the_failure_model_beats_the_base_rate_on_later_transactions(spark, sample_dir):
-    scored = estimates.pending_failure_model(spark, sample_dir).dropna().collect()
+def test_the_failure_model_beats_the_base_rate_on_later_transactions(rows_of, sample_dir):
+    predicted = rows_of(estimates.pending_failure_model, sample_dir)
+    scored = [row for row in predicted if row.failed is not None]
     labels = np.array([row.failed for row in scored])
     probabilities = np.array([row.failure_probability for row in scored])
     sql = f"""SELECT avg((outcome = 'FAILED')::INTEGER) FROM settled
@@ -161,11 +180,11 @@ def test_a_failure_model_without_failures_still_scores(spark):
     assert scored.first().failure_probability == pytest.approx(0.1)
 
 
-def test_the_forecast_counts_exactly_and_beats_the_mean_hour(spark, data_dir):
+def test_the_forecast_counts_exactly_and_beats_the_mean_hour(rows_of, data_dir):
     sql = """SELECT (table_name, date_trunc('hour', changed_at)), count(*)
              FROM log WHERE op <> 'r' GROUP BY 1"""
     counts = Counter(dict(select(data_dir, sql, log="clean_change_log")))
-    result = estimates.change_volume_forecast(spark, data_dir).collect()
+    result = rows_of(estimates.change_volume_forecast, data_dir)
     assert len(result) == 3 * 4 * 24
     assert all(row.actual_events == counts[row.table_name, row.hour_start] for row in result)
     assert all(0 <= row.expected_events < math.inf for row in result)
@@ -214,8 +233,8 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark):
     assert reasons == [(1, "amount"), (2, "hour"), (3, "merchant")]
 
 
-def test_every_transaction_of_an_account_is_ranked_by_its_score(spark, data_dir):
-    result = estimates.transaction_anomaly_scores(spark, data_dir).collect()
+def test_every_transaction_of_an_account_is_ranked_by_its_score(rows_of, data_dir):
+    result = rows_of(estimates.transaction_anomaly_scores, data_dir)
     sql = "SELECT transaction_id FROM fact WHERE transaction_id + account_id IS NOT NULL ORDER BY 1"
     assert sorted(row[:1] for row in result) == select(data_dir, sql, fact="fct_transactions")
     descending = sorted(-row.anomaly_score for row in result)
