@@ -55,6 +55,7 @@ AUDITS: dict[str, Callable[[RawLogs], DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one subcommand, in the given session or a new one, and return its exit status."""
     args = _parser().parse_args(arguments)
     try:
         args.run(spark or session_builder().getOrCreate(), args)

@@ -62,6 +62,7 @@ class Snapshot:
 
 
 def snapshot_name(table: SourceTable) -> str:
+    """The name of the table's history in the gold layer."""
     return f"{table.name}_snapshot"
 
 

@@ -26,6 +26,7 @@ class MergeRule:
     order: str | None = None
 
     def key_columns(self) -> dict[str, Column]:
+        """The keys under names that no table uses."""
         return {f"_key_{n}": F.expr(key) for n, key in enumerate(self.keys)}
 
 

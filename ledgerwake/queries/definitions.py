@@ -13,6 +13,7 @@ _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def is_defined(name: str) -> bool:
+    """Whether SQL states this result; estimates and learned results have none."""
     return name in _definitions()
 
 

@@ -95,6 +95,7 @@ class Export:
         return warehouse
 
     def path(self, name: str) -> str:
+        """Where the named table lies."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def _attach(self, name: str, target: Table, schema: str) -> None:

@@ -51,6 +51,7 @@ class Warehouse:
         return Table(self.spark, self.path(layer, name))
 
     def raw(self, table: SourceTable) -> Table:
+        """The stored change events of a source table."""
         return self.bronze(f"{table.name}_raw")
 
     def raw_log(self, table: SourceTable) -> DataFrame:

@@ -7,8 +7,6 @@ from ledgerwake.session import session_builder
 from ledgerwake.sources.warehouse import Warehouse
 from tests.made_up import write_awkward_export, write_export
 
-pytest.register_assert_rewrite("tests.comparing")
-
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
