@@ -73,7 +73,7 @@ def _snapshot_source(spark: SparkSession, args: Namespace) -> None:
     if args.jdbc_url:
         sources = {table: database.read_source(spark, args.jdbc_url, table) for table in TABLES}
     else:
-        sources = Export(spark, args.export).sources_to_encode()
+        sources = Export(spark, args.export).sources()
     capture.publish_snapshot(sources, args.at or datetime.now(UTC), args.topics)
 
 

@@ -28,7 +28,7 @@ def compact_raw_tables(warehouse: Warehouse, keep_since: datetime) -> None:
     """
 
     def compact(table: SourceTable) -> None:
-        warehouse.rewrite_raw_log(table, lambda raw: change_log.compacted(raw, table, keep_since))
+        warehouse.raw(table).rewrite(lambda raw: change_log.compacted(raw, table, keep_since))
 
     together(warehouse.spark, *[partial(compact, table) for table in TABLES])
 
@@ -43,5 +43,5 @@ def erase_deleted_customers(warehouse: Warehouse) -> Table:
     deleted = change_log.deleted_customers(warehouse.raw_log(CUSTOMERS))
     erased = warehouse.silver("erased_customers").replace(deleted)
     blank = partial(change_log.without_personal_data, customers=erased.read())
-    warehouse.rewrite_raw_log(CUSTOMERS, blank)
+    warehouse.raw(CUSTOMERS).rewrite(blank)
     return erased

@@ -1,7 +1,7 @@
 """How likely a pending transaction is to fail, by logistic regression.
 
 The features use only the first pending image and need no fitted vocabulary, so a model is its
-coefficients and nothing else, and unseen or null values are scored like any other.
+coefficients and one learned bound, and unseen or null values are scored like any other.
 """
 
 import math
@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from ledgerwake.banking import TRANSACTION_TYPES
 from ledgerwake.operators.frames import literal_frame
 
-# Risk rises with the logarithm of the amount; the cap keeps mistyped giants from bending the line.
+# Risk rises with the logarithm of the amount. Above the largest usual amount of the training rows
+# it gets a slope of its own, so that a few mistyped giants don't bend the line for all others.
+_USUAL_AMOUNT = "usual_amount"
+_USUAL_SHARE = 0.99
 _FEATURES = {
-    "log_amount": "log1p(if(abs(amount) > 5000, 5000, abs(amount)))",
+    "log_amount": f"log1p(least(coalesce(abs(amount), 0), {_USUAL_AMOUNT}))",
+    "log_excess": f"greatest(log1p(abs(amount)) - log1p({_USUAL_AMOUNT}), 0)",
     "no_amount": "amount is null",
     "is_credit": "amount > 0",
     "no_merchant": "coalesce(trim(merchant), '') = ''",
@@ -36,16 +40,21 @@ def train(resolved: DataFrame) -> DataFrame:
 
     Without examples of both outcomes it predicts the smoothed failure rate for everyone.
     """
-    examples = resolved.select(
-        F.expr("double(outcome = 'FAILED') as label"),
-        array_to_vector(F.array(*map(F.expr, map(_value, _FEATURES)))).alias("features"),
-    )
-    total, failed = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    total, failed, usual = resolved.selectExpr(
+        "count(*)",
+        "count_if(outcome = 'FAILED')",
+        f"coalesce(approx_percentile(abs(amount), {_USUAL_SHARE}), 0)",
+    ).first()
     if 0 < failed < total:
+        examples = resolved.withColumn(_USUAL_AMOUNT, F.lit(usual)).select(
+            F.expr("double(outcome = 'FAILED') as label"),
+            array_to_vector(F.array(*map(F.expr, map(_value, _FEATURES)))).alias("features"),
+        )
         fitted = LogisticRegression(regParam=_PRIOR_EXAMPLES / total, tol=1e-5).fit(examples)
         weights = {_INTERCEPT: fitted.intercept, **dict(zip(_FEATURES, fitted.coefficients))}
     else:
         weights = {_INTERCEPT: math.log((failed + 1) / (total - failed + 1))}
+    weights[_USUAL_AMOUNT] = usual
     records = [{"term": term, "weight": float(weight)} for term, weight in weights.items()]
     return literal_frame(resolved.sparkSession, records, _MODEL_SCHEMA)
 
@@ -53,11 +62,12 @@ def train(resolved: DataFrame) -> DataFrame:
 def score(pending: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``failure_probability``, which is never exactly 0 or 1."""
     weights = dict(model.select("term", "weight").collect())
+    known = pending.withColumn(_USUAL_AMOUNT, F.lit(weights.pop(_USUAL_AMOUNT)))
     log_odds = F.lit(weights.pop(_INTERCEPT))
     for term in sorted(weights):
         log_odds += weights[term] * F.expr(_value(term))
     bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(log_odds, F.lit(_MAX_LOG_ODDS)))
-    return pending.withColumn("failure_probability", 1 / (1 + F.exp(-bounded)))
+    return known.withColumn("failure_probability", 1 / (1 + F.exp(-bounded))).drop(_USUAL_AMOUNT)
 
 
 def _value(term: str) -> str:

@@ -28,7 +28,7 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of topic offsets that never reached the raw tables."""
-    return audits.offset_gaps(Export(spark, data_dir).raw_headers())
+    return audits.offset_gaps(Export(spark, data_dir).raw_logs())
 
 
 def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def high_water_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the events that the strict mark skips each length of lookback would recover."""
     export = Export(spark, data_dir)
-    raw = export.raw_headers()[TRANSACTIONS]
+    raw = export.raw_logs()[TRANSACTIONS]
     return schedule.lookback_coverage(raw, _refreshes(export), LOOKBACK_HOURS)
 
 
@@ -90,7 +90,7 @@ def stranded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every refresh, how many raw rows were new and how stale each table was."""
     export = Export(spark, data_dir)
-    return schedule.source_freshness(export.raw_headers(), _refreshes(export))
+    return schedule.source_freshness(export.raw_logs(), _refreshes(export))
 
 
 def _refreshes(export: Export) -> schedule.Calendar:

@@ -24,7 +24,7 @@ _RECORD_COLUMNS = ("op", "row_id", "after_json", "before_json", "source_ts_ms",
 
 def initial_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every source row as a snapshot message; show each with some values of its image."""
-    sources = Export(spark, data_dir).sources_to_encode()
+    sources = Export(spark, data_dir).sources()
     folder = scratch_folder(spark, "topics")
     capture.publish_snapshot(sources, dates.SOURCE_EXPORTED_AT, folder)
     return _published(spark, folder).select(

@@ -90,7 +90,7 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same view of a warehouse that was started from nothing but a snapshot of the source."""
     warehouse = Warehouse.scratch(spark)
-    sources = Export(spark, data_dir).sources_to_encode()
+    sources = Export(spark, data_dir).sources()
     publish_snapshot(sources, SOURCE_EXPORTED_AT, warehouse.path("topics"))
     runs.catch_up(warehouse, stream_stored(spark, warehouse.path("topics")), raise_on_failure=False)
     return _wide_fact(stored_marts(warehouse))

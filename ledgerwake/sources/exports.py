@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwake.banking import TABLES
 from ledgerwake.schema import MESSAGE_SCHEMA, RAW_SCHEMA, RawLogs, SourceTable
-from ledgerwake.sources.files import FileSystem, escape_glob, spread
+from ledgerwake.sources.files import FileSystem, escape_glob
 from ledgerwake.sources.tables import Table
 from ledgerwake.sources.topics import stream_stored
 from ledgerwake.sources.warehouse import STORED_RAW_SCHEMA, Warehouse
@@ -40,31 +40,20 @@ class Export:
     def sources(self) -> dict[SourceTable, DataFrame]:
         return {table: self.source(table) for table in TABLES}
 
-    def sources_to_encode(self) -> dict[SourceTable, DataFrame]:
-        """The source tables, shared out over the cores for turning every row into JSON."""
-        return {table: self._read_spread(f"src_{table.name}", table.schema) for table in TABLES}
-
     def raw_log(self, table: SourceTable) -> DataFrame:
         """The loaded change events of a table."""
-        return self._read_spread(f"{table.name}_raw", RAW_SCHEMA)
+        return self._read(f"{table.name}_raw", RAW_SCHEMA)
 
     def raw_logs(self) -> RawLogs:
         return {table: self.raw_log(table) for table in TABLES}
 
-    def raw_headers(self) -> RawLogs:
-        """The raw tables without their images, for work that parses nothing."""
-        return {
-            table: self._read(f"{table.name}_raw", RAW_SCHEMA).drop("after_json", "before_json")
-            for table in TABLES
-        }
-
     def messages(self) -> DataFrame:
         """The messages on the change topics."""
-        return self._read_spread("cdc_messages", MESSAGE_SCHEMA)
+        return self._read("cdc_messages", MESSAGE_SCHEMA)
 
     def message_stream(self) -> DataFrame:
         """The messages as a stream, from the earliest."""
-        return self._spread("cdc_messages", stream_stored(self.spark, self.path("cdc_messages")))
+        return stream_stored(self.spark, self.path("cdc_messages"))
 
     def landing_lines(self) -> DataFrame:
         """An archive of landing files, one row per line."""
@@ -76,7 +65,7 @@ class Export:
 
     def write_requests(self) -> DataFrame:
         """Inserts, updates and deletes offered to the source tables."""
-        return self._read_spread("write_requests", WRITE_REQUEST_SCHEMA)
+        return self._read("write_requests", WRITE_REQUEST_SCHEMA)
 
     def job_runs(self) -> DataFrame:
         """The scheduler's calendar of refresh and snapshot runs."""
@@ -107,9 +96,3 @@ class Export:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(escape_glob(self.path(name)))
-
-    def _read_spread(self, name: str, schema: str) -> DataFrame:
-        return self._spread(name, self._read(name, schema))
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        return spread(rows, FileSystem(self.spark, self.folder).size(self.path(name)))

@@ -3,12 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Parsing this much compressed JSON keeps a core busy for longer than a task takes to start.
-_BYTES_PER_TASK = 256 * 1024
-# Spark cuts files into scan tasks no finer than this.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
+from pyspark.sql import SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -16,16 +11,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Share out an input too small for the scan to split, so that all cores parse its JSON.
-
-    A larger input is returned as it is, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, stored_bytes // _BYTES_PER_TASK)
-    return rows.repartition(wanted) if wanted > 1 + 2 * stored_bytes // _SMALLEST_SPLIT else rows
-
-
 class FileSystem:
     """The file system that holds ``location``."""
 

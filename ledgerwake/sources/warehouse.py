@@ -1,7 +1,6 @@
 """Where the warehouse keeps its tables."""
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwake.banking import TABLES
 from ledgerwake.schema import RAW_SCHEMA, RawLogs, SourceTable
 from ledgerwake.session import scratch_folder
-from ledgerwake.sources.files import FileSystem, spread
+from ledgerwake.sources.files import FileSystem
 from ledgerwake.sources.tables import Table
 
 BRONZE, SILVER, GOLD, SOURCE, STATE = LAYERS = ("bronze", "silver", "gold", "source", "state")
@@ -56,13 +55,7 @@ class Warehouse:
 
     def raw_log(self, table: SourceTable) -> DataFrame:
         """All loaded events of a source table; none before its first load."""
-        stored = self.raw(table)
-        return spread(stored.read(STORED_RAW_SCHEMA), stored.version().size)
-
-    def rewrite_raw_log(self, table: SourceTable, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the loaded events of a source table by what ``change`` makes of them."""
-        stored = self.raw(table)
-        stored.rewrite(lambda rows: change(spread(rows, stored.version().size)))
+        return self.raw(table).read(STORED_RAW_SCHEMA)
 
     def raw_logs(self) -> RawLogs:
         return {table: self.raw_log(table) for table in TABLES}

@@ -10,11 +10,11 @@ from ledgerwake.banking import ACCOUNTS, TRANSACTIONS
 from ledgerwake.operators import ordered
 from ledgerwake.operators.joins import lookup
 from ledgerwake.plans import marts, schedule
+from ledgerwake.plans.envelopes import decode_messages
 from ledgerwake.plans.postings import posted_transactions
 from ledgerwake.plans.staging import current_state
 from ledgerwake.queries.catalog import all_queries
 from ledgerwake.sources.exports import Export
-from ledgerwake.sources.files import spread
 from tests.comparing import assert_matches_definition
 
 
@@ -124,7 +124,7 @@ def test_filters_on_typed_fields_do_not_parse_an_image_again(spark, sample_dir):
     assert plan(filtered).count("from_json") == 1
 
 
-def test_only_small_inputs_are_shuffled_to_fill_the_cores(spark):
-    rows = spark.range(10)
-    assert spread(rows, stored_bytes=10**12) is rows
-    assert spread(rows, stored_bytes=1000) is rows
+def test_messages_are_decoded_without_a_shuffle(spark, sample_dir):
+    larger = Export(spark, sample_dir.replace("sf0.01", "sf0.1"))
+    assert "Exchange" not in plan(decode_messages(larger.messages()))
+    assert "Repartition" not in larger.message_stream()._jdf.logicalPlan().toString()
