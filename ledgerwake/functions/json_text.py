@@ -1,33 +1,45 @@
 """Strict reading and writing of JSON text."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_END_MARKER = "end-5f3a9c17"
 
-
-def _with_end_marker(text: str, shape: str) -> str:
-    # Spark's parser stops after the first value and ignores what follows. Reading the text as the
-    # first of exactly two array items exposes trailing junk and records that were glued together.
-    return f"from_json(concat('[', {text}, ',null]'), 'array<{shape}>', {_STRICT})"
+# Patterns for the parts of a text that is known to be JSON. Java's cannot recurse, so nesting is
+# spelled out to a depth that no record comes near.
+_DEPTH = 24
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTED = reduce(
+    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{JSON_STRING}|{inner})*+[\]}}]', range(_DEPTH), "(?!)"
+)
+_VALUE = rf'{JSON_STRING}|{_NESTED}|[^"\[{{}},\s]++'
 
 
-def _parse_once(text: str, shape: str) -> Column:
+def _parse_once(text: str, shape: str, marker_name: str) -> Column:
+    # Spark's parser stops after the first value and ignores what follows. Reading the text as the
+    # item before a marker exposes trailing junk, glued records and the tail of a cut array.
+    marked = f"""concat('[', {text}, ',{{"{marker_name}":"{_END_MARKER}"}}]')"""
+    items = f"from_json({marked}, 'array<{shape}>', {_STRICT})"
+    whole = f"size(v) = 2 and string(get(v, 1)['{marker_name}']) = '{_END_MARKER}'"
     # A generator of exactly one row. Catalyst copies an ordinary expression into every filter that
     # it pushes down, and would parse the same text again for each.
-    items = _with_end_marker(text, shape)
-    return F.expr(f"explode(transform(array({items}), v -> if(size(v) = 2, v[0], null)))")
+    return F.expr(f"explode(transform(array({items}), v -> if({whole}, v[0], null)))")
 
 
-def parse_object(text: str, names: Iterable[str]) -> Column:
+def parse_object(text: str, names: Sequence[str]) -> Column:
     """A struct of the named members as text, or null unless ``text`` is one JSON object.
 
-    Strings come out verbatim and other values as compact JSON. Like every generator, the result
+    Strings come out verbatim and other values as compact JSON, in which a fraction has the
+    precision of a double; ``member_text`` gives all its digits. Like every generator, the result
     must be selected as a column of its own before it is used.
     """
-    return _parse_once(text, f"struct<{', '.join(f'`{name}`: string' for name in names)}>")
+    shape = f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+    return _parse_once(text, shape, names[0])
 
 
 def parse_members(text: str, value_type: str = "string") -> Column:
@@ -35,24 +47,47 @@ def parse_members(text: str, value_type: str = "string") -> Column:
 
     With ``value_type="variant"`` the values keep their JSON types.
     """
-    return _parse_once(text, f"map<string, {value_type}>")
+    return _parse_once(text, f"map<string, {value_type}>", "end")
 
 
 def is_json(text: str) -> Column:
     """Whether the text is exactly one JSON value of any type."""
-    return F.expr(f"size({_with_end_marker(text, 'string')}) <=> 2")
+    items = f"""from_json(concat('[', {text}, ',"{_END_MARKER}"]'), 'array<string>', {_STRICT})"""
+    return F.expr(f"slice({items}, 2, 2) <=> array('{_END_MARKER}')")
 
 
 def member_json(text: str, parsed: str, name: str) -> Column:
-    """A member of ``text`` as JSON text, given the result of parsing ``text``.
+    """A member of ``text`` exactly as it is written there, given the result of parsing ``text``.
 
-    Parsing strips the quotes from a string, so only texts in which the member may be a string are
-    read a second time.
+    Of a repeated member the last counts. One whose name is written with escapes, or that is nested
+    beyond the patterns' depth, comes out as equivalent JSON instead.
     """
-    member = f"{parsed}['{name}']"
-    may_be_string = rf"""{member} is not null and {text} rlike r'"{name}"\s*:\s*"'"""
-    quoted = f"to_json(try_variant_get(try_parse_json({text}), '$.{name}'))"
-    return F.expr(f"coalesce(if({may_be_string}, {quoted}, null), {member})")
+    each_member = rf'\s*+(?:"{name}"\s*+:\s*+({_VALUE})|{JSON_STRING}\s*+:\s*+(?:{_VALUE}))\s*+,?+'
+    pattern = F.lit(rf"\A\s*+\{{(?:{each_member})*+\}}")
+    written = F.get(F.array_remove(F.regexp_extract_all(F.expr(text), pattern), ""), 0)
+    respelled = F.expr(f"to_json(try_variant_get(try_parse_json({text}), '$.{name}'))")
+    member = F.expr(f"{parsed}['{name}']")
+    return F.when(member.isNotNull(), F.coalesce(written, respelled, member))
+
+
+def member_text(text: str, parsed: str, name: str) -> Column:
+    """The parsed member, but with its numbers as they are written in ``text``."""
+    written = member_json(text, parsed, name)
+    compact = F.regexp_replace(written, rf"({JSON_STRING})|\s++", "$1")
+    return F.when(written.startswith('"'), F.expr(f"{parsed}['{name}']")).otherwise(compact)
+
+
+def canonical_json(text: str) -> Column:
+    """A text that is the same for all spellings of a JSON value and all orders of its members."""
+
+    def canonical(token: Column) -> Column:
+        digits = F.regexp_replace(F.regexp_replace(token, "[eE].*|[-.]", ""), "^0+|0+$", "")
+        number = F.concat_ws("~", (token.try_cast("double") + 0.0).cast("string"), digits)
+        return F.when(token.rlike("^[-0-9]"), number).otherwise(token)
+
+    in_order = F.coalesce(F.to_json(F.try_parse_json(text)), F.col(text))
+    tokens = F.regexp_extract_all(in_order, F.lit(rf"(?s){JSON_STRING}|[-0-9][-+.0-9eE]*+|."), 0)
+    return F.array_join(F.transform(tokens, canonical), "")
 
 
 def json_value(value: Column) -> Column:
@@ -62,7 +97,7 @@ def json_value(value: Column) -> Column:
 
 def json_row(*columns: Column | str) -> Column:
     """Named columns as one JSON object, nulls included."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", **EXACT_TIMES})
 
 
 def json_object(**members: Column) -> Column:

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from ledgerwake.functions.json_text import EXACT_TIMES
+
 # A key that would fill one task is drawn about 32 times, so it cannot pass for an ordinary one.
 _DRAWS_PER_TASK = 32
 _MAX_DRAWS = 1 << 15
 _HOT_DRAWS = 4
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class SliceEnds(NamedTuple):
@@ -104,7 +105,7 @@ def slices_at(sample: DataFrame, order: Sequence[str], keys: Sequence[str] = ())
     cut = F.struct(*[F.col(name).alias(f"c{n}") for n, name in enumerate(order)])
     key = F.hash(*keys) if keys else F.lit(0)
     drawn = sample.select(key.alias("key"), cut.alias("cut"))
-    found = drawn.select("key", F.to_json("cut", _EXACT_TIMES)).collect()
+    found = drawn.select("key", F.to_json("cut", EXACT_TIMES)).collect()
     draws = Counter(row.key for row in found)
     hot = {hashed for hashed, count in draws.items() if count >= _HOT_DRAWS or not keys}
     cuts = [text for hashed, text in found if hashed in hot]
@@ -114,7 +115,7 @@ def slices_at(sample: DataFrame, order: Sequence[str], keys: Sequence[str] = ())
 
 def _count_up_to(json_cuts: list[str], cut_type: DataType, order: Sequence[str]) -> Column:
     listed = F.lit(f"[{','.join(json_cuts)}]")
-    cuts = F.sort_array(F.from_json(listed, ArrayType(cut_type), _EXACT_TIMES))
+    cuts = F.sort_array(F.from_json(listed, ArrayType(cut_type), EXACT_TIMES))
 
     def advance(passed: Column, step: Column) -> Column:
         # Column by column: inside a lambda, comparing structs is many times slower.

@@ -69,11 +69,11 @@ def raw_rows(messages: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def landing_line() -> Column:
-    """The raw columns as one line of a landing file."""
+    """The raw columns as one line of a landing file; in JSON, line breaks are only spacing."""
     return json_object(
         op=json_value(F.col("op")),
-        after=F.col("after_json"),
-        before=F.col("before_json"),
+        after=F.replace(F.col("after_json"), F.lit("\n"), F.lit(" ")),
+        before=F.replace(F.col("before_json"), F.lit("\n"), F.lit(" ")),
         source_ts_ms=F.col("source_ts_ms"),
         ingested_at=F.concat(F.lit('"'), format_instant("ingested_at"), F.lit('"')),
         partition=F.col("msg_partition"),

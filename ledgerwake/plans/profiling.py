@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwake.functions.json_text import parse_members, parse_object
+from ledgerwake.functions.json_text import member_text, parse_members, parse_object
 from ledgerwake.functions.wire import staged_value
 from ledgerwake.plans.events import IS_STAGED, all_tables
 from ledgerwake.schema import Kind, RawLogs, SourceTable
@@ -35,21 +35,23 @@ def missing_required(raw: DataFrame, table: SourceTable) -> DataFrame:
 def unreadable_rows(raw: DataFrame, table: SourceTable) -> DataFrame:
     """The raw rows with values that staging reads as null, which ``failures`` lists."""
     fields = [field for field in table.fields if field.staged and field.kind is not Kind.TEXT]
-    failures = [
-        F.when(
-            F.expr(f"after.{field.name} is not null") & staged_value(field, "after").isNull(),
-            F.expr(f"struct('{field.name}' as field_name, after.{field.name} as bad_value)"),
-        )
+    fails = {
+        field.name: F.col("after")[field.name].isNotNull() & staged_value(field, "after").isNull()
         for field in fields
-    ]
+    }
+
+    def failure(name: str) -> Column:
+        bad_value = member_text("after_json", "after", name).alias("bad_value")
+        return F.when(fails[name], F.struct(F.lit(name).alias("field_name"), bad_value))
+
     return (
         raw.where(IS_STAGED)
         .withColumn("after", parse_object("after_json", [field.name for field in fields]))
-        .where(F.coalesce(*failures).isNotNull())
+        .where(F.array_contains(F.array(*fails.values()), True))
         .select(
             F.lit(table.name).alias("table_name"),
             *raw.columns,
-            F.array_compact(F.array(*failures)).alias("failures"),
+            F.array_compact(F.array(*map(failure, fails))).alias("failures"),
         )
     )
 
@@ -65,17 +67,20 @@ def unreadable_values(rows: DataFrame) -> DataFrame:
 
 def schema_drift(raw: RawLogs) -> DataFrame:
     """Every top-level member and JSON type seen in after images, and whether it is declared."""
-    json_type = F.expr(
-        """case left(schema_of_variant(value), 4)
-               when 'STRI' then 'string' when 'BOOL' then 'boolean' when 'VOID' then 'null'
-               when 'OBJE' then 'object' when 'ARRA' then 'array' else 'number' end"""
+    typed_names = F.expr(
+        """transform(map_entries(members), member -> struct(
+               member.key as field_name,
+               case left(schema_of_variant(member.value), 4)
+                   when 'STRI' then 'string' when 'BOOL' then 'boolean' when 'VOID' then 'null'
+                   when 'OBJE' then 'object' when 'ARRA' then 'array' else 'number'
+               end as json_type))"""
     )
     declared = [f"{table.name}.{name}" for table in raw for name in table.columns]
     return (
         all_tables(raw)
         .withColumn("members", parse_members("after_json", "variant"))
-        .select("table_name", "ingested_at", F.explode("members").alias("field_name", "value"))
-        .groupBy("table_name", "field_name", json_type.alias("json_type"))
+        .select("table_name", "ingested_at", F.inline(F.array_distinct(typed_names)))
+        .groupBy("table_name", "field_name", "json_type")
         .agg(
             F.count("*").alias("occurrences"),
             F.min("ingested_at").alias("first_seen"),

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwake.functions.json_text import parse_members
+from ledgerwake.functions.json_text import member_text, parse_members
 from ledgerwake.functions.numbers import is_decimal, parse_money
 from ledgerwake.functions.wire import source_value
 from ledgerwake.operators.frames import union_all
@@ -88,7 +88,16 @@ def _fail_if(screened: DataFrame, condition: str, verdict: str) -> DataFrame:
 
 def _parsed(requests: DataFrame, table: SourceTable, *verbs: str) -> DataFrame:
     own = requests.where(F.col("table_name") == table.name).where(F.col("verb").isin(*verbs))
-    return own.withColumn("given", parse_members("row_json"))
+
+    def with_all_digits(name: Column, value: Column) -> Column:
+        money = [field.name for field in table.fields if field.kind is Kind.MONEY]
+        written = [F.when(name == one, member_text("row_json", "given", one)) for one in money]
+        return F.coalesce(*written, value)
+
+    parsed = own.withColumn("given", parse_members("row_json"))
+    # A generator again, so that filters don't repeat the search for the digits.
+    exact = F.explode(F.array(F.transform_values("given", with_all_digits)))
+    return parsed.withColumn("given", exact)
 
 
 def _default(field: Field) -> Column:

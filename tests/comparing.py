@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -52,10 +53,10 @@ def _bag(rows: list[tuple], columns: list[str]) -> Counter:
 
 
 def _canonical_json(text: str | None) -> str | None:
-    def number(digits: str) -> float | int:
-        return int(float(digits)) if float(digits).is_integer() else float(digits)
+    def exact(digits: str) -> dict:
+        return {"exact number": str(Fraction(digits))}
 
     try:
-        return json.dumps(json.loads(text, parse_float=number), sort_keys=True)
+        return json.dumps(json.loads(text, parse_float=exact, parse_int=exact), sort_keys=True)
     except (TypeError, ValueError):
         return text

@@ -93,6 +93,7 @@ def test_python_times_with_a_zone_are_converted():
 def test_only_one_whole_json_object_parses(check):
     broken = ['{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1},{}', '{"a": 1}]', '{"a": NaN}']
     broken += ["{'a': 1}", '{"a": "cut', '[{"a": 1}]', "null", '""', "", None]
+    broken += ['{"a": 1},{"a": 2}]', '{"a": 1},null]']
     objects = {"{}": (None,), ' {"A": 1, "b": {"a": 2}} ': (None,), '{"a": [1, 2]}': ("[1,2]",)}
     check(json_text.parse_object("x", ["a"]), objects | dict.fromkeys(broken))
 
@@ -104,3 +105,27 @@ def test_members_tell_null_from_missing(check):
 def test_written_objects_keep_nulls_and_escape_text(check):
     written = json_text.json_object(a=json_text.json_value(F.col("x")), n=F.lit(1))
     check(written, {'say "é"\n': '{"a":"say \\"é\\"\\n","n":1}', None: '{"a":null,"n":1}'})
+
+
+def test_a_member_keeps_its_spelling(spark):
+    deep = "[" * 40 + "]" * 40
+    cases = {
+        '{"a": { "x" : 1e999, "y": 1.10 } }': '{ "x" : 1e999, "y": 1.10 }',
+        r'{"b": {"a": 1}, "c": "\"a\": 2}", "a": "é\\"}': r'"é\\"',
+        '{"a": 1, "a":\n12345678901234567.89}': "12345678901234567.89",
+        r'{"\u0061": "x"}': '"x"',
+        f'{{"a": {deep}}}': deep,
+        '{"a": null}': None,
+        "{}": None,
+    }
+    rows = literal_frame(spark, [{"x": x} for x in cases], "x string")
+    parsed = rows.withColumn("parsed", json_text.parse_object("x", ["a"]))
+    assert dict(parsed.select("x", json_text.member_json("x", "parsed", "a")).collect()) == cases
+
+
+def test_spellings_of_one_value_share_their_canonical_text(spark):
+    same = ['{"a":100,"b":"é"}', r'{ "b": "\u00e9", "a": 1e2 }', '{"b":"é","a":100.00}']
+    others = ['{"a":"100","b":"é"}', '{"a":10,"b":"é"}', '{"a":100.00000000000000001,"b":"é"}']
+    rows = literal_frame(spark, [{"x": x} for x in same + others], "x string")
+    texts = [text for (text,) in rows.select(json_text.canonical_json("x")).collect()]
+    assert [text == texts[0] for text in texts] == [True] * 3 + [False] * 3
