@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerwake.functions.times import epoch_ms
 from ledgerwake.operators.frames import union_all
-from ledgerwake.operators.ordered import previous, scan_slices, slices_at
+from ledgerwake.operators.ordered import previous, sample_rows, scan, slices_at
+from ledgerwake.session import materialize
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,15 +24,13 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def as_of(
-    rows: DataFrame, states: DataFrame, key: str, at: str, name: str, slices: Column
-) -> DataFrame:
+def as_of(rows: DataFrame, states: DataFrame, key: str, at: str, name: str) -> DataFrame:
     """Add as ``name`` the state that each row's ``key`` had at its timestamp ``at``.
 
     ``states`` has the columns ``key``, ``since_ms``, ``position``, which orders states of the same
     millisecond, and a non-null ``state``. Both sides are laid on one timeline per key and states
     are carried forward along it, so rows are never paired with the versions that they don't match.
-    ``slices`` comes from ``as_of_slices``.
+    The timeline is stored first, so that looking for its hot keys computes neither side again.
     """
     # The lot spreads rows of one instant over slices. States have none, and so come first.
     questions = rows.select(
@@ -40,18 +39,14 @@ def as_of(
         F.xxhash64(*rows.columns).alias("lot"),
         F.struct("*").alias("row"),
     )
-    timeline = union_all([questions, states.where("key is not null")]).withColumn("slice", slices)
+    timeline = materialize(union_all([questions, states.where("key is not null")]), "timeline")
+    sample = sample_rows(timeline).withColumn("lot", F.xxhash64(F.rand(0)))
+    sliced = timeline.withColumn("slice", slices_at(sample, ["since_ms", "lot"], ["key"]))
     order = ["since_ms", "lot", "position"]
-    answered = scan_slices(timeline, ["key"], order, "slice", answer=previous("state"))
+    answered = scan(sliced, ["key"], order, "slice", answer=previous("state"))
     return answered.where("lot is not null").select("row.*", F.col("answer").alias(name))
 
 
-def as_of_slices(sample: DataFrame) -> Column:
-    """Slices for ``as_of`` from a sample of both sides' times, in the column ``since_ms``."""
-    drawn = {"since_ms": _or_earliest(F.col("since_ms")), "lot": F.xxhash64(F.rand(0))}
-    return slices_at(sample.withColumns(drawn), list(drawn))
-
-
 def _or_earliest(millis: Column) -> Column:
     """Place a missing time before all states, where it matches none."""
     return F.coalesce(millis, F.lit(-(2**63)))

@@ -3,11 +3,11 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, which fails when one account holds
 a third of the table. ``scan`` cuts the rows of such keys into consecutive slices instead:
 
-1. every slice computes its measures on its own;
-2. the closing rows of a key's slices meet and work out what each slice inherits from the others;
-3. every slice adds what it inherited.
+1. every slice computes its measures on its own, in the one shuffle that whole rows take part in;
+2. one small row per slice is enough to work out what each slice inherits from the others;
+3. that is joined to the slices where they lie, and added.
 
-Ordinary keys skip the last two shuffles. ``slices_at`` finds the hot keys in a small sample and
+An ordinary key is one slice that inherits nothing. ``slices_at`` finds the hot keys in a sample and
 cuts at sampled rows, so slices stay even when a key's rows come in one burst or share one instant.
 The sample decides only the balance: the result always equals that of the plain window.
 """
@@ -55,37 +55,24 @@ def scan(
     No two rows of a key may be equal in ``order``. For each key, the column ``slice_by`` is either
     null throughout, or never null and never decreasing along ``order``.
     """
-    whole_key = Window.partitionBy(*keys).orderBy(*order)
-    plain = {name: measure.within(measure.column, whole_key) for name, measure in measures.items()}
-    ordinary = rows.where(F.col(slice_by).isNull()).withColumns(plain)
-    hot = rows.where(F.col(slice_by).isNotNull())
-    return ordinary.unionByName(scan_slices(hot, keys, order, slice_by, **measures))
-
-
-def scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str, **measures: Measure
-) -> DataFrame:
-    """``scan`` for rows that all have a slice. It reads them once, where ``scan`` does twice."""
-    one_slice = Window.partitionBy(*keys, slice_by)
-    in_slice = one_slice.orderBy(*order)
-    # The next row's slice is null for a closing row, and the row's own slice for every other.
-    local = {"_group": F.lead(slice_by).over(in_slice)}
-    for name, measure in measures.items():
-        local[f"_first_{name}"] = F.first(measure.column).over(_so_far(in_slice))
-        local[f"_local_{name}"] = measure.within(measure.column, in_slice)
-
-    # So a key's closing rows meet, while the others stay in their slices and pass through.
-    closes = F.col("_group").isNull()
-    closing_rows = Window.partitionBy(*keys, "_group").orderBy(slice_by)
-    inherited, results = {}, {}
+    sliced = rows.withColumn("_cell", F.struct(*keys, slice_by))
+    in_slice = Window.partitionBy("_cell").orderBy(*order)
+    slices = Window.partitionBy(*[F.col("_cell")[key] for key in keys]).orderBy(slice_by)
+    local, ends, inherited, results = {}, {}, {}, {}
     for name, measure in measures.items():
-        ends = SliceEnds(F.col(f"_first_{name}"), measure.column, F.col(f"_local_{name}"))
-        inherited[f"_inherited_{name}"] = F.when(closes, measure.across(ends, closing_rows))
-        shared = F.first(f"_inherited_{name}", ignorenulls=True).over(one_slice)
-        results[name] = measure.combine(ends.result, shared)
+        local[name] = measure.within(measure.column, in_slice)
+        first = F.first(measure.column).over(_so_far(in_slice))
+        known = SliceEnds(first, measure.column, local[name])
+        ends |= {f"_{end}_{name}": column for end, column in known._asdict().items()}
+        closing = SliceEnds(*[F.col(f"_{end}_{name}") for end in SliceEnds._fields])
+        inherited[f"_inherited_{name}"] = measure.across(closing, slices)
+        results[name] = measure.combine(F.col(name), F.col(f"_inherited_{name}"))
 
-    measured = rows.withColumns(local).withColumns(inherited).withColumns(results)
-    return measured.drop(*local, *inherited)
+    hot = sliced.where(F.col(slice_by).isNotNull())
+    closing_rows = hot.withColumns({**ends, "_next": F.lead(slice_by).over(in_slice)})
+    legacies = closing_rows.where("_next is null").withColumns(inherited).select("_cell", *inherited)
+    joined = sliced.withColumns(local).join(legacies, "_cell", "left")
+    return joined.withColumns(results).drop("_cell", *inherited)
 
 
 def sample_rows(rows: DataFrame) -> DataFrame:
@@ -135,18 +122,13 @@ def row_number() -> Measure:
     return running_sum("1")
 
 
-def running_sum(value: str, ties_by: str | None = None) -> Measure:
-    """The sum of a non-null value up to and including the row.
-
-    With ``ties_by``, the first order column, later rows that are equal in it count as well. The
-    slices must then be cut by that column alone.
-    """
-
-    def within(column: Column, window: WindowSpec) -> Column:
-        return F.sum(column).over(window.orderBy(ties_by) if ties_by else _so_far(window))
-
+def running_sum(value: str) -> Measure:
+    """The sum of a non-null value up to and including the row."""
     return Measure(
-        F.expr(value), within, lambda ends, window: F.sum(ends.result).over(_before(window)), _add
+        F.expr(value),
+        lambda column, window: F.sum(column).over(_so_far(window)),
+        lambda ends, window: F.sum(ends.result).over(_before(window)),
+        _add,
     )
 
 

@@ -3,7 +3,7 @@
 Messages have the columns that ``sources.topics.store`` takes. No tombstone follows a delete.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,9 @@ from ledgerwake.functions.numbers import to_integer
 from ledgerwake.functions.times import epoch_ms, moment
 from ledgerwake.functions.wire import to_wire
 from ledgerwake.operators.frames import union_all
-from ledgerwake.operators.ordered import previous, sample_rows, scan_slices, slices_at
+from ledgerwake.operators.ordered import previous, sample_rows, scan, slices_at
 from ledgerwake.schema import SourceTable
+from ledgerwake.session import materialize
 
 
 def snapshot_messages(rows: DataFrame, table: SourceTable, taken_at: datetime) -> DataFrame:
@@ -33,11 +34,16 @@ def snapshot_messages(rows: DataFrame, table: SourceTable, taken_at: datetime) -
         F.col(table.key).alias("sequence"),
         F.lit("r").alias("op"),
         F.lit(None).alias("before"),
-        json_row(*[to_wire(field).alias(field.name) for field in table.fields]).alias("after"),
+        row_image(table).alias("after"),
     )
     return _enveloped(changes)
 
 
+def row_image(table: SourceTable) -> Column:
+    """A row of a source table as the JSON object that messages carry."""
+    return json_row(*[to_wire(field).alias(field.name) for field in table.fields])
+
+
 def change_messages(sources: Mapping[SourceTable, DataFrame], requests: DataFrame) -> DataFrame:
     """The messages, with full images, that applying the requests in order would emit.
 
@@ -46,18 +52,18 @@ def change_messages(sources: Mapping[SourceTable, DataFrame], requests: DataFram
     last insert or delete, and a column's value from the last write that gave it.
     """
     width = max(len(table.fields) for table in sources)
-    writes = union_all(_writes(rows, requests, table) for table, rows in sources.items())
+    offered = materialize(_offered_writes(requests, sources), "writes")
+    existing = (_existing_rows(rows, offered, table) for table, rows in sources.items())
+    writes = union_all([offered, materialize(union_all(existing), "written-rows")])
     keys, order = ["topic", "row_id"], ["request_id"]
-    sliced = writes.withColumn("slice", slices_at(sample_rows(requests), order))
+    sliced = writes.withColumn("slice", slices_at(sample_rows(offered), order, keys))
     last_verb = previous("nullif(verb, 'update')")
-    traced = scan_slices(sliced, keys, order, "slice", last_verb=last_verb)
+    traced = scan(sliced, keys, order, "slice", last_verb=last_verb)
     effective = traced.where("(verb = 'insert') != (last_verb <=> 'insert')")
     carried = {f"old_{n}": previous(f"get(cells, {n})") for n in range(width)}
-    filled = scan_slices(effective, keys, order, "slice", **carried)
+    filled = scan(effective, keys, order, "slice", **carried)
 
-    names = F.coalesce(
-        *[F.when(F.col("topic") == table.topic, F.lit(list(table.columns))) for table in sources]
-    )
+    names = _column_names(sources)
     old = F.array(*carried)
     new = F.zip_with("cells", old, lambda given, kept: F.coalesce(given, kept))
     changes = filled.where("request_id is not null").select(
@@ -72,35 +78,46 @@ def change_messages(sources: Mapping[SourceTable, DataFrame], requests: DataFram
     return _enveloped(changes)
 
 
-def _writes(rows: DataFrame, requests: DataFrame, table: SourceTable) -> DataFrame:
-    """A table's requests, preceded by an insert without a request id for each row they touch.
+def _column_names(tables: Iterable[SourceTable]) -> Column:
+    """The columns of the table of a row's ``topic``."""
+    return F.coalesce(*[F.when(F.col("topic") == t.topic, F.lit(list(t.columns))) for t in tables])
+
+
+def _offered_writes(requests: DataFrame, tables: Collection[SourceTable]) -> DataFrame:
+    """The requests that name a row of one of the tables.
 
     ``cells`` holds the JSON text that a write gives each column, and null where it gives none.
     """
-    keyed = (
-        requests.where(F.col("table_name") == table.name)
-        .where("verb in ('insert', 'update', 'delete')")
-        .withColumn("key", parse_object("row_json", [table.key]))
-        .withColumn("row_id", to_integer(f"key.{table.key}"))
+
+    def cell(name: Column) -> Column:
+        is_set = (F.col("verb") == "insert") | F.array_contains(F.map_keys("given"), name)
+        return F.when(is_set, F.coalesce(F.to_json(F.col("given")[name]), F.lit("null")))
+
+    topic = F.coalesce(*[F.when(F.col("table_name") == t.name, t.topic) for t in tables])
+    keys = " ".join(f"when '{table.name}' then keys.{table.key}" for table in tables)
+    cells = F.transform(_column_names(tables), cell).alias("cells")
+    return (
+        requests.where("verb in ('insert', 'update', 'delete')")
+        .withColumn("keys", parse_object("row_json", [table.key for table in tables]))
+        .withColumns({"topic": topic, "row_id": to_integer(f"case table_name {keys} end")})
         .where("row_id is not null")
+        .withColumn("given", parse_members("row_json", "variant"))
+        .select("topic", "row_id", "request_id", "requested_at", "verb", cells)
     )
-    cells = ", ".join(
-        f"""if(verb = 'insert' or map_contains_key(given, '{name}'),
-               coalesce(to_json(given['{name}']), 'null'), null)"""
-        for name in table.columns
-    )
-    offered = keyed.withColumn("given", parse_members("row_json", "variant")).selectExpr(
-        "row_id", "request_id", "requested_at", "verb", f"array({cells}) as cells"
-    )
-    touched = keyed.select(F.col("row_id").alias(table.key)).distinct()
-    existing = rows.join(touched, table.key, "left_semi").select(
+
+
+def _existing_rows(rows: DataFrame, offered: DataFrame, table: SourceTable) -> DataFrame:
+    """An insert without a request id for each row of the table that a write touches."""
+    own = offered.where(F.col("topic") == table.topic)
+    touched = own.select(F.col("row_id").alias(table.key)).distinct()
+    return rows.join(touched, table.key, "left_semi").select(
+        F.lit(table.topic).alias("topic"),
         F.col(table.key).alias("row_id"),
         F.lit("insert").alias("verb"),
         F.array(
             *[F.coalesce(json_value(to_wire(field)), F.lit("null")) for field in table.fields]
         ).alias("cells"),
     )
-    return union_all([offered, existing]).withColumn("topic", F.lit(table.topic))
 
 
 def _image(names: Column, cells: Column) -> Column:

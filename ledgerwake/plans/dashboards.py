@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwake.functions.numbers import MONEY_TOTAL, sum_money, to_money
 from ledgerwake.functions.times import moment, month_of
+from ledgerwake.operators.frames import union_all
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.ordered import running_sum, sample_rows, scan, slices_at
 from ledgerwake.plans.marts import Marts
@@ -117,23 +118,31 @@ def top_merchants(marts: Marts, places: int = 10) -> DataFrame:
 def running_activity(transactions: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Statement lines: completed transactions with a running total and their last 24 hours.
 
-    A sliding window would need the whole account in one task. Instead each line enters the
-    account's timeline at its own time and leaves it a day later, which turns the sliding totals
-    into running ones. Give a ``sample`` of the transactions if they are costly to read twice.
+    A sliding window would need the whole account in one task. Instead the lines of an instant enter
+    the account's timeline together, in a step just before them, and leave it a day later, which
+    turns the sliding totals into running ones. Give a ``sample`` of the transactions if they are
+    costly to read twice.
     """
-    sample = sample_rows(transactions) if sample is None else sample
-    slices = slices_at(_steps(sample), ["at"], ["account_id"])
+    lines = _statement_lines(transactions)
+    enters_and_leaves = "stack(2, at, 1, at + interval 24 hours, -1) as (at, step)"
+    steps = (
+        lines.selectExpr("account_id", "abs(amount) as size", enters_and_leaves)
+        .groupBy("account_id", "at")
+        .agg(F.sum("step").alias("step"), F.expr("sum(if(step = 1, size, -size)) as size"))
+    )
+    keys, order = ["account_id"], ["at", "transaction_id"]
+    drawn = _statement_lines(sample_rows(transactions) if sample is None else sample)
     measured = scan(
-        _steps(transactions).withColumn("slice", slices),
-        ["account_id"],
-        ["at", "transaction_id"],
+        union_all([lines, steps]).withColumn("slice", slices_at(drawn, order, keys)),
+        keys,
+        order,
         "slice",
-        line_no=running_sum("greatest(step, 0)"),
-        net=running_sum("if(step = 1, amount, 0)"),
-        count_24h=running_sum("step", ties_by="at"),
-        volume=running_sum("if(step = 1, abs(amount), -abs(amount))", ties_by="at"),
+        line_no=running_sum("int(step is null)"),
+        net=running_sum("coalesce(amount, 0)"),
+        count_24h=running_sum("coalesce(step, 0)"),
+        volume=running_sum("coalesce(size, 0)"),
     )
-    return measured.where("step = 1").selectExpr(
+    return measured.where("step is null").selectExpr(
         "transaction_id",
         "account_id",
         "at as transaction_ts",
@@ -145,16 +154,10 @@ def running_activity(transactions: DataFrame, sample: DataFrame | None = None) -
     )
 
 
-def _steps(transactions: DataFrame) -> DataFrame:
-    lines = (
-        _with_money(transactions)
-        .where("status = 'COMPLETED'")
-        .dropna(subset=["transaction_id", "account_id", "transaction_ts", "amount"])
-    )
-    enters_and_leaves = "stack(2, transaction_ts, 1, transaction_ts + interval 24 hours, -1)"
-    return lines.selectExpr(
-        "transaction_id", "account_id", "amount", f"{enters_and_leaves} as (at, step)"
-    )
+def _statement_lines(transactions: DataFrame) -> DataFrame:
+    completed = _with_money(transactions).where("status = 'COMPLETED'")
+    lines = completed.selectExpr("transaction_id", "account_id", "transaction_ts as at", "amount")
+    return lines.dropna()
 
 
 def _with_money(transactions: DataFrame) -> DataFrame:

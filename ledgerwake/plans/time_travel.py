@@ -6,20 +6,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from ledgerwake.functions.times import epoch_ms, to_epoch_ms
-from ledgerwake.operators.joins import as_of, as_of_slices
+from ledgerwake.banking import ACCOUNTS, CUSTOMERS
+from ledgerwake.functions.times import to_epoch_ms
+from ledgerwake.operators.joins import as_of
 from ledgerwake.operators.latest import earliest_per_key
-from ledgerwake.operators.ordered import sample_rows
 from ledgerwake.plans.events import (
-    all_tables,
     arrived,
     change_events,
     changed_before,
     first_deliveries,
     keyed_events,
     live_rows,
-    staged_events,
 )
 from ledgerwake.schema import RawLogs, SourceTable
 
@@ -88,26 +85,17 @@ def point_in_time(fact: DataFrame, raw: RawLogs) -> DataFrame:
         "amount",
         "customer_id as current_customer_id",
     )
-    slices = as_of_slices(_sampled_times(raw))
     fields = ["customer_id", "account_status", "balance"]
     accounts = _timeline(raw[ACCOUNTS], ACCOUNTS, fields)
-    matched = as_of(transactions, accounts, "account_id", "transaction_ts", "account", slices)
+    matched = as_of(transactions, accounts, "account_id", "transaction_ts", "account")
     owned = matched.selectExpr(
         *transactions.columns, *[f"account.{name} as {name}_then" for name in fields]
     )
     customers = _timeline(raw[CUSTOMERS], CUSTOMERS, ["country"])
-    located = as_of(owned, customers, "customer_id_then", "transaction_ts", "customer", slices)
+    located = as_of(owned, customers, "customer_id_then", "transaction_ts", "customer")
     return located.selectExpr(*owned.columns, "customer.country as country_then")
 
 
-def _sampled_times(raw: RawLogs) -> DataFrame:
-    """When some transactions took place, and when some accounts and customers changed."""
-    transactions = staged_events(sample_rows(raw[TRANSACTIONS]), TRANSACTIONS, ["transaction_ts"])
-    changes = sample_rows(all_tables({table: raw[table] for table in (ACCOUNTS, CUSTOMERS)}))
-    asked = transactions.select(epoch_ms("transaction_ts").alias("since_ms"))
-    return asked.union(changes.select("source_ts_ms"))
-
-
 def _timeline(raw: DataFrame, table: SourceTable, fields: Sequence[str]) -> DataFrame:
     """A table's states for ``as_of``. A delete empties the state.
 

@@ -10,6 +10,7 @@ from ledgerwake.banking import ACCOUNTS, TRANSACTIONS
 from ledgerwake.operators import ordered
 from ledgerwake.operators.joins import lookup
 from ledgerwake.plans import marts, schedule
+from ledgerwake.plans.dashboards import running_activity
 from ledgerwake.plans.envelopes import decode_messages
 from ledgerwake.plans.postings import posted_transactions
 from ledgerwake.plans.staging import current_state
@@ -63,6 +64,30 @@ def test_postings_to_one_account_at_one_instant_use_all_tasks(spark, settings):
     assert max(right) < 20_000
 
 
+def test_statement_lines_of_one_account_at_one_instant_use_all_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    transactions = spark.range(100_000).selectExpr(
+        "id as transaction_id",
+        "id div 1000000 as account_id",
+        "timestampadd(day, id div 1000000, timestamp_ntz'2026-01-29') as transaction_ts",
+        "1d as amount",
+        "'COMPLETED' as status",
+    )
+    tasks = running_activity(transactions).groupBy(F.spark_partition_id())
+    is_right = "line_no = transaction_id + 1 and running_net = line_no and count_24h = 100000"
+    right = [count for _, count in tasks.agg(F.expr(f"count_if({is_right})")).collect()]
+    assert sum(right) == 100_000
+    assert max(right) < 20_000
+
+
+def test_whole_rows_of_a_hot_key_are_shuffled_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(1000).selectExpr("id", "id % 2 as key", "id div 99 as cut", "-id as payload")
+    numbered = ordered.scan(rows, ["key"], ["id"], "cut", number=ordered.row_number())
+    text = spark._jvm.PythonSQLUtils.explainString(numbered._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*payload", text)) == 1
+
+
 def test_a_scan_without_hot_keys_is_one_plain_window(spark):
     rows = spark.range(100_000).selectExpr("id", "id div 2 as key")
     slices = ordered.slices_at(ordered.sample_rows(rows), ["id"], ["key"])
@@ -108,8 +133,8 @@ def test_the_high_water_mark_reaches_the_parquet_scan(spark, sample_dir, setting
         ("transaction_rollup", 3),
         # Its accounts are parsed once and stored before this plan runs.
         ("customer_summary", 2),
-        # Accounts are read twice: as staging sees them, and as a timeline.
-        ("fct_point_in_time", 4),
+        # Its timelines are parsed once and stored before this plan runs.
+        ("fct_point_in_time", 0),
     ],
 )
 def test_branches_of_a_plan_share_their_parsing(spark, sample_dir, name, scans):
