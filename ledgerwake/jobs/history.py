@@ -1,4 +1,8 @@
-"""Advancing the stored type 2 histories. A run that stops leaves the earlier history intact."""
+"""Advancing the stored type 2 histories. A run that stops leaves the earlier history intact.
+
+A history keeps its open versions in ranges of ids, apart from the closed ones. A snapshot reads
+only the open versions, rewrites the ranges in which one changes, and appends those that it closes.
+"""
 
 from collections import Counter
 from dataclasses import dataclass
@@ -11,7 +15,8 @@ from ledgerwake.banking import ACCOUNTS, CUSTOMERS
 from ledgerwake.functions.times import moment
 from ledgerwake.operators import scd2
 from ledgerwake.operators.frames import held
-from ledgerwake.operators.merge import MergeRule
+from ledgerwake.operators.merge import MergeRule, merge_upsert
+from ledgerwake.operators.ranges import id_ranges, range_name, ranges_of
 from ledgerwake.plans.histories import daily_balances
 from ledgerwake.plans.schedule import Calendar, scheduled_history
 from ledgerwake.plans.staging import current_state, live_state
@@ -21,6 +26,7 @@ from ledgerwake.sources.tables import Table, schema_of
 from ledgerwake.sources.warehouse import GOLD, Warehouse, publish_view
 
 TRACKED_TABLES = (CUSTOMERS, ACCOUNTS)
+CLOSED = "closed"
 
 
 @dataclass(frozen=True)
@@ -52,13 +58,35 @@ class Snapshot:
         self._recorded_at = moment(run_at or datetime.now(UTC))
         self.history = warehouse.gold(snapshot_name(table))
         current = current_state(raw, table).where(f"{table.key} is not null")
-        schema = schema_of(scd2.open_versions(current, table.key, self._recorded_at))
-        self.compared = scd2.compare_with_history(current, self.history.read(schema), table.key)
+        self._schema = schema_of(scd2.open_versions(current, table.key, self._recorded_at))
+        self.compared = scd2.compare_with_history(current, self.open_versions(), table.key)
+        self.found: Counter[str] = Counter()
+
+    def open_versions(self) -> DataFrame:
+        return self.history.read(self._schema, self.history.version().ranges - {CLOSED})
 
     def record(self) -> Table:
-        """Write the versions that close or open, creating the history if there is none."""
-        changes = scd2.snapshot_changes(self.compared, self._key, self._recorded_at)
-        return self.history.upsert(changes, MergeRule([self._key, "valid_from"]))
+        """Write the versions that close or open, creating the history if there is none.
+
+        Afterwards ``found`` counts the keys of each kind of change.
+        """
+        key = self._key
+        with held(self.compared, eager=False):
+            groups = self.compared.groupBy("change_kind", range_name(id_ranges(key))).count()
+            touched = set()
+            for kind, name, keys in groups.collect():
+                self.found[kind] += keys
+                if kind != "unchanged":
+                    touched.add(name)
+            if touched or not self.history.exists():
+                changes = scd2.snapshot_changes(self.compared, key, self._recorded_at)
+                staying = self.history.read(self._schema, touched).join(changes, key, "left_anti")
+                self.history.write_ranges(staying.union(changes), _history_ranges(key), touched)
+        return self.history
+
+
+def _history_ranges(key: str, is_past: str = "valid_to is not null") -> str:
+    return f"if({is_past}, '{CLOSED}', string({id_ranges(key)}))"
 
 
 def snapshot_name(table: SourceTable) -> str:
@@ -73,14 +101,11 @@ def advance_histories(
 
     def advance(table: SourceTable) -> SnapshotRun:
         snapshot = Snapshot(warehouse, table, raw[table], run_at)
-        with held(snapshot.compared, eager=False):
-            kinds = Counter(dict(snapshot.compared.groupBy("change_kind").count().collect()))
-            if kinds["new"] or kinds["changed"] or not snapshot.history.exists():
-                snapshot.record()
         name = snapshot_name(table)
-        stored = publish_view(GOLD, name, snapshot.history.read())
-        sizes = stored.selectExpr("count(*)", "count_if(valid_to is null)").first()
-        return SnapshotRun(name, kinds.total(), kinds["new"], kinds["changed"], *sizes)
+        stored, found = publish_view(GOLD, name, snapshot.record().read()), snapshot.found
+        # Counts without a filter come from the files' footers.
+        sizes = together(warehouse.spark, stored.count, snapshot.open_versions().count)
+        return SnapshotRun(name, found.total(), found["new"], found["changed"], *sizes)
 
     return together(warehouse.spark, *[partial(advance, table) for table in TRACKED_TABLES])
 
@@ -88,13 +113,21 @@ def advance_histories(
 def take_snapshot_with_deletes(
     warehouse: Warehouse, table: SourceTable, raw: DataFrame, run_at: datetime
 ) -> Table:
-    """Advance a separate history in which a deleted row's version closes at ``run_at``."""
-    history = warehouse.gold(f"{snapshot_name(table)}_hard_deletes")
-    current = live_state(raw, table)
+    """Advance a separate history in which a deleted row's version closes at ``run_at``.
+
+    A version that a delete closed is kept among the open ones, since its key may return.
+    """
+    history, key = warehouse.gold(f"{snapshot_name(table)}_hard_deletes"), table.key
+    current, ranged_by = live_state(raw, table), _history_ranges(key, "closed_by <=> 'change'")
     if not history.exists():
-        return history.replace(scd2.first_numbered_versions(current))
-    changes = scd2.changes_with_deletes(current, history.read(), table.key, moment(run_at))
-    return history.upsert(changes, MergeRule([table.key, "version_no"]))
+        return history.write_ranges(scd2.first_numbered_versions(current), ranged_by)
+    latest = history.read(ranges=history.version().ranges - {CLOSED})
+    with held(scd2.changes_with_deletes(current, latest, key, moment(run_at)), False) as changes:
+        if touched := ranges_of(changes, id_ranges(key)):
+            rule = MergeRule([key, "version_no"], ranged_by)
+            merged = merge_upsert(history.read(ranges=touched), changes, rule)
+            history.write_ranges(merged, ranged_by, touched)
+    return history
 
 
 def backfill_history(
@@ -102,7 +135,7 @@ def backfill_history(
 ) -> Table:
     """Rebuild a lost history as its schedule recorded it; later snapshots continue it."""
     rebuilt = scheduled_history(raw, table, Calendar(job_runs, "snapshot"))
-    return warehouse.gold(snapshot_name(table)).replace(rebuilt)
+    return warehouse.gold(snapshot_name(table)).write_ranges(rebuilt, _history_ranges(table.key))
 
 
 def store_daily_balances(
@@ -112,4 +145,4 @@ def store_daily_balances(
     days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
     balances = daily_balances(raw, first_day, last_day)
     target = warehouse.gold("daily_account_balances")
-    return target.replace_partitions(balances, "balance_date", days)
+    return target.write_ranges(balances, "balance_date", replacing=set(map(str, days)))

@@ -1,6 +1,7 @@
 """Building and maintaining the stored star schema."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +10,17 @@ from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerwake.functions.times import month_of
 from ledgerwake.operators.incremental import superseding
 from ledgerwake.operators.latest import latest_per_key
-from ledgerwake.operators.merge import DELETED, MergeRule, merge_upsert
+from ledgerwake.operators.merge import DELETED, MergeRule
+from ledgerwake.operators.ranges import id_ranges, ranges_of
 from ledgerwake.plans import marts
 from ledgerwake.plans.events import keyed_events, staged_events
 from ledgerwake.plans.staging import current_state, staging_models
 from ledgerwake.schema import RawLogs
 from ledgerwake.session import together
-from ledgerwake.sources.tables import Table, schema_of
+from ledgerwake.sources.tables import Marks, Table
 from ledgerwake.sources.warehouse import GOLD, SILVER, Warehouse, publish_view
 
-# Rows without an id are told apart by their change time. One that a merge brings is above the mark,
-# so it matches no stored row and is inserted, as in SQL's MERGE.
-_FACT_RULE = MergeRule(["transaction_id", "if(transaction_id is null, ingested_at, null)"])
+_HIGH_WATER = "high water"
 
 
 def publish_staging(raw: RawLogs) -> dict[str, DataFrame]:
@@ -71,7 +71,8 @@ def rebuild_dim_accounts(warehouse: Warehouse, stg_accounts: DataFrame) -> Table
 
 def rebuild_fact(warehouse: Warehouse, raw: DataFrame, accounts: DataFrame) -> Table:
     """Build the fact from all raw transaction events, whatever is stored."""
-    return warehouse.gold("fct_transactions").replace(marts.fct_transactions(raw, accounts))
+    rows, fact = marts.fct_transactions(raw, accounts), warehouse.gold("fct_transactions")
+    return fact.write_ranges(rows, _fact_rule().ranged_by, marks=_high_water)
 
 
 def merge_fact(
@@ -83,20 +84,37 @@ def merge_fact(
 ) -> Table:
     """Merge the events above the stored fact's high-water mark; the first run takes all events.
 
-    The mark is a change time, so an event that arrives late at or below it is skipped for good.
+    The mark is published with the fact's rows, and only the ranges of ids that change are read.
+    It is a change time, so an event that arrives late at or below it is skipped for good.
     A ``lookback`` also takes the events from that long before the mark, the boundary included;
     events without an id are then left out, since every overlapping run would insert them again.
     ``run_no``, if every run gives one, is kept as ``last_run`` on the rows that the run wrote.
     """
     fact = warehouse.gold("fct_transactions")
-    if fact.exists():
-        raw = marts.above_mark(raw, marts.high_water_mark(fact.read()), lookback)
+    mark = fact.version().marks.get(_HIGH_WATER)
+    if mark is not None:
+        raw = marts.above_mark(raw, mark, lookback)
     changes = marts.fct_transactions(raw, accounts)
     if lookback is not None:
         changes = changes.where("transaction_id is not null")
     if run_no is not None:
         changes = changes.withColumn("last_run", F.lit(run_no))
-    return fact.upsert(changes, _FACT_RULE)
+    return fact.upsert(changes, _fact_rule(), partial(_high_water, so_far=mark))
+
+
+def _fact_rule() -> MergeRule:
+    """Rows without an id are told apart by their change time.
+
+    One that a merge brings is above the mark, so it matches no stored row and is inserted, as in
+    SQL's MERGE.
+    """
+    keys = ["transaction_id", "if(transaction_id is null, ingested_at, null)"]
+    return MergeRule(keys, id_ranges("transaction_id"))
+
+
+def _high_water(written: DataFrame, so_far: int | None = None) -> Marks:
+    newest = marts.high_water_mark(written)
+    return {_HIGH_WATER: newest if so_far is None else max(newest, so_far)}
 
 
 def repair_owners(warehouse: Warehouse, raw_accounts: DataFrame) -> DataFrame:
@@ -105,7 +123,7 @@ def repair_owners(warehouse: Warehouse, raw_accounts: DataFrame) -> DataFrame:
     owners = current_state(raw_accounts, ACCOUNTS, ["customer_id"])
     outdated = marts.with_corrected_owner(fact.read(), owners)
     repairs = warehouse.silver("owner_repairs").replace(outdated).read()
-    fact.upsert(repairs.drop("old_customer_id"), _FACT_RULE)
+    fact.upsert(repairs.drop("old_customer_id"), _fact_rule())
     return repairs
 
 
@@ -119,15 +137,16 @@ def merge_dim_customers(warehouse: Warehouse, new_rows: DataFrame, batch_no: int
     changes = marts.with_full_name(newest.withColumnRenamed("changed_at", "last_updated_at"))
     return warehouse.gold("dim_customers_incremental").upsert(
         changes.withColumn("batch_no", F.lit(batch_no)),
-        MergeRule([CUSTOMERS.key], order="position"),
+        MergeRule([CUSTOMERS.key], id_ranges(CUSTOMERS.key), order="position"),
     )
 
 
 def merge_mirror(warehouse: Warehouse, new_rows: DataFrame) -> Table:
     """Apply one batch of raw rows to a copy of the transactions table that is split by month.
 
-    Only the months that gain or lose a row are rewritten. A narrow side table remembers each id's
-    month and newest event, deletes included, so that a late event cannot bring a row back.
+    Each month is split into ranges of ids, and only those that gain or lose a row are rewritten.
+    A narrow side table remembers each id's month and newest event, deletes included, so that a
+    late event cannot bring a row back.
     """
     key = TRANSACTIONS.key
     mirror = warehouse.silver("transactions_mirror")
@@ -139,14 +158,11 @@ def merge_mirror(warehouse: Warehouse, new_rows: DataFrame) -> Table:
         "position",
     )
     index = warehouse.state("transactions_mirror_index")
+    rule = MergeRule([key], f"concat_ws('_', txn_month, {id_ranges(key)})")
     with superseding(events, index, key, remember=["txn_month"]) as changes:
-        both_months = changes.selectExpr("explode(array(txn_month, old.txn_month))").distinct()
-        months = [month for (month,) in both_months.collect()]
-        rows = changes.drop("position", "old")
-        stored = mirror.read(schema_of(rows.drop(DELETED)))
-        in_months = F.col("txn_month").isin([month for month in months if month])
-        if None in months:
-            in_months |= F.col("txn_month").isNull()
-        merged = merge_upsert(stored.where(in_months), rows, MergeRule([key]))
-        mirror.replace_partitions(merged, "txn_month", months)
+        were = changes.where("old is not null").select(key, "old.txn_month")
+        rows = changes.where(f"old is not null or not {DELETED}").withColumn(
+            "txn_month", F.expr(f"if({DELETED}, old.txn_month, txn_month)")
+        )
+        mirror.upsert(rows.drop("position", "old"), rule, leaving=ranges_of(were, rule.ranged_by))
     return mirror

@@ -1,8 +1,4 @@
-"""Comparing a batch of events with what earlier batches left in a table.
-
-The stored table is first cut down to the batch's keys by a semi join. That reads few columns and,
-while the batch is small, shuffles nothing of the table.
-"""
+"""Comparing a batch of events with earlier ones, at a cost that doesn't grow with their number."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,7 +9,10 @@ from pyspark.sql import functions as F
 from ledgerwake.operators.frames import held
 from ledgerwake.operators.latest import latest_per_key
 from ledgerwake.operators.merge import MergeRule
-from ledgerwake.sources.tables import Marks, Table, schema_of
+from ledgerwake.operators.ranges import id_ranges, ranges_of
+from ledgerwake.sources.tables import Table, schema_of
+
+_LOTS = 256
 
 
 @contextmanager
@@ -23,44 +22,24 @@ def superseding(
     """Each key's newest event, if its ``position`` is beyond the one that ``state`` remembers.
 
     The struct ``old`` holds the ``remember`` columns of the event that it supersedes, if any.
-    ``state`` advances only after the body has finished, so a retry is given the same rows again.
+    Only the batch's ranges of ``state`` are read. It advances after the body has finished, so a
+    retry is given the same rows again.
     """
-    kept = [key, "position", *remember]
-    with held(latest_per_key(events, [key])) as newest:
-        stored = state.read(schema_of(newest.select(kept)), among=newest.select(key))
+    kept, rule = [key, "position", *remember], MergeRule([key], id_ranges(key))
+    with held(latest_per_key(events, [key]), eager=False) as newest:
+        stored = state.read(schema_of(newest.select(kept)), ranges_of(newest, rule.ranged_by))
         compared = newest.join(stored.select(key, F.struct("*").alias("old")), key, "left")
         changes = compared.where("old is null or position > old.position")
         with held(changes, eager=False):
             yield changes
-            state.upsert(changes.select(kept), MergeRule([key]))
-
+            state.upsert(changes.select(kept), rule)
 
-def append_unseen(rows: DataFrame, seen: Table, identity: Sequence[str], marks: Marks) -> DataFrame:
-    """Append one row for each ``identity`` that ``seen`` lacks, and return those rows.
 
-    A batch that is run again appends nothing and gets the same rows back.
+def first_sightings(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The stream without the rows whose ``identity`` it has had before, however long ago.
 
-    Rows of one identity must have the same non-null ``source_ts_ms``, so that only the stored rows
-    in the batch's span of time need reading. Streaming ``dropDuplicates`` would instead send all
-    copies of a row to one task and keep every identity in the state store for good.
+    Identities are kept in Spark's state store, where a row costs one lookup. Copies are first
+    thinned out per reading task, so that a flood of one row doesn't all go to one place.
     """
-    offered = rows.dropDuplicates(list(identity))
-    if not seen.exists():
-        seen.append(offered, marks)
-    elif not seen.has_reached(marks):
-        with held(offered, eager=False):
-            known = near_in_time(seen.read(), offered).selectExpr(
-                *[f"{name} as _seen_{name}" for name in identity]
-            )
-            same = F.expr(" and ".join(f"{name} <=> _seen_{name}" for name in identity))
-            repeats = known.join(offered, same, "left_semi")
-            seen.append(offered.join(repeats, same, "left_anti"), marks)
-    return seen.last_appended()
-
-
-def near_in_time(stored: DataFrame, batch: DataFrame, margin_ms: int = 0) -> DataFrame:
-    """The stored rows whose ``source_ts_ms`` is in the batch's span; Parquet skips the others."""
-    first, last = batch.agg(F.min("source_ts_ms"), F.max("source_ts_ms")).first()
-    if first is None:
-        return stored.limit(0)
-    return stored.where(f"source_ts_ms between {first - margin_ms} and {last + margin_ms}")
+    dealt = stream.withColumn("_lot", F.spark_partition_id() % _LOTS)
+    return dealt.dropDuplicates([*identity, "_lot"]).drop("_lot").dropDuplicates(list(identity))

@@ -18,11 +18,13 @@ class MergeRule:
 
     Attributes:
         keys: The columns or SQL expressions that identify a row; null equals null in them.
+        ranged_by: The SQL expression by whose ranges a stored target is kept.
         order: A column whose greatest value wins, so that an old change cannot replace a newer
             row. Without it the change always wins. A deleted row leaves no order behind.
     """
 
     keys: list[str]
+    ranged_by: str
     order: str | None = None
 
     def key_columns(self) -> dict[str, Column]:

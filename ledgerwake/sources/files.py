@@ -2,6 +2,8 @@
 
 import re
 import uuid
+import zlib
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +17,10 @@ class FileSystem:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._path(location).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._path(location).getFileSystem(self._settings)
 
     def qualify(self, path: str) -> str:
         """The absolute path with its scheme."""
@@ -30,9 +33,32 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def stamp(self, path: str) -> int:
+        """A number that changes when a file below the path comes or goes.
+
+        It is made of totals that the file system keeps or works out itself, not of a listing.
+        """
+        summary = self._fs.getContentSummary(self._path(path))
+        changed = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return zlib.crc32(f"{summary.getFileCount()} {summary.getLength()} {changed}".encode())
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The matching names in a folder, sorted; none if the folder is missing."""
-        return [status.getPath().getName() for status in self._matches(folder, pattern)]
+        return [path.rpartition("/")[2] for path in self.paths(folder, pattern)]
+
+    def paths(self, folder: str, pattern: str) -> list[str]:
+        """Like ``names``, but whole paths, so that the pattern may reach into subfolders."""
+        return self._spelled(self._matches(folder, pattern))
+
+    def children(self, folder: str) -> list[str]:
+        """The path of everything in a folder, whatever its name; none if the folder is missing."""
+        return self._spelled(self._fs.listStatus(self._path(folder))) if self.exists(folder) else []
+
+    def files_below(self, path: str) -> Iterator[str]:
+        """The path of every file at or below a path, whatever its name."""
+        for status in self._fs.listStatus(self._path(path)):
+            found = status.getPath().toString()
+            yield from self.files_below(found) if status.isDirectory() else [found]
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""
@@ -68,5 +94,18 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy_to(self, other: "FileSystem", source: str, target: str) -> None:
+        """Copy a file, even one whose name the local file system's checksums cannot cope with."""
+        reader = self._fs.getRawFileSystem() if source.startswith("file:") else self._fs
+        paths = reader, self._path(source), other._fs, self._path(target)
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(*paths, False, self._settings)
+
+    def delete(self, folder: str) -> None:
+        """Remove a folder that the caller has made itself."""
+        self._fs.delete(self._path(folder), True)
+
+    def _spelled(self, statuses) -> list[str]:
+        return [status.getPath().toString() for status in statuses]
+
     def _matches(self, folder: str, pattern: str):
         return self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []

@@ -4,52 +4,44 @@ Spark cannot overwrite Parquet files while it reads them, and a failed overwrite
 So every write goes to a new folder, and a small version file that names the table's folders is
 created last. Readers see the old table or the new one, and a stopped write changes nothing.
 
-A table has one writer at a time. Nothing is ever deleted here; see ``Table.unused_paths``.
+The folders hold plain rows. A table that is merged into keeps one folder per *range*, such as a
+million ids or a day, and a merge rewrites only the ranges that it changes.
+
+A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerwake.operators.frames import literal_frame, union_all
-from ledgerwake.operators.joins import lookup
-from ledgerwake.operators.merge import (
-    DELETED,
-    MergeRule,
-    merge_upsert,
-    winning_changes,
-    without_deletes,
-)
-from ledgerwake.sources.files import FileSystem, escape_glob
 
-# An upsert stores only its changes, as a patch that readers merge in. The table is rewritten
-# without patches once they are too many, or large both in themselves and relative to the rest.
-MAX_PATCHES = 100
-MAX_PATCH_BYTES = 64 * 1024 * 1024
-MAX_PATCH_SHARE = 0.5
+from ledgerwake.operators.frames import held, literal_frame
+from ledgerwake.operators.merge import DELETED, MergeRule, merge_upsert, without_deletes
+from ledgerwake.operators.ranges import range_name, ranges_of
+from ledgerwake.sources.files import FileSystem, escape_glob
 
 # Frequent appends leave many small folders. Once there are this many, they are gathered into one.
 MAX_SMALL_PARTS = 100
 SMALL_PART_BYTES = 256 * 1024 * 1024
 
-_PATCH_NO = "_patch_no"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VERSIONS_PER_FOLDER = 1000
+_written_by_this_run: set[str] = set()
 
 # Marks are numbers that writers publish together with their rows, such as the last batch applied.
 Marks = Mapping[str, int]
+# A write by ranges may also work its marks out from the rows that it has just stored.
+MarksOrMeasure = Marks | Callable[[DataFrame], Marks] | None
 
 
 class Part(NamedTuple):
-    """A folder of Parquet files and its size in bytes."""
+    """A folder of Parquet files: the rows of one named range, or ``size`` bytes of appended rows."""
 
     folder: str
-    size: int
+    size: int = 0
+    range: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,34 +51,21 @@ class Version:
     number: int = 0
     schema: str = ""
     parts: tuple[Part, ...] = ()
-    partition_by: str | None = None
-    patches: tuple[Part, ...] = ()
-    rule: MergeRule | None = None
+    ranged_by: str | None = None
     marks: Marks = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "Version":
         stored = cls(**json.loads(text))
-        return replace(
-            stored,
-            parts=tuple(Part(*part) for part in stored.parts),
-            patches=tuple(Part(*patch) for patch in stored.patches),
-            rule=stored.rule and MergeRule(**stored.rule),
-        )
+        return replace(stored, parts=tuple(Part(*part) for part in stored.parts))
 
     @property
     def folders(self) -> set[str]:
-        return {part.folder for part in self.parts + self.patches}
+        return {part.folder for part in self.parts}
 
     @property
-    def size(self) -> int:
-        return sum(part.size for part in self.parts)
-
-    @property
-    def needs_rewrite(self) -> bool:
-        patched = sum(patch.size for patch in self.patches)
-        allowed = max(MAX_PATCH_BYTES, MAX_PATCH_SHARE * self.size)
-        return len(self.patches) > MAX_PATCHES or patched > allowed
+    def ranges(self) -> set[str]:
+        return {part.range for part in self.parts if part.range}
 
 
 class Table:
@@ -99,27 +78,36 @@ class Table:
 
     def version(self) -> Version:
         """The newest published version."""
-        newest = self._files.last_name(f"{self.path}/versions", "*.json")
-        return self._read_version(newest) if newest else Version()
+        for group in reversed(self._files.names(f"{self.path}/versions")):
+            if newest := self._files.last_name(f"{self.path}/versions/{group}", "*.json"):
+                return self._read_version(f"{self.path}/versions/{group}/{newest}")
+        return Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, schema_if_missing: str = "", among: DataFrame | None = None) -> DataFrame:
-        """The rows as of now; later writes don't affect the result.
+    def read(self, schema_if_missing: str = "", ranges: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, of some ranges or of all; later writes don't affect the result.
 
         A table that was never written reads as empty if a schema is given, and is an error if not.
-        ``among`` holds values of key columns. Other rows are dropped before patches are merged in,
-        so looking up a small batch shuffles nothing of the table.
+        Rows that were stored without a range may belong to any, and are always read.
         """
         version = self.version()
-        return self._rows(version if version.number else Version(schema=schema_if_missing), among)
+        if not (schema := version.schema or schema_if_missing):
+            raise FileNotFoundError(f"no table has been published in {self.path}")
+        wanted = {None, *(version.ranges if ranges is None else ranges)}
+        return self._scan([part for part in version.parts if part.range in wanted], schema)
 
     def has_reached(self, marks: Marks) -> bool:
         """Whether writes with these marks, or later ones, were published already."""
         stored = self.version().marks
         return all(name in stored and stored[name] >= value for name, value in marks.items())
 
+    def mark(self, marks: Marks) -> "Table":
+        """Publish marks without changing any rows."""
+        base = self.version()
+        return self._publish(base, base, marks)
+
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Make ``rows`` the whole table."""
         return self._replace(self.version(), rows, marks)
@@ -131,114 +119,111 @@ class Table:
     def attach(self, folder: str, schema: str, marks: Marks | None = None) -> "Table":
         """Add Parquet files where they lie, without copying. A missing folder adds no rows."""
         base = self.version()
-        if base.patches or base.partition_by:
-            raise ValueError(f"{self.path} is merged or partitioned and takes no appended rows")
-        self._require_schema(base, schema)
+        self._require_layout(base, schema, ranged_by=None)
         added = (self._part(folder),) if FileSystem(self.spark, folder).exists(folder) else ()
         return self._publish(base, Version(schema=schema, parts=self._gather(base) + added), marks)
 
-    def last_appended(self) -> DataFrame:
-        """The rows that the latest ``append`` added."""
-        version = self.version()
-        return self._scan(version.parts[-1:], version.schema)
-
-    def before_last_append(self) -> DataFrame:
-        """The rows that the table had before the latest ``append``."""
-        version = self.version()
-        return self._scan(version.parts[:-1], version.schema)
+    def write_ranges(
+        self,
+        rows: DataFrame,
+        ranged_by: str,
+        replacing: Collection[str] | None = None,
+        marks: MarksOrMeasure = None,
+    ) -> "Table":
+        """Store rows by the SQL expression ``ranged_by``, in place of ``read(ranges=replacing)``.
 
-    def upsert(self, changes: DataFrame, rule: MergeRule, marks: Marks | None = None) -> "Table":
+        A replaced range that gets no rows disappears, and rows of other ranges are added to them.
+        """
+        return self._write_ranges(self.version(), rows, ranged_by, replacing, marks)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        rule: MergeRule,
+        marks: MarksOrMeasure = None,
+        leaving: Collection[str] = (),
+    ) -> "Table":
         """Merge one change per key into the table, creating it if need be.
 
-        The changes are computed once, and usually nothing else is read or written.
+        Only the changes' own ranges are read and written, and those that they are ``leaving``.
         """
-        schema = schema_of(changes.drop(DELETED))
-        base = self.version()
-        if not base.number:
-            return self.replace(without_deletes(changes), marks)
-        self._require_schema(base, schema)
-        if base.rule not in (None, rule):
-            base = self.rewrite().version()
-        patch = self._write(changes.withColumn(_PATCH_NO, F.lit(len(base.patches))))
-        patched = replace(base, patches=(*base.patches, patch), rule=rule)
-        self._publish(base, patched, marks)
-        return self.rewrite() if patched.needs_rewrite else self
+        if not self.exists():
+            return self.write_ranges(without_deletes(changes), rule.ranged_by, marks=marks)
+        with held(changes, eager=False):
+            touched = ranges_of(changes, rule.ranged_by)
+            if not touched:
+                return self.mark(marks) if isinstance(marks, Mapping) else self
+            touched.update(leaving)
+            stored = self.read(schema_of(changes.drop(DELETED)), touched)
+            merged = merge_upsert(stored, changes, rule)
+            return self.write_ranges(merged, rule.ranged_by, touched, marks)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> "Table":
-        """Store the rows, or what ``change`` makes of them, as one plain folder.
+        """Store the rows, or what ``change`` makes of them, anew.
 
         If another writer publishes in the meantime, this fails rather than lose its rows.
         """
         base = self.version()
-        return self._replace(base, change(self._rows(base)))
-
-    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> "Table":
-        """Replace the partitions with the given dates or numbers by ``rows``, keeping the others.
-
-        A listed partition that gets no rows disappears.
-        """
-        base = self.version()
-        self._require_schema(base, schema_of(rows))
-        if base.number and base.partition_by != column:
-            raise ValueError(f"{self.path} is not partitioned by {column}")
-        folder = self._new_folder()
-        rows.write.partitionBy(column).parquet(folder)
-        written = self._files.names(folder, f"{column}=*")
-        replaced = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
-        if stray := set(written) - replaced:
-            raise ValueError(f"rows fall outside the partitions to replace: {sorted(stray)}")
-        kept = [part for part in base.parts if part.folder.rpartition("/")[2] not in replaced]
-        parts = (*kept, *(self._part(f"{folder}/{name}") for name in written))
-        partitioned = Version(schema=schema_of(rows), parts=parts, partition_by=column)
-        return self._publish(base, partitioned)
+        rows = change(self.read())
+        if base.ranged_by:
+            return self._write_ranges(base, rows, base.ranged_by)
+        return self._replace(base, rows)
 
     def unused_paths(self) -> list[str]:
         """Earlier version files and the folders that only they name, for retention to remove."""
-        *earlier, newest = self._files.names(f"{self.path}/versions", "*.json")
-        folders = set().union(*(self._read_version(name).folders for name in earlier))
-        unused = sorted(folders - self._read_version(newest).folders)
-        return unused + [f"{self.path}/versions/{name}" for name in earlier]
-
-    def _rows(self, version: Version, among: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            if among is None:
-                return rows
-            return lookup(rows, among, among.columns, "left_semi").select(rows.columns)
-
-        if not version.schema:
-            raise FileNotFoundError(f"no table has been published in {self.path}")
-        scan = self._scan_partitions if version.partition_by else self._scan
-        rows = wanted(scan(version.parts, version.schema))
-        if not version.patches:
-            return rows
-        patch_schema = f"{version.schema}, {DELETED} boolean, {_PATCH_NO} int"
-        patches = wanted(self._read(version.patches, patch_schema))
-        if len(version.patches) > 1 and not version.rule.order:
-            patches = winning_changes(patches, version.rule, _PATCH_NO)
-        return merge_upsert(rows, patches.drop(_PATCH_NO), version.rule)
+        folders, earlier = self._superseded()
+        left = [folder for folder in folders if FileSystem(self.spark, folder).exists(folder)]
+        return sorted(left) + earlier
+
+    def remove_own_earlier_rows(self) -> None:
+        """Delete the folders that this very run wrote and has since replaced, and no others."""
+        for folder in self._superseded()[0] & _written_by_this_run:
+            self._files.delete(folder)
+
+    def _superseded(self) -> tuple[set[str], list[str]]:
+        *earlier, newest = self._files.paths(f"{self.path}/versions", "*/*.json")
+        folders = set().union(*(self._read_version(path).folders for path in earlier))
+        return folders - self._read_version(newest).folders, earlier
 
     def _scan(self, parts: Sequence[Part], schema: str) -> DataFrame:
         # Spark sizes a scan's tasks by its number of files too. Beside many small files, the
-        # largest part would be left to very few tasks.
+        # largest appended part would be left to very few tasks.
         by_size = sorted(parts, key=lambda part: part.size)
-        largest = self._read(by_size[-1:], schema)
-        return largest.union(self._read(by_size[:-1], schema)) if len(parts) > 1 else largest
+        if len(parts) < 2 or not by_size[-1].size:
+            return self._read(parts, schema)
+        return self._read(by_size[-1:], schema).union(self._read(by_size[:-1], schema))
 
-    def _scan_partitions(self, parts: Sequence[Part], schema: str) -> DataFrame:
-        by_write = groupby(sorted(parts), key=lambda part: part.folder.rpartition("/")[0])
-        scans = [self._read(list(written), schema, basePath=base) for base, written in by_write]
-        return union_all([self._read([], schema), *scans])
-
-    def _read(self, parts: Sequence[Part], schema: str, **options: str) -> DataFrame:
+    def _read(self, parts: Sequence[Part], schema: str) -> DataFrame:
         if not parts:
             return literal_frame(self.spark, [], schema).where("false")
-        reader = self.spark.read.schema(schema).options(**options)
-        return reader.parquet(*[escape_glob(part.folder) for part in parts])
+        return self.spark.read.schema(schema).parquet(*[escape_glob(part.folder) for part in parts])
 
     def _replace(self, base: Version, rows: DataFrame, marks: Marks | None = None) -> "Table":
         whole = Version(schema=schema_of(rows), parts=(self._write(rows),))
         return self._publish(base, whole, marks)
 
+    def _write_ranges(
+        self,
+        base: Version,
+        rows: DataFrame,
+        ranged_by: str,
+        replacing: Collection[str] | None = None,
+        marks: MarksOrMeasure = None,
+    ) -> "Table":
+        schema, folder, kept = schema_of(rows), self._new_folder(), []
+        if replacing is not None:
+            self._require_layout(base, schema, ranged_by)
+            kept = [part for part in base.parts if part.range and part.range not in replacing]
+        named = rows.withColumn("range", range_name(ranged_by)).hint("rebalance", "range")
+        named.write.partitionBy("range").parquet(folder)
+        names = self._files.names(folder, "range=*")
+        written = [Part(f"{folder}/{name}", range=name.removeprefix("range=")) for name in names]
+        _written_by_this_run.update(part.folder for part in written)
+        if callable(marks):
+            marks = marks(self._read(written, schema))
+        content = Version(schema=schema, parts=(*kept, *written), ranged_by=ranged_by)
+        return self._publish(base, content, marks)
+
     def _gather(self, base: Version) -> tuple[Part, ...]:
         small = [part for part in base.parts if part.size < SMALL_PART_BYTES]
         if len(small) < MAX_SMALL_PARTS:
@@ -252,23 +237,27 @@ class Table:
     def _write(self, rows: DataFrame) -> Part:
         folder = self._new_folder()
         rows.write.parquet(folder)
+        _written_by_this_run.add(folder)
         return self._part(folder)
 
     def _part(self, folder: str) -> Part:
         files = FileSystem(self.spark, folder)
         return Part(files.qualify(folder), files.size(folder))
 
-    def _require_schema(self, base: Version, schema: str) -> None:
-        if base.number and base.schema != schema:
+    def _require_layout(self, base: Version, schema: str, ranged_by: str | None) -> None:
+        if base.schema not in ("", schema):
             raise ValueError(f"{self.path} holds ({base.schema}), not ({schema})")
+        if base.ranged_by not in (None, ranged_by):
+            raise ValueError(f"{self.path} is stored in ranges of {base.ranged_by}")
 
-    def _read_version(self, name: str) -> Version:
-        return Version.from_json(self._files.read_text(f"{self.path}/versions/{name}"))
+    def _read_version(self, path: str) -> Version:
+        return Version.from_json(self._files.read_text(path))
 
     def _publish(self, base: Version, content: Version, marks: Marks | None = None) -> "Table":
         """Publish the version after ``base``. Fails if another writer has done so meanwhile."""
-        version = replace(content, number=base.number + 1, marks={**base.marks, **(marks or {})})
-        path = f"{self.path}/versions/{version.number:012d}.json"
+        number = base.number + 1
+        version = replace(content, number=number, marks={**base.marks, **(marks or {})})
+        path = f"{self.path}/versions/{number // _VERSIONS_PER_FOLDER:09d}/{number:012d}.json"
         self._files.create_text(path, json.dumps(asdict(version)))
         return self
 

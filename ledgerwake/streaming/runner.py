@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerwake.session import is_local, preferring
 from ledgerwake.sources.files import FileSystem
-from ledgerwake.sources.tables import Marks
+from ledgerwake.sources.tables import Marks, Table
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,8 @@ def each_batch(
     """A writer that hands each batch to ``apply`` and keeps its checkpoint in ``progress``.
 
     After a crash Spark runs the last batch again. A write that is not idempotent must therefore
-    publish the given marks with its rows, and be skipped if the table ``has_reached`` them.
+    publish the given marks with its rows, and be skipped if the table ``has_reached`` them. The
+    batch of a stream with state must be computed in full even then, or its state is not saved.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -54,6 +55,18 @@ def each_batch(
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
 
 
+def append_once(stream: DataFrame, progress: str, target: Table) -> DataStreamWriter:
+    """A writer that appends each batch to the table exactly once."""
+
+    def append(batch: DataFrame, marks: Marks) -> None:
+        if target.has_reached(marks):
+            batch.write.format("noop").mode("append").save()
+        else:
+            target.append(batch, marks)
+
+    return each_batch(stream, progress, append)
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """State on disk rather than in the heap, in partitions that suit the available cores.
 

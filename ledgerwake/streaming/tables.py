@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from ledgerwake.banking import TRANSACTIONS
 from ledgerwake.functions.times import from_epoch_ms
 from ledgerwake.operators.frames import held, union_all
-from ledgerwake.operators.incremental import append_unseen
+from ledgerwake.operators.incremental import first_sightings
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import earliest_per_key, latest_per_key
 from ledgerwake.operators.merge import DELETED, MergeRule
 from ledgerwake.operators.ordered import following, running_sum, sample_rows
+from ledgerwake.operators.ranges import id_ranges, ranges_of
 from ledgerwake.plans.envelopes import decode_messages
 from ledgerwake.plans.events import along_timeline, change_digest, keyed_events, with_row_key
 from ledgerwake.plans.marts import newest_transactions, with_owner
@@ -23,14 +24,14 @@ from ledgerwake.session import together
 from ledgerwake.sources.tables import Marks, schema_of
 from ledgerwake.sources.warehouse import Warehouse
 from ledgerwake.streaming.landing import REJECT_COLUMNS
-from ledgerwake.streaming.runner import LiveJob, each_batch
+from ledgerwake.streaming.runner import LiveJob, append_once, each_batch
 
 
 def current_rows(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> LiveJob:
     """Keep the table's current rows, applying deletes.
 
     Spark's state holds each key's newest event, deletes included, so a late event can neither
-    overwrite nor revive a row. Only the keys in a batch are written.
+    overwrite nor revive a row. Only the ranges of the keys in a batch are written.
     """
     name = f"current_{table.name}"
     target = warehouse.silver(name)
@@ -44,7 +45,7 @@ def current_rows(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
     newest = latest_per_key(events, [table.key]).drop("position")
 
     def apply(changes: DataFrame, _: Marks) -> None:
-        target.upsert(changes, MergeRule([table.key]))
+        target.upsert(changes, MergeRule([table.key], id_ranges(table.key)))
 
     writer = each_batch(newest, warehouse.progress(name), apply).outputMode("update")
     return LiveJob(warehouse.spark, writer, lambda: target.read(schema_of(newest.drop(DELETED))))
@@ -55,11 +56,12 @@ def live_fact(warehouse: Warehouse, messages: DataFrame) -> LiveJob:
 
     The fact starts from the warehouse's raw transactions, and owners come from its stored
     ``dim_accounts``. Rows carry their event's position instead of obeying a high-water mark, so
-    late transactions get in and a batch never reads the stored fact.
+    late transactions get in. A batch reads and rewrites only the ranges of its own ids.
     """
     fact = warehouse.gold("fct_transactions_live")
+    rule = MergeRule([TRANSACTIONS.key], id_ranges(TRANSACTIONS.key), order="position")
     if not fact.exists():
-        fact.replace(_fact_rows(warehouse, warehouse.raw_log(TRANSACTIONS)))
+        fact.upsert(_fact_rows(warehouse, warehouse.raw_log(TRANSACTIONS)), rule)
     rejects = warehouse.bronze("fct_transactions_live_rejects")
     decoded = decode_messages(messages.where(F.col("topic") == TRANSACTIONS.topic))
 
@@ -72,7 +74,7 @@ def live_fact(warehouse: Warehouse, messages: DataFrame) -> LiveJob:
             changes = _fact_rows(warehouse, batch.where("reason is null"))
             together(
                 batch.sparkSession,
-                lambda: fact.upsert(changes, MergeRule(["transaction_id"], order="position")),
+                lambda: fact.upsert(changes, rule),
                 lambda: keep_rejects(batch, marks),
             )
 
@@ -98,12 +100,13 @@ def live_history(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> Li
         key, *table.attributes, "op", "digest", "position"
     )
     schema = f"{schema_of(events)}, seq bigint, until_ms bigint"
+    rule = MergeRule([key, "seq"], id_ranges(key))
 
     def apply(batch: DataFrame, _: Marks) -> None:
-        with held(batch):
-            stored = timeline.read(schema, among=batch.select(key).distinct())
+        with held(batch, eager=False):
+            stored = timeline.read(schema, ranges_of(batch, rule.ranged_by))
             with held(_disturbed(stored, batch, key), eager=False) as rows:
-                timeline.upsert(_renumbered(rows, key), MergeRule([key, "seq"]))
+                timeline.upsert(_renumbered(rows, key), rule)
 
     def result() -> DataFrame:
         versions = timeline.read(schema).where("op != 'd'")
@@ -146,16 +149,12 @@ def _renumbered(disturbed: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_feed(warehouse: Warehouse, raw: DataFrame, table: SourceTable) -> LiveJob:
-    """Append each change once, however late a repeat comes. The feed is its own memory."""
+    """Append each change once, however late a repeat comes; the feed is never read for that."""
     name = f"{table.name}_feed"
     feed = warehouse.silver(name)
     dated = raw.dropna(subset=["op", "source_ts_ms"]).withColumn("digest", change_digest())
     changes = with_row_key(dated, table).select(
         table.key, "op", "source_ts_ms", "after_json", "before_json", "digest"
     )
-
-    def apply(batch: DataFrame, marks: Marks) -> None:
-        append_unseen(batch, feed, ["digest"], marks)
-
-    writer = each_batch(changes, warehouse.progress(name), apply)
+    writer = append_once(first_sightings(changes, ["digest"]), warehouse.progress(name), feed)
     return LiveJob(warehouse.spark, writer, lambda: feed.read(schema_of(changes)).drop("digest"))

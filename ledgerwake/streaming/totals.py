@@ -48,7 +48,7 @@ def change_volume(
     )
 
     def apply(updated: DataFrame, _: Marks) -> None:
-        target.upsert(updated, MergeRule(["table_name", "window_start"]))
+        target.upsert(updated, MergeRule(["table_name", "window_start"], "date(window_start)"))
 
     writer = each_batch(volume, warehouse.progress("change_volume"), apply).outputMode("update")
     return LiveJob(warehouse.spark, writer, lambda: target.read(schema_of(volume)))

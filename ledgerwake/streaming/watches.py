@@ -1,7 +1,8 @@
 """Streams that watch for patterns across events: pairs, bursts and timeouts.
 
-Each first appends a batch's events to a table of those that it may still need, and then updates its
-result. Both writes carry the batch's marks, so a batch that is run again repeats neither.
+What they remember lies in Spark's state store, or in tables of which a batch reads only the ranges
+that its own rows fall into. So a batch costs no more as the stream ages, even if a row is very late.
+Writes carry the batch's marks, so a batch that is run again repeats none of them.
 """
 
 from datetime import timedelta
@@ -10,25 +11,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwake.banking import TRANSACTIONS
-from ledgerwake.functions.numbers import MONEY, MONEY_TOTAL, sum_money, to_money
+from ledgerwake.functions.numbers import MONEY_TOTAL, sum_money, to_money
 from ledgerwake.functions.times import MINUTE_MS, epoch_us, from_epoch_ms, period_of_ms
 from ledgerwake.operators.frames import held, union_all
-from ledgerwake.operators.incremental import append_unseen, near_in_time
+from ledgerwake.operators.incremental import first_sightings
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.latest import earliest_per_key
 from ledgerwake.operators.merge import DELETED, MergeRule
+from ledgerwake.operators.ranges import RANGE_MS, id_ranges, ranges_of, time_ranges
 from ledgerwake.plans.audits import PAIRING_MS, balance_moves, bookings
 from ledgerwake.plans.events import first_deliveries, keyed_events
 from ledgerwake.plans.histories import settlements
-from ledgerwake.sources.tables import Marks, Table
+from ledgerwake.sources.tables import Marks
 from ledgerwake.sources.warehouse import Warehouse
-from ledgerwake.streaming.runner import LiveJob, each_batch
+from ledgerwake.streaming.runner import LiveJob, append_once, each_batch
 
 _SETTLEMENT_FIELDS = ("account_id", "amount", "status")
-_PAIR_SCHEMA = (
-    f"account_id bigint, transaction_id bigint, amount {MONEY}, balance_after {MONEY}, "
-    "moved_at timestamp_ntz, booked_at timestamp_ntz"
-)
 _SESSION_SCHEMA = (
     "account_id bigint, started_ms bigint, ended_ms bigint, transactions bigint, "
     f"volume {MONEY_TOTAL}"
@@ -43,78 +41,67 @@ def posting_pairs(warehouse: Warehouse, accounts: DataFrame, transactions: DataF
     """Pair each balance move with the bookings of its amount that happened within seconds of it.
 
     Either leg may arrive first, by any delay. A pair is appended by the batch that completes it.
+    The streams are joined within cells of time, so that an account's legs meet only their
+    neighbours, and a busy account is spread over all tasks.
     """
     pairs = warehouse.gold("posting_pairs")
-    seen = warehouse.state("posting_legs")
-    shared = ["account_id", "amount", "source_ts_ms"]
-    legs = union_all(
-        [
-            balance_moves(accounts).select(*shared, "balance_after"),
-            bookings(transactions).select(*shared, "transaction_id"),
-        ]
-    )
-
-    def apply(batch: DataFrame, marks: Marks) -> None:
-        fresh = append_unseen(batch, seen, batch.columns, marks)
-        if not pairs.has_reached(marks):
-            near = near_in_time(seen.before_last_append(), fresh, PAIRING_MS)
-            sought = fresh.select("account_id", "amount").distinct()
-            partners = lookup(near, sought, sought.columns, "left_semi")
-            both = union_all([fresh.withColumn("is_new", F.lit(True)), partners])
-            pairs.append(_new_pairs(both), marks)
-
-    writer = each_batch(legs, warehouse.progress("posting_pairs"), apply)
-    return LiveJob(warehouse.spark, writer, lambda: pairs.read(_PAIR_SCHEMA))
+    shared, cell_ms = ["account_id", "amount", "source_ts_ms"], 2 * PAIRING_MS
+    moves = balance_moves(accounts).select(*shared, "balance_after")
+    booked = bookings(transactions).select(*shared, "transaction_id")
 
-
-def _new_pairs(legs: DataFrame) -> DataFrame:
-    """Join the legs within cells of time, so that an account's legs meet only their neighbours."""
-    cell_ms = 2 * PAIRING_MS
     cells = [period_of_ms(f"source_ts_ms {sign} {PAIRING_MS}", cell_ms) for sign in "-+"]
-    moves = legs.where("transaction_id is null").drop("transaction_id")
-    booked = legs.where("transaction_id is not null").select(
-        "account_id",
-        "amount",
-        period_of_ms("source_ts_ms", cell_ms).alias("cell"),
-        F.struct("transaction_id", "source_ts_ms", "is_new").alias("booking"),
+    reaching = first_sightings(moves, moves.columns).withColumn("cell", F.explode(F.array(*cells)))
+    placed = (
+        first_sightings(booked, booked.columns)
+        .withColumn("cell", period_of_ms("source_ts_ms", cell_ms))
+        .withColumnRenamed("source_ts_ms", "booked_ms")
     )
-    reaching = moves.withColumn("cell", F.explode(F.array(*cells)))
-    return (
-        lookup(reaching, booked, ["account_id", "amount", "cell"], "inner")
-        .where(f"abs(source_ts_ms - booking.source_ts_ms) <= {PAIRING_MS}")
-        .where("is_new or booking.is_new")
+    matched = (
+        reaching.join(placed, ["account_id", "amount", "cell"])
+        .where(f"abs(source_ts_ms - booked_ms) <= {PAIRING_MS}")
         .select(
             "account_id",
-            "booking.transaction_id",
+            "transaction_id",
             to_money("amount").alias("amount"),
             "balance_after",
             from_epoch_ms("source_ts_ms").alias("moved_at"),
-            from_epoch_ms("booking.source_ts_ms").alias("booked_at"),
+            from_epoch_ms("booked_ms").alias("booked_at"),
         )
     )
+    writer = append_once(matched, warehouse.progress("posting_pairs"), pairs)
+    return LiveJob(warehouse.spark, writer, lambda: pairs.read(schema_of(matched)))
 
 
 def account_bursts(
-    warehouse: Warehouse, raw: DataFrame, gap_ms: int = 5 * MINUTE_MS, at_least: int = 5
+    warehouse: Warehouse,
+    raw: DataFrame,
+    gap_ms: int = 5 * MINUTE_MS,
+    at_least: int = 5,
+    range_ms: int = RANGE_MS,
 ) -> LiveJob:
     """Find runs of new transactions on one account that are less than ``gap_ms`` apart.
 
-    Sessions of every size are stored, because a late transaction can join two short ones.
+    Sessions of every size are stored, because a late transaction can join two short ones. Each
+    lies in the smallest aligned block of 1, 2, 4 or more ranges of time that holds it whole, so a
+    transaction finds all sessions near it in the few blocks around its own time.
     """
+    if range_ms < gap_ms:
+        raise ValueError("range_ms must not be less than gap_ms")
     sessions = warehouse.gold("account_sessions")
-    seen = warehouse.state("session_transactions")
     inserts = (
         keyed_events(raw.where("op = 'c'"), TRANSACTIONS, ["account_id", "amount"])
         .where("account_id is not null")
         .select("account_id", "transaction_id", "amount", "source_ts_ms")
     )
-    rule = MergeRule(["account_id", "started_ms"])
+    rule = MergeRule(["account_id", "started_ms"], _session_block(range_ms))
+    around = [time_ranges(f"source_ts_ms + {shift}", range_ms) for shift in (-gap_ms, 0, gap_ms)]
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        fresh = append_unseen(batch, seen, batch.columns, marks)
-        if not sessions.has_reached(marks):
-            stored = sessions.read(_SESSION_SCHEMA, among=fresh.select("account_id").distinct())
-            sessions.upsert(_session_changes(fresh, stored, gap_ms), rule, marks)
+        with held(batch, eager=False):
+            near = _blocks_over(ranges_of(batch, *around)) & sessions.version().ranges
+            if not sessions.has_reached(marks):
+                changes = _session_changes(batch, sessions.read(_SESSION_SCHEMA, near), gap_ms)
+                sessions.upsert(changes, rule, marks, leaving=near)
 
     def result() -> DataFrame:
         bursts = sessions.read(_SESSION_SCHEMA).where(F.col("transactions") >= at_least)
@@ -126,10 +113,23 @@ def account_bursts(
             "volume",
         )
 
-    writer = each_batch(inserts, warehouse.progress("account_sessions"), apply)
+    fresh = first_sightings(inserts, inserts.columns)
+    writer = each_batch(fresh, warehouse.progress("account_sessions"), apply)
     return LiveJob(warehouse.spark, writer, result)
 
 
+def _session_block(range_ms: int) -> str:
+    """A session's block as its level and number. All time before 1970 counts as the first range."""
+    ends = ("started_ms", "ended_ms")
+    first, last = (f"({time_ranges(f'greatest({end}, 0)', range_ms)})" for end in ends)
+    level = f"length(trim(leading '0' from bin({first} ^ {last})))"
+    return f"concat_ws('_', {level}, shiftright({first}, {level}))"
+
+
+def _blocks_over(ranges: set[str]) -> set[str]:
+    return {f"{level}_{max(int(name), 0) >> level}" for name in ranges for level in range(64)}
+
+
 def _session_changes(fresh: DataFrame, stored: DataFrame, gap_ms: int) -> DataFrame:
     """The sessions that new transactions create or extend, and deletes for those they swallow.
 
@@ -176,47 +176,60 @@ def _session_changes(fresh: DataFrame, stored: DataFrame, gap_ms: int) -> DataFr
 
 
 def pending_timeouts(
-    warehouse: Warehouse, raw: DataFrame, patience: timedelta = timedelta(hours=48)
+    warehouse: Warehouse,
+    raw: DataFrame,
+    patience: timedelta = timedelta(hours=48),
+    range_ms: int = RANGE_MS,
 ) -> LiveJob:
     """List the transactions that stayed pending for longer than ``patience``.
 
     The clock is the latest arrival seen so far. A batch settles again only the transactions that
-    it mentions and those that its advance of the clock makes due.
+    it mentions, from their stored events. One that is not due yet waits in the range of its due
+    time, from where the batch that moves the clock past it takes it.
     """
+    key = "transaction_id"
     alerts = warehouse.gold("pending_timeouts")
     history = warehouse.state("settlement_events")
-    patience_us = patience // timedelta(microseconds=1)
-    rule = MergeRule(["transaction_id"])
+    reminders = warehouse.state("settlement_reminders")
+    patience_ms = patience // timedelta(milliseconds=1)
+    by_id, by_due_time = id_ranges(key), time_ranges("due_ms", range_ms)
+
+    def remember(events: DataFrame) -> None:
+        pending = events.where("status = 'PENDING'")
+        due = pending.selectExpr(key, f"source_ts_ms + {patience_ms} as due_ms").distinct()
+        together(
+            warehouse.spark,
+            lambda: history.upsert(events, MergeRule([key, "digest", "position"], by_id)),
+            lambda: reminders.upsert(due, MergeRule(due.columns, by_due_time)),
+        )
+
+    def falling_due(from_ms: int, until_ms: int) -> DataFrame:
+        passed = range(int(from_ms / range_ms), int(until_ms / range_ms) + 1)
+        ranges = {name for name in reminders.version().ranges if int(name) in passed}
+        return reminders.read(ranges=ranges).where(F.col("due_ms").between(from_ms, until_ms))
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         newest_arrival = batch.select(epoch_us("max(ingested_at)")).first()[0]
         if newest_arrival is None or alerts.has_reached(marks):
             return
-        if not history.has_reached(marks):
-            events = keyed_events(batch, TRANSACTIONS, _SETTLEMENT_FIELDS).select(
-                "transaction_id", "digest", "op", "position", "source_ts_ms", *_SETTLEMENT_FIELDS
-            )
-            history.append(earliest_per_key(events, ["transaction_id", "digest"]), marks)
         clock_before = alerts.version().marks.get("clock", newest_arrival)
         clock = max(clock_before, newest_arrival)
-        with held(_stirred(history, clock_before - patience_us, clock - patience_us)) as ids:
-            stored = history.read(among=ids)
-            events = first_deliveries(stored, "transaction_id", *_SETTLEMENT_FIELDS)
-            changes = _alerts(settlements(events), patience_us, clock)
-            alerts.upsert(changes, rule, {**marks, "clock": clock})
+        offered = keyed_events(batch, TRANSACTIONS, _SETTLEMENT_FIELDS).select(
+            key, "digest", "op", "position", *_SETTLEMENT_FIELDS
+        )
+        with held(offered):
+            remember(earliest_per_key(offered, [key, "digest"]))
+            due = falling_due(clock_before // 1000, clock // 1000)
+            stirred = offered.select(key).union(due.select(key)).distinct()
+            stored = lookup(history.read(ranges=ranges_of(stirred, by_id)), stirred, [key], "semi")
+            settled = settlements(first_deliveries(stored, key, *_SETTLEMENT_FIELDS))
+            changes = _alerts(settled, 1000 * patience_ms, clock)
+            alerts.upsert(changes, MergeRule([key], by_id), {**marks, "clock": clock})
 
     writer = each_batch(raw, warehouse.progress("pending_timeouts"), apply)
     return LiveJob(warehouse.spark, writer, lambda: alerts.read(_ALERT_SCHEMA))
 
 
-def _stirred(history: Table, from_us: int, until_us: int) -> DataFrame:
-    """The ever pending transactions that the last batch mentions or that went pending in a span."""
-    key = "transaction_id"
-    mentioned = history.read(among=history.last_appended().select(key).distinct())
-    in_span = history.read().where(F.col("source_ts_ms").between(from_us // 1000, until_us // 1000))
-    return mentioned.union(in_span).where("status = 'PENDING'").select(key).distinct()
-
-
 def _alerts(settled: DataFrame, patience_us: int, clock_us: int) -> DataFrame:
     """An alert for each overdue settlement, and a withdrawal for each other one."""
     due_at = F.expr(f"timestampadd(microsecond, {patience_us}, pending_at)")

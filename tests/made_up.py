@@ -1,6 +1,8 @@
 """Test input. Every name, contact, amount and corrupted text here is made up for the tests."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -60,6 +62,21 @@ def raw_frame(spark: SparkSession, *events: tuple[str | None, int | None, dict])
     return literal_frame(spark, records, RAW_SCHEMA)
 
 
+@contextmanager
+def unreadable(*folders: str) -> Iterator[None]:
+    """Garble the Parquet files in the folders for a while, so that any read of them fails."""
+    paths = [Path(folder.removeprefix("file:")) for folder in folders]
+    contents = {file: file.read_bytes() for path in paths for file in path.rglob("*.parquet")}
+    assert contents
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def write_export(folder: Path, **rows: list[dict]) -> str:
     """Write an export with the given rows; its other tables are empty."""
     for name, schema in SCHEMAS.items():

@@ -2,7 +2,6 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TABLES, TRANSACTIONS
 from ledgerwake.jobs import history, marts, runs, source_writes, upkeep
 from ledgerwake.jobs.quality import QualityError
 from ledgerwake.operators.frames import literal_frame
+from ledgerwake.operators.ranges import IDS_PER_RANGE
 from ledgerwake.plans.events import arrived
 from ledgerwake.plans.marts import Marts
 from ledgerwake.plans.staging import current_state, live_state
@@ -18,7 +18,7 @@ from ledgerwake.queries.dates import SECOND_WEEK, THIRD_WEEK
 from ledgerwake.sources.exports import JOB_RUN_SCHEMA, POSTING_SCHEMA, Export
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.warehouse import Warehouse
-from tests.made_up import at, raw_frame
+from tests.made_up import at, raw_frame, unreadable
 
 
 @pytest.fixture
@@ -109,7 +109,34 @@ def test_the_mirror_moves_redated_rows_and_keeps_deleted_ones_out(spark, warehou
     assert rows(mirror.read(), "transaction_id") == [(1,), (3,)]
     kept, april = mirror.version().parts
     assert kept == march
-    assert Path(april.folder).name == "txn_month=2026-04-01"
+    assert april.range == "2026-04-01_0"
+
+
+def test_a_merge_reads_no_old_rows_for_its_mark(spark, warehouse):
+    def inserts(*ids: int) -> DataFrame:
+        return raw_frame(spark, *[("c", n, {"transaction_id": n}) for n in ids])
+
+    owners, later = spark.sql("select 1L as account_id, 1L as customer_id"), IDS_PER_RANGE
+    fact = marts.merge_fact(warehouse, inserts(5), owners)
+    mirror = marts.merge_mirror(warehouse, inserts(5))
+    with unreadable(fact.path, mirror.path, warehouse.path("state")):
+        marts.merge_fact(warehouse, inserts(4, 5, later), owners)
+        marts.merge_mirror(warehouse, inserts(later))
+    assert rows(fact.read(), "transaction_id") == [(later,), (5,)]
+    assert rows(mirror.read(), "transaction_id") == [(later,), (5,)]
+
+
+def test_a_snapshot_reads_no_closed_versions_and_keeps_unchanged_ranges(spark, warehouse):
+    def snapshot(millis: int):
+        events = ("u", millis, {"customer_id": 1}), ("c", 0, {"customer_id": IDS_PER_RANGE})
+        return history.Snapshot(warehouse, CUSTOMERS, raw_frame(spark, *events)).record()
+
+    snapshot(1)
+    earlier = {part.range: part for part in snapshot(2).version().parts}
+    with unreadable(earlier[history.CLOSED].folder):
+        stored = snapshot(3)
+    assert {earlier[history.CLOSED], earlier["1"]} < set(stored.version().parts)
+    assert rows(stored.read().where("customer_id = 1"), "valid_to") == [(None,), (at(2),), (at(3),)]
 
 
 def test_snapshots_record_what_they_see_by_change_time(spark, warehouse):

@@ -1,16 +1,23 @@
 """Streams give the same results when rows come in any order and runs crash between writes."""
 
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgerwake.banking import CUSTOMERS, TRANSACTIONS
+from ledgerwake.functions.times import DAY_MS, HOUR_MS
 from ledgerwake.queries.catalog import all_queries
 from ledgerwake.sources.tables import Table
-from ledgerwake.streaming import replay
+from ledgerwake.sources.warehouse import Warehouse
+from ledgerwake.streaming import replay, tables, totals, watches
 from ledgerwake.streaming.runner import LiveJob
 from tests.comparing import assert_matches_definition
+from tests.made_up import JANUARY_MS, raw_frame
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 CRASH = "crash made up for the test"
@@ -62,3 +69,45 @@ def test_the_result_survives_disorder_and_crashes(rough_runs, awkward_dir, name)
 def test_every_stream_did_crash(rough_runs):
     _, restarted = rough_runs
     assert restarted == len(STREAMS)
+
+
+def day_of_changes(day: int, number: int = 0) -> list[tuple]:
+    """Changes that every stream reacts to. Each day has its own range of ids."""
+    row_id, millis = day * IDS_PER_RANGE + number, JANUARY_MS + day * DAY_MS + 12 * HOUR_MS
+    image = {"transaction_id": row_id, "customer_id": row_id, "account_id": 1, "amount": 5}
+    statuses = ("PENDING", "COMPLETED")
+    return [("c", millis + n, image | {"status": status}) for n, status in enumerate(statuses)]
+
+
+LATE_EVENT_JOBS = {
+    "dedup": lambda w, raw: tables.distinct_feed(w, raw, TRANSACTIONS),
+    "customer history": lambda w, raw: tables.live_history(w, raw, CUSTOMERS),
+    "daily totals": totals.daily_totals,
+    "posting pairs": lambda w, raw: watches.posting_pairs(w, raw, raw),
+    "bursts": watches.account_bursts,
+    "pending timeouts": watches.pending_timeouts,
+}
+
+
+def test_stored_rows_read_for_a_late_event_stay_level_as_state_grows(spark, monkeypatch):
+    read, opened = Table._read, []
+
+    def note_folders(table: Table, parts, schema: str):
+        opened.extend(part.folder.removeprefix("file:") for part in parts)
+        return read(table, parts, schema)
+
+    def rows_read(name: str, days: int) -> int:
+        old = [event for day in range(days) for event in day_of_changes(day)]
+        rows = raw_frame(spark, *old, *day_of_changes(0, number=1), *day_of_changes(50))
+        feed = replay.Replay(rows, (F.col("msg_offset") >= len(old)).cast("int"), 2)
+        warehouse = Warehouse.scratch(spark)
+        job, root = LATE_EVENT_JOBS[name](warehouse, feed.stream), Path(warehouse.root).name
+        for _ in feed.arrivals():
+            start = len(opened)
+            job.drain()
+        return sum(pq.read_table(folder).num_rows for folder in opened[start:] if root in folder)
+
+    monkeypatch.setattr(Table, "_read", note_folders)
+    with ThreadPoolExecutor(2 * len(LATE_EVENT_JOBS)) as pool:
+        small, large = (pool.map(partial(rows_read, days=n), LATE_EVENT_JOBS) for n in (3, 30))
+        assert dict(zip(LATE_EVENT_JOBS, large)) == dict(zip(LATE_EVENT_JOBS, small))

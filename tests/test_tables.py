@@ -10,6 +10,9 @@ from pyspark.errors import PySparkException
 from ledgerwake.operators.merge import DELETED, MergeRule
 from ledgerwake.session import preferring, scratch_folder, together
 from ledgerwake.sources import tables
+from tests.made_up import unreadable
+
+BY_KEY = MergeRule(["k"], "k div 2")
 
 
 @pytest.fixture
@@ -26,6 +29,10 @@ def content(table: tables.Table) -> list[tuple]:
     return sorted(map(tuple, table.read().collect()), key=repr)
 
 
+def files_of(table: tables.Table) -> set[Path]:
+    return set(Path(table.path.removeprefix("file:")).rglob("*"))
+
+
 def test_a_missing_table_is_an_error_unless_a_schema_is_given(table):
     assert not table.exists()
     assert table.read("k int").collect() == []
@@ -42,7 +49,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, values):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, values):
     table.replace(values("(1, 'kept')"))
     failing = spark.range(100).selectExpr("int(id) as k", "if(id = 99, raise_error('x'), '') as v")
-    for write in (table.replace, table.append, lambda rows: table.upsert(rows, MergeRule(["k"]))):
+    for write in (table.replace, table.append, lambda rows: table.upsert(rows, BY_KEY)):
         with pytest.raises(PySparkException):
             write(failing)
     assert content(table) == [(1, "kept")]
@@ -58,28 +65,39 @@ def test_a_rewrite_fails_rather_than_lose_rows_appended_meanwhile(table, values)
     assert content(table) == [(1, "a"), (2, "b")]
 
 
-def test_small_appends_are_gathered_without_hiding_the_last(table, values, monkeypatch):
+def test_small_appends_are_gathered(table, values, monkeypatch):
     monkeypatch.setattr(tables, "MAX_SMALL_PARTS", 3)
     for key in range(4):
         table.append(values(f"({key}, 'a')"))
     assert len(table.version().parts) == 2
     assert content(table) == [(key, "a") for key in range(4)]
-    assert table.last_appended().collect() == [(3, "a")]
 
 
-@pytest.mark.parametrize("max_patches", [100, 1])
-def test_upserts_update_insert_and_delete(table, values, monkeypatch, max_patches):
-    monkeypatch.setattr(tables, "MAX_PATCHES", max_patches)
-    rule, names = MergeRule(["k"]), f"k, v, {DELETED}"
+def test_upserts_update_insert_and_delete(table, values):
+    rule, names = BY_KEY, f"k, v, {DELETED}"
     table.upsert(values("(1, 'a'), (2, 'b'), (3, 'c'), (null, 'n')"), rule)
     table.upsert(values("(1, 'A', false), (2, '', true), (4, 'd', false)", names), rule)
     table.upsert(values("(2, 'B', false), (4, '', true), (null, 'N', false)", names), rule)
     assert content(table) == [(1, "A"), (2, "B"), (3, "c"), (None, "N")]
-    assert len(table.version().patches) == (2 if max_patches > 1 else 0)
+
+
+def test_an_empty_upsert_writes_nothing(table, values):
+    before = files_of(table.upsert(values("(1, 'a')"), BY_KEY))
+    assert files_of(table.upsert(values("(1, 'b')").where("false"), BY_KEY)) == before
+
+
+def test_untouched_ranges_keep_their_files_and_are_not_read(table, values):
+    table.upsert(values("(0, 'a'), (2, 'b'), (4, 'c')"), BY_KEY)
+    untouched = [part for part in table.version().parts if part.range != "1"]
+    with unreadable(*[part.folder for part in untouched]):
+        for turn in range(12):
+            table.upsert(values(f"(3, '{turn}')"), BY_KEY)
+    assert len(table.version().parts) == 3 and set(untouched) < set(table.version().parts)
+    assert content(table) == [(0, "a"), (2, "b"), (3, "11"), (4, "c")]
 
 
 def test_a_key_expression_can_keep_null_keys_apart(table, values):
-    rule = MergeRule(["k", "if(k is null, v, null)"])
+    rule = MergeRule(["k", "if(k is null, v, null)"], "k")
     for text in "abc":
         table.upsert(values(f"(1, '{text}'), (null, '{text}')"), rule)
     assert content(table) == [(1, "c"), (None, "a"), (None, "b"), (None, "c")]
@@ -87,15 +105,18 @@ def test_a_key_expression_can_keep_null_keys_apart(table, values):
 
 def test_an_ordered_merge_ignores_older_changes(table, values):
     for rows in ("(1, 5), (2, 5)", "(1, 4), (2, 7), (3, 1)", "(2, 6)"):
-        table.upsert(values(rows), MergeRule(["k"], order="v"))
+        table.upsert(values(rows), MergeRule(["k"], "k div 2", order="v"))
     assert content(table) == [(1, 5), (2, 7), (3, 1)]
 
 
-def test_a_read_among_some_keys_sees_their_patches(table, values):
+def test_a_first_upsert_sorts_earlier_rows_into_ranges(table, values):
     table.replace(values("(1, 'a'), (2, 'b'), (3, 'c'), (4, 'd')"))
-    changes = values("(1, 'A', false), (2, '', true), (4, 'D', false)", f"k, v, {DELETED}")
-    found = table.upsert(changes, MergeRule(["k"])).read(among=values("(1), (2), (3)", "k"))
+    changes = values("(1, 'A', false), (2, '', true)", f"k, v, {DELETED}")
+    found = table.upsert(changes, BY_KEY).read(ranges={"0", "1"})
     assert sorted(found.collect()) == [(1, "A"), (3, "c")]
+    assert table.read(ranges={"2"}).collect() == [(4, "d")]
+    with pytest.raises(ValueError, match="ranges of k div 2"):
+        table.append(values("(5, 'e')"))
 
 
 def test_rows_of_another_schema_are_refused(table, values):
@@ -109,19 +130,32 @@ def test_marks_are_published_with_the_rows(table, values):
     assert table.has_reached({"batch": 3})
     assert not table.has_reached({"batch": 4})
     assert not table.has_reached({"other": 0})
-    assert table.last_appended().collect() == [(2, "b")]
-    assert table.before_last_append().collect() == [(1, "a")]
+    assert table.mark({"other": 0}).has_reached({"batch": 3, "other": 0})
+    assert content(table) == [(1, "a"), (2, "b")]
+
 
+def test_the_newest_version_is_found_across_folders_of_versions(table, monkeypatch):
+    monkeypatch.setattr(tables, "_VERSIONS_PER_FOLDER", 2)
+    assert [table.mark({"n": n}).version().number for n in range(5)] == [1, 2, 3, 4, 5]
 
-def test_only_the_listed_partitions_are_replaced(table, values):
+
+def test_only_the_listed_ranges_are_replaced(table, values):
     one, two = date(2026, 1, 1), date(2026, 1, 2)
     first = values(f"(1, date'{one}'), (2, date'{two}'), (3, null)")
-    kept = table.replace_partitions(first, "v", [one, two, None]).version().parts[0]
-    table.replace_partitions(values("(4, date(null))"), "v", [two, None])
-    assert content(table) == [(1, one), (4, None)]
+    kept = table.write_ranges(first, "v").version().parts[0]
+    table.write_ranges(values(f"(4, null), (5, date'{one}')"), "v", {str(two), "none"})
+    assert content(table) == [(1, one), (4, None), (5, one)]
     assert kept in table.version().parts
-    with pytest.raises(ValueError, match="outside"):
-        table.replace_partitions(first, "v", [one])
+
+
+def test_a_run_removes_only_replaced_rows_that_it_wrote_itself(table, values, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_written_by_this_run", set())
+        foreign = table.replace(values("(1, 'earlier run')")).version().folders
+    own = table.replace(values("(2, 'this run')")).version().folders
+    table.replace(values("(3, 'current')")).remove_own_earlier_rows()
+    assert foreign < set(table.unused_paths()) and own.isdisjoint(table.unused_paths())
+    assert content(table) == [(3, "current")]
 
 
 def test_unused_paths_are_listed_but_never_those_outside(warehouse, table, values, tmp_path):
