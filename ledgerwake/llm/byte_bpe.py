@@ -64,7 +64,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
 def decode(token_ids: Column, ranks_path: str) -> Column:
     """The bytes that the ids stand for; null for null. An unknown id adds nothing."""
     by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    spelled = [base64.b64encode(by_rank.get(rank, b"")).decode() for rank in range(max(by_rank) + 1)]
+    spelled = [base64.b64encode(by_rank.get(n, b"")).decode() for n in range(max(by_rank) + 1)]
     # The casts only relabel bytes, so that array_join accepts pieces that end inside a character.
     pieces = large_literal(spelled, "array<binary>").cast("array<string>")
     found = F.transform(token_ids, lambda token_id: F.get(pieces, token_id))

@@ -38,7 +38,7 @@ Arc = tuple[Hashable, Symbol, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs[state][symbol]`` is the next state, the symbol written and a weight; 0 is the start."""
+    """``arcs[state][symbol]`` is the next state, an output and a weight. State 0 is the start."""
 
     arcs: list[list[Arc]]
     finals: list[float]

@@ -2,7 +2,7 @@
 
 A document overlaps an item if ``window`` consecutive words of both agree in all but
 ``substitutions`` places. A *seed* is the hash of the words that a fixed mask selects at some
-position. The masks are chosen so that, wherever the substitutions fall, one of them misses them all.
+position. The masks are chosen so that, wherever the substitutions fall, some mask misses them all.
 
 The seeds of items and documents are joined, and every hit is verified on the words around it, which
 each seed carries along. Before the join, a Bloom filter of the items' seeds drops nearly all of the
@@ -137,7 +137,7 @@ def _verified_places(overlap: Overlap) -> Column:
 def _seeds(
     texts: DataFrame, keys: list[Column], overlap: Overlap, wanted: Broadcast | None
 ) -> DataFrame:
-    """Each ``seed`` with its text's keys and ``length``, its ``position`` and the words ``around``."""
+    """Each ``seed`` with its text's keys and ``length``, its ``position`` and words ``around``."""
     hashes = F.transform(plain_words(whole_text()), lambda word: F.xxhash64(word))
     hashed = texts.select(*keys, hashes.alias("words"))
     key_types = hashed.drop("words").schema.toDDL()

@@ -35,7 +35,8 @@ QUALITY_COUNTS_SQL = r"""
 with split as (
     select doc_id, coalesce(text, '') as content,
         regexp_extract_all(content, '[^\x20\x09-\x0D]+') as words,
-        [x for x in string_split(content, chr(10)) if regexp_matches(x, '[^\x20\x09-\x0D]')] as lines
+        [x for x in string_split(content, chr(10)) if regexp_matches(x, '[^\x20\x09-\x0D]')]
+            as lines
     from documents
 ), placed as (
     select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from split

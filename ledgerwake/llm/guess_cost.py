@@ -90,7 +90,7 @@ def _word_bits(text: str, word_ranks: Mapping[str, int]) -> float:
     plain = lowered if lowered in word_ranks else lowered.translate(_LOOKALIKES)
     if plain not in word_ranks:
         return inf
-    capitals = 0 if text == lowered else 1 if text in (text.upper(), text.capitalize()) else len(text)
+    capitals = {text.upper(): 1, text.capitalize(): 1, lowered: 0}.get(text, len(text))
     return log2(word_ranks[plain]) + capitals + sum(a != b for a, b in zip(lowered, plain))
 
 

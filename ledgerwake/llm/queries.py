@@ -33,7 +33,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's number of byte-level tokens, and digests of its ids and of what they decode to."""
+    """Each text's number of byte-level tokens, and digests of its ids and of their decoding."""
     return encoded_with_digests(Corpus(spark, data_dir).documents()).drop("token_ids")
 
 
@@ -48,7 +48,9 @@ def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """What masking secrets does to each text's token count, and how little is encoded again."""
     ranks = tokenizer_file(BYTE_RANKS)
     counted = count_tokens(scan_secrets(Corpus(spark, data_dir).documents(), words=()), ranks)
-    planned = counted.withColumns({"original": F.col("n_tokens"), "edits": masking_edits("secrets")})
+    planned = counted.withColumns(
+        {"original": F.col("n_tokens"), "edits": masking_edits(F.col("secrets"))}
+    )
     return apply_edits(planned, F.col("edits"), ranks).select(
         "doc_id",
         F.col("original").alias("n_tokens"),

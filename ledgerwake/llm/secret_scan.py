@@ -77,8 +77,8 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``guess_bits`` of every span found.
 
-    Positions are code points with the end excluded; spans go by start, then by kind as in ``KINDS``,
-    and those of different kinds may overlap. Base spans have no ``guess_bits``. ``words`` is the
+    Positions are code points with the end excluded. Spans go by start, then in the order of
+    ``KINDS``, and different kinds may overlap. Base spans have no ``guess_bits``. ``words`` is the
     attacker's dictionary, likeliest first; by default the documents' own ``frequent_words``.
 
     A null or empty text has no spans, and texts and values of any length are scanned whole. Rows
@@ -91,7 +91,7 @@ def scan_secrets(
 
 
 def masking_edits(secrets: Column, mask: str = "[SECRET]") -> Column:
-    """Edits, as ``start``, ``end`` and ``replacement``, that put one mask over overlapping spans."""
+    """Edits (``start``, ``end``, ``replacement``) that mask the spans; overlapping ones as one."""
 
     def edit(start: Column, end: Column) -> Column:
         fields = start.alias("start"), end.alias("end"), F.lit(mask).alias("replacement")

@@ -28,7 +28,8 @@ def edit_and_count(docs):
 
 
 def fit_and_score(docs):
-    return score_toxicity(docs, fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 as toxic")))
+    labels = docs.selectExpr("doc_id", "doc_id % 2 as toxic")
+    return score_toxicity(docs, fit_toxicity(docs, labels))
 
 
 def store_and_read(docs):
@@ -77,5 +78,5 @@ def test_every_row_gets_one_result_and_no_rows_get_none(awkward, operator):
 
 @pytest.mark.parametrize("operator", [remove_repeated_lines, judge_with_counts])
 def test_other_columns_pass_through_unchanged(awkward, operator):
-    passed = operator(awkward).select("doc", "doc_order", "text_hash", "removed", "`a.b`").distinct()
-    assert passed.collect() == [("clash",) * 5]
+    passed = operator(awkward).select("doc", "doc_order", "text_hash", "removed", "`a.b`")
+    assert passed.distinct().collect() == [("clash",) * 5]

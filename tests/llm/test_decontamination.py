@@ -42,7 +42,8 @@ def test_any_two_substitutions_are_tolerated_but_not_three(spark):
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [" ".join("x" if n in some else w for n, w in enumerate(words)) for some in changes]
 
-    marked = mark_contamination(documents(spark, texts), documents(spark, [prose(1, 13)], "item_id"))
+    benchmark = documents(spark, [prose(1, 13)], "item_id")
+    marked = mark_contamination(documents(spark, texts), benchmark)
     assert by_id(marked, "contaminated") == [len(some) == 2 for some in changes]
 
 
@@ -64,5 +65,6 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 def test_the_sample_s_benchmark_passages_are_found(spark, sample_dir, sample_texts):
     items = [row.text for row in Corpus(spark, sample_dir).benchmark().collect()]
     verbatim = {i for i, text in sample_texts.items() if any(item in text for item in items)}
-    marked = set(by_id(queries.benchmark_overlaps(spark, sample_dir).where("contaminated"), "doc_id"))
+    overlaps = queries.benchmark_overlaps(spark, sample_dir)
+    marked = set(by_id(overlaps.where("contaminated"), "doc_id"))
     assert verbatim and verbatim <= marked and len(marked) < 0.06 * len(sample_texts)

@@ -17,7 +17,7 @@ SPOILED = {
     rules.too_many_symbols: GOOD + "#" * 11,
     rules.repeated_lines: GOOD + f"\n{prose(2, 40)}" * 2,
     rules.too_few_letters: GOOD + "".join(f" {number}." for number in range(100, 126)),
-    rules.broken_characters: GOOD + "\x00�" * 4,
+    rules.broken_characters: GOOD + "\x00\ufffd" * 4,
 }
 
 
@@ -28,7 +28,7 @@ def test_each_rule_rejects_its_own_fault(rule):
 
 
 def test_counts_by_hand():
-    text = Text("a b é|\n \n \na b é|\nx a b <".encode())
+    text = Text("a b é|\n \n \na b é|\nx a b\u00a0<".encode())
     assert [getattr(text, name) for name in rules.COUNTS] == [9, 13, 3, 1, 6]
 
 

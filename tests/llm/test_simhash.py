@@ -62,7 +62,8 @@ def test_no_link_is_lost_however_the_index_is_cut(spark, distance, shard_bytes,
             flipped = draw.sample(range(8), draw.choice([2, distance, distance + 1]))
             values.add(centre ^ sum(1 << 8 * byte + draw.randrange(8) for byte in flipped))
     signed = [value - 2**63 for value in values]
-    close = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(signed, 2)
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
 
     frame = spark.createDataFrame([(value,) for value in signed], "fingerprint bigint")
     links = fingerprint_links(frame, distance, shard_bytes, tile_size).collect()

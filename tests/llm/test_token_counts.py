@@ -35,7 +35,7 @@ def test_stored_trees_follow_random_edits(spark, tmp_path, ranks_path, encode_pl
     draw = random.Random(leaf_chars)
 
     def noise(longest):
-        parts = ["the", "re", "'", "s", "ll", " ", " ", "\n", ".", "42", "é", "😀", " "]
+        parts = ["the", "re", "'", "s", "ll", " ", " ", "\n", ".", "42", "é", "😀", "\u00a0"]
         return "".join(draw.choices(parts, k=draw.randrange(longest)))
 
     def random_edits(text):

@@ -16,17 +16,15 @@ ODD_TEXTS = [
     " \t\n",
     "one",
     "It's  two\r\n\r\nlines,\x0bwe'll\x0csee   ",
-    "İstanbul ΟΔΟΣ straße é ́ 日本語のテキスト。😀👩‍👩‍👧",
-    "no break em\u0085next\x1cfile\x00nul <|endoftext|> 12345 ½",
+    "İstanbul ΟΔΟΣ straße e\u0301 \u0301 日本語のテキスト。😀👩\u200d👩\u200d👧",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00nul <|endoftext|> 12345 ½",
 ]
 
 
 def prose(seed: int, words: int) -> str:
     """Words that share no phrase with those of another seed."""
-    draw = random.Random(seed)
-    return " ".join(
-        "".join(draw.choices("abcdefghijklmnoprstuvwyz", k=draw.randint(3, 8))) for _ in range(words)
-    )
+    draw, letters = random.Random(seed), "abcdefghijklmnoprstuvwyz"
+    return " ".join("".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(words))
 
 
 def rows_frame(spark, rows: Iterable[tuple], key: str = "doc_id"):
@@ -60,9 +58,10 @@ def awkward_documents(spark, folder):
     rows = [*enumerate([*ODD_TEXTS, long_text]), (None, prose(1, 80)), (None, None)]
     rows += [(20, prose(2, 80)), (20, prose(2, 80)), (20, prose(3, 80)), (2**40, prose(3, 80))]
     clashing = """doc doc_order text_hash fingerprint component component_id copy words word spans
-        start removed removed_lines removed_spans covered count token_ids n_tokens token_tree secrets
-        toxic toxicity kept n_words rejected_by contaminated item_id seed _route a.b""".split()
+        start removed removed_lines removed_spans covered count token_ids n_tokens token_tree
+        secrets toxic toxicity kept n_words rejected_by contaminated item_id seed _route a.b"""
     path = str(folder / "documents.parquet")
     docs = spark.createDataFrame([(*row, None, None, None) for row in rows], DOCUMENT_SCHEMA)
-    docs.withColumns({name: F.lit("clash") for name in clashing}).coalesce(2).write.parquet(path)
+    docs = docs.withColumns(dict.fromkeys(clashing.split(), F.lit("clash")))
+    docs.coalesce(2).write.parquet(path)
     return spark.read.parquet(path)
