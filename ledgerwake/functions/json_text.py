@@ -15,7 +15,9 @@ _END_MARKER = "end-5f3a9c17"
 _DEPTH = 24
 JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NESTED = reduce(
-    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{JSON_STRING}|{inner})*+[\]}}]', range(_DEPTH), "(?!)"
+    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{JSON_STRING}|{inner})*+[\]}}]',
+    range(_DEPTH),
+    "(?!)",
 )
 _VALUE = rf'{JSON_STRING}|{_NESTED}|[^"\[{{}},\s]++'
 

@@ -69,8 +69,9 @@ def scan(
         results[name] = measure.combine(F.col(name), F.col(f"_inherited_{name}"))
 
     hot = sliced.where(F.col(slice_by).isNotNull())
-    closing_rows = hot.withColumns({**ends, "_next": F.lead(slice_by).over(in_slice)})
-    legacies = closing_rows.where("_next is null").withColumns(inherited).select("_cell", *inherited)
+    closes = F.lead(slice_by).over(in_slice).isNull()
+    closing_rows = hot.withColumns({**ends, "_closes": closes}).where("_closes")
+    legacies = closing_rows.withColumns(inherited).select("_cell", *inherited)
     joined = sliced.withColumns(local).join(legacies, "_cell", "left")
     return joined.withColumns(results).drop("_cell", *inherited)
 

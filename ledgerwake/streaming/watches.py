@@ -1,7 +1,7 @@
 """Streams that watch for patterns across events: pairs, bursts and timeouts.
 
 What they remember lies in Spark's state store, or in tables of which a batch reads only the ranges
-that its own rows fall into. So a batch costs no more as the stream ages, even if a row is very late.
+that its own rows fall into. So a batch costs no more as the stream ages, even with a very late row.
 Writes carry the batch's marks, so a batch that is run again repeats none of them.
 """
 
@@ -22,7 +22,8 @@ from ledgerwake.operators.ranges import RANGE_MS, id_ranges, ranges_of, time_ran
 from ledgerwake.plans.audits import PAIRING_MS, balance_moves, bookings
 from ledgerwake.plans.events import first_deliveries, keyed_events
 from ledgerwake.plans.histories import settlements
-from ledgerwake.sources.tables import Marks
+from ledgerwake.session import together
+from ledgerwake.sources.tables import Marks, schema_of
 from ledgerwake.sources.warehouse import Warehouse
 from ledgerwake.streaming.runner import LiveJob, append_once, each_batch
 
@@ -196,7 +197,7 @@ def pending_timeouts(
 
     def remember(events: DataFrame) -> None:
         pending = events.where("status = 'PENDING'")
-        due = pending.selectExpr(key, f"source_ts_ms + {patience_ms} as due_ms").distinct()
+        due = pending.selectExpr(key, f"position.source_ts_ms + {patience_ms} due_ms").distinct()
         together(
             warehouse.spark,
             lambda: history.upsert(events, MergeRule([key, "digest", "position"], by_id)),
