@@ -1,26 +1,26 @@
-"""Publishing the source tables and their changes on stored topics."""
+"""Publishing the source tables and their changes on stored topics; a retry publishes nothing."""
 
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgerwake.operators.frames import union_all
+from ledgerwake.operators.frames import content_id, union_all
 from ledgerwake.plans.capture import change_messages, snapshot_messages
 from ledgerwake.schema import SourceTable
 from ledgerwake.sources import topics
 
 
 def publish_snapshot(
-    sources: Mapping[SourceTable, DataFrame], taken_at: datetime, folder: str
+    sources: Mapping[SourceTable, DataFrame], taken_at: datetime, folder: str, name: str = "initial"
 ) -> None:
-    """Start capture: publish every existing source row once, as of ``taken_at``."""
+    """Publish every existing source row once, as of ``taken_at``, unless ``name`` was used."""
     messages = (snapshot_messages(rows, table, taken_at) for table, rows in sources.items())
-    topics.store(union_all(messages), folder)
+    topics.store(union_all(messages), folder, f"snapshot-{name}")
 
 
 def publish_changes(
     sources: Mapping[SourceTable, DataFrame], requests: DataFrame, folder: str
 ) -> None:
     """Publish the changes that the write requests make to the source tables."""
-    topics.store(change_messages(sources, requests), folder)
+    topics.store(change_messages(sources, requests), folder, f"changes-{content_id(requests)}")

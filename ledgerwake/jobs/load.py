@@ -9,20 +9,22 @@ trace, and one that stops after it is completed by the next run.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwake.banking import TABLES
 from ledgerwake.plans.envelopes import decode_lines
 from ledgerwake.schema import RAW_COLUMNS, SourceTable
-from ledgerwake.sources.landing import LandingZone, date_of, table_of
+from ledgerwake.session import together
+from ledgerwake.sources.files import escape_glob
+from ledgerwake.sources.landing import LandingZone, date_of, in_lots, table_of
 from ledgerwake.sources.warehouse import STORED_RAW_SCHEMA, Warehouse
 
 REPORT_SCHEMA = (
     "landing_root string, file_path string, table_name string, dt date, rows_parsed bigint, "
     "rows_loaded bigint, errors_seen bigint, first_error string, status string"
 )
-REJECTED_LINE_SCHEMA = "file_path string, line_text string"
+REJECTED_LINE_SCHEMA = "file_path string, line_no bigint, line_text string"
 
 
 def load_new_files(
@@ -35,21 +37,28 @@ def load_new_files(
     """Append the files that were never loaded to the raw tables, and return how many there were.
 
     With ``day``, only that date's folders are read. Without it, files that turn up under old dates
-    are found too. A backlog is worked off in loads of ``files_per_load``.
+    are found too. Only folders that have changed since the last load are listed, and of a stream
+    only the new batches. A backlog is worked off in loads of ``files_per_load``.
     """
     _attach_last_load(warehouse)
-    listed = zone.list_files([table.name for table in tables], day)
+    names, memory = [table.name for table in tables], warehouse.state("landing_stamps")
+    now = zone.stamps(names, day)
+    earlier = dict.fromkeys(now, -1) | memory.version().marks
+    changed = {place: earlier[place] for place in now if earlier[place] != now[place]}
     total = 0
-    while True:
+    for listed in zone.list_files(changed, files_per_load):
+        wanted = listed.where(table_of("file_path").isin(names))
+        wanted = wanted.where(date_of("file_path") == day) if day else wanted
         loaded = load_report(warehouse).where(F.col("landing_root") == zone.root)
-        unseen = listed.join(loaded, "file_path", "left_anti").orderBy("file_path")
-        paths = [row.file_path for row in unseen.take(files_per_load)]
-        if paths:
+        unseen = wanted.join(loaded, "file_path", "left_anti").toLocalIterator()
+        for paths in in_lots((row.stored_path for row in unseen), files_per_load):
             _load(warehouse, zone, paths)
             _attach_last_load(warehouse)
-        total += len(paths)
-        if len(paths) < files_per_load:
-            return total
+            total += len(paths)
+    # A stream's batch mixes tables and days, so only a load of everything is done with it.
+    if changed and not (zone.is_streamed() and (day or set(tables) != set(TABLES))):
+        memory.mark(now)
+    return total
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:
@@ -58,7 +67,7 @@ def load_report(warehouse: Warehouse) -> DataFrame:
 
 
 def rejected_lines(warehouse: Warehouse) -> DataFrame:
-    """The lines that were neither blank nor JSON objects, with their files."""
+    """The lines that were neither blank nor JSON objects, with their files and numbers."""
     return warehouse.bronze("rejected_lines").read(REJECTED_LINE_SCHEMA)
 
 
@@ -67,21 +76,37 @@ def _load(warehouse: Warehouse, zone: LandingZone, paths: Sequence[str]) -> None
     routed = decode_lines(zone.read_lines(paths)).selectExpr(
         *RAW_COLUMNS,
         "file_path",
-        "if(outcome = 'rejected', line_order, null) as line_order",
+        "line_order",
         "if(outcome = 'rejected', line_text, null) as line_text",
         "if(outcome = 'loaded', concat(table_name, '_raw'), outcome) as destination",
     )
     routed.write.partitionBy("destination").parquet(f"{folder}/lines")
-    stored = warehouse.spark.read.schema(routed.schema).parquet(f"{folder}/lines")
-    _report(stored, zone).write.parquet(f"{folder}/report")
+    stored = warehouse.spark.read.schema(routed.schema).parquet(escape_glob(f"{folder}/lines"))
+    together(
+        warehouse.spark,
+        lambda: _report(stored, zone).write.parquet(f"{folder}/report"),
+        lambda: _numbered_rejects(stored).write.parquet(f"{folder}/rejected"),
+    )
     warehouse.bronze("load_report").attach(f"{folder}/report", REPORT_SCHEMA)
 
 
+def _numbered_rejects(lines: DataFrame) -> DataFrame:
+    """A task numbers the lines of its block of a file in a row; earlier blocks give the offset."""
+    placed = lines.select("file_path", "line_order.*", "destination", "line_text")
+    blocks = placed.groupBy("file_path", "block").agg(
+        F.min("line").alias("first"), F.count("*").alias("size")
+    )
+    before = F.sum("size").over(Window.partitionBy("file_path").orderBy("block")) - F.col("size")
+    offsets = blocks.withColumn("offset", before - F.col("first") + 1)
+    rejected = placed.where("destination = 'rejected'").join(offsets, ["file_path", "block"])
+    return rejected.selectExpr("file_path", "line + offset as line_no", "line_text")
+
+
 def _report(lines: DataFrame, zone: LandingZone) -> DataFrame:
     files = lines.groupBy("file_path").agg(
         F.expr("count_if(destination != 'blank') as rows_parsed"),
         F.expr("count_if(destination = 'rejected') as errors_seen"),
-        F.min_by("line_text", "line_order").alias("first_error"),
+        F.expr("min_by(line_text, line_order) filter (where line_text is not null) as first_error"),
     )
     return files.select(
         F.lit(zone.root).alias("landing_root"),
@@ -103,10 +128,10 @@ def _attach_last_load(warehouse: Warehouse) -> None:
     report = warehouse.bronze("load_report").version()
     if not report.number:
         return
-    lines = f"{report.parts[-1].folder.removesuffix('/report')}/lines"
+    folder = report.parts[-1].folder.removesuffix("/report")
     marks = {"load": report.number}
-    destinations = [(f"{t.name}_raw", warehouse.raw(t), STORED_RAW_SCHEMA) for t in TABLES]
-    destinations.append(("rejected", warehouse.bronze("rejected_lines"), REJECTED_LINE_SCHEMA))
-    for name, target, schema in destinations:
+    targets = {f"lines/destination={table.name}_raw": warehouse.raw(table) for table in TABLES}
+    for name, target in (targets | {"rejected": warehouse.bronze("rejected_lines")}).items():
         if not target.has_reached(marks):
-            target.attach(f"{lines}/destination={name}", schema, marks)
+            schema = STORED_RAW_SCHEMA if name in targets else REJECTED_LINE_SCHEMA
+            target.attach(f"{folder}/{name}", schema, marks)

@@ -27,6 +27,13 @@ def literal_frame(spark: SparkSession, records: Iterable[Mapping], schema: str)
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def content_id(rows: DataFrame) -> str:
+    """A name for a batch that depends on its rows alone, so that a retry gets the same one."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    count, digest = rows.agg(F.count("*"), total).first()
+    return f"{count}-{int(digest or 0) % 2**64:016x}"
+
+
 @contextmanager
 def held(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Compute the rows once for several uses, and release them afterwards.

@@ -185,7 +185,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landing files and list the lines that the load carried on past."""
-    return load.rejected_lines(_loaded(spark, data_dir))
+    return load.rejected_lines(_loaded(spark, data_dir)).drop("line_no")
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> Warehouse:

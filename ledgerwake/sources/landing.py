@@ -1,27 +1,32 @@
 """The landing zone: JSON-lines files in one folder per table and date.
 
 Two spellings of the layout are read: ``<table>/dt=<date>/`` as plain uploaders write it, and
-``table_name=<table>/dt=<date>/`` as the landing stream does. As everywhere in Spark, names that
-begin with a dot or an underscore mark unfinished files and are ignored.
+``table_name=<table>/dt=<date>/`` as the landing stream does.
+
+Spark doesn't see a name that begins with a dot or an underscore, and cannot open one with a colon.
+Such files are restored under a reversible escape, and uploaded ones are read from an escaped copy.
+Either way they are loaded and reported under their own name.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from itertools import groupby
-from operator import itemgetter
+from itertools import islice
+from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwake.operators.frames import literal_frame
+from ledgerwake.operators.frames import literal_frame, union_all
 from ledgerwake.session import scratch_folder
 from ledgerwake.sources.files import FileSystem, escape_glob
 
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+_ESCAPED = "~~"
+_UNREADABLE_NAME = re.compile(r"(^|/)[._]|:|\._COPYING_$")
+# What uploaders leave beside their data: unfinished uploads, and hidden markers such as _SUCCESS.
+_NO_DATA = re.compile(r"/_temporary/|\._COPYING_$|/[._](?![^/]*\.(jsonl?|ndjson|txt)$)[^/]*$")
 
 
 def table_of(file_path: str) -> Column:
@@ -42,6 +47,7 @@ class LandingZone:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
+        self._stream_log = f"{self.root}/_spark_metadata"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "LandingZone":
@@ -50,27 +56,86 @@ class LandingZone:
 
     def is_streamed(self) -> bool:
         """Whether a stream writes here. Then only the files that it committed count."""
-        return self._files.exists(f"{self.root}/_spark_metadata")
+        return self._files.exists(self._stream_log)
+
+    def stamps(self, tables: Sequence[str], day: date | None = None) -> dict[str, int]:
+        """For each place where new files may show up, a number that changes when one does.
 
-    def list_files(self, tables: Sequence[str], day: date | None = None) -> DataFrame:
-        """The ``file_path`` of every complete file of these tables, of one date or of all."""
+        The places are the tables' date folders, or a stream's log with its last batch's number.
+        """
         if self.is_streamed():
-            # Only a read of the root consults the stream's log, which hides files of failed tasks.
-            folders = [self.root]
+            return {self._stream_log: max(self._logged_batches(), default=-1)}
+        tops = [f"{self.root}/{prefix}{name}" for name in tables for prefix in ("", "table_name=")]
+        if day:
+            places = filter(self._files.exists, (f"{top}/dt={day}" for top in tops))
         else:
-            below = f"/dt={day}" if day else ""
-            tops = [prefix + table for table in tables for prefix in ("", "table_name=")]
-            folders = list(filter(self._files.exists, (f"{self.root}/{t}{below}" for t in tops)))
-        if not folders:
-            return literal_frame(self.spark, [], "file_path string")
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([escape_glob(folder) for folder in folders]).select(self._file_path())
-        wanted = files.where(table_of("file_path").isin(*tables))
-        return wanted.where(date_of("file_path") == day) if day else wanted
-
-    def read_lines(self, file_paths: Sequence[str] | None = None) -> DataFrame:
+            places = (place for top in tops for place in self._files.children(top))
+        return {place: self._files.stamp(place) for place in places}
+
+    def list_files(self, earlier_stamps: Mapping[str, int], at_once: int) -> Iterator[DataFrame]:
+        """The ``file_path`` and ``stored_path`` of the files that may be new at these places."""
+        if self._stream_log in earlier_stamps:
+            listings = [self._committed_after(earlier_stamps[self._stream_log])]
+        else:
+            found = (path for place in earlier_stamps for path in self._files.files_below(place))
+            relative = (path.removeprefix(f"{self.root}/") for path in found)
+            files = ({"stored_path": path} for path in relative if not _NO_DATA.search(path))
+            listings = (
+                literal_frame(self.spark, lot, "stored_path string")
+                for lot in in_lots(files, at_once)
+            )
+        return (rows.withColumn("file_path", _unescaped("stored_path")) for rows in listings)
+
+    def read_lines(self, stored_paths: Sequence[str] | None = None) -> DataFrame:
         """``file_path``, ``line_order`` and ``line_text`` of the given files, or of all."""
-        paths = [self.root] if file_paths is None else [f"{self.root}/{p}" for p in file_paths]
+        if stored_paths is None:
+            return self._lines([self.root])
+        plain = [f"{self.root}/{p}" for p in stored_paths if not _UNREADABLE_NAME.search(p)]
+        parts = [self._lines(plain)] if plain else []
+        if unreadable := list(filter(_UNREADABLE_NAME.search, stored_paths)):
+            zone = LandingZone.scratch(self.spark)
+            copies = [f"{zone.root}/{_escaped(path)}" for path in unreadable]
+            for path, copy in zip(unreadable, copies):
+                self._files.copy_to(zone._files, f"{self.root}/{path}", copy)
+            parts.append(zone._lines(copies))
+        return union_all(parts)
+
+    def restore(self, archive: DataFrame) -> "LandingZone":
+        """Write archived lines back as the files that they came from; existing files are kept.
+
+        Spark's writer chooses its own file names, so each file is renamed once it is complete.
+        """
+        drafts = f"{self.root}/_drafts-{uuid.uuid4().hex}"
+        lines = archive.withColumn("draft", F.md5("file_path"))
+        in_order = lines.repartition("draft").sortWithinPartitions("draft", "line_no")
+        writer = in_order.select("draft", "line_text").write.partitionBy("draft")
+        writer.options(maxRecordsPerFile=0, compression="none").text(drafts)
+        for file_path, draft in lines.select("file_path", "draft").distinct().toLocalIterator():
+            if ".." in file_path.split("/"):
+                raise ValueError(f"{file_path!r} leads out of the landing zone")
+            if not self._files.exists(target := f"{self.root}/{_escaped(file_path)}"):
+                self._files.move(*self._files.paths(f"{drafts}/draft={draft}", "part-*"), target)
+        self._files.delete(drafts)
+        return self
+
+    def _logged_batches(self) -> dict[int, str]:
+        names = self._files.names(self._stream_log, "[0-9]*")
+        return {int(name.removesuffix(".compact")): name for name in names}
+
+    def _committed_after(self, batch: int) -> DataFrame:
+        """The files that the stream's later batches committed, which hides those of failed tasks.
+
+        A compact entry repeats all earlier ones. Spark's file sources refuse to read a stream's
+        log, so its lines come through the context.
+        """
+        batches = self._logged_batches()
+        first = max([batch + 1, *(n for n, name in batches.items() if name.endswith(".compact"))])
+        names = ",".join(name for number, name in batches.items() if number >= first)
+        entries = self.spark.sparkContext.textFile(f"{escape_glob(self._stream_log)}/{{{names}}}")
+        files = self.spark.read.json(entries, "path string").where("path is not null")
+        return files.selectExpr(f"{self._relative('path')} as stored_path")
+
+    def _lines(self, paths: Sequence[str]) -> DataFrame:
         lines = self.spark.read.text(
             [escape_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True
         )
@@ -78,46 +143,36 @@ class LandingZone:
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
         )
-        return lines.select(
-            self._file_path(), line_order.alias("line_order"), F.col("value").alias("line_text")
+        stored_path = F.expr(self._relative("_metadata.file_path"))
+        return lines.withColumn("stored_path", stored_path).select(
+            _unescaped("stored_path").alias("file_path"),
+            line_order.alias("line_order"),
+            F.col("value").alias("line_text"),
         )
 
-    def restore(self, archive: DataFrame) -> "LandingZone":
-        """Write archived lines back as the files that they came from; existing files are kept.
+    def _relative(self, url: str) -> str:
+        root_length = len(re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/"))
+        decoded = f"url_decode(replace({url}, '+', '%2B'))"
+        return f"substring(regexp_replace({decoded}, '{_SCHEME_AND_HOST}', ''), {root_length + 2})"
 
-        Spark's writers choose their own file names, so each task streams its files out itself.
-        Lines are never gathered in memory, and a file appears only when it is complete.
-        """
-        root = re.sub("^s3a:", "s3:", self.root.removeprefix("file:"))
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = pyarrow.fs.FileSystem.from_uri(root)
-            lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-            for file_path, file_lines in groupby(lines, key=itemgetter(0)):
-                if ".." in file_path.split("/"):
-                    raise ValueError(f"{file_path!r} leads out of the landing zone")
-                target = f"{folder}/{file_path}"
-                if files.get_file_info(target).is_file:
-                    continue
-                parent = target.rpartition("/")[0]
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                files.create_dir(parent)
-                with files.open_output_stream(draft, buffer_size=1 << 20) as stream:
-                    for _, text in file_lines:
-                        stream.write(f"{text}\n".encode())
-                files.move(draft, target)
-            yield from ()
-
-        tasks = self.spark.sparkContext.defaultParallelism
-        in_order = archive.repartition(tasks, "file_path").sortWithinPartitions(
-            "file_path", "line_no"
-        )
-        written = in_order.select("file_path", "line_text").mapInArrow(write_files, "none int")
-        written.write.format("noop").mode("append").save()
-        return self
 
-    def _file_path(self) -> Column:
-        root_length = len(re.sub(_SCHEME_AND_HOST, "", self.root).rstrip("/"))
-        decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-        absolute = f"regexp_replace({decoded}, '{_SCHEME_AND_HOST}', '')"
-        return F.expr(f"substring({absolute}, {root_length + 2})").alias("file_path")
+def in_lots(items: Iterable, size: int) -> Iterator[list]:
+    """The items in lists of at most ``size``."""
+    remaining = iter(items)
+    return iter(lambda: list(islice(remaining, size)), [])
+
+
+def _escaped(file_path: str) -> str:
+    def escape(name: str) -> str:
+        if name and not name.startswith(_ESCAPED) and not _UNREADABLE_NAME.search(name):
+            return name
+        return _ESCAPED + quote(name, safe="").replace("_", "%5F")
+
+    return "/".join(map(escape, file_path.split("/")))
+
+
+def _unescaped(path: str) -> Column:
+    decoded = f"coalesce(try_url_decode(substring(name, {len(_ESCAPED) + 1})), name)"
+    each = f"name -> if(startswith(name, '{_ESCAPED}'), {decoded}, name)"
+    whole = f"array_join(transform(split({path}, '/'), {each}), '/')"
+    return F.expr(f"if(contains({path}, '{_ESCAPED}'), {whole}, {path})")

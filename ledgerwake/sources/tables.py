@@ -37,7 +37,7 @@ MarksOrMeasure = Marks | Callable[[DataFrame], Marks] | None
 
 
 class Part(NamedTuple):
-    """A folder of Parquet files: the rows of one named range, or ``size`` bytes of appended rows."""
+    """A folder of Parquet files: the rows of one range, or ``size`` bytes of appended rows."""
 
     folder: str
     size: int = 0
@@ -84,7 +84,7 @@ class Table:
         return Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return bool(self.version().schema)
 
     def read(self, schema_if_missing: str = "", ranges: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, of some ranges or of all; later writes don't affect the result.

@@ -1,6 +1,8 @@
 """Change topics: live on a broker, or stored as Parquet files with the same columns."""
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +63,19 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
     return reader.parquet(escape_glob(folder))
 
 
-def store(messages: DataFrame, folder: str, partitions: int = 64) -> None:
-    """Append messages to stored topics, one folder per topic.
+def store(messages: DataFrame, folder: str, batch: str, partitions: int = 64) -> None:
+    """Add a named batch of messages to stored topics, all at once, unless it is there already.
 
     ``messages`` have ``topic``, ``msg_key``, ``msg_value``, ``msg_ts`` and a serial number,
     ``sequence``. A key always goes to the same partition. Offsets are the sequence counted from the
     end of what is stored; they may have holes, which saves a global sort.
     """
     spark = messages.sparkSession
+    files, target = FileSystem(spark, folder), f"{folder}/batch-{quote(batch, safe='')}"
+    if files.exists(target):
+        return
     shift = 0
-    if FileSystem(spark, folder).exists(folder):
+    if files.exists(folder):
         shift = read_stored(spark, folder).selectExpr("greatest(max(msg_offset) + 1, 0)").first()[0]
     addressed = messages.select(
         "topic",
@@ -81,4 +86,6 @@ def store(messages: DataFrame, folder: str, partitions: int = 64) -> None:
         "msg_ts",
         F.col("topic").alias("topic_name"),
     )
-    addressed.write.mode("append").partitionBy("topic_name").parquet(folder)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    addressed.write.partitionBy("topic_name").parquet(draft)
+    files.move(draft, target)

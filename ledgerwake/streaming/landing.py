@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.banking import TABLE_NAMES, TOPICS
-from ledgerwake.functions.json_text import json_row
+from ledgerwake.functions.json_text import EXACT_TIMES, json_row
 from ledgerwake.plans.envelopes import decode_lines, decode_messages, landing_line
 from ledgerwake.sources.files import FileSystem
 from ledgerwake.sources.landing import LandingZone, date_of, table_of
@@ -17,7 +17,7 @@ RECORDS_PER_FILE = 1_000_000
 REJECTED = "_rejected"
 REJECT_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, reason string, msg_key binary, "
-    "msg_value binary"
+    "msg_value binary, msg_ts timestamp_ntz"
 )
 REJECT_COLUMNS = tuple(column.split()[0] for column in REJECT_SCHEMA.split(","))
 
@@ -67,4 +67,4 @@ def landed_records(zone: LandingZone) -> DataFrame:
 def rejected_messages(zone: LandingZone) -> DataFrame:
     """The broken messages that ``land`` kept, ready to be repaired and published again."""
     lines = zone.read_lines().where(table_of("file_path") == REJECTED)
-    return lines.select(F.from_json("line_text", REJECT_SCHEMA).alias("kept")).select("kept.*")
+    return lines.select(F.inline(F.array(F.from_json("line_text", REJECT_SCHEMA, EXACT_TIMES))))

@@ -14,6 +14,11 @@ JSON_COLUMNS = {"after_json", "before_json", "msg_key", "msg_value"}
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in a fixed order."""
+    return sorted(map(tuple, frame.select(*columns or "*").collect()), key=repr)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each exported table."""
     connection = duckdb.connect()

@@ -26,6 +26,7 @@ SCHEMAS = {
     "landing_lines": exports.LANDING_LINE_SCHEMA,
     "postings": exports.POSTING_SCHEMA,
     "write_requests": exports.WRITE_REQUEST_SCHEMA,
+    "reject_repairs": exports.REPAIR_SCHEMA,
     "job_runs": exports.JOB_RUN_SCHEMA,
 }
 ARROW_TYPES = {

@@ -5,22 +5,24 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader
 
 from ledgerwake.banking import ACCOUNTS, CUSTOMERS
 from ledgerwake.jobs import capture, load
 from ledgerwake.operators.frames import literal_frame
+from ledgerwake.plans.change_log import clean_log
 from ledgerwake.plans.envelopes import LINE_MEMBERS, raw_rows
 from ledgerwake.plans.staging import live_state
 from ledgerwake.queries.ingest import bounded_flush
 from ledgerwake.sources import database, topics
 from ledgerwake.sources.exports import LANDING_LINE_SCHEMA, WRITE_REQUEST_SCHEMA, Export
+from ledgerwake.sources.files import FileSystem
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.tables import Table
 from ledgerwake.streaming.landing import land, landed_records, rejected_messages
-from tests.comparing import select
-from tests.made_up import write_export
+from tests.comparing import rows
+from tests.made_up import raw_frame, write_export
+from tests.worked_examples import messages as made_messages
 
 GOOD = b'{"op": "c", "after": {"account_id": 1, "balance": 100.0}, "ts_ms": 1000}'
 
@@ -108,11 +110,60 @@ def test_landing_refuses_to_continue_a_zone_without_its_progress(spark, publish_
         land(topics.stream_stored(spark, f"{zone.root}-topics"), zone, f"{zone.root}-progress")
 
 
-def test_capped_files_hold_every_record(spark, sample_dir):
-    folders = sorted(bounded_flush(spark, sample_dir).collect())
-    sql = "SELECT table_name, dt, count(*) FROM landed GROUP BY ALL ORDER BY ALL"
-    assert [row[:3] for row in folders] == select(sample_dir, sql, landed="landing_job")
-    assert all(row.records / row.files <= row.largest_file <= 500 for row in folders)
+def test_capped_files_hold_every_record(spark, tmp_path):
+    export = write_export(tmp_path, cdc_messages=made_messages(*["{}"] * 1201))
+    assert bounded_flush(spark, export).collect() == [("accounts", date(2026, 1, 25), 1201, 3, 500)]
+
+
+def test_a_loaded_event_is_a_repeat_of_its_copy_from_another_loader(spark, root, zone, warehouse):
+    image = {"account_id": 1, "balance": 1e12, "note": "🥐"}
+    earlier = raw_frame(spark, ("c", 5, image)).selectExpr("*", "'earlier' as file_path")
+    warehouse.raw(ACCOUNTS).append(earlier)
+    upload(root, "accounts/a.jsonl", json.dumps({"op": "c", "source_ts_ms": 5, "after": image}))
+    load.load_new_files(warehouse, zone)
+    assert [row.copies for row in clean_log(warehouse.raw_logs()).collect()] == [2]
+
+
+def test_uploads_are_loaded_whatever_their_names(root, zone, warehouse):
+    names = [".a.jsonl", "_a.jsonl", "_hour/a.jsonl", "a.jsonl", "a_10:30.jsonl"]
+    for name in [*names, "_SUCCESS", ".b.jsonl.part", "_temporary/0/b.jsonl", "b.jsonl._COPYING_"]:
+        upload(root, f"accounts/dt=2026-01-22/{name}", "{}", "{}")
+    assert [load.load_new_files(warehouse, zone) for _ in range(2)] == [5, 0]
+    report = rows(load.load_report(warehouse), "file_path", "rows_loaded")
+    assert report == [(f"accounts/dt=2026-01-22/{name}", 2) for name in names]
+    assert warehouse.raw_log(ACCOUNTS).count() == 10
+
+
+def test_only_folders_that_changed_are_listed(root, zone, warehouse, monkeypatch):
+    files_below, listed = FileSystem.files_below, []
+
+    def noting(files: FileSystem, path: str):
+        listed.append(path.rpartition("=")[2])
+        return files_below(files, path)
+
+    def run(**options) -> tuple[int, list[str]]:
+        listed.clear()
+        return load.load_new_files(warehouse, zone, **options), sorted(listed)
+
+    monkeypatch.setattr(FileSystem, "files_below", noting)
+    for day in ("01", "02", "03"):
+        upload(root, f"accounts/dt=2026-01-{day}/a.jsonl", "{}")
+    assert run(day=date(2026, 1, 2)) == (1, ["2026-01-02"])
+    assert run() == (2, ["2026-01-01", "2026-01-03"])
+    assert run() == (0, [])
+    upload(root, "accounts/dt=2026-01-01/late.jsonl", "{}")
+    assert run() == (1, ["2026-01-01"])
+
+
+def test_a_stream_is_loaded_from_its_last_loaded_batch(
+    publish_and_land, root, zone, warehouse, settings
+):
+    settings({"spark.sql.streaming.fileSink.log.compactInterval": 3})
+    for batch in range(4):
+        publish_and_land(GOOD)
+        (listed,) = zone.list_files(dict.fromkeys(zone.stamps([]), batch - 1), at_once=10)
+        assert listed.count() == (3 if batch == 2 else 1)
+        assert [load.load_new_files(warehouse, zone) for _ in range(2)] == [1, 0]
 
 
 def test_a_file_that_a_lost_task_left_behind_is_not_loaded(publish_and_land, root, zone, warehouse):
@@ -133,8 +184,8 @@ def test_day_loads_and_full_loads_share_one_memory(root, zone, warehouse):
     assert load.load_new_files(warehouse, zone) == 0
     assert [warehouse.raw_log(table).count() for table in (ACCOUNTS, CUSTOMERS)] == [5, 1]
     assert sorted(load.rejected_lines(warehouse).collect()) == [
-        ("accounts/dt=2026-01-22/a.jsonl", "[2]"),
-        ("accounts/dt=2026-01-22/a.jsonl", "oops"),
+        ("accounts/dt=2026-01-22/a.jsonl", 2, "oops"),
+        ("accounts/dt=2026-01-22/a.jsonl", 5, "[2]"),
     ]
 
 
@@ -163,6 +214,7 @@ def test_the_first_error_of_a_file_that_many_tasks_read(spark, root, zone, wareh
     load.load_new_files(warehouse, zone)
     report = load.load_report(warehouse).select("rows_loaded", "first_error", "status")
     assert report.collect() == [(1000, "zz first", "PARTIALLY_LOADED")]
+    assert rows(load.rejected_lines(warehouse), "line_no") == [(1002,), (501,)]
 
 
 def test_restoring_refuses_to_leave_the_zone(spark, zone, root):
@@ -172,11 +224,11 @@ def test_restoring_refuses_to_leave_the_zone(spark, zone, root):
 
     zone.restore(archive("accounts/a.jsonl"))
     assert (root / "accounts/a.jsonl").read_text() == "é\n"
-    with pytest.raises(PySparkException, match="leads out"):
+    with pytest.raises(ValueError, match="leads out"):
         zone.restore(archive("accounts/../../a.jsonl"))
 
 
-def test_a_snapshot_and_later_changes_rebuild_the_source(spark, tmp_path):
+def test_a_snapshot_and_later_changes_rebuild_the_source_however_often_retried(spark, tmp_path):
     folder, taken_at = str(tmp_path / "topics"), datetime(2026, 1, 29)
     rows = [{"account_id": n, "balance": n, "currency": "USD"} for n in (1, 2, 3)]
     sources = {ACCOUNTS: literal_frame(spark, rows, ACCOUNTS.schema)}
@@ -193,8 +245,10 @@ def test_a_snapshot_and_later_changes_rebuild_the_source(spark, tmp_path):
         {**shared, "request_id": n, "verb": verb, "row_json": json.dumps(row)}
         for n, (verb, row) in enumerate(writes)
     ]
-    capture.publish_snapshot(sources, taken_at, folder)
-    capture.publish_changes(sources, literal_frame(spark, requests, WRITE_REQUEST_SCHEMA), folder)
+    offered = literal_frame(spark, requests, WRITE_REQUEST_SCHEMA)
+    for _ in range(2):
+        capture.publish_snapshot(sources, taken_at, folder)
+        capture.publish_changes(sources, offered, folder)
 
     messages = topics.read_stored(spark, folder)
     assert messages.select("msg_partition", "msg_offset").distinct().count() == 7
