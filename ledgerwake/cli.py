@@ -13,13 +13,16 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TABLE_NAMES, TABLES, TRANSACTIONS
-from ledgerwake.jobs import capture, history, load, marts, runs, upkeep
+from ledgerwake.jobs import capture, history, load, marts, repairs, runs, source_writes, upkeep
+from ledgerwake.jobs.publishing import publish_catalog
 from ledgerwake.jobs.quality import QualityError
 from ledgerwake.plans import audits, profiling, sketches
 from ledgerwake.plans.envelopes import raw_rows
 from ledgerwake.plans.events import arrived
+from ledgerwake.plans.marts import Marts
+from ledgerwake.plans.repairs import reject_places
 from ledgerwake.queries.catalog import all_queries
-from ledgerwake.schema import RawLogs
+from ledgerwake.schema import RawLogs, SourceTable
 from ledgerwake.session import session_builder
 from ledgerwake.sources import database, topics
 from ledgerwake.sources.exports import Export
@@ -70,11 +73,58 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _snapshot_source(spark: SparkSession, args: Namespace) -> None:
     """Publish every source row as a snapshot message."""
-    if args.jdbc_url:
-        sources = {table: database.read_source(spark, args.jdbc_url, table) for table in TABLES}
-    else:
-        sources = Export(spark, args.export).sources()
-    capture.publish_snapshot(sources, args.at or datetime.now(UTC), args.topics)
+    capture.publish_snapshot(_sources(spark, args), args.at, args.topics, args.name)
+
+
+def _resnapshot(spark: SparkSession, args: Namespace) -> None:
+    """Append a correcting event for every key on which the raw tables and the source disagree."""
+    events = repairs.resnapshot(_warehouse(spark, args), _sources(spark, args), args.at)
+    events.groupBy("table_name", "reason").count().show()
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load an export's repairs of the rejected messages and lines."""
+    warehouse, zone = _warehouse(spark, args), LandingZone(spark, _existing(spark, args.landing))
+    rejects = reject_places(rejected_messages(zone), load.rejected_lines(warehouse))
+    offers = Export(spark, args.export).reject_repairs()
+    repairs.replay_rejects(warehouse, rejects, offers).groupBy("outcome").count().show()
+
+
+def _insert(spark: SparkSession, args: Namespace) -> None:
+    """Apply an export's insert requests to the warehouse's copies of the source tables."""
+    requests = Export(spark, args.export).write_requests()
+    verdicts = source_writes.insert_checked(_warehouse(spark, args), requests)
+    verdicts.groupBy("verdict").count().show()
+
+
+def _change(spark: SparkSession, args: Namespace) -> None:
+    """Apply an export's update and delete requests to the copies of the source tables."""
+    requests = Export(spark, args.export).write_requests()
+    verdicts = source_writes.change_checked(_warehouse(spark, args), requests)
+    verdicts.groupBy("verdict").count().show()
+
+
+def _post(spark: SparkSession, args: Namespace) -> None:
+    """Book an export's postings into the copies of the accounts and transactions tables."""
+    postings = Export(spark, args.export).postings()
+    booked = source_writes.post_balances(_warehouse(spark, args), postings)
+    print(f"the batch has booked {booked.count()} postings")
+
+
+def _step(spark: SparkSession, args: Namespace) -> None:
+    """Run one step of the refresh alone."""
+    runs.run_step(_warehouse(spark, args), args.name, args.model)
+
+
+def _test(spark: SparkSession, args: Namespace) -> None:
+    """Test the published marts without building them."""
+    report = runs.run_step(_warehouse(spark, args), "tests", raise_on_failure=not args.no_fail)
+    report.show(truncate=False)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Point the catalog's bronze, silver and gold views at the warehouse as it is now."""
+    print(*publish_catalog(_warehouse(spark, args)), sep="\n")
 
 
 def _capture(spark: SparkSession, args: Namespace) -> None:
@@ -95,8 +145,10 @@ def _rejects(spark: SparkSession, args: Namespace) -> None:
 
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
-    """Start a warehouse's raw tables from those of an export."""
-    Export(spark, args.export).seed_raw_tables(Warehouse(spark, args.warehouse))
+    """Start a warehouse's raw tables, or its copies of the source tables, from an export."""
+    export = Export(spark, args.export)
+    seed = export.seed_source_tables if args.source_tables else export.seed_raw_tables
+    seed(Warehouse(spark, args.warehouse))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -172,7 +224,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
-    """Blank the personal data of deleted customers in the raw table."""
+    """Blank the personal data of deleted customers in every stored table."""
     erased = upkeep.erase_deleted_customers(_warehouse(spark, args))
     print(f"erased {erased.read().count()} customers")
 
@@ -209,6 +261,12 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, _existing(spark, args.warehouse))
 
 
+def _sources(spark: SparkSession, args: Namespace) -> dict[SourceTable, DataFrame]:
+    if args.jdbc_url:
+        return {table: database.read_source(spark, args.jdbc_url, table) for table in TABLES}
+    return Export(spark, args.export).sources()
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.brokers:
         return topics.stream_live(spark, args.brokers)
@@ -242,8 +300,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    warehouse, export, zones, messages, pace, tested, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    warehouse, export, source, zones, messages, pace, tested, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     export.add_argument("--export", required=True, help="a folder of exported tables")
@@ -255,13 +313,15 @@ def _parser() -> argparse.ArgumentParser:
     tested.add_argument("--no-fail", action="store_true", help="exit with 0 despite failed tests")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="the rows to print otherwise")
-
-    added = command("snapshot-source", _snapshot_source)
-    origin = added.add_mutually_exclusive_group(required=True)
+    origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--export", help="a folder of exported tables")
     origin.add_argument("--jdbc-url", help="the source database")
+    source.add_argument("--at", type=datetime.fromisoformat, help="the snapshot's time in UTC")
+    source.set_defaults(at=datetime.now(UTC))
+
+    added = command("snapshot-source", _snapshot_source, source)
     added.add_argument("--topics", required=True, help="the folder to store messages in")
-    added.add_argument("--at", type=datetime.fromisoformat, help="the snapshot's time in UTC")
+    added.add_argument("--name", default="initial", help="a name is published only once")
 
     added = command("capture", _capture, export)
     added.add_argument("--topics", required=True, help="the folder to store messages in")
@@ -272,7 +332,8 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE)
 
     command("rejects", _rejects, output).add_argument("--landing", required=True)
-    command("seed", _seed, warehouse, export)
+    added = command("seed", _seed, warehouse, export)
+    added.add_argument("--source-tables", action="store_true", help="instead of the raw tables")
 
     added = command("load", _load, warehouse, zones)
     added.add_argument("--table", choices=TABLE_NAMES, help="load only this table")
@@ -283,6 +344,17 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--strict-casts", action="store_true", help="stop at unreadable values")
     added.add_argument("--lookback-hours", type=float, help="also merge events behind the mark")
 
+    added = command("step", _step, warehouse)
+    added.add_argument("name", choices=runs.STEPS)
+    added.add_argument("--model", choices=Marts._fields, help="of the marts, build only this one")
+
+    command("test", _test, warehouse, tested)
+    command("publish", _publish, warehouse)
+    command("replay", _replay, warehouse, export).add_argument("--landing", required=True)
+    command("resnapshot", _resnapshot, warehouse, source)
+    command("insert", _insert, warehouse, export)
+    command("change", _change, warehouse, export)
+    command("post", _post, warehouse, export)
     command("catch-up", _catch_up, warehouse, messages, zones, tested)
     command("history", _history, warehouse)
 

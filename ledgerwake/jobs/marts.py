@@ -54,6 +54,19 @@ def build_marts(
     return built
 
 
+def build_model(warehouse: Warehouse, raw: RawLogs, model: str) -> Table:
+    """Update one table of the star schema from current staging, and leave the others alone."""
+    accounts = current_state(raw[ACCOUNTS], ACCOUNTS)
+    match model:
+        case "dim_customers":
+            return rebuild_dim_customers(warehouse, current_state(raw[CUSTOMERS], CUSTOMERS))
+        case "dim_accounts":
+            return rebuild_dim_accounts(warehouse, accounts)
+        case "fct_transactions":
+            return merge_fact(warehouse, raw[TRANSACTIONS], accounts)
+    raise ValueError(f"model must be one of {marts.Marts._fields}, not {model!r}")
+
+
 def stored_marts(warehouse: Warehouse) -> marts.Marts:
     """The star schema as last published."""
     return marts.Marts(*[warehouse.gold(name).read() for name in marts.Marts._fields])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerwake.jobs.history import TRACKED_TABLES, advance_histories, snapshot_name
 from ledgerwake.jobs.load import load_new_files
-from ledgerwake.jobs.marts import build_marts
+from ledgerwake.jobs.marts import build_marts, build_model, publish_staging, stored_marts
 from ledgerwake.jobs.quality import require_passed, require_readable, run_key_tests
 from ledgerwake.session import together
 from ledgerwake.sources.landing import LandingZone
@@ -18,6 +18,7 @@ from ledgerwake.sources.warehouse import Warehouse
 from ledgerwake.streaming.landing import land
 
 GATES = ("strict", "warn")
+STEPS = ("staging", "marts", "tests")
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,30 @@ def refresh(
     return report
 
 
+def run_step(
+    warehouse: Warehouse, step: str, model: str | None = None, *, raise_on_failure: bool = True
+) -> DataFrame | None:
+    """Run one step of the refresh on the stored warehouse, and nothing else.
+
+    ``marts`` may be limited to one ``model``. ``tests`` reads the marts as they are published and
+    returns its report.
+    """
+    if step not in STEPS or model and step != "marts":
+        raise ValueError(f"step must be one of {STEPS}, and only marts takes a model")
+    if step == "tests":
+        report = run_key_tests(warehouse, stored_marts(warehouse))
+        if raise_on_failure:
+            require_passed(report)
+        return report
+    if step == "staging":
+        publish_staging(warehouse.raw_logs())
+    elif model:
+        build_model(warehouse, warehouse.raw_logs(), model)
+    else:
+        build_marts(warehouse, warehouse.raw_logs())
+    return None
+
+
 def release(warehouse: Warehouse, gate: str = "strict") -> list[ReleaseStep]:
     """Rebuild all models from the raw tables, test them, then take snapshots.
 

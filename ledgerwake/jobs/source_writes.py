@@ -1,78 +1,124 @@
-"""Bulk writes to the warehouse's copies of the source tables."""
+"""Bulk writes to the warehouse's copies of the source tables.
 
-from collections.abc import Mapping
-from contextlib import ExitStack
+Each call takes one batch, which is known by its content: running it again, even after a stop or
+after other batches, changes nothing further and returns the same answer.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwake.banking import TABLES
-from ledgerwake.operators.frames import held, union_all
+from ledgerwake.banking import ACCOUNTS, TABLES, TRANSACTIONS
+from ledgerwake.jobs.batches import Changes, apply_once
+from ledgerwake.operators.frames import content_id, held, union_all
+from ledgerwake.operators.merge import MergeRule, merge_upsert
+from ledgerwake.operators.ranges import id_ranges, ranges_of
 from ledgerwake.plans import postings as posting_plans
-from ledgerwake.plans.writes import refuse_taken, screen_inserts
+from ledgerwake.plans import writes
 from ledgerwake.schema import SourceTable
-from ledgerwake.session import together
+from ledgerwake.session import materialize
 from ledgerwake.sources.warehouse import Warehouse
 
-QUARANTINE_SCHEMA = (
-    "request_id bigint, table_name string, row_json string, requested_at timestamp_ntz, "
-    "verdict string"
-)
+VERDICTS, QUARANTINE = "write_verdicts", "quarantined_writes"
+BOOKED, REJECTED = "booked_postings", "rejected_postings"
 
 
 def insert_checked(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Insert the offered rows that meet every constraint and quarantine the others.
 
-    Parent tables are checked first, so a row may name a parent that the same batch inserts. Nothing
-    is published until all are checked. Returns each insert request's ``row_id`` and ``verdict``.
+    Parent tables are checked first, so a row may name a parent that the same batch inserts.
+    Returns each insert request's ``row_id`` and ``verdict``.
     """
-    existing = {table: warehouse.source(table.name).read(table.schema) for table in TABLES}
-    folders = {table: warehouse.new_folder("inserts") for table in TABLES}
-    verdicts = []
-    for table, folder in folders.items():
-        checked = _check_inserts(requests, table, existing, folder)
-        existing[table] = existing[table].union(checked.where("accepted").select(*table.columns))
-        row_id = F.col(table.key).alias("row_id")
-        verdicts.append(checked.select("request_id", "table_name", row_id, "verdict"))
-
-    quarantine = warehouse.source("quarantined_inserts")
-    for table, folder in folders.items():
-        warehouse.source(table.name).attach(f"{folder}/accepted=true", table.schema)
-        quarantine.attach(f"{folder}/accepted=false", QUARANTINE_SCHEMA)
-    return union_all(verdicts)
-
-
-def _check_inserts(
-    requests: DataFrame, table: SourceTable, existing: Mapping[SourceTable, DataFrame], folder: str
-) -> DataFrame:
-    """Write the table's inserts with their verdicts to ``folder``, split by ``accepted``."""
-    unique = {table.key: "duplicate_key"}
-    unique |= {field.name: f"duplicate_{field.name}" for field in table.fields if field.unique}
-    with ExitStack() as holding:
-        checked = screen_inserts(requests, table, existing)
-        for column, verdict in unique.items():
-            holding.enter_context(held(checked, eager=False))
-            checked = refuse_taken(checked, existing[table], column, verdict)
-        checked = checked.fillna({"verdict": "accepted"})
-        checked = checked.withColumn("accepted", F.expr("verdict = 'accepted'"))
-        checked.write.partitionBy("accepted").parquet(folder)
-    return requests.sparkSession.read.schema(checked.schema).parquet(folder)
-
-
-def post_balances(warehouse: Warehouse, accounts: DataFrame, postings: DataFrame) -> DataFrame:
-    """Post a batch to the opening ``accounts``, and return its transactions.
-
-    Stores the transactions, the closing accounts and the rejected postings. They depend only on
-    the two inputs, so running the batch again posts nothing twice.
+
+    def decide() -> Changes:
+        existing = {table: warehouse.source_rows(table) for table in TABLES}
+        changes, judged = {}, {}
+        for table in TABLES:
+            checked = materialize(writes.screen_inserts(requests, table, existing), "inserts")
+            for column, verdict in {table.key: "duplicate_key", **_unique_columns(table)}.items():
+                checked = writes.refuse_taken(checked, existing[table], column, verdict)
+                judged[table] = checked = materialize(checked, "inserts")
+            changes[table.name] = checked.where("verdict is null").to(existing[table].schema)
+            existing[table] = existing[table].union(changes[table.name])
+        return changes | _verdict_tables(judged)
+
+    return apply_once(warehouse, f"inserts-{content_id(requests)}", decide)[VERDICTS]
+
+
+def change_checked(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Apply the offered updates and deletes that keep every constraint; quarantine the others.
+
+    Child tables go first, so a parent may be deleted if the same batch deletes or moves all its
+    children. Nothing cascades. Returns each such request's ``row_id`` and ``verdict``.
     """
-    with held(posting_plans.screen_postings(postings, accounts)) as screened:
-        rejected = screened.where("reason is not null").drop("opening_balance")
-        applied = posting_plans.posted_transactions(screened)
-        transactions, _ = together(
-            warehouse.spark,
-            lambda: warehouse.source("posted_transactions").replace(applied).read(),
-            lambda: warehouse.source("rejected_postings").replace(rejected),
-        )
-    closing = posting_plans.closing_accounts(accounts, transactions)
-    warehouse.source("closing_accounts").replace(closing)
-    return transactions
+
+    def decide() -> Changes:
+        existing = {table: warehouse.source_rows(table) for table in TABLES}
+        changes, judged, references = {}, {}, {table: [] for table in TABLES}
+        for table in reversed(TABLES):
+            rows, key = existing[table], table.key
+            checked = materialize(writes.screen_changes(requests, table, existing), "changes")
+            for column, verdict in _unique_columns(table).items():
+                checked = writes.refuse_taking_over(checked, rows, key, column, verdict)
+            for remaining in references[table]:
+                checked = writes.refuse_deleting_parents(checked, key, remaining)
+            judged[table] = checked = materialize(checked, "changes")
+            changes[table.name] = writes.net_effect(checked.where("verdict is null"), rows, table)
+            after = merge_upsert(rows, changes[table.name], MergeRule([key], id_ranges(key)))
+            for field in table.fields:
+                if field.parent:
+                    references[field.parent].append(after.select(field.name))
+        return changes | _verdict_tables(judged)
+
+    return apply_once(warehouse, f"changes-{content_id(requests)}", decide)[VERDICTS]
+
+
+def post_balances(warehouse: Warehouse, postings: DataFrame, check_types: bool = True) -> DataFrame:
+    """Book a batch of postings into the stored accounts and transactions; return the booked ones.
+
+    Rejected postings are kept aside, and those that an earlier batch booked are passed over. Only
+    the ranges of the batch's accounts and postings are read, and the last range of transactions.
+    """
+
+    def decide() -> Changes:
+        accounts = warehouse.source_rows(ACCOUNTS, ranges_of(postings, id_ranges("account_id")))
+        known = warehouse.source(BOOKED)
+        fresh = postings
+        if known.exists():
+            near = known.read(ranges=ranges_of(postings, id_ranges("posting_id")))
+            fresh = postings.join(near, "posting_id", "left_anti")
+        screened = posting_plans.screen_postings(fresh, accounts, check_types)
+        with held(screened, eager=False):
+            posted = materialize(posting_plans.posted_transactions(screened), "postings")
+        numbered = posting_plans.with_transaction_ids(posted, _last_transaction_id(warehouse))
+        booked = materialize(numbered, "postings")
+        return {
+            ACCOUNTS.name: posting_plans.closing_accounts(accounts, booked),
+            TRANSACTIONS.name: booked.select(*TRANSACTIONS.columns),
+            BOOKED: booked,
+            REJECTED: screened.where("reason is not null").select(*postings.columns, "reason"),
+        }
+
+    return apply_once(warehouse, f"postings-{content_id(postings)}", decide)[BOOKED]
+
+
+def _last_transaction_id(warehouse: Warehouse) -> int:
+    last_range = sorted(warehouse.source(TRANSACTIONS.name).version().ranges, key=int)[-1:]
+    stored = warehouse.source_rows(TRANSACTIONS, set(last_range))
+    return stored.selectExpr(f"coalesce(max({TRANSACTIONS.key}), 0)").first()[0]
+
+
+def _unique_columns(table: SourceTable) -> dict[str, str]:
+    """Each unique column other than the key, with the verdict for repeating a value in it."""
+    return {field.name: f"duplicate_{field.name}" for field in table.fields if field.unique}
+
+
+def _verdict_tables(judged: dict[SourceTable, DataFrame]) -> dict[str, DataFrame]:
+    named, offered = ["request_id", "table_name", "verb"], ["row_json", "requested_at"]
+    requests = union_all(
+        rows.select(*named, F.col(table.key).alias("row_id"), "verdict", *offered)
+        for table, rows in judged.items()
+    )
+    return {
+        VERDICTS: requests.fillna({"verdict": "accepted"}).drop(*offered),
+        QUARANTINE: requests.where("verdict is not null"),
+    }

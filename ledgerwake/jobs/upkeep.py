@@ -1,14 +1,16 @@
-"""Upkeep of the raw tables. A rewrite that a load overtakes fails and can be run again."""
+"""Upkeep of stored tables. A rewrite that a load overtakes fails and can be run again."""
 
 from datetime import datetime
 from functools import partial
 
 from ledgerwake.banking import CUSTOMERS, TABLES
+from ledgerwake.operators.merge import MergeRule
+from ledgerwake.operators.ranges import id_ranges
 from ledgerwake.plans import change_log
 from ledgerwake.schema import RawLogs, SourceTable
 from ledgerwake.session import together
 from ledgerwake.sources.tables import Table
-from ledgerwake.sources.warehouse import Warehouse
+from ledgerwake.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
 def store_change_log(warehouse: Warehouse, raw: RawLogs) -> Table:
@@ -34,14 +36,28 @@ def compact_raw_tables(warehouse: Warehouse, keep_since: datetime) -> None:
 
 
 def erase_deleted_customers(warehouse: Warehouse) -> Table:
-    """Blank the personal data of deleted customers in the raw table; return the list of them.
+    """Blank the personal data of deleted customers in every stored table; return the list of them.
 
-    Readers of the raw table and of staging stop seeing the data at once, and the dimension drops it
-    at its next rebuild. Histories keep their versions. The data leaves storage when the warehouse's
-    ``unused_paths`` and the old landing files are removed.
+    Histories and logs are changed where they stand: no row is added, merged or removed. The list
+    only grows and is stored first, so a run that stops is completed by the next.
+
+    Earlier versions of the tables are removed if this run wrote them. Those of other runs, and the
+    landing files, are the operator's to remove; ``Warehouse.unused_paths`` names the former.
     """
+    key = CUSTOMERS.key
     deleted = change_log.deleted_customers(warehouse.raw_log(CUSTOMERS))
-    erased = warehouse.silver("erased_customers").replace(deleted)
-    blank = partial(change_log.without_personal_data, customers=erased.read())
-    warehouse.raw(CUSTOMERS).rewrite(blank)
+    erased = warehouse.silver("erased_customers").upsert(deleted, MergeRule([key], id_ranges(key)))
+
+    def erase(name: str, table: Table) -> None:
+        columns = set(table.read().columns)
+        if "after_json" in columns and ("table_name" in columns or name == "customers_raw"):
+            blank = change_log.without_personal_data
+        elif key in columns and columns.intersection(change_log.PERSONAL_COLUMNS):
+            blank = change_log.without_personal_columns
+        else:
+            return
+        table.rewrite(partial(blank, customers=erased.read())).remove_own_earlier_rows()
+
+    stored = [one for layer in (BRONZE, SILVER, GOLD) for one in warehouse.tables(layer).items()]
+    together(warehouse.spark, *[partial(erase, *named) for named in stored])
     return erased

@@ -25,7 +25,7 @@ from ledgerwake.plans.events import (
     typed,
     with_row_key,
 )
-from ledgerwake.schema import Field, Kind, RawLogs, SourceTable
+from ledgerwake.schema import CORRECTION_OFFSET, Field, Kind, RawLogs, SourceTable
 
 # A balance update and its transaction are written together, so their change times are this close.
 PAIRING_MS = 5 * SECOND_MS
@@ -42,7 +42,7 @@ def offset_gaps(raw: RawLogs) -> DataFrame:
     partition = ["table_name", "msg_partition"]
     offsets = (
         all_tables(raw)
-        .where("msg_offset >= 0")
+        .where(f"msg_offset >= 0 and msg_offset < {CORRECTION_OFFSET}")
         .groupBy(*partition, "msg_offset")
         .agg(F.min("ingested_at").alias("resumed_at"))
         .withColumn("block", F.expr(f"msg_offset div {_OFFSETS_PER_BLOCK}"))
@@ -197,7 +197,7 @@ def source_differences(source: DataFrame, mart: DataFrame, table: SourceTable) -
         keyed = rows.where(f"{table.key} is not null")
         return keyed.select(F.col(table.key).alias("row_id"), F.struct(*shared).alias(name))
 
-    differing = F.concat_ws(",", *[F.when(~_agrees(table.field(name)), name) for name in shared])
+    differing = F.concat_ws(",", *[F.when(~agrees(table.field(name)), name) for name in shared])
     return (
         side(source, "source")
         .join(side(mart, "mart"), "row_id", "full")
@@ -213,7 +213,8 @@ def source_differences(source: DataFrame, mart: DataFrame, table: SourceTable) -
     )
 
 
-def _agrees(field: Field) -> Column:
+def agrees(field: Field) -> Column:
+    """Whether the structs ``source`` and ``mart`` hold the same value; money to half a cent."""
     source, mart = f"source.{field.name}", f"mart.{field.name}"
     if field.kind is Kind.MONEY:
         close = f"abs({source} - try_cast({mart} as decimal(35,18))) < 0.005"

@@ -24,6 +24,7 @@ from ledgerwake.schema import RAW_COLUMNS, RawLogs, SourceTable
 
 # The members of an erased customer's images that say nothing about the person.
 KEPT_AFTER_ERASURE = ("customer_id", "created_at", "updated_at")
+PERSONAL_COLUMNS = ("full_name", *CUSTOMERS.attributes)
 
 _IS_USABLE = f"{IS_DATED_CHANGE} and row_id is not null"
 
@@ -92,17 +93,34 @@ def deleted_customers(raw: DataFrame) -> DataFrame:
     return last.where("op = 'd'").selectExpr("customer_id", "changed_at as deleted_at")
 
 
-def mark_erased(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add each raw row's ``customer_id``, and ``erased``: whether it is in ``customers``."""
-    keyed = with_subject(raw.withColumn("table_name", F.lit(CUSTOMERS.name)))
-    listed = customers.selectExpr("customer_id as row_id", "true as listed")
-    return lookup(keyed, listed, ["row_id"]).selectExpr(
-        *raw.columns, "row_id as customer_id", "listed is not null as erased"
-    )
+def mark_erased(events: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add each event's ``customer_id``, and ``erased``: whether it is in ``customers``.
+
+    The events are raw customer rows, or have a ``table_name`` and perhaps a ``row_id``.
+    """
+    name = F.col("table_name") if "table_name" in events.columns else F.lit(CUSTOMERS.name)
+    known = F.col("row_id") if "row_id" in events.columns else F.lit(None)
+    keyed = with_subject(events.withColumns({"table_name": name, "_known": known}))
+    subject = F.when(F.col("table_name") == CUSTOMERS.name, F.coalesce("_known", "row_id"))
+    marked = with_erased_flag(keyed.withColumn("customer_id", subject), customers)
+    return marked.select(*events.columns, "customer_id", "erased")
+
+
+def with_erased_flag(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``erased``: whether the row's ``customer_id`` is in ``customers``."""
+    listed = customers.selectExpr("customer_id", "true as erased")
+    return lookup(rows, listed, ["customer_id"]).fillna({"erased": False})
+
+
+def without_personal_columns(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """A typed table with the personal columns of ``customers`` set to null."""
+    personal = [name for name in rows.columns if name in PERSONAL_COLUMNS]
+    blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in personal}
+    return with_erased_flag(rows, customers).withColumns(blanked).select(rows.columns)
 
 
 def without_personal_data(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    """The raw customer table with the images of ``customers`` blanked, undeclared members too."""
+    """A table of events with the images of ``customers`` blanked, undeclared members too."""
 
     def blank(name: Column, value: Column) -> Column:
         return F.when(name.isin(*KEPT_AFTER_ERASURE), value)

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwake.banking import TRANSACTION_TYPES
 from ledgerwake.functions.numbers import MONEY_TOTAL
 from ledgerwake.operators.joins import lookup
-from ledgerwake.operators.ordered import running_sum, sample_rows, scan, slices_at
+from ledgerwake.operators.ordered import row_number, running_sum, sample_rows, scan, slices_at
 
 
-def screen_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+def screen_postings(postings: DataFrame, accounts: DataFrame, check_types: bool) -> DataFrame:
     """Each posting once, with its account's ``opening_balance`` and any ``reason`` to reject it."""
     balances = accounts.selectExpr("account_id", "balance as opening_balance")
-    reason = F.expr(
-        """case when delta is null then 'no_delta'
-                when opening_balance is null then 'unknown_account' end"""
+    known_type = F.col("transaction_type").isin(*TRANSACTION_TYPES).eqNullSafe(True)
+    reason = (
+        F.when(F.col("delta").isNull(), "no_delta")
+        .when(F.col("opening_balance").isNull(), "unknown_account")
+        .when(~known_type & check_types, "unknown_type")
     )
     return lookup(postings.distinct(), balances, ["account_id"]).withColumn("reason", reason)
 
@@ -37,13 +40,21 @@ def posted_transactions(screened: DataFrame) -> DataFrame:
     )
 
 
+def with_transaction_ids(posted: DataFrame, last_id: int) -> DataFrame:
+    """Number the transactions on from ``last_id``, without gaps, by time and then by posting."""
+    order = ["transaction_ts", "posting_id"]
+    sliced = posted.withColumn("slice", slices_at(sample_rows(posted), order))
+    numbered = scan(sliced, [], order, "slice", number=row_number())
+    return numbered.select(*posted.columns, (F.col("number") + last_id).alias("transaction_id"))
+
+
 def closing_accounts(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The accounts after their posted transactions; those without any are unchanged."""
+    """The accounts that have posted transactions, as these leave them."""
     totals = transactions.groupBy("account_id").agg(
         F.sum("amount").alias("net"), F.max("transaction_ts").alias("last_posted_at")
     )
     closing = {
-        "balance": F.expr(f"cast(balance + coalesce(net, 0) as {MONEY_TOTAL})"),
-        "updated_at": F.coalesce("last_posted_at", "updated_at"),
+        "balance": F.expr(f"cast(balance + net as {MONEY_TOTAL})"),
+        "updated_at": F.col("last_posted_at"),
     }
-    return accounts.join(totals, "account_id", "left").withColumns(closing).select(accounts.columns)
+    return accounts.join(totals, "account_id").withColumns(closing).select(accounts.columns)

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from ledgerwake.functions.json_text import parse_object
+from ledgerwake.functions.times import from_epoch_ms
+from ledgerwake.functions.wire import staged_value
 from ledgerwake.operators.latest import latest_per_key
-from ledgerwake.plans.events import change_events, live_rows, staged_events
+from ledgerwake.plans.events import IS_STAGED, change_events, live_rows, position, staged_events
 from ledgerwake.schema import RawLogs, SourceTable
 
 
@@ -46,3 +49,28 @@ def staging_models(raw: RawLogs) -> dict[str, DataFrame]:
         "stg_accounts": current_state(raw[ACCOUNTS], ACCOUNTS),
         "stg_transactions": stg_transactions(raw[TRANSACTIONS]),
     }
+
+
+def staging_view_sql(table: SourceTable, raw_relation: str) -> str:
+    """The table's staging model as Spark SQL, for a view that outlives the session."""
+    values = {name: staged_value(table.field(name), "after") for name in table.attributes}
+    values["changed_at"] = from_epoch_ms("source_ts_ms")
+    fields = ", ".join(f"{_sql(value)} as {name}" for name, value in values.items())
+    image = parse_object("after_json", [table.key, *table.attributes])
+    events = f"""
+        select {_sql(staged_value(table.fields[0], "after"))} as {table.key},
+            struct({_sql(position())} as position, {fields}) as event
+        from {raw_relation}
+        lateral view {_sql(image)} image as after
+        where {IS_STAGED}"""
+    changed_at = "ingested_at"
+    if table != TRANSACTIONS:
+        events = f"select {table.key}, max(event) as event from ({events}) group by {table.key}"
+        changed_at = "last_updated_at"
+    shown = ", ".join(f"event.{name} as {name}" for name in table.attributes)
+    return f"select {table.key}, {shown}, event.changed_at as {changed_at} from ({events})"
+
+
+def _sql(expression: Column) -> str:
+    """The text of a column that was made from SQL."""
+    return repr(expression).removeprefix("Column<'").removesuffix("'>")

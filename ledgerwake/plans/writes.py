@@ -10,6 +10,7 @@ from ledgerwake.functions.numbers import is_decimal, parse_money
 from ledgerwake.functions.wire import source_value
 from ledgerwake.operators.frames import union_all
 from ledgerwake.operators.joins import lookup
+from ledgerwake.operators.merge import DELETED
 from ledgerwake.schema import NOW, Field, Kind, SourceTable
 
 
@@ -47,27 +48,31 @@ def screen_inserts(
 
     The verdict names the first check that failed, and is null while none has.
     """
+    lacks_value = " or ".join(f"{field.name} is null" for field in table.fields if field.required)
+    verdict = F.when(F.col("given").isNull(), "malformed").otherwise(_fault(table, lacks_value))
+    screened = with_defaults(requests, table).withColumn("verdict", verdict)
+    return _refuse_orphans(screened.drop("given", "defaulted"), table, existing)
 
-    def breaks(rule: Callable[[Field], Column | None]) -> Column:
-        return F.coalesce(F.lit(None), *_findings(table, rule)).isNotNull()
 
-    lacks_value = " or ".join(f"{field.name} is null" for field in table.fields if field.required)
+def screen_changes(
+    requests: DataFrame, table: SourceTable, existing: Mapping[SourceTable, DataFrame]
+) -> DataFrame:
+    """``screen_inserts`` for updates and deletes. Only the members that are ``given`` count."""
+    typed = {field.name: source_value(field, "given") for field in table.fields}
+    offered = _parsed(requests, table, "update", "delete").withColumns(typed)
+    keys = existing[table].selectExpr(table.key, "true as _found")
+    lacks_value = " or ".join(
+        f"map_contains_key(given, '{field.name}') and {field.name} is null"
+        for field in table.fields
+        if field.required
+    )
     verdict = (
         F.when(F.col("given").isNull(), "malformed")
-        .when(breaks(_bound_violation), "type_bounds")
-        .when(breaks(_value_violation), "accepted_values")
-        .when(F.expr(lacks_value), "not_null")
+        .when(F.col("_found").isNull(), "unknown_key")
+        .when(F.col("verb") == "update", _fault(table, lacks_value))
     )
-    screened = with_defaults(requests, table).withColumn("verdict", verdict)
-    screened = screened.drop("given", "defaulted")
-    for field in table.fields:
-        if field.parent:
-            parents = existing[field.parent].selectExpr(
-                f"{field.parent.key} as {field.name}", "true as _found"
-            )
-            checked = lookup(screened, parents, [field.name])
-            screened = _fail_if(checked, "_found is null", "missing_parent").drop("_found")
-    return screened
+    screened = lookup(offered, keys, [table.key]).withColumn("verdict", verdict).drop("_found")
+    return _refuse_orphans(screened, table, existing)
 
 
 def refuse_taken(screened: DataFrame, existing: DataFrame, column: str, verdict: str) -> DataFrame:
@@ -82,6 +87,70 @@ def refuse_taken(screened: DataFrame, existing: DataFrame, column: str, verdict:
     return _fail_if(checked, "not request_id <=> _holder", verdict).drop("_holder")
 
 
+def refuse_taking_over(
+    screened: DataFrame, existing: DataFrame, key: str, column: str, verdict: str
+) -> DataFrame:
+    """Give ``verdict`` to each passing update to a value that another row has or got earlier."""
+    is_claim = f"verdict is null and verb = 'update' and {column} is not null"
+    claims = screened.where(is_claim).select(column, key, "request_id")
+    holders = union_all([claims, existing.select(column)]).groupBy(column)
+    first = F.expr(f"if(count(request_id) = count(*), min_by({key}, request_id), null) as _holder")
+    with_own = lookup(screened, existing.selectExpr(key, f"{column} as _own"), [key])
+    checked = lookup(with_own, holders.agg(first), [column])
+    is_foreign = f"not {column} <=> _own and not {key} <=> _holder"
+    return _fail_if(checked, f"{is_claim} and {is_foreign}", verdict).drop("_own", "_holder")
+
+
+def refuse_deleting_parents(screened: DataFrame, key: str, references: DataFrame) -> DataFrame:
+    """Refuse the deletes of keys that occur in the one column of ``references``."""
+    referenced = references.toDF(key).distinct().withColumn("_referenced", F.lit(True))
+    checked = lookup(screened, referenced, [key])
+    return _fail_if(checked, "verb = 'delete' and _referenced", "has_children").drop("_referenced")
+
+
+def net_effect(accepted: DataFrame, existing: DataFrame, table: SourceTable) -> DataFrame:
+    """One change per touched row: a delete, or each column as its last update left it."""
+    attributes = table.columns[1:]
+    last_given = [
+        F.expr(
+            f"max_by(struct({name}), request_id) "
+            f"filter (where verb = 'update' and map_contains_key(given, '{name}')) as _{name}"
+        )
+        for name in attributes
+    ]
+    is_deleted = F.expr("any(verb = 'delete')").alias(DELETED)
+    effects = accepted.groupBy(table.key).agg(is_deleted, *last_given)
+    values = [f"if(_{name} is null, {name}, _{name}.{name}) as {name}" for name in attributes]
+    return existing.join(effects, table.key).selectExpr(table.key, *values, DELETED)
+
+
+def _fault(table: SourceTable, lacks_value: str) -> Column:
+    """The first of the rules on single values that a request breaks, or null."""
+
+    def breaks(rule: Callable[[Field], Column | None]) -> Column:
+        return F.coalesce(F.lit(None), *_findings(table, rule)).isNotNull()
+
+    return (
+        F.when(breaks(_bound_violation), "type_bounds")
+        .when(breaks(_value_violation), "accepted_values")
+        .when(F.expr(lacks_value), "not_null")
+    )
+
+
+def _refuse_orphans(
+    screened: DataFrame, table: SourceTable, existing: Mapping[SourceTable, DataFrame]
+) -> DataFrame:
+    for field in table.fields:
+        if field.parent:
+            parents = existing[field.parent].selectExpr(
+                f"{field.parent.key} as {field.name}", "true as _found"
+            )
+            is_orphan = f"verb != 'delete' and {field.name} is not null and _found is null"
+            checked = lookup(screened, parents, [field.name])
+            screened = _fail_if(checked, is_orphan, "missing_parent").drop("_found")
+    return screened
+
+
 def _fail_if(screened: DataFrame, condition: str, verdict: str) -> DataFrame:
     return screened.withColumn("verdict", F.coalesce("verdict", F.when(F.expr(condition), verdict)))
 

@@ -15,6 +15,7 @@ BACKFILL_DAY = date(2026, 1, 22)
 FIRST_PROMPT_UPLOAD = date(2026, 1, 23)
 LANDING_OUTAGE = datetime(2026, 1, 27)
 SOURCE_EXPORTED_AT = datetime(2026, 1, 29)
+LATER_SHIFTS = (datetime(2026, 1, 29, 8), datetime(2026, 1, 29, 16))
 
 STATEMENT_MOMENT = datetime(2026, 1, 12)
 RISK_TRAINED_AT = datetime(2026, 1, 13)

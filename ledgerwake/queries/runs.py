@@ -1,31 +1,34 @@
 """The scheduled and release jobs, run from end to end."""
 
+import threading
 from dataclasses import asdict
+from datetime import datetime
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwake.banking import TABLES
 from ledgerwake.jobs import runs
 from ledgerwake.jobs.capture import publish_snapshot
 from ledgerwake.jobs.history import advance_histories
-from ledgerwake.jobs.marts import stored_marts
+from ledgerwake.jobs.marts import build_marts, stored_marts
+from ledgerwake.jobs.publishing import publish_catalog
 from ledgerwake.operators.frames import literal_frame, union_all
 from ledgerwake.operators.joins import lookup
 from ledgerwake.plans.events import arrived
 from ledgerwake.plans.marts import Marts
-from ledgerwake.queries.dates import RUN_CUTOFFS, SOURCE_EXPORTED_AT
+from ledgerwake.queries.dates import RUN_CUTOFFS, SOURCE_EXPORTED_AT, THIRD_WEEK
+from ledgerwake.schema import SourceTable
 from ledgerwake.session import together
 from ledgerwake.sources.exports import Export
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.topics import stream_stored
-from ledgerwake.sources.warehouse import Warehouse
+from ledgerwake.sources.warehouse import BRONZE, Warehouse
 
-_CHANGE_TIMES = {
-    "dim_customers": "last_updated_at",
-    "dim_accounts": "last_updated_at",
-    "fct_transactions": "ingested_at",
-}
+_TWO_LOADS = ((None, THIRD_WEEK), (THIRD_WEEK, None))
+_one_publisher = threading.Lock()
 
 
 def refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,21 +39,51 @@ def refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(run_no: int) -> DataFrame:
         report = runs.refresh(warehouse, [zone], raise_on_failure=False)
-        sizes = union_all(
-            rows.selectExpr(
-                f"'{model}' as model",
-                "count(*) as model_rows",
-                f"max({_CHANGE_TIMES[model]}) as newest_change",
-            )
-            for model, rows in stored_marts(warehouse).by_name().items()
-        )
-        return report.join(sizes, "model").select(F.lit(run_no).alias("run_no"), "*")
+        return _with_sizes(report, warehouse).select(F.lit(run_no).alias("run_no"), "*")
 
     first = run(1)
     zone.restore(export.landing_lines())
     return first.union(run(2))
 
 
+def single_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test results after steps that are run alone; the later raw rows arrive after round 1."""
+    export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
+    staging, marts, fact = ("staging", None), ("marts", None), ("marts", "fct_transactions")
+    rounds, reports = [[staging, marts], [staging], [fact], [marts]], []
+    for round_no, (steps, period) in enumerate(zip_longest(rounds, _TWO_LOADS), 1):
+        if period:
+            _append_raw_rows(export, warehouse, *period)
+        for step in steps:
+            runs.run_step(warehouse, *step)
+        report = _with_sizes(runs.run_step(warehouse, "tests", raise_on_failure=False), warehouse)
+        reports.append(report.select(F.lit(round_no).alias("round_no"), "*"))
+    return union_all(reports)
+
+
+def publish_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session finds under the catalog's names after each of two runs.
+
+    This replaces the views of those names in the schemas bronze, silver and gold, so run it on a
+    catalog of its own.
+    """
+    export, warehouse, found = Export(spark, data_dir), Warehouse.scratch(spark), []
+    for run_no, period in enumerate(_TWO_LOADS, 1):
+        _append_raw_rows(export, warehouse, *period)
+        raw = warehouse.raw_logs()
+        together(spark, *[partial(job, warehouse, raw) for job in (build_marts, advance_histories)])
+        with _one_publisher:
+            names = [name for name in publish_catalog(warehouse) if not name.startswith(BRONZE)]
+            reader = spark.newSession()
+            summaries = union_all(_summary(reader, name) for name in names).collect()
+        found += [{"run_no": run_no, **summary.asDict()} for summary in summaries]
+    schema = (
+        "run_no int, relation_name string, row_count bigint, distinct_keys bigint, "
+        "newest_change timestamp_ntz, column_names string"
+    )
+    return literal_frame(spark, found, schema)
+
+
 def history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What three weekly snapshots, and a retry of the last, did to both histories."""
     raw, warehouse = Export(spark, data_dir).raw_logs(), Warehouse.scratch(spark)
@@ -96,6 +129,41 @@ def bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wide_fact(stored_marts(warehouse))
 
 
+def _append_raw_rows(export: Export, warehouse: Warehouse, *period: datetime | None) -> None:
+    def append(table: SourceTable) -> None:
+        rows = arrived(export.raw_log(table), *period)
+        warehouse.raw(table).append(rows.selectExpr("*", "string(null) as file_path"))
+
+    together(warehouse.spark, *[partial(append, table) for table in TABLES])
+
+
+def _with_sizes(report: DataFrame, warehouse: Warehouse) -> DataFrame:
+    sizes = union_all(
+        rows.selectExpr(
+            f"'{model}' as model",
+            "count(*) as model_rows",
+            f"max({_change_time(rows)}) as newest_change",
+        )
+        for model, rows in stored_marts(warehouse).by_name().items()
+    )
+    return report.join(sizes, "model")
+
+
+def _summary(reader: SparkSession, name: str) -> DataFrame:
+    relation = reader.sql(f"select * from {name}")
+    return reader.sql(
+        f"""select '{name}' as relation_name, count(*) as row_count,
+                count(distinct {relation.columns[0]}) as distinct_keys,
+                max({_change_time(relation)}) as newest_change,
+                '{",".join(relation.columns)}' as column_names
+            from {name}"""
+    )
+
+
+def _change_time(rows: DataFrame) -> str:
+    return "last_updated_at" if "last_updated_at" in rows.columns else "ingested_at"
+
+
 def _wide_fact(marts: Marts) -> DataFrame:
     described = ["account_type", "account_status", "balance"]
     accounts = marts.dim_accounts.select("account_id", *described)

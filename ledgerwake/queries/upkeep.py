@@ -1,14 +1,27 @@
-"""Cleaning, compacting and erasing in the raw tables."""
+"""Cleaning, compacting, erasing and repairing in the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwake.banking import CUSTOMERS
-from ledgerwake.functions.json_text import parse_members
+from ledgerwake.functions.json_text import parse_members, parse_object
+from ledgerwake.jobs import load, repairs
 from ledgerwake.jobs import upkeep as jobs
+from ledgerwake.jobs.history import Snapshot
+from ledgerwake.jobs.marts import rebuild_dim_customers
+from ledgerwake.operators.frames import union_all
 from ledgerwake.plans import change_log
-from ledgerwake.queries.dates import THIRD_WEEK
+from ledgerwake.plans.events import arrived
+from ledgerwake.plans.repairs import corrections, reject_places, with_stored_copies
+from ledgerwake.plans.staging import current_state
+from ledgerwake.queries.dates import RUN_CUTOFFS, SOURCE_EXPORTED_AT, THIRD_WEEK
+from ledgerwake.session import together
 from ledgerwake.sources.exports import Export
+from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.warehouse import Warehouse
+from ledgerwake.streaming.landing import land, rejected_messages
+from ledgerwake.streaming.replay import Replay, play
+from ledgerwake.streaming.tables import live_history
 
 
 def clean_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +66,70 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{filled} as filled_members",
         )
     )
+
+
+def history_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the customer dimension, both histories and the change log show after an erasure."""
+    raw, warehouse = Export(spark, data_dir).raw_log(CUSTOMERS), Warehouse.scratch(spark)
+    warehouse.raw(CUSTOMERS).append(raw.selectExpr("*", "string(null) as file_path"))
+    replay = Replay.evenly(raw, "ingested_at")
+    timeline = live_history(warehouse, replay.stream, CUSTOMERS)
+    dimension, snapshots, log, _ = together(
+        spark,
+        lambda: rebuild_dim_customers(warehouse, current_state(raw, CUSTOMERS)),
+        lambda: [
+            Snapshot(warehouse, CUSTOMERS, arrived(raw, before=cutoff), cutoff).record()
+            for cutoff in RUN_CUTOFFS
+        ],
+        lambda: jobs.store_change_log(warehouse, {CUSTOMERS: raw}),
+        lambda: play(timeline, replay),
+    )
+    erased = jobs.erase_deleted_customers(warehouse).read()
+
+    image = parse_object("if(op = 'd', before_json, after_json)", CUSTOMERS.attributes)
+    logged = log.read().withColumn("image", image).selectExpr("*", "row_id customer_id", "image.*")
+    relations = {
+        "dim_customers": (dimension.read(), "last_updated_at"),
+        "customers_snapshot": (snapshots[-1].read(), "valid_from"),
+        "stream_customer_history": (timeline.result(), "valid_from"),
+        "clean_change_log": (logged, "changed_at"),
+    }
+    versions = union_all(
+        rows.withColumns({"relation_name": F.lit(name), "version_at": F.col(time)})
+        for name, (rows, time) in relations.items()
+    )
+    return change_log.with_erased_flag(versions, erased).select(
+        *("relation_name", "customer_id", "seq", "version_at", "erased"),
+        *("first_name", "last_name", "full_name", "email", "phone", "city", "state", "country"),
+    )
+
+
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and load everything, replay the offered repairs twice, and tell each reject's fate."""
+    export = Export(spark, data_dir)
+    warehouse = export.seed_raw_tables(Warehouse.scratch(spark))
+    streamed, uploaded = LandingZone.scratch(spark), LandingZone.scratch(spark)
+    land(export.message_stream(), streamed, warehouse.progress("landing")).drain()
+    for zone in (streamed, uploaded.restore(export.landing_lines())):
+        load.load_new_files(warehouse, zone)
+    rejects = reject_places(rejected_messages(streamed), load.rejected_lines(warehouse))
+    for _ in range(2):
+        outcomes = repairs.replay_rejects(warehouse, rejects, export.reject_repairs())
+    return with_stored_copies(outcomes, warehouse.raw_logs()).select(
+        "place.*", "repair_id", "outcome", "op", "row_id", "source_ts_ms", "stored_copies"
+    )
+
+
+def resnapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that a comparison with the source appends, and whether each healed its key."""
+    export = Export(spark, data_dir)
+    warehouse = export.seed_raw_tables(Warehouse.scratch(spark))
+    for _ in range(2):
+        appended = repairs.resnapshot(warehouse, export.sources(), SOURCE_EXPORTED_AT)
+    unhealed = union_all(
+        corrections(rows, warehouse.raw_log(table), table, SOURCE_EXPORTED_AT)
+        for table, rows in export.sources().items()
+    ).selectExpr("table_name", "row_id", "false as healed")
+    events = appended.join(unhealed, ["table_name", "row_id"], "left").fillna({"healed": True})
+    shown = ["reason", "op", "source_ts_ms", "after_json", "before_json", "healed"]
+    return events.select("table_name", "row_id", *shown)

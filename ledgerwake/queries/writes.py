@@ -1,11 +1,15 @@
 """Writes offered to the source tables: defaults, constraints and postings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwake.banking import ACCOUNTS, TABLES, TRANSACTIONS
+from ledgerwake.functions.times import moment
 from ledgerwake.jobs import source_writes
 from ledgerwake.operators.frames import union_all
+from ledgerwake.operators.joins import lookup
 from ledgerwake.plans import writes
+from ledgerwake.queries.dates import LATER_SHIFTS
 from ledgerwake.sources.exports import Export
 from ledgerwake.sources.warehouse import Warehouse
 
@@ -45,12 +49,33 @@ def constrained_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the offered rows under all source constraints, and give each request's verdict."""
     export = Export(spark, data_dir)
     warehouse = export.seed_source_tables(Warehouse.scratch(spark))
-    return source_writes.insert_checked(warehouse, export.write_requests())
+    return source_writes.insert_checked(warehouse, export.write_requests()).drop("verb")
+
+
+def constrained_update_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the offered updates and deletes under all source constraints; each one's verdict."""
+    export = Export(spark, data_dir)
+    warehouse = export.seed_source_tables(Warehouse.scratch(spark))
+    return source_writes.change_checked(warehouse, export.write_requests())
 
 
 def post_balance_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the signed amounts to the balances in order; one completed transaction per posting."""
     export = Export(spark, data_dir)
-    return source_writes.post_balances(
-        Warehouse.scratch(spark), export.source(ACCOUNTS), export.postings()
-    )
+    warehouse = export.seed_source_tables(Warehouse.scratch(spark), [ACCOUNTS])
+    booked = source_writes.post_balances(warehouse, export.postings(), check_types=False)
+    return booked.drop("transaction_id")
+
+
+def posting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions and their accounts after three batches of postings and a retry."""
+    export = Export(spark, data_dir)
+    warehouse = export.seed_source_tables(Warehouse.scratch(spark), [ACCOUNTS, TRANSACTIONS])
+    shift = sum((F.col("posted_at") >= moment(start)).cast("int") for start in LATER_SHIFTS)
+    for batch in (0, 1, 2, 1):
+        source_writes.post_balances(warehouse, export.postings().where(shift == batch))
+    origins = warehouse.source(source_writes.BOOKED).read().select("transaction_id", "posting_id")
+    transactions = warehouse.source_rows(TRANSACTIONS).join(origins, "transaction_id", "left")
+    closing = warehouse.source_rows(ACCOUNTS).select("account_id", "balance", "updated_at")
+    shown = [*TRANSACTIONS.columns, "posting_id", "balance", "updated_at"]
+    return lookup(transactions, closing, ["account_id"]).select(shown)

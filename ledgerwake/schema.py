@@ -19,6 +19,9 @@ RAW_SCHEMA = (
 )
 RAW_COLUMNS = tuple(column.split()[0] for column in RAW_SCHEMA.split(","))
 
+# The offset of a correcting event, which came by no topic and wins every tie in change time.
+CORRECTION_OFFSET = 2**63 - 1
+
 # The default of a time column that takes the time of the write.
 NOW = "now"
 

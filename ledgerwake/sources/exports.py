@@ -1,5 +1,6 @@
 """A folder of exported tables, each a Parquet file or folder named ``<table>.parquet``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from ledgerwake.schema import MESSAGE_SCHEMA, RAW_SCHEMA, RawLogs, SourceTable
 from ledgerwake.sources.files import FileSystem, escape_glob
 from ledgerwake.sources.tables import Table
 from ledgerwake.sources.topics import stream_stored
-from ledgerwake.sources.warehouse import STORED_RAW_SCHEMA, Warehouse
+from ledgerwake.sources.warehouse import STORED_RAW_SCHEMA, Warehouse, stored_schema
 
 LANDING_LINE_SCHEMA = "file_path string, line_no bigint, line_text string, landed_at timestamp_ntz"
 POSTING_SCHEMA = (
@@ -20,6 +21,10 @@ WRITE_REQUEST_SCHEMA = (
     "request_id bigint, table_name string, verb string, row_json string, "
     "requested_at timestamp_ntz"
 )
+REPAIR_SCHEMA = (
+    "repair_id bigint, origin string, msg_partition int, item_no bigint, new_text string, "
+    "offered_at timestamp_ntz"
+)
 JOB_RUN_SCHEMA = (
     "run_id bigint, job_name string, run_date date, attempt int, started_at timestamp_ntz, "
     "succeeded boolean"
@@ -67,6 +72,10 @@ class Export:
         """Inserts, updates and deletes offered to the source tables."""
         return self._read("write_requests", WRITE_REQUEST_SCHEMA)
 
+    def reject_repairs(self) -> DataFrame:
+        """Replacement texts that are offered for broken messages and lines."""
+        return self._read("reject_repairs", REPAIR_SCHEMA)
+
     def job_runs(self) -> DataFrame:
         """The scheduler's calendar of refresh and snapshot runs."""
         return self._read("job_runs", JOB_RUN_SCHEMA)
@@ -77,10 +86,12 @@ class Export:
             self._attach(f"{table.name}_raw", warehouse.raw(table), STORED_RAW_SCHEMA)
         return warehouse
 
-    def seed_source_tables(self, warehouse: Warehouse) -> Warehouse:
+    def seed_source_tables(
+        self, warehouse: Warehouse, tables: Sequence[SourceTable] = TABLES
+    ) -> Warehouse:
         """Start the warehouse's copies of the source tables in the same way."""
-        for table in TABLES:
-            self._attach(f"src_{table.name}", warehouse.source(table.name), table.schema)
+        for table in tables:
+            self._attach(f"src_{table.name}", warehouse.source(table.name), stored_schema(table))
         return warehouse
 
     def path(self, name: str) -> str:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwake.banking import TABLES
+from ledgerwake.functions.numbers import MONEY, MONEY_TOTAL
 from ledgerwake.schema import RAW_SCHEMA, RawLogs, SourceTable
 from ledgerwake.session import scratch_folder
 from ledgerwake.sources.files import FileSystem
@@ -17,6 +18,11 @@ BRONZE, SILVER, GOLD, SOURCE, STATE = LAYERS = ("bronze", "silver", "gold", "sou
 STORED_RAW_SCHEMA = f"{RAW_SCHEMA}, file_path string"
 
 
+def stored_schema(table: SourceTable) -> str:
+    """The columns of the warehouse's copy of a source table, whose balances have room to grow."""
+    return table.schema.replace(f"balance {MONEY}", f"balance {MONEY_TOTAL}")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of layers: bronze for raw events, silver for cleaned ones, gold for marts."""
@@ -42,6 +48,9 @@ class Warehouse:
         """The warehouse's own copy of an operational table, which bulk writes go to."""
         return self.table(SOURCE, name)
 
+    def source_rows(self, table: SourceTable, ranges: set[str] | None = None) -> DataFrame:
+        return self.source(table.name).read(stored_schema(table), ranges)
+
     def state(self, name: str) -> Table:
         """A table that an incremental job keeps for its own next run."""
         return self.table(STATE, name)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ledgerwake import cli
-from ledgerwake.banking import TRANSACTIONS
+from ledgerwake.banking import ACCOUNTS, TRANSACTIONS
 from ledgerwake.sources.exports import Export
 
 
@@ -25,6 +25,9 @@ def test_a_warehouse_is_built_and_kept_from_the_command_line(spark, run, sample_
     assert run("load", warehouse=lake, landing=landing, table="accounts", date="2026-01-29") == 0
     assert run("refresh", warehouse=lake, landing=landing) == 0
     assert run("history", warehouse=lake) == 0
+    assert run("step", "marts", warehouse=lake, model="dim_accounts") == 0
+    assert run("test", warehouse=lake) == 0
+    assert run("publish", warehouse=lake) == 0
     statement = "select count(*) from fct_transactions join accounts_snapshot using (account_id)"
     assert run("sql", statement, warehouse=lake, output=tmp_path / "count") == 0
     expected = Export(spark, sample_dir).source(TRANSACTIONS).count()
@@ -35,6 +38,9 @@ def test_a_warehouse_is_built_and_kept_from_the_command_line(spark, run, sample_
     assert run("land", topics=topics, landing=landing, progress=tmp_path / "progress") == 0
     assert run("refresh", warehouse=lake, landing=landing, lookback_hours=1) == 1
     assert run("release", warehouse=lake) == 1
+    assert run("test", warehouse=lake) == 1
+    assert run("replay", warehouse=lake, landing=landing, export=sample_dir) == 0
+    assert run("resnapshot", warehouse=lake, export=sample_dir, at="2026-01-31") == 0
     assert run("repair-owners", warehouse=lake) == 0
     assert run("mirror", warehouse=lake, since="2026-01-29") == 0
     assert run("audit", "arrival-lag", warehouse=lake) == 0
@@ -58,6 +64,18 @@ def test_every_stream_runs_on_stored_topics(spark, run, awkward_dir, warehouse):
     assert warehouse.bronze("fct_transactions_live_rejects").read().count() > 0
 
 
+def test_the_source_tables_take_writes_from_the_command_line(run, awkward_dir, warehouse, capsys):
+    assert run("seed", "--source-tables", warehouse=warehouse.root, export=awkward_dir) == 0
+    for command in ("insert", "change", "post"):
+        assert run(command, warehouse=warehouse.root, export=awkward_dir) == 0
+    assert capsys.readouterr().out.count(" accepted|") == 2
+    accounts, transactions = map(warehouse.source_rows, (ACCOUNTS, TRANSACTIONS))
+    before = Export(warehouse.spark, awkward_dir).source(TRANSACTIONS)
+    orphans = transactions.join(accounts, "account_id", "left_anti")
+    assert orphans.join(before, ["transaction_id", "account_id"], "left_anti").isEmpty()
+    assert transactions.count() == transactions.select("transaction_id").distinct().count()
+
+
 def test_a_named_query_prints_its_rows(run, sample_dir, capsys):
     assert run("query", "offset_gaps", export=sample_dir, rows=3) == 0
     assert "first_missing" in capsys.readouterr().out

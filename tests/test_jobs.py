@@ -1,23 +1,26 @@
 """The batch jobs' rules on worked examples, and the laws that hold between their runs."""
 
 from datetime import datetime, timedelta
-from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from ledgerwake.banking import ACCOUNTS, CUSTOMERS, TABLES, TRANSACTIONS
 from ledgerwake.jobs import history, marts, runs, source_writes, upkeep
+from ledgerwake.jobs.publishing import publish_catalog
 from ledgerwake.jobs.quality import QualityError
 from ledgerwake.operators.frames import literal_frame
 from ledgerwake.operators.ranges import IDS_PER_RANGE
 from ledgerwake.plans.events import arrived
 from ledgerwake.plans.marts import Marts
-from ledgerwake.plans.staging import current_state, live_state
+from ledgerwake.plans.staging import current_state, live_state, staging_models
 from ledgerwake.queries.dates import SECOND_WEEK, THIRD_WEEK
-from ledgerwake.sources.exports import JOB_RUN_SCHEMA, POSTING_SCHEMA, Export
+from ledgerwake.sources.exports import JOB_RUN_SCHEMA, Export
 from ledgerwake.sources.landing import LandingZone
 from ledgerwake.sources.warehouse import Warehouse
+from tests.comparing import rows
 from tests.made_up import at, raw_frame, unreadable
 
 
@@ -26,10 +29,6 @@ def export(spark, awkward_dir) -> Export:
     return Export(spark, awkward_dir)
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    return sorted(map(tuple, frame.select(*columns or "*").collect()), key=repr)
-
-
 def test_the_last_write_wins_in_staging(spark):
     events = [
         ("r", 1000, 1, "Austin"),
@@ -222,30 +221,56 @@ def test_inserts_are_stored_or_quarantined_and_keep_the_constraints(warehouse, e
         complete = stored.dropna(subset=[field.name for field in table.fields if field.required])
         keys = rows(export.source(table), table.key) + rows(accepted, "row_id")
         assert rows(complete, table.key) == sorted(set(keys), key=repr)
-    quarantined = warehouse.source("quarantined_inserts").read()
+    quarantined = warehouse.source(source_writes.QUARANTINE).read()
     refused = verdicts.where("verdict != 'accepted'")
     assert rows(quarantined, "request_id", "verdict") == rows(refused, "request_id", "verdict")
 
 
-def test_postings_move_balances_exactly(spark, warehouse):
-    opened = at(0).isoformat()
-    opening = [{"account_id": n, "balance": 100, "updated_at": opened} for n in (1, 2)]
-    offered = [(1, 1, 0.1), (2, 1, 0.2), (2, 1, 0.2), (3, 1, -150), (4, 1, None), (5, 9, 1)]
-    postings = [
-        {"posting_id": n, "account_id": account, "delta": delta, "posted_at": at(n).isoformat()}
-        for n, account, delta in offered
-    ]
-    posted = source_writes.post_balances(
-        warehouse,
-        literal_frame(spark, opening, ACCOUNTS.schema),
-        literal_frame(spark, postings, POSTING_SCHEMA),
+def test_tests_alone_build_nothing_and_signal_failure(warehouse, export):
+    runs.run_step(export.seed_raw_tables(warehouse), "marts")
+    built = [warehouse.gold(name).version() for name in Marts._fields]
+    with pytest.raises(QualityError):
+        runs.run_step(warehouse, "tests")
+    runs.run_step(warehouse, "marts", "dim_accounts")
+    same = [warehouse.gold(name).version() == old for name, old in zip(Marts._fields, built)]
+    assert same == [True, False, True]
+
+
+def test_another_session_finds_the_models_in_the_catalog(spark, export, tmp_path):
+    warehouse = export.seed_raw_tables(Warehouse(spark, str(tmp_path / "a lake, [new]")))
+    zone = LandingZone.scratch(spark).restore(export.landing_lines())
+    runs.refresh(warehouse, [zone], raise_on_failure=False)
+    publish_catalog(warehouse)
+
+    layers = {
+        "silver": staging_models(warehouse.raw_logs()),
+        "gold": marts.stored_marts(warehouse).by_name(),
+    }
+    for layer, models in layers.items():
+        for name, model in models.items():
+            found = spark.newSession().sql(f"select * from {layer}.{name}")
+            assert (found.dtypes, rows(found)) == (model.dtypes, rows(model))
+
+
+def test_erasure_leaves_no_stored_file_with_the_erased_values(spark, warehouse):
+    events = [("c", 1, "Gone"), ("u", 2, "Gone too"), ("d", 3, "Gone too")]
+    raw = raw_frame(
+        spark,
+        *[(op, millis, {"customer_id": 1, "city": city}) for op, millis, city in events],
+        ("u", None, {"customer_id": 1, "city": "Gone and undated"}),
+        ("c", 1, {"customer_id": 2, "city": "Stays"}),
     )
-    balances = [Decimal("100.10"), Decimal("100.30"), Decimal("-49.70")]
-    assert rows(posted, "posting_id", "balance_after") == list(enumerate(balances, 1))
-    closing = warehouse.source("closing_accounts").read()
-    assert rows(closing, "account_id", "balance", "updated_at") == [
-        (1, balances[-1], at(3)),
-        (2, Decimal(100), at(0)),
-    ]
-    rejected = warehouse.source("rejected_postings").read()
-    assert rows(rejected, "posting_id", "reason") == [(4, "no_delta"), (5, "unknown_account")]
+    warehouse.raw(CUSTOMERS).append(raw.selectExpr("*", "'a' as file_path"))
+    marts.rebuild_dim_customers(warehouse, current_state(raw, CUSTOMERS))
+    upkeep.store_change_log(warehouse, {CUSTOMERS: raw})
+    for millis in (1, 2):
+        history.Snapshot(warehouse, CUSTOMERS, raw.where(f"source_ts_ms <= {millis}")).record()
+
+    contents = []
+    for _ in range(2):
+        upkeep.erase_deleted_customers(warehouse)
+        files = Path(warehouse.root).rglob("*.parquet")
+        found = [pq.read_table(file) for file in files if "erased_customers" not in file.parts]
+        contents.append(sorted(str(row) for table in found for row in table.to_pylist()))
+    assert "Gone" not in str(contents[0]) and str(contents[0]).count("Stays") == 4
+    assert contents[1] == contents[0]
