@@ -8,9 +8,8 @@ Labelled documents teach the lexicon more insults, as word stems in any language
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property, lru_cache
 from os.path import commonprefix
 
 import numpy as np
@@ -45,6 +44,7 @@ SEED_WORDS = {
 
 _CLAUSE_ENDS = {".", "!", "?", ";", "\n", "but", "aber", "mais", "pero"}
 _CLAUSE_END = 255
+_REMEMBERED_TOKENS = 300_000
 _TOKEN = re.compile(r"""[^\W_]+(?:'(?:t|ll|re)\b)?|[.!?;\n"“”„«»]""")
 # A stem is the start of a word; one that ends in this mark is the whole word.
 _WORD_END = "$"
@@ -185,33 +185,41 @@ def _evidence(spark: SparkSession, model: ToxicityModel) -> Column:
     return per_row(spark, ClauseReader(model).evidence, "double")(whole_text())
 
 
-class ClauseReader:
-    """Cuts texts into clauses of word classes and has the grammar weigh them."""
+class Lexicon(dict):
+    """The class of any token. A bounded number of recent answers is remembered."""
 
     def __init__(self, model: ToxicityModel):
-        self.grammar, self.stems = clause_grammar(), model.stems
+        super().__init__()
+        self.stems = model.stems
         self.stem_lengths = sorted(set(map(len, model.stems)), reverse=True)
         self.words = dict.fromkeys(_CLAUSE_ENDS, _CLAUSE_END)
         for symbol, words in model.seed_words.items():
             self.words.update(dict.fromkeys(words.split(), symbol))
 
+    def __missing__(self, token: str) -> int:
+        if len(self) >= _REMEMBERED_TOKENS:
+            self.clear()
+        self[token] = symbol = self.words.get(token) or self._by_stem(token + _WORD_END)
+        return symbol
+
+    def _by_stem(self, word: str) -> Symbol:
+        for length in self.stem_lengths:
+            if word[:length] in self.stems:
+                return self.stems[word[:length]]
+        return Symbol.OTHER
+
+
+class ClauseReader:
+    """Cuts texts into clauses of word classes and has the grammar weigh them."""
+
+    def __init__(self, model: ToxicityModel):
+        self.grammar, self.lexicon = clause_grammar(), Lexicon(model)
+
     def evidence(self, text: str) -> float:
         """The logarithm of one plus the abusiveness of all clauses; 0 if none matches."""
-        symbols = bytes(map(self._remembered_class, _TOKEN.findall(text.lower().replace("’", "'"))))
+        tokens = _TOKEN.findall(text.lower().replace("’", "'"))
+        symbols = bytes(map(self.lexicon.__getitem__, tokens))
         if not any(trigger in symbols for trigger in TRIGGERS):
             return 0.0
         clauses = symbols.split(bytes([_CLAUSE_END]))
         return float(np.logaddexp.reduce([0.0, *map(self.grammar.weigh, clauses)]))
-
-    @cached_property
-    def _remembered_class(self) -> Callable[[str], int]:
-        return lru_cache(maxsize=100_000)(self._class_of)
-
-    def _class_of(self, token: str) -> int:
-        if token in self.words:
-            return self.words[token]
-        marked = token + _WORD_END
-        for length in self.stem_lengths:
-            if marked[:length] in self.stems:
-                return self.stems[marked[:length]]
-        return Symbol.OTHER
