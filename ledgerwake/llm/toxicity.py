@@ -2,7 +2,8 @@
 
 A lexicon turns each clause into word classes, and the composed transducers of ``clause_grammar``
 weigh it, so "you idiot" counts for more than "idiot", and "you are not an idiot" for far less. A
-document's *evidence* adds up its matched clauses, and a logistic curve turns that into a score.
+document's *evidence* adds up its matched clauses. A logistic curve over that total, and over its
+density in the text, gives the score.
 
 Labelled documents teach the lexicon more insults, as word stems in any language, and fit the curve.
 """
@@ -46,11 +47,13 @@ _CLAUSE_ENDS = {".", "!", "?", ";", "\n", "but", "aber", "mais", "pero"}
 _CLAUSE_END = 255
 _REMEMBERED_TOKENS = 300_000
 _TOKEN = re.compile(r"""[^\W_]+(?:'(?:t|ll|re)\b)?|[.!?;\n"“”„«»]""")
-# A stem is the start of a word; one that ends in this mark is the whole word.
+# A stem is the start of a longer word or, if it ends in this mark, a whole word.
 _WORD_END = "$"
 _STEM_LENGTHS = range(4, 9)
 # The share of a stem's uses that must be toxic for it to be rude, and to be an insult.
 _RUDE_SHARE, _INSULT_SHARE = 0.75, 0.9
+# How far the curve of a corpus is expected to lie from the untrained one.
+_PRIOR_VARIANCE = 10.0
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,8 @@ class ToxicityModel:
 
     stems: Mapping[str, Symbol] = field(default_factory=dict)
     seed_words: Mapping[Symbol, str] = field(default_factory=SEED_WORDS.copy)
-    intercept: float = -4.0
-    slope: float = 4.0
+    # The intercept, and the weights of the total and of the density.
+    curve: tuple[float, float, float] = (-4.0, 4.0, 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,7 +123,8 @@ def _learn_stems(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
     stems = {}
     for row in rows.collect():
         # A stem reaches only as far as the evidence: to what all its toxic words have in common.
-        stem = commonprefix([row.first_word, row.last_word])
+        first, last = row.first_word, row.last_word
+        stem = first + _WORD_END if first == last else commonprefix([first[:-1], last])
         stems.setdefault(stem, Symbol.INSULT if row.share >= _INSULT_SHARE else Symbol.RUDE)
     return stems
 
@@ -139,8 +143,8 @@ def _stem_uses(examples: DataFrame) -> DataFrame:
         return F.transform(words, placed)
 
     words = plain_words(F.col("text"))
-    marked = F.concat("word", F.lit(_WORD_END))
-    stem = F.explode(F.array_distinct(F.array(*(marked.substr(1, n) for n in _STEM_LENGTHS))))
+    starts = [F.when(F.length("word") > n, F.substring("word", 1, n)) for n in _STEM_LENGTHS]
+    stem = F.explode(F.array_compact(F.array(F.concat("word", F.lit(_WORD_END)), *starts)))
     toxic = (
         examples.where("toxic")
         .withColumn("example", F.xxhash64("text"))
@@ -153,8 +157,8 @@ def _stem_uses(examples: DataFrame) -> DataFrame:
         .agg(
             F.expr("least(count_if(side = 0), count_if(side = 1))").alias("toxic"),
             (F.min("example") < F.max("example")).alias("widespread"),
-            F.min(marked).alias("first_word"),
-            F.max(marked).alias("last_word"),
+            F.min("word").alias("first_word"),
+            F.max("word").alias("last_word"),
         )
     )
     clean_words = examples.where("not toxic").select(F.explode(words).alias("word"))
@@ -164,25 +168,26 @@ def _stem_uses(examples: DataFrame) -> DataFrame:
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Logistic regression on a histogram of the evidence, drawn towards the model's own curve."""
-    level = F.round(_evidence(examples.sparkSession, model), 2).alias("level")
-    histogram = examples.select(level, "toxic").groupBy("level", "toxic").count().collect()
-    levels, toxic, counts = np.array(sorted(histogram), float).T
-    inputs = np.column_stack([np.ones_like(levels), levels])
-    prior, curve = np.array([model.intercept, model.slope]), np.zeros(2)
+    levels = F.array(*(F.round(one, 1) for one in _curve_inputs(examples.sparkSession, model)))
+    cells = examples.select(levels.alias("levels"), "toxic").groupBy("levels", "toxic").count()
+    inputs, toxic, counts = (np.array(column, float) for column in zip(*sorted(cells.collect())))
+    prior, curve = np.array(model.curve), np.zeros(len(model.curve))
     for _ in range(50):
         chances = 1 / (1 + np.exp(-inputs @ curve))
-        gradient = inputs.T @ (counts * (chances - toxic)) + curve - prior
-        curvature = (inputs.T * counts * chances * (1 - chances)) @ inputs + np.eye(2)
-        curve -= np.linalg.solve(curvature, gradient)
-    return replace(model, intercept=float(curve[0]), slope=float(curve[1]))
+        gradient = inputs.T @ (counts * (chances - toxic)) + (curve - prior) / _PRIOR_VARIANCE
+        curvature = (inputs.T * counts * chances * (1 - chances)) @ inputs
+        curve -= np.linalg.solve(curvature + np.eye(len(curve)) / _PRIOR_VARIANCE, gradient)
+    return replace(model, curve=tuple(curve.tolist()))
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-(model.intercept + model.slope * _evidence(spark, model))))
+    log_odds = sum(weight * one for weight, one in zip(model.curve, _curve_inputs(spark, model)))
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def _evidence(spark: SparkSession, model: ToxicityModel) -> Column:
-    return per_row(spark, ClauseReader(model).evidence, "double")(whole_text())
+def _curve_inputs(spark: SparkSession, model: ToxicityModel) -> list[Column]:
+    evidence = per_row(spark, ClauseReader(model).evidence, "array<double>")(whole_text())
+    return [F.lit(1.0), evidence[0], evidence[1]]
 
 
 class Lexicon(dict):
@@ -191,7 +196,8 @@ class Lexicon(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.stems = model.stems
-        self.stem_lengths = sorted(set(map(len, model.stems)), reverse=True)
+        starts = (stem for stem in model.stems if not stem.endswith(_WORD_END))
+        self.stem_lengths = sorted(set(map(len, starts)), reverse=True)
         self.words = dict.fromkeys(_CLAUSE_ENDS, _CLAUSE_END)
         for symbol, words in model.seed_words.items():
             self.words.update(dict.fromkeys(words.split(), symbol))
@@ -199,12 +205,14 @@ class Lexicon(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= _REMEMBERED_TOKENS:
             self.clear()
-        self[token] = symbol = self.words.get(token) or self._by_stem(token + _WORD_END)
+        self[token] = symbol = self.words.get(token) or self._by_stem(token)
         return symbol
 
     def _by_stem(self, word: str) -> Symbol:
+        if word + _WORD_END in self.stems:
+            return self.stems[word + _WORD_END]
         for length in self.stem_lengths:
-            if word[:length] in self.stems:
+            if word[:length] in self.stems and length < len(word):
                 return self.stems[word[:length]]
         return Symbol.OTHER
 
@@ -215,11 +223,12 @@ class ClauseReader:
     def __init__(self, model: ToxicityModel):
         self.grammar, self.lexicon = clause_grammar(), Lexicon(model)
 
-    def evidence(self, text: str) -> float:
-        """The logarithm of one plus the abusiveness of all clauses; 0 if none matches."""
+    def evidence(self, text: str) -> list[float]:
+        """The logarithm of one plus the clauses' abusiveness: in all, and per hundred tokens."""
         tokens = _TOKEN.findall(text.lower().replace("’", "'"))
         symbols = bytes(map(self.lexicon.__getitem__, tokens))
         if not any(trigger in symbols for trigger in TRIGGERS):
-            return 0.0
+            return [0.0, 0.0]
         clauses = symbols.split(bytes([_CLAUSE_END]))
-        return float(np.logaddexp.reduce([0.0, *map(self.grammar.weigh, clauses)]))
+        total = np.logaddexp.reduce([self.grammar.weigh(clause) for clause in clauses])
+        return np.logaddexp(0, [total, total + np.log(100 / len(tokens))]).tolist()
