@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,10 +12,10 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from ledgerwake.llm.corpus import whole_text
-from ledgerwake.llm.word_cache import common_words, share
+from ledgerwake.llm.word_cache import common_words, number_words, share
 from ledgerwake.llm.workers import prepare_workers
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 
 
 class TextEncoder:
@@ -54,18 +53,9 @@ class WordEncoder(TextEncoder):
         self.common = share(words.mapInArrow(self._with_ids, "word string, ids array<int>"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        common, words = self.common.value, pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
-        # Looking the common words up among the batch's own needs the smaller hash table.
-        places = pc.index_in(common["word"], value_set=numbered.dictionary)
-        known = places.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(numbered.dictionary)), known)
-        found = [
-            common["ids"].filter(places.is_valid()).combine_chunks().cast(pa.list_(pa.int32())),
-            self._word_ids(numbered.dictionary.take(unknown)),
-        ]
-        row_of_word = np.argsort(np.concatenate([known, unknown])).astype(np.int32)
-        encoded = pa.concat_arrays(found).take(row_of_word[numbered.indices.to_numpy()])
+        words = pc.ascii_split_whitespace(texts)
+        numbers, common_ids, other_words = number_words(words.flatten(), self.common.value)
+        encoded = pa.concat_arrays([common_ids, self._word_ids(other_words)]).take(numbers)
         return encoded.flatten().to_numpy(), _offsets(encoded)[_offsets(words)[1:]]
 
     @cached_property
@@ -75,10 +65,12 @@ class WordEncoder(TextEncoder):
         return self.tokenizer.token_to_id("\n")
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        separator, lines = self._separator, words.to_pylist()
-        calls = (lines[at : at + _WORDS_PER_CALL] for at in range(0, len(lines), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(self._ids("\n".join([*c, ""])) for c in calls), "i4")
-        ends = np.flatnonzero(ids == separator) - np.arange(len(lines))
+        separator, found = self._separator, []
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        for lines in pc.binary_join(pa.ListArray.from_arrays(bounds, words), "\n").to_pylist():
+            found += self._ids(f"{lines}\n")
+        ids = np.array(found, np.int32)
+        ends = np.flatnonzero(ids == separator) - np.arange(len(words))
         return pa.ListArray.from_arrays(np.append(0, ends), ids[ids != separator])
 
     def _with_ids(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,7 @@ from ledgerwake.llm.workers import gathered, per_row, prepare_workers
 from ledgerwake.operators.joins import lookup
 from ledgerwake.sources.files import escape_glob
 
-BLOCK_TEXT_BYTES = 6 * 1024 * 1024
+BLOCK_TEXT_BYTES = 14 * 1024 * 1024
 
 _BLOCKS = (
     "shard int, offset bigint, size bigint, doc_ids array<bigint>, lengths array<bigint>, "

@@ -3,7 +3,9 @@
 This only saves work: a word that is not among them is encoded where it is found, to the same ids.
 """
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,3 +30,19 @@ def share(encoded: DataFrame) -> Broadcast[pa.Table]:
     """Broadcast ``common_words`` with their ``ids``."""
     table = encoded.select("word", "ids").toArrow().combine_chunks()
     return encoded.sparkSession.sparkContext.broadcast(table)
+
+
+def number_words(words: pa.Array, common: pa.Table) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """A number for each word, the ids of the distinct common words, and the other distinct words.
+
+    The numbers count through the common words first, and then through the others.
+    """
+    numbered = words.dictionary_encode()
+    # Looking the common words up among the batch's own needs the smaller hash table.
+    places = pc.index_in(common["word"], value_set=numbered.dictionary)
+    known = places.drop_null().to_numpy()
+    others = np.delete(np.arange(len(numbered.dictionary)), known)
+    renumbered = np.empty(len(numbered.dictionary), np.int32)
+    renumbered[np.concatenate([known, others])] = np.arange(len(renumbered))
+    ids = common["ids"].filter(places.is_valid()).combine_chunks().cast(pa.list_(pa.int32()))
+    return renumbered[numbered.indices.to_numpy()], ids, numbered.dictionary.take(others)
