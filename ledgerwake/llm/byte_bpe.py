@@ -17,7 +17,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerwake.llm.corpus import whole_text
 from ledgerwake.llm.expressions import bind, large_literal
 from ledgerwake.llm.vocabulary import SPLIT_PATTERN, read_ranks
-from ledgerwake.llm.word_cache import common_words, share
+from ledgerwake.llm.word_cache import common_words, number_words, share
 from ledgerwake.llm.workers import gathered, prepare_workers
 
 BLOCK_BYTES = 12 * 1024 * 1024
@@ -37,7 +36,7 @@ _SYMBOL_BYTES = 4
 # Spark searches a map from its first key on, so the rank map is cut into many small ones.
 _BUCKETS = 2**14
 _BLOCK = (
-    "words array<string>, known array<array<int>>, "
+    "common_ids array<array<int>>, other_words array<string>, "
     "docs array<struct<doc_id: bigint, word_numbers: array<int>>>"
 )
 
@@ -55,9 +54,9 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     common = share(common_words(docs, words).withColumn("ids", fold(F.col("word"))))
 
     blocks = docs.select(F.col("doc_id").cast("bigint"), words.alias("words")).mapInArrow(
-        partial(_number_words, common=common), _BLOCK
+        partial(_form_blocks, common=common), _BLOCK
     )
-    word_ids = F.zip_with("words", "known", lambda word, known: F.coalesce(known, fold(word)))
+    word_ids = F.concat("common_ids", F.transform("other_words", lambda word: fold(word)))
     return blocks.select(F.inline(bind(word_ids, _assemble_documents)))
 
 
@@ -65,10 +64,10 @@ def decode(token_ids: Column, ranks_path: str) -> Column:
     """The bytes that the ids stand for; null for null. An unknown id adds nothing."""
     by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
     spelled = [base64.b64encode(by_rank.get(n, b"")).decode() for n in range(max(by_rank) + 1)]
-    # The casts only relabel bytes, so that array_join accepts pieces that end inside a character.
+    # The casts only relabel bytes, so that concat_ws accepts pieces that end inside a character.
     pieces = large_literal(spelled, "array<binary>").cast("array<string>")
     found = F.transform(token_ids, lambda token_id: F.get(pieces, token_id))
-    return F.array_join(found, "").cast("binary")
+    return F.when(token_ids.isNotNull(), F.concat_ws("", found).cast("binary"))
 
 
 def _for_java(pattern: str) -> str:
@@ -92,16 +91,13 @@ def _fold_merges(word: Column, rank_map: Column, alphabet: str) -> Column:
 
     def step(before: Column, _: Column) -> Column:
         symbols = before["symbols"]
-        pairs = F.transform(_symbol_starts(symbols), lambda at: _symbols_at(symbols, at, 2))
+        pairs = _runs(symbols, 2)
         best = F.array_min(F.transform(pairs, merge_for)).cast("string")
         return F.when(before["done"], before).otherwise(bind(best, partial(apply, symbols)))
 
     def ids(after: Column) -> Column:
-        symbols = after["symbols"]
-        return F.transform(
-            _symbol_starts(symbols),
-            lambda at: F.ascii(_symbols_at(symbols, at, 1).cast("string")) - _FIRST_SYMBOL,
-        )
+        symbols = _runs(after["symbols"], 1)
+        return F.transform(symbols, lambda symbol: F.ascii(symbol.cast("string")) - _FIRST_SYMBOL)
 
     every_byte = bytes(range(256)).decode("latin-1")
     single_bytes = F.translate(F.decode(word.cast("binary"), "ISO-8859-1"), every_byte, alphabet)
@@ -109,12 +105,12 @@ def _fold_merges(word: Column, rank_map: Column, alphabet: str) -> Column:
     return F.aggregate(steps, state(single_bytes, False), step, ids)
 
 
-def _symbol_starts(symbols: Column) -> Column:
-    return F.sequence(F.lit(1), F.length(symbols), F.lit(_SYMBOL_BYTES))
-
-
-def _symbols_at(symbols: Column, start: Column, count: int) -> Column:
-    return F.substring(symbols, start, count * _SYMBOL_BYTES)
+def _runs(symbols: Column, count: int) -> Column:
+    """Every run of ``count`` neighbouring symbols; if there are fewer, just those."""
+    width = count * _SYMBOL_BYTES
+    last = F.greatest(F.length(symbols) - (width - 1), F.lit(1))
+    starts = F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
+    return F.transform(starts, lambda start: F.substring(symbols, start, width))
 
 
 def _symbol(rank: int) -> str:
@@ -156,18 +152,17 @@ def _merges(ranks_path: str) -> list[tuple[int, int, int]]:
     return merges
 
 
-def _number_words(
+def _form_blocks(
     batches: Iterator[pa.RecordBatch], common: Broadcast[pa.Table]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, the ids of the common ones, and its documents."""
+    """One row per block: its distinct words, as ``number_words`` gives them, and its documents."""
     for block in gathered(batches, BLOCK_BYTES):
-        numbered = block["words"].flatten().dictionary_encode()
+        numbers, common_ids, other_words = number_words(block["words"].flatten(), common.value)
         ends = np.cumsum(block["words"].value_lengths().to_numpy())
-        word_numbers = pa.ListArray.from_arrays([0, *ends], numbered.indices)
-        places = pc.index_in(numbered.dictionary, value_set=common.value["word"])
+        word_numbers = pa.ListArray.from_arrays(np.append(0, ends), numbers)
         parts = {
-            "words": numbered.dictionary,
-            "known": common.value["ids"].take(places).combine_chunks(),
+            "common_ids": common_ids,
+            "other_words": other_words,
             "docs": pa.StructArray.from_arrays(
                 [block["doc_id"], word_numbers], ["doc_id", "word_numbers"]
             ),

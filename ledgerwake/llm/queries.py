@@ -129,7 +129,7 @@ def encoded_with_digests(docs: DataFrame) -> DataFrame:
     return byte_bpe.encode(docs, ranks).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
         ids,
     )
