@@ -62,3 +62,21 @@ select doc_id, len(words) as n_words,
     n_words < 50 or 100 * n_repeat_words > 50 * n_words as base_failed
 from split left join covered using (doc_id)
 """
+
+SECRET_COUNTS_SQL = r"""
+with matches as (
+    select doc_id, coalesce(text, '') as content,
+        regexp_extract_all(
+            content,
+            '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)',
+            2
+        ) as assigned,
+        regexp_extract_all(content, 'AKIA[A-Z0-9]+') as access_keys,
+        regexp_extract_all(content, '[0-9a-f]+') as hex_runs
+    from documents
+)
+select doc_id, len([x for x in assigned if length(x) >= 12]) as n_assign,
+    len([x for x in access_keys if length(x) >= 18]) as n_access,
+    len([x for x in hex_runs if length(x) >= 16]) as n_hex
+from matches
+"""

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.llm.corpus import whole_text
-from ledgerwake.llm.expressions import plain_words
 from ledgerwake.llm.guess_cost import LONGEST_PIECE, SEPARATORS, Piece, cheapest_segmentation
 from ledgerwake.llm.workers import per_row
+from ledgerwake.session import materialize
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "strong", "weak")
@@ -65,10 +65,20 @@ _SPANS = "array<struct<kind: string, start: int, end: int, guess_bits: double>>"
 
 
 def frequent_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``count`` most frequent words of three or more letters in all documents, in order."""
-    words = docs.select(F.explode(plain_words(whole_text())).alias("word"))
-    counts = words.where(F.length("word").between(3, LONGEST_PIECE)).groupBy("word").count()
-    ranked = counts.where(~F.col("word").rlike(r"\p{N}")).orderBy(F.desc("count"), "word")
+    """The ``count`` most frequent words of three or more letters that recur in the documents.
+
+    A histogram first shows how frequent a word must be, so that tasks don't each send their own
+    best ``count`` words to be merged.
+    """
+    letters = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\p{L}{3,}"), 0)
+    words = docs.select(F.explode(letters).alias("word")).where(F.length("word") <= LONGEST_PIECE)
+    counts = materialize(words.groupBy("word").count().where("count > 1"), "word-counts")
+    level = F.floor(8 * F.log2("count"))
+    least, found = 0, 0
+    for least, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        if (found := found + size) >= count:
+            break
+    ranked = counts.where(level >= least).orderBy(F.desc("count"), "word")
     return [row.word for row in ranked.limit(count).collect()]
 
 
