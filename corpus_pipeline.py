@@ -4,8 +4,12 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of t
 and works on all that the stage before it kept. All but the last return the columns of
 ``documents`` and drop any others. Null and empty texts are neither toxic nor contaminated; they
 form one group of near duplicates, of which one stays. An empty table gives an empty result.
+
+    python corpus_pipeline.py /data/corpus /data/token-ids
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from ledgerwake.llm.line_dedup import remove_repeated_lines
 from ledgerwake.llm.queries import encoded_with_digests, toxicity_model
 from ledgerwake.llm.simhash import drop_near_duplicates
 from ledgerwake.llm.toxicity import drop_toxic
-from ledgerwake.session import materialize
+from ledgerwake.session import materialize, session_builder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into token ids to train on.")
+    parser.add_argument("corpus", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,22 +1,21 @@
 """Running this package's Python functions inside Spark tasks, on Arrow batches."""
 
-import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ledgerwake.session import scratch_folder
-from ledgerwake.sources.files import FileSystem
-
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
 _ARCHIVE = "ledgerwake-tasks.zip"
+_shipping = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -28,17 +27,17 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     package = Path(__file__).parents[1]
-    shipped = any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles)
-    # A package that is no folder was submitted as an archive, which the executors have already.
-    if package.is_dir() and not shipped:
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-        files = FileSystem(spark, path)
-        files.create(path, content.getvalue())
-        spark.sparkContext.addPyFile(files.qualify(path))
+    with _shipping:
+        shipped = any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles)
+        # A package that is no folder was submitted as an archive, which the executors have.
+        if package.is_dir() and not shipped:
+            # This folder lasts as long as the application, which serves the archive to executors.
+            path = Path(SparkFiles.getRootDirectory(), "library", _ARCHIVE)
+            path.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+                for module in package.rglob("*.py"):
+                    archive.write(module, module.relative_to(package.parent))
+            spark.sparkContext.addPyFile(str(path))
 
 
 def per_row(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:

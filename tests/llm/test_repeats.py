@@ -9,6 +9,7 @@ import pytest
 from ledgerwake.llm import queries
 from ledgerwake.llm.definitions import LINES_REMOVED_SQL
 from ledgerwake.llm.line_dedup import remove_repeated_lines
+from ledgerwake.llm.repeats import after_first, repeated
 from ledgerwake.llm.substring_dedup import SpanLength, remove_repeated_passages, sentence_bounds
 from tests.llm.texts import by_id, documents, executed_plan, prose, rows_frame
 
@@ -120,3 +121,21 @@ def test_sentences_end_at_stops_and_line_breaks():
         "本当。",
         "はい",
     ]
+
+
+def test_a_piece_in_a_third_of_all_documents_is_split_over_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.shuffle.partitions": 32,
+        }
+    )
+    occurrences = spark.range(0, 300_000, 1, 16).selectExpr(
+        "if(id % 3 = 0, 0, id) as piece", "id as doc_order", "0L as text_hash", "0 as start"
+    )
+    for step, rows in ((repeated, 100_000), (after_first, 99_999)):
+        counted = step(occurrences, ["piece"]).selectExpr("count(*)", "max(doc_order)")
+        assert counted.collect() == [(rows, 299_997)]
+        assert "skew=true" in executed_plan(counted)
