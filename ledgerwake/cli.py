@@ -224,7 +224,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
-    """Blank the personal data of deleted customers in every stored table."""
+    """Blank the personal data of deleted customers in the raw table and all built from it."""
     erased = upkeep.erase_deleted_customers(_warehouse(spark, args))
     print(f"erased {erased.read().count()} customers")
 

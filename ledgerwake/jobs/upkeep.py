@@ -1,11 +1,12 @@
 """Upkeep of stored tables. A rewrite that a load overtakes fails and can be run again."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from ledgerwake.banking import CUSTOMERS, TABLES
-from ledgerwake.operators.merge import MergeRule
-from ledgerwake.operators.ranges import id_ranges
 from ledgerwake.plans import change_log
 from ledgerwake.schema import RawLogs, SourceTable
 from ledgerwake.session import together
@@ -36,28 +37,28 @@ def compact_raw_tables(warehouse: Warehouse, keep_since: datetime) -> None:
 
 
 def erase_deleted_customers(warehouse: Warehouse) -> Table:
-    """Blank the personal data of deleted customers in every stored table; return the list of them.
+    """Blank the personal data of deleted customers in bronze, silver and gold; return their list.
 
-    Histories and logs are changed where they stand: no row is added, merged or removed. The list
-    only grows and is stored first, so a run that stops is completed by the next.
+    Histories and logs are changed where they stand: no row is added, merged or removed. The raw
+    table, which tells who is deleted, goes last, so a run that stops is completed by the next.
 
     Earlier versions of the tables are removed if this run wrote them. Those of other runs, and the
     landing files, are the operator's to remove; ``Warehouse.unused_paths`` names the former.
     """
-    key = CUSTOMERS.key
     deleted = change_log.deleted_customers(warehouse.raw_log(CUSTOMERS))
-    erased = warehouse.silver("erased_customers").upsert(deleted, MergeRule([key], id_ranges(key)))
+    erased = warehouse.silver("erased_customers").replace(deleted)
 
-    def erase(name: str, table: Table) -> None:
-        columns = set(table.read().columns)
-        if "after_json" in columns and ("table_name" in columns or name == "customers_raw"):
-            blank = change_log.without_personal_data
-        elif key in columns and columns.intersection(change_log.PERSONAL_COLUMNS):
-            blank = change_log.without_personal_columns
-        else:
-            return
+    def erase(table: Table, blank: Callable[..., DataFrame]) -> None:
         table.rewrite(partial(blank, customers=erased.read())).remove_own_earlier_rows()
 
-    stored = [one for layer in (BRONZE, SILVER, GOLD) for one in warehouse.tables(layer).items()]
-    together(warehouse.spark, *[partial(erase, *named) for named in stored])
+    def erase_if_personal(table: Table) -> None:
+        columns = set(table.read().columns)
+        if {"table_name", "after_json"} <= columns:
+            erase(table, change_log.without_personal_data)
+        elif CUSTOMERS.key in columns and columns.intersection(change_log.PERSONAL_COLUMNS):
+            erase(table, change_log.without_personal_columns)
+
+    stored = [one for layer in (BRONZE, SILVER, GOLD) for one in warehouse.tables(layer).values()]
+    together(warehouse.spark, *[partial(erase_if_personal, table) for table in stored])
+    erase(warehouse.raw(CUSTOMERS), change_log.without_personal_data)
     return erased

@@ -5,23 +5,35 @@ This is the alternating algorithm of Kiveris et al., "Connected Components in Ma
 of its longest chain, and the number of edges never grows.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.operators.joins import lookup
-from ledgerwake.session import materialize
+from ledgerwake.session import scratch_folder
+from ledgerwake.sources.files import FileSystem
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the least node of its ``component``; those least nodes are left out.
 
-    ``edges`` has two columns, the ends of each edge.
+    ``edges`` has two columns, the ends of each edge. Each pass is stored in shared scratch space,
+    so that it outlives executors, and takes the place of the one before.
     """
     one, other = edges.columns
     downhill = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    graph = materialize(downhill.where("high != low").distinct(), "edges")
-    while not _only_stars(graph):
-        graph = materialize(_small_star(_large_star(graph)), "edges")
+    spark = edges.sparkSession
+    folder = scratch_folder(spark, "edges")
+    graph = downhill.where("high != low").distinct()
+    for number in count():
+        graph.write.parquet(f"{folder}/{number}")
+        if number:
+            FileSystem(spark, folder).delete(f"{folder}/{number - 1}")
+        graph = spark.read.schema(graph.schema).parquet(f"{folder}/{number}")
+        if _only_stars(graph):
+            break
+        graph = _small_star(_large_star(graph))
     return graph.selectExpr("high as node", "low as component")
 
 
