@@ -8,6 +8,7 @@ itself look normal. An account with few transactions leans on a prior instead of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwake.operators.frames import union_all
 from ledgerwake.operators.joins import lookup
 from ledgerwake.operators.ordered import running_sum, scan
 from ledgerwake.session import materialize
@@ -61,6 +62,18 @@ def anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     ).withColumns({"anomaly_score": _in_steps(total), "main_reason": F.greatest(*reasons)["name"]})
 
 
+def scores_against_archive(
+    transactions: DataFrame, accounts: DataFrame, archive: DataFrame
+) -> DataFrame:
+    """``anomaly_scores`` of the accounts in the archive, whose rows count towards their habits.
+
+    A run of like transactions looks normal among a few weeks' rows, but not beside a whole year's.
+    """
+    known = lookup(transactions, archive.select("account_id").distinct(), ["account_id"], "semi")
+    both = union_all([known, archive.withColumn("amount", F.col("amount").cast("double"))])
+    return anomaly_scores(both, accounts).join(archive, "transaction_id", "left_anti")
+
+
 def with_rank(scored: DataFrame) -> DataFrame:
     """Add ``anomaly_rank``, from 1 for the most unusual; equal scores share a rank.
 

@@ -75,11 +75,23 @@ def change_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions ranked by how unusual their amount, merchant and hour are for the account."""
-    raw = Export(spark, data_dir).raw_logs()
+    return _ranked(anomalies.anomaly_scores(*_transactions_and_accounts(Export(spark, data_dir))))
+
+
+def habit_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranking for accounts with an archived year, whose habits that year shows better."""
+    export = Export(spark, data_dir)
+    archive = export.archived_transactions()
+    return _ranked(anomalies.scores_against_archive(*_transactions_and_accounts(export), archive))
+
+
+def _transactions_and_accounts(export: Export) -> tuple[DataFrame, DataFrame]:
     fields = ["account_id", "amount", "merchant", "transaction_ts"]
-    scored = anomalies.anomaly_scores(
-        marts.newest_transactions(raw[TRANSACTIONS], fields),
-        current_state(raw[ACCOUNTS], ACCOUNTS, ["account_type", "currency"]),
-    )
-    stored = Warehouse.scratch(spark).gold("anomaly_scores").replace(scored)
+    transactions = marts.newest_transactions(export.raw_log(TRANSACTIONS), fields)
+    kinds = ["account_type", "currency"]
+    return transactions, current_state(export.raw_log(ACCOUNTS), ACCOUNTS, kinds)
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    stored = Warehouse.scratch(scored.sparkSession).gold("anomaly_scores").replace(scored)
     return anomalies.with_rank(stored.read())

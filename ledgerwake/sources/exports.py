@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwake.banking import TABLES
+from ledgerwake.banking import TABLES, TRANSACTIONS
 from ledgerwake.schema import MESSAGE_SCHEMA, RAW_SCHEMA, RawLogs, SourceTable
 from ledgerwake.sources.files import FileSystem, escape_glob
 from ledgerwake.sources.tables import Table
@@ -45,6 +45,10 @@ class Export:
     def sources(self) -> dict[SourceTable, DataFrame]:
         return {table: self.source(table) for table in TABLES}
 
+    def archived_transactions(self) -> DataFrame:
+        """Transactions that were moved out of the source before capture began."""
+        return self._read("archived_transactions", TRANSACTIONS.schema)
+
     def raw_log(self, table: SourceTable) -> DataFrame:
         """The loaded change events of a table."""
         return self._read(f"{table.name}_raw", RAW_SCHEMA)

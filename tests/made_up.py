@@ -22,6 +22,7 @@ from ledgerwake.sources import exports
 SCHEMAS = {
     **{f"src_{table.name}": table.schema for table in TABLES},
     **{f"{table.name}_raw": RAW_SCHEMA for table in TABLES},
+    "archived_transactions": TRANSACTIONS.schema,
     "cdc_messages": MESSAGE_SCHEMA,
     "landing_lines": exports.LANDING_LINE_SCHEMA,
     "postings": exports.POSTING_SCHEMA,

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import cache
+from decimal import Decimal
 from random import Random
 
 import numpy as np
@@ -20,7 +21,8 @@ from ledgerwake.plans import sketches
 from ledgerwake.queries import dates, estimates
 from ledgerwake.queries.catalog import Query
 from tests.comparing import select
-from tests.made_up import JANUARY_MS, at
+from tests.made_up import JANUARY_MS, at, write_export
+from tests.worked_examples import event, jan, log
 
 EXPORTS = ("sample_dir", "awkward_dir", "empty_dir")
 
@@ -240,3 +242,15 @@ def test_every_transaction_of_an_account_is_ranked_by_its_score(rows_of, data_di
     descending = sorted(-row.anomaly_score for row in result)
     assert all(r.anomaly_rank == bisect_left(descending, -r.anomaly_score) + 1 for r in result)
     assert all(0 <= row.anomaly_score < math.inf for row in result)
+
+
+def test_an_archive_exposes_a_whole_run_of_unusual_transactions(spark, tmp_path):
+    def payments(ids: range, amounts: list) -> list[dict]:
+        return [dict(transaction_id=n, account_id=n % 3, amount=amounts[n % 3]) for n in ids]
+
+    usual = [row for row in payments(range(100, 400), [Decimal(20)] * 3) if row["account_id"]]
+    recent = [event("c", jan(2), row) for row in payments(range(9), [20, 20, 900])]
+    export = write_export(tmp_path, archived_transactions=usual, transactions_raw=log(*recent))
+
+    ranks = estimates.habit_departures(spark, export).select("transaction_id", "anomaly_rank")
+    assert dict(ranks.collect()) == {2: 1, 5: 1, 8: 1, 1: 4, 4: 4, 7: 4}
