@@ -4,4 +4,4 @@ Row changes travel from topics to landing files, raw tables, staging views, a st
 type 2 histories. ``plans`` holds the transformations, ``jobs`` and ``streaming`` store them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
