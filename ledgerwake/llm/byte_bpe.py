@@ -6,7 +6,7 @@ distinct word, looking ranks up in a literal map. Decoding concatenates the toke
 Joining all distinct words back to their occurrences would shuffle several times the corpus. So
 the common words are folded once for the whole job, and the others once for each block of
 neighbouring documents that has them. No text is shuffled, and memory is bounded by the block size.
-Python only numbers a block's distinct words, with Arrow kernels.
+Python merges nothing: it finds a block's distinct words and looks the common ones up.
 """
 
 import base64
@@ -36,8 +36,8 @@ _SYMBOL_BYTES = 4
 # Spark searches a map from its first key on, so the rank map is cut into many small ones.
 _BUCKETS = 2**14
 _BLOCK = (
-    "common_ids array<array<int>>, other_words array<string>, "
-    "docs array<struct<doc_id: bigint, word_numbers: array<int>>>"
+    "other_words array<string>, common_runs array<array<int>>, "
+    "docs array<struct<doc_id: bigint, parts: array<int>>>"
 )
 
 
@@ -56,18 +56,20 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     blocks = docs.select(F.col("doc_id").cast("bigint"), words.alias("words")).mapInArrow(
         partial(_form_blocks, common=common), _BLOCK
     )
-    word_ids = F.concat("common_ids", F.transform("other_words", lambda word: fold(word)))
-    return blocks.select(F.inline(bind(word_ids, _assemble_documents)))
+    part_ids = F.concat(F.transform("other_words", lambda word: fold(word)), "common_runs")
+    assembled = blocks.select(F.inline(bind(part_ids, _assemble_documents)))
+    return assembled.select("doc_id", F.flatten("part_ids").alias("token_ids"))
 
 
 def decode(token_ids: Column, ranks_path: str) -> Column:
     """The bytes that the ids stand for; null for null. An unknown id adds nothing."""
     by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
     spelled = [base64.b64encode(by_rank.get(n, b"")).decode() for n in range(max(by_rank) + 1)]
-    # The casts only relabel bytes, so that concat_ws accepts pieces that end inside a character.
-    pieces = large_literal(spelled, "array<binary>").cast("array<string>")
+    pieces = large_literal(spelled, "array<binary>")
     found = F.transform(token_ids, lambda token_id: F.get(pieces, token_id))
-    return F.when(token_ids.isNotNull(), F.concat_ws("", found).cast("binary"))
+    # The casts only relabel bytes, so that concat_ws accepts pieces that end inside a character.
+    joined = F.concat_ws("", found.cast("array<string>")).cast("binary")
+    return F.when(token_ids.isNotNull(), joined)
 
 
 def _for_java(pattern: str) -> str:
@@ -155,26 +157,37 @@ def _merges(ranks_path: str) -> list[tuple[int, int, int]]:
 def _form_blocks(
     batches: Iterator[pa.RecordBatch], common: Broadcast[pa.Table]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, as ``number_words`` gives them, and its documents."""
+    """One row per block, with its documents as numbered ``parts``.
+
+    A part is one of the distinct ``other_words``, which are still to be folded, or else a run of
+    common words, whose ids are known.
+    """
     for block in gathered(batches, BLOCK_BYTES):
         numbers, common_ids, other_words = number_words(block["words"].flatten(), common.value)
-        ends = np.cumsum(block["words"].value_lengths().to_numpy())
-        word_numbers = pa.ListArray.from_arrays(np.append(0, ends), numbers)
-        parts = {
-            "common_ids": common_ids,
+        doc_starts = np.append(0, np.cumsum(block["words"].value_lengths().to_numpy()))
+        is_other = numbers >= len(common_ids)
+        others = np.flatnonzero(is_other)
+        part_starts = np.unique(np.concatenate([doc_starts, others, others + 1]))[:-1]
+        is_run = ~is_other[part_starts]
+
+        known = common_ids.take(pa.array(numbers, mask=is_other))
+        run_bounds = known.offsets.to_numpy()[np.append(part_starts[is_run], len(numbers))]
+        run_numbers = len(other_words) + np.cumsum(is_run) - 1
+        parts = np.where(is_run, run_numbers, numbers[part_starts] - len(common_ids)).astype("i4")
+        own_parts = pa.ListArray.from_arrays(part_starts.searchsorted(doc_starts), parts)
+        row = {
             "other_words": other_words,
-            "docs": pa.StructArray.from_arrays(
-                [block["doc_id"], word_numbers], ["doc_id", "word_numbers"]
-            ),
+            "common_runs": pa.ListArray.from_arrays(run_bounds, known.values),
+            "docs": pa.StructArray.from_arrays([block["doc_id"], own_parts], ["doc_id", "parts"]),
         }
         yield pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
+            {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in row.items()}
         )
 
 
-def _assemble_documents(word_ids: Column) -> Column:
+def _assemble_documents(part_ids: Column) -> Column:
     def with_tokens(doc: Column) -> Column:
-        tokens = F.flatten(F.transform(doc["word_numbers"], lambda n: F.get(word_ids, n)))
-        return F.struct(doc["doc_id"].alias("doc_id"), tokens.alias("token_ids"))
+        own = F.transform(doc["parts"], lambda part: F.get(part_ids, part))
+        return F.struct(doc["doc_id"].alias("doc_id"), own.alias("part_ids"))
 
     return F.transform("docs", with_tokens)
