@@ -35,7 +35,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     picked = bind(_hashed_lines(whole_text()), lambda lines: _winnow(lines, min_lines))
-    matches = repeated(docs.select(*identity(), F.inline(picked)), ["fingerprint"])
+    # Two selects, or the whole text would be hashed again for each of its fingerprints.
+    fingerprints = docs.select(*identity(), "text").select(*IDENTITY, F.inline(picked))
+    matches = repeated(fingerprints, ["fingerprint"])
     runs = matches.select(*IDENTITY, F.inline(_extensions(F.col("around"), min_lines)))
     removals = (
         after_first(runs, ["run"])
