@@ -30,6 +30,7 @@ from ledgerwake.session import materialize
 _MAX_FILTER_BITS = 2**28
 _FILTER_BITS_PER_SEED = 256
 _PROBE_SHIFTS = (4, 20, 36)
+_SEEDS_AT_ONCE = 50_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,7 +69,8 @@ def mark_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
     so punctuation and spacing don't matter. An item that is shorter than the window must be found
-    whole and unchanged, and one that is shorter than every mask is too short to tell.
+    whole and unchanged, and one that is shorter than every mask is too short to tell. A passage
+    that many items share is checked once, and stands for the least of their ids.
 
     Null and empty texts overlap nothing, and texts of any length are read whole. An item with a
     null id contaminates like any other, but is not listed. Repeated rows and null document ids
@@ -103,8 +105,8 @@ def _overlapping_words(docs: DataFrame, benchmark: DataFrame, overlap: Overlap)
     prepare_workers(docs.sparkSession)
     item_seeds = _seeds(benchmark, [F.col("item_id").cast("bigint")], overlap, None)
     needed = F.least("length", F.lit(overlap.window)).alias("needed")
-    distinct = item_seeds.select("item_id", "seed", F.col("around").alias("expected"), needed)
-    items = materialize(distinct.distinct(), "benchmark-seeds")
+    passages = item_seeds.groupBy("seed", F.col("around").alias("expected"), needed)
+    items = materialize(passages.agg(F.min("item_id").alias("item_id")), "benchmark-seeds")
 
     candidates = _seeds(docs, identity(), overlap, _bloom_filter(items))
     hits = lookup(candidates, items, ["seed"], "inner")
@@ -173,7 +175,9 @@ def _hash_seeds(
                 bit = (seeds >> shift).astype(np.int64) & (8 * len(wanted.value) - 1)
                 passing = wanted.value[bit >> 3] >> (bit & 7) & 1 == 1
                 seeds, starts = seeds[passing], starts[passing]
-            yield _with_surroundings(batch, seeds, starts, len(mask), overlap)
+            for first in range(0, len(seeds), _SEEDS_AT_ONCE):
+                some = slice(first, first + _SEEDS_AT_ONCE)
+                yield _with_surroundings(batch, seeds[some], starts[some], len(mask), overlap)
 
 
 def _with_surroundings(

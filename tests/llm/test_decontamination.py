@@ -57,6 +57,12 @@ def test_spelling_and_odd_items(spark):
     assert by_id(kept, "text") == clean
 
 
+def test_copies_of_an_item_are_not_paired_with_copies_of_a_document(spark):
+    copies = [prose(1, 20)] * 300
+    marked = mark_contamination(documents(spark, copies), documents(spark, copies, "item_id"))
+    assert by_id(marked, "item_ids") == [[0]] * 300
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         Overlap(masks=("111111",))
