@@ -47,7 +47,7 @@ def refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test results after steps that are run alone; the later raw rows arrive after round 1."""
+    """Test results after four series of single steps; later raw rows arrive after the first."""
     export, warehouse = Export(spark, data_dir), Warehouse.scratch(spark)
     staging, marts, fact = ("staging", None), ("marts", None), ("marts", "fct_transactions")
     rounds, reports = [[staging, marts], [staging], [fact], [marts]], []
