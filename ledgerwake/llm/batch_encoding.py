@@ -1,6 +1,7 @@
 """Encoding Arrow batches of texts with a file of the tokenizers library."""
 
 from collections.abc import Iterator
+from copy import copy
 from functools import cached_property
 from pathlib import Path
 
@@ -16,6 +17,9 @@ from ledgerwake.llm.word_cache import common_words, number_words, share
 from ledgerwake.llm.workers import prepare_workers
 
 _WORDS_PER_CALL = 64
+# Cutting between a Latin letter and a stop or comma spares the tokenizer a third of its work.
+_LETTER_AND_STOP = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,])"
+_PROBE = " Two  words,\nand more... It's (so). \n"
 
 
 class TextEncoder:
@@ -43,17 +47,22 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Encodes each distinct word only once, which is several times faster.
 
-    Right only for a tokenizer that drops white space, so that no token depends on another word.
+    Right only for a tokenizer that drops white space and keeps letters apart from punctuation, so
+    that no token depends on another word. One that fails a probe of this is refused.
     """
 
     def __init__(self, tokenizer_path: str, docs: DataFrame):
         super().__init__(tokenizer_path)
         prepare_workers(docs.sparkSession)
-        words = common_words(docs, F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0))
+        words = common_words(docs, F.regexp_extract_all(whole_text(), F.lit(r"[^\s.,]+"), 0))
         self.common = share(words.mapInArrow(self._with_ids, "word string, ids array<int>"))
+        # The probe runs on copies, so that no loaded tokenizer travels to the tasks.
+        if copy(self).encode(pa.array([_PROBE]))[0].tolist() != copy(self)._ids(_PROBE):
+            raise ValueError(f"{tokenizer_path} cannot encode word by word; use TextEncoder")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
+        parted = pc.replace_substring_regex(texts, _LETTER_AND_STOP, r"\1 \2")
+        words = pc.ascii_split_whitespace(parted)
         numbers, common_ids, other_words = number_words(words.flatten(), self.common.value)
         encoded = pa.concat_arrays([common_ids, self._word_ids(other_words)]).take(numbers)
         return encoded.flatten().to_numpy(), _offsets(encoded)[_offsets(words)[1:]]

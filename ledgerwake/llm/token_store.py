@@ -2,7 +2,7 @@
 
 A store is a folder with two Parquet tables, so that Spark commits it safely on any file system:
 
-- ``blocks`` has a row for each block of a few million tokens: its binary ``codes`` (see
+- ``blocks`` has a row for each block of a million tokens or two: its binary ``codes`` (see
   ``direct_codes``), the ids and lengths of its documents, its ``shard`` and its ``offset`` there.
 - ``shards`` has the stream position at which each shard starts. It is written last, and a store
   without it is unfinished.
@@ -30,7 +30,7 @@ from ledgerwake.llm.workers import gathered, per_row, prepare_workers
 from ledgerwake.operators.joins import lookup
 from ledgerwake.sources.files import escape_glob
 
-BLOCK_TEXT_BYTES = 14 * 1024 * 1024
+BLOCK_TEXT_BYTES = 3 * 1024 * 1024
 
 _BLOCKS = (
     "shard int, offset bigint, size bigint, doc_ids array<bigint>, lengths array<bigint>, "

@@ -53,7 +53,7 @@ def test_documents_and_single_tokens_come_back(spark, tmp_path, monkeypatch, set
         }
     )
     rows = list(enumerate([*ODD_TEXTS, *(prose(seed, 300) for seed in range(30))], -5))
-    rows += [(99, "twice"), (99, "twice"), (None, "last")]
+    rows += [(99, "twice"), (99, "twice"), (None, "l.a.s.t., é,1,5!. a.'s")]
     docs = rows_frame(spark, random.Random(0).sample(rows, len(rows)))
     path = tokenizer_file(queries.WORD_TOKENIZER if by_word else "byte_bpe_50k.json")
     store = TokenStore(spark, str(tmp_path / "store"))
@@ -69,6 +69,11 @@ def test_documents_and_single_tokens_come_back(spark, tmp_path, monkeypatch, set
         store.write(docs, TextEncoder(path), 1)
 
 
+def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(tokenizer_file("byte_bpe_50k.json"), rows_frame(spark, [(1, "some words")]))
+
+
 def test_checksums_of_the_sample(spark, sample_dir, sample_texts):
     expected = plain_stream(tokenizer_file(queries.WORD_TOKENIZER), sorted(sample_texts.items()))
     assert sorted(queries.stored_tokens(spark, sample_dir).collect()) == [
