@@ -9,7 +9,6 @@ neighbouring documents that has them. No text is shuffled, and memory is bounded
 Python merges nothing: it finds a block's distinct words and looks the common ones up.
 """
 
-import base64
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -34,7 +33,7 @@ BLOCK_BYTES = 12 * 1024 * 1024
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map from its first key on, so the rank map is cut into many small ones.
-_BUCKETS = 2**14
+_BUCKETS = 2**15
 _BLOCK = (
     "other_words array<string>, common_runs array<array<int>>, "
     "docs array<struct<doc_id: bigint, parts: array<int>>>"
@@ -49,27 +48,29 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     Letters and digits are those that the JVM's version of Unicode knows.
     """
     prepare_workers(docs.sparkSession)
-    fold = partial(_fold_merges, rank_map=_rank_map(ranks_path), alphabet=_alphabet(ranks_path))
+    rank_map = _rank_map(ranks_path)
+    fold = partial(_fold_merges, rank_map=F.col("rank_map"), alphabet=_alphabet(ranks_path))
     words = F.regexp_extract_all(whole_text(), F.lit(_for_java(pattern)), 0)
-    common = share(common_words(docs, words).withColumn("ids", fold(F.col("word"))))
+    frequent = common_words(docs, words).withColumn("rank_map", rank_map)
+    common = share(frequent.select("word", fold(F.col("word")).alias("ids")))
 
     blocks = docs.select(F.col("doc_id").cast("bigint"), words.alias("words")).mapInArrow(
         partial(_form_blocks, common=common), _BLOCK
     )
     part_ids = F.concat(F.transform("other_words", lambda word: fold(word)), "common_runs")
-    assembled = blocks.select(F.inline(bind(part_ids, _assemble_documents)))
+    documents = F.inline(bind(part_ids, _assemble_documents))
+    assembled = blocks.withColumn("rank_map", rank_map).select(documents)
     return assembled.select("doc_id", F.flatten("part_ids").alias("token_ids"))
 
 
-def decode(token_ids: Column, ranks_path: str) -> Column:
-    """The bytes that the ids stand for; null for null. An unknown id adds nothing."""
+def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """``doc_id``, ``token_ids`` and the ``decoded`` bytes; null or unknown ids add no bytes."""
     by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    spelled = [base64.b64encode(by_rank.get(n, b"")).decode() for n in range(max(by_rank) + 1)]
-    pieces = large_literal(spelled, "array<binary>")
-    found = F.transform(token_ids, lambda token_id: F.get(pieces, token_id))
+    pieces = large_literal(pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]))
+    found = F.transform("token_ids", lambda token_id: F.get("pieces", token_id))
     # The casts only relabel bytes, so that concat_ws accepts pieces that end inside a character.
-    joined = F.concat_ws("", found.cast("array<string>")).cast("binary")
-    return F.when(token_ids.isNotNull(), joined)
+    decoded = F.concat_ws("", found.cast("array<string>")).cast("binary").alias("decoded")
+    return encoded.withColumn("pieces", pieces).select("doc_id", "token_ids", decoded)
 
 
 def _for_java(pattern: str) -> str:
@@ -127,11 +128,11 @@ def _alphabet(ranks_path: str) -> str:
 
 def _rank_map(ranks_path: str) -> Column:
     """From each pair of symbols that merges to its token's symbol, followed by the pair."""
-    buckets = [{} for _ in range(_BUCKETS)]
+    buckets = [[] for _ in range(_BUCKETS)]
     for left, right, rank in _merges(ranks_path):
-        pair = _symbol(left) + _symbol(right)
-        buckets[zlib.crc32(pair.encode()) % _BUCKETS][pair] = _symbol(rank) + pair
-    return large_literal(buckets, "array<map<string, string>>").cast("array<map<binary, binary>>")
+        pair = (_symbol(left) + _symbol(right)).encode()
+        buckets[zlib.crc32(pair) % _BUCKETS].append((pair, _symbol(rank).encode() + pair))
+    return large_literal(pa.array(buckets, pa.map_(pa.binary(), pa.binary())))
 
 
 @lru_cache(maxsize=4)

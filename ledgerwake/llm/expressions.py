@@ -1,9 +1,9 @@
 """Column expressions that several corpus operators share."""
 
-import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,10 +16,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def large_literal(value: list, data_type: str) -> Column:
-    """A literal that reaches the JVM as one JSON text; the optimizer folds it into a constant."""
-    text = json.dumps(value, separators=(",", ":"))
-    return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
+def large_literal(elements: pa.Array) -> Column:
+    """A constant array that is too large to be spelled out in a plan; select it before use.
+
+    Spark prints a plain literal in full whenever it describes the plan, at a cost of hundreds of
+    megabytes. Given as a one-row scalar, the value becomes a literal only when the tasks are made.
+    """
+    one_row = pa.table({"value": pa.ListArray.from_arrays([0, len(elements)], elements)})
+    return SparkSession.active().createDataFrame(one_row).scalar()
 
 
 def plain_words(text: Column) -> Column:

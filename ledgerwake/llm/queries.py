@@ -126,11 +126,11 @@ def toxicity_model(corpus: Corpus) -> toxicity.ToxicityModel:
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """The texts' ``token_ids``, with their number and digests that let a reader check them."""
     ranks, ids = tokenizer_file(BYTE_RANKS), F.col("token_ids")
-    return byte_bpe.encode(docs, ranks).select(
+    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         ids,
     )
 

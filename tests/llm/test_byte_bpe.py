@@ -3,7 +3,6 @@ import hashlib
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerwake.llm import byte_bpe, queries, word_cache
 from tests.llm.texts import ODD_TEXTS, by_id, documents, executed_plan, prose, tiktoken_encoder
@@ -30,7 +29,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(
     texts = [*ODD_TEXTS, *noise, "a" * 100_001, "=" * 999, prose(1, 300).replace(" ", "")]
 
     encoded = byte_bpe.encode(documents(spark, texts), ranks_path)
-    rows = sorted(encoded.select("*", byte_bpe.decode(F.col("token_ids"), ranks_path)).collect())
+    rows = sorted(byte_bpe.decode(encoded, ranks_path).collect())
 
     assert [row[1] for row in rows] == [encode_plainly(text or "") for text in texts]
     assert [row[2] for row in rows] == [(text or "").encode() for text in texts]
@@ -45,6 +44,7 @@ def test_digests_of_the_sample_need_no_shuffle(spark, sample_dir, sample_texts,
         for doc_id, own in ids.items()
     )
     assert "ShuffleQueryStage" not in executed_plan(result)
+    assert len(executed_plan(result)) < 20_000
 
 
 def test_lower_ranks_merge_first_and_ties_from_the_left(spark, tmp_path):
