@@ -12,17 +12,17 @@ Python merges nothing: it finds a block's distinct words and looks the common on
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwake.llm.corpus import whole_text
 from ledgerwake.llm.expressions import bind, large_literal
-from ledgerwake.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from ledgerwake.llm.vocabulary import SPLIT_PATTERN, class_members, read_ranks
 from ledgerwake.llm.word_cache import common_words, number_words, share
 from ledgerwake.llm.workers import gathered, prepare_workers
 
@@ -45,7 +45,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
 
     Each match of ``pattern`` is encoded on its own. A null or empty text has no tokens, texts and
     words of any length are encoded whole, and repeated rows and null ids each get their row.
-    Letters and digits are those that the JVM's version of Unicode knows.
+    Letters and digits include those that tiktoken knows and an older JVM does not.
     """
     prepare_workers(docs.sparkSession)
     rank_map = _rank_map(ranks_path)
@@ -74,10 +74,24 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def _for_java(pattern: str) -> str:
-    """Java's shorthand for white space knows only ASCII."""
+    """Java's shorthand for white space knows only ASCII, and its version of Unicode lags behind."""
+    for character_class in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(character_class, _with_newer_members(character_class))
     return pattern.replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}")
 
 
+@lru_cache(maxsize=2)
+def _with_newer_members(character_class: str) -> str:
+    """The class, widened by those of tiktoken's members that the JVM takes to be unassigned."""
+    unassigned = F.regexp_replace(F.lit(class_members(character_class)), r"\P{Cn}+", "")
+    [newer] = SparkSession.active().range(1, numPartitions=1).select(unassigned).first()
+    neighbours = groupby(enumerate(newer), lambda placed: ord(placed[1]) - placed[0])
+    runs = [[character for _, character in run] for _, run in neighbours]
+    ranges = "".join(f"{run[0]}-{run[-1]}" for run in runs)
+    # Java tries ranges one by one; the intersection spares all assigned characters that search.
+    return rf"[{character_class}[\p{{Cn}}&&[{ranges}]]]" if newer else character_class
+
+
 def _fold_merges(word: Column, rank_map: Column, alphabet: str) -> Column:
     """The word's token ids: its best-ranked pair is merged again and again, until none is left."""
 

@@ -4,6 +4,9 @@ import base64
 import os
 from pathlib import Path
 
+import numpy as np
+import tiktoken
+
 # The pattern that cuts a text into the pre-tokens which byte-level rank files encode one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -20,3 +23,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
     """The rank of each token in a file whose lines hold a token in base 64 and its rank."""
     entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in entries}
+
+
+def class_members(character_class: str) -> str:
+    """Every character that the class matches by tiktoken's version of Unicode, in order."""
+    every = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding(
+        "class", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    return bytes(matcher.encode_ordinary(every)).decode()

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from ledgerwake.llm import byte_bpe, queries, word_cache
+from ledgerwake.llm.vocabulary import class_members
 from tests.llm.texts import ODD_TEXTS, by_id, documents, executed_plan, prose, tiktoken_encoder
 
 
@@ -35,6 +36,19 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(
     assert [row[2] for row in rows] == [(text or "").encode() for text in texts]
 
 
+def test_every_letter_and_digit_splits_as_in_tiktoken(spark, ranks_path, encode_plainly):
+    known = class_members(r"\p{L}") + class_members(r"\p{N}")
+    beside = {chr(ord(character) + step) for character in known for step in (-1, 1)}
+    characters = sorted({*known, *beside})
+    # The apostrophe starts a token of its own only after a letter or a digit.
+    texts = ["'s ".join(characters[first::100]) for first in range(100)]
+
+    ids = by_id(byte_bpe.encode(documents(spark, texts), ranks_path), "token_ids")
+
+    assert {"\u0870", "\U00011f50", "\U00031350"} <= set(known)
+    assert ids == list(map(encode_plainly, texts))
+
+
 def test_digests_of_the_sample_need_no_shuffle(spark, sample_dir, sample_texts, encode_plainly):
     result = queries.bpe_round_trip(spark, sample_dir)
     ids = {doc_id: encode_plainly(text) for doc_id, text in sample_texts.items()}
