@@ -67,7 +67,11 @@ def apply_edits(
 
 
 class Leaves:
-    """Cuts text into leaves at the first firm boundary after ``leaf_chars``, and counts them."""
+    """Cuts text into leaves at the first firm boundary after ``leaf_chars``, and counts them.
+
+    A shorter rest stays with the leaf before it. An edited leaf therefore splits only once it has
+    doubled, and until then the tree keeps its shape and only the sums above the leaf change.
+    """
 
     def __init__(self, ranks: dict[bytes, int], leaf_chars: int):
         if leaf_chars < 1:
@@ -85,7 +89,8 @@ class Leaves:
         sizes, start = [], 0
         while start < len(text):
             boundary = _FIRM_BOUNDARY.search(text, start + self.leaf_chars)
-            end = boundary.start() if boundary else len(text)
+            leaves_enough = boundary and len(text) - boundary.start() >= self.leaf_chars
+            end = boundary.start() if leaves_enough else len(text)
             sizes.append((end - start, len(self._encode(text[start:end]))))
             start = end
         return np.array(sizes, np.int32).reshape(-1, 2)

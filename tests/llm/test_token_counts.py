@@ -63,6 +63,15 @@ def test_an_edit_encodes_only_its_neighbourhood(spark, ranks_path, encode_plainl
     assert 0 < row.reencoded_chars < 600
 
 
+def test_an_insertion_changes_only_the_sums_above_its_leaf(spark, ranks_path):
+    text = prose(1, 5000)
+    before, after = edit_rows(spark, ranks_path, [(text, []), (text, [(100, 100, prose(2, 10))])])
+
+    old, new = before.token_tree.tokens, after.token_tree.tokens
+    changed = [node for node, (was, now) in enumerate(zip(old, new, strict=True)) if was != now]
+    assert changed == [2**level for level in range(len(old).bit_length() - 1)]
+
+
 def test_awkward_edits(spark, ranks_path, encode_plainly):
     cases = [
         ("one two", None, "one two"),
