@@ -5,10 +5,13 @@ and works on all that the stage before it kept. All but the last return the colu
 ``documents`` and drop any others. Null and empty texts are neither toxic nor contaminated; they
 form one group of near duplicates, of which one stays. An empty table gives an empty result.
 
-    python corpus_pipeline.py /data/corpus /data/token-ids
+    python corpus_pipeline.py /data/corpus /data/token-ids --work-dir /data/stages
+
+A run that was stopped goes on after its last finished stage when it is given the same work folder.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,10 @@ from ledgerwake.llm.line_dedup import remove_repeated_lines
 from ledgerwake.llm.queries import encoded_with_digests, toxicity_model
 from ledgerwake.llm.simhash import drop_near_duplicates
 from ledgerwake.llm.toxicity import drop_toxic
-from ledgerwake.session import materialize, session_builder
+from ledgerwake.session import scratch_folder, session_builder
+from ledgerwake.sources.tables import Table
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,18 +68,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in shared scratch space."""
-    docs = Corpus(spark, sf_dir).documents()
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    return run_stages(spark, sf_dir, scratch_folder(spark, "stages"), STAGES)
+
+
+def run_stages(
+    spark: SparkSession, sf_dir: str, work_dir: str, stages: Sequence[Stage]
+) -> DataFrame:
+    """Apply the stages that have no finished result in ``work_dir``, and return the last result.
+
+    Each result is a Parquet table that appears whole or not at all. A work folder serves one
+    corpus folder and refuses any other; take a new one when the corpus's tables have changed.
+    """
+    docs, origin = Corpus(spark, sf_dir).documents(), {sf_dir.rstrip("/"): 1}
+    for name, stage in stages:
+        result = Table(spark, f"{work_dir}/{name}")
+        if not result.exists():
+            result.replace(stage(spark, docs, sf_dir), origin)
+        elif not result.has_reached(origin):
+            raise ValueError(f"{work_dir} holds the stages of another corpus than {sf_dir}")
+        docs = result.read()
     return docs
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn a corpus into token ids to train on.")
     parser.add_argument("corpus", help="the folder of the documents, labels and benchmark tables")
     parser.add_argument("output", help="a new folder for the result")
-    args = parser.parse_args()
-    run(session_builder("corpus pipeline").getOrCreate(), args.corpus).write.parquet(args.output)
+    parser.add_argument("--work-dir", help="where finished stages are kept for a later attempt")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or session_builder("corpus pipeline").getOrCreate()
+    work_dir = args.work_dir or scratch_folder(spark, "stages")
+    cleaned = run_stages(spark, args.corpus, work_dir, STAGES[:-1])
+    tokenize(spark, cleaned, args.corpus).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -1,10 +1,12 @@
 import hashlib
+from shutil import copytree
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerwake.llm.corpus import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
-from tests.llm.texts import awkward_documents, documents, prose
+from tests.llm.texts import awkward_documents, by_id, documents, prose
 
 ITEM = prose(1, 30)
 
@@ -43,6 +45,25 @@ def test_every_stage_s_decisions_reach_the_tokens(spark, folder, encode_plainly)
     ]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    path, work_dir, output = folder[0], str(tmp_path / "stages"), str(tmp_path / "tokens")
+    stages = corpus_pipeline.STAGES
+
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_stages(spark, path, work_dir, [*stages[:2], (stages[2][0], failing)])
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run_stages(spark, copytree(path, f"{tmp_path}/other"), work_dir, stages)
+
+    finished = [(name, failing) for name, _ in stages[:2]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, *stages[2:]])
+    corpus_pipeline.main([path, output, "--work-dir", work_dir])
+
+    assert by_id(spark.read.parquet(output), "doc_id") == [1, 2, 4, 7]
+
+
 def test_line_dedup_corrects_the_length(spark, folder):
     path, _ = folder
     docs = spark.read.parquet(f"{path}/documents.parquet")
