@@ -6,8 +6,12 @@ pair shares, keeps the pairs that reach that guaranteed minimum, and verifies th
 
 One index over the whole corpus would put every 256th fingerprint on each list. So it is sharded
 by the values at a few byte positions, in several ways, chosen so that any ``8 - d`` equal bytes
-bring a pair together in some shard. A crowded shard is cut into tiles of bounded size, and a tile
-returns a spanning forest of its links, never all its pairs. No link is lost on the way.
+bring a pair together in some shard. Shards are searched in tiles of bounded size, and a tile
+returns a spanning forest of its links, never all its pairs.
+
+A large group of near copies crowds its shards. These are first searched lot by lot, which takes
+linear work and already connects nearly all of such a group. Its members then need no comparing with
+each other; only the strays outside it meet the rest of their shard. No link is lost on the way.
 """
 
 from collections.abc import Iterator
@@ -16,7 +20,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -32,6 +36,7 @@ TILE_SIZE = 1024
 
 _HASH_SEED = 42
 _BYTES = 8
+_SHARD = ("mask", "shard")
 # A task indexes at once as many tiles as could, at worst, hold this many pairs.
 _PAIRS_AT_ONCE = 250_000
 
@@ -98,8 +103,11 @@ def fingerprint_links(
         .withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in masks))))
         .withColumn("shard", F.expr("fingerprint & mask"))
     )
-    search = partial(_search_tiles, max_distance=max_distance)
-    return _tiles(sharded, tile_size).mapInArrow(search, "one bigint, other bigint")
+    sizes = sharded.groupBy(*_SHARD).count().where(F.col("count") > tile_size)
+    crowded = materialize(sizes, "crowded-shards")
+    roomy = lookup(sharded, crowded, _SHARD, "left_anti").withColumn("tile", F.lit(0))
+    crowd = materialize(lookup(sharded, crowded, _SHARD, "inner"), "crowds")
+    return _links_in_tiles(roomy, max_distance).union(_crowd_links(crowd, max_distance, tile_size))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -112,9 +120,12 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     # Shards get a longer key once an average one would no longer fit into a tile.
     tiles = prints.count() // TILE_SIZE
     links = fingerprint_links(prints, max_distance, max(2, -(-tiles.bit_length() // 8)))
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    component = F.coalesce("component", "fingerprint")
-    return lookup(prints, roots, ["fingerprint"]).withColumn("component", component)
+    return _with_component(prints, connected_components(links))
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    named = lookup(rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
+    return named.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _shard_masks(guaranteed: int, width: int) -> list[int]:
@@ -130,19 +141,51 @@ def _shard_masks(guaranteed: int, width: int) -> list[int]:
     return masks
 
 
-def _tiles(sharded: DataFrame, tile_size: int) -> DataFrame:
-    """Each shard as one tile of ``members``, or if crowded, as a tile for each two of its lots."""
-    shard = ["mask", "shard"]
-    crowded = sharded.groupBy(*shard).count().where(F.col("count") > tile_size)
-    lots = crowded.select(*shard, F.ceil(2 * F.col("count") / tile_size).alias("lots"))
-    dealt = (
-        lookup(sharded, lots, shard)
-        .withColumn("lot", F.pmod(F.xxhash64("fingerprint"), "lots"))
-        .withColumn("partner", F.explode_outer(F.expr("array_remove(sequence(0, lots - 1), lot)")))
+def _crowd_links(crowd: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
+    """The links of the shards whose ``count`` of members exceeds a tile."""
+    in_lots = crowd.withColumn("tile", _lot(F.ceil(F.col("count") / tile_size)))
+    known = connected_components(_links_in_tiles(in_lots, max_distance))
+    members = materialize(_with_component(crowd.drop("count"), known), "crowds")
+    return _links_in_tiles(_tiles_with_strays(members, tile_size), max_distance).union(known)
+
+
+def _tiles_with_strays(members: DataFrame, tile_size: int) -> DataFrame:
+    """Deal the members to tiles in which every two meet, unless both are in their shard's core.
+
+    The core is the shard's largest ``component`` so far. Strays and core go into lots of half a
+    tile, the strays' numbered first, and each lot of strays forms a tile with every other lot.
+    """
+    groups = members.groupBy(*_SHARD, "component").count()
+    totals = groups.groupBy(*_SHARD).agg(
+        F.max(F.struct("count", "component")).alias("core"), F.sum("count").alias("size")
     )
-    tiles = dealt.groupBy(*shard, F.least("lot", "partner"), F.greatest("lot", "partner"))
-    filled = tiles.agg(F.collect_list("fingerprint").alias("members"))
-    return filled.where("size(members) > 1").select("mask", "members")
+    layout = totals.where("size > core.count").selectExpr(
+        *_SHARD,
+        "core.component as core",
+        f"ceil(2 * core.count / {tile_size}) as core_lots",
+        f"ceil(2 * (size - core.count) / {tile_size}) as stray_lots",
+    )
+    in_core, core_lots, stray_lots = map(F.expr, ("component = core", "core_lots", "stray_lots"))
+    lot = F.when(in_core, stray_lots + _lot(core_lots)).otherwise(_lot(stray_lots))
+    partners = F.sequence(F.lit(0), stray_lots - 1 + F.when(in_core, 0).otherwise(core_lots))
+    return (
+        lookup(members, layout, _SHARD, "inner")
+        .withColumn("lot", lot)
+        .withColumn("partner", F.explode(F.array_remove(partners, F.col("lot"))))
+        .withColumn("tile", F.sort_array(F.array("lot", "partner")))
+    )
+
+
+def _lot(lots: Column) -> Column:
+    """Each mask deals its own way, so that the lots under one mask tie together another's."""
+    return F.pmod(F.xxhash64("mask", "fingerprint"), lots)
+
+
+def _links_in_tiles(dealt: DataFrame, max_distance: int) -> DataFrame:
+    tiles = dealt.groupBy(*_SHARD, "tile").agg(F.collect_list("fingerprint").alias("members"))
+    filled = tiles.where("size(members) > 1").select("mask", "members")
+    search = partial(_search_tiles, max_distance=max_distance)
+    return filled.mapInArrow(search, "one bigint, other bigint")
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

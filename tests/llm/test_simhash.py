@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from ledgerwake.llm import queries
+from ledgerwake.llm import queries, simhash
 from ledgerwake.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links
 from tests.llm.texts import ODD_TEXTS, prose, rows_frame
 
@@ -77,6 +77,26 @@ def test_a_dense_group_gives_a_forest_and_not_all_its_pairs(spark):
     assert len(values) <= links.count() < 20 * len(values)
 
 
+def test_a_dense_group_costs_linear_work_and_still_meets_its_strays(spark, monkeypatch):
+    dealt, search = [], simhash._links_in_tiles
+
+    def counting(members, max_distance):
+        dealt.append(members.count())
+        return search(members, max_distance)
+
+    monkeypatch.setattr(simhash, "_links_in_tiles", counting)
+    dense = range(2**13)
+    # One stray has a single neighbour in the group, the next only that stray, and the last none.
+    near, chained, apart = 0x0F << 13, 0xFF << 13, 0x3F << 21
+    values = [*dense, near, chained, apart]
+    frame = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+
+    groups = least_reachable(values, fingerprint_links(frame, 4, tile_size=128).collect())
+
+    assert groups == {**dict.fromkeys(values, 0), apart: apart}
+    assert sum(dealt) < 20 * len(values)
+
+
 def test_exactly_the_earliest_row_of_a_group_stays(spark):
     text, other = prose(1, 2000), prose(2, 60)
     rows = [(7, text), (3, text + " more"), (None, text.upper()), (5, other), (5, other)]
