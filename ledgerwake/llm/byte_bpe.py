@@ -7,6 +7,9 @@ Joining all distinct words back to their occurrences would shuffle several times
 the common words are folded once for the whole job, and the others once for each block of
 neighbouring documents that has them. No text is shuffled, and memory is bounded by the block size.
 Python merges nothing: it finds a block's distinct words and looks the common ones up.
+
+Every step of a fold reads its whole word. So a long word is first cut at its *seams*, between two
+bytes that stand side by side in no token. No merge can cross those, and the ids stay the same.
 """
 
 import zlib
@@ -16,6 +19,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +31,7 @@ from ledgerwake.llm.word_cache import common_words, number_words, share
 from ledgerwake.llm.workers import gathered, prepare_workers
 
 BLOCK_BYTES = 12 * 1024 * 1024
+LONG_WORD_BYTES = 64
 
 # During the fold a word is a byte array in which each token is one four-byte UTF-8 character.
 # These sort by rank, and a plain string replacement carries out a merge throughout the word.
@@ -55,7 +60,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     common = share(frequent.select("word", fold(F.col("word")).alias("ids")))
 
     blocks = docs.select(F.col("doc_id").cast("bigint"), words.alias("words")).mapInArrow(
-        partial(_form_blocks, common=common), _BLOCK
+        partial(_form_blocks, common=common, seams=_seams(ranks_path)), _BLOCK
     )
     part_ids = F.concat(F.transform("other_words", lambda word: fold(word)), "common_runs")
     documents = F.inline(bind(part_ids, _assemble_documents))
@@ -169,8 +174,37 @@ def _merges(ranks_path: str) -> list[tuple[int, int, int]]:
     return merges
 
 
+@lru_cache(maxsize=4)
+def _seams(ranks_path: str) -> np.ndarray:
+    """For any two bytes, whether a word may be cut between them; never inside a character."""
+    seams = np.ones((256, 256), bool)
+    seams[:, 0x80:0xC0] = False
+    for pair in {pair for token in read_ranks(ranks_path) for pair in pairwise(token)}:
+        seams[pair] = False
+    return seams
+
+
+def _cut_long_words(texts: pa.ListArray, seams: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words in a row, with the long ones in pieces, and where each text's start."""
+    words = texts.flatten()
+    text_starts = np.append(0, np.cumsum(texts.value_lengths().to_numpy()))
+    lengths = pc.binary_length(words).to_numpy()
+    long = np.flatnonzero(lengths > LONG_WORD_BYTES)
+    pieces, added, done = [], [0], 0
+    for place in long:
+        word = words[place].as_buffer()
+        content = np.frombuffer(word, np.uint8)
+        bounds = np.flatnonzero(np.r_[True, seams[content[:-1], content[1:]], True]).astype("i4")
+        cut = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), word)
+        pieces += [words[done:place], cut.cast(words.type)]
+        added.append(added[-1] + len(cut) - 1)
+        done = place + 1
+    moved = text_starts + np.array(added)[long.searchsorted(text_starts)]
+    return pa.concat_arrays([*pieces, words[done:]]), moved
+
+
 def _form_blocks(
-    batches: Iterator[pa.RecordBatch], common: Broadcast[pa.Table]
+    batches: Iterator[pa.RecordBatch], common: Broadcast[pa.Table], seams: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """One row per block, with its documents as numbered ``parts``.
 
@@ -178,8 +212,8 @@ def _form_blocks(
     common words, whose ids are known.
     """
     for block in gathered(batches, BLOCK_BYTES):
-        numbers, common_ids, other_words = number_words(block["words"].flatten(), common.value)
-        doc_starts = np.append(0, np.cumsum(block["words"].value_lengths().to_numpy()))
+        words, doc_starts = _cut_long_words(block["words"], seams)
+        numbers, common_ids, other_words = number_words(words, common.value)
         is_other = numbers >= len(common_ids)
         others = np.flatnonzero(is_other)
         part_starts = np.unique(np.concatenate([doc_starts, others, others + 1]))[:-1]

@@ -36,6 +36,18 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(
     assert [row[2] for row in rows] == [(text or "").encode() for text in texts]
 
 
+def test_long_words_are_cut_only_where_no_merge_crosses(spark, ranks_path, encode_plainly):
+    draw = random.Random(1)
+    alphabets = ["abcdefghijklmnopqrstuvwxyzé", "ACGT", "0123456789", "日本語のテキスト", "=-*/😀"]
+    long_words = ["".join(draw.choices(letters, k=2000)) for letters in alphabets]
+    texts = ["", *long_words, None, "", " short ".join(long_words), "end"]
+    texts.append("".join(draw.choices(alphabets[0], k=300_000)))
+
+    encoded = byte_bpe.encode(documents(spark, texts).coalesce(1), ranks_path)
+
+    assert by_id(encoded, "token_ids") == [encode_plainly(text or "") for text in texts]
+
+
 def test_every_letter_and_digit_splits_as_in_tiktoken(spark, ranks_path, encode_plainly):
     known = class_members(r"\p{L}") + class_members(r"\p{N}")
     beside = {chr(ord(character) + step) for character in known for step in (-1, 1)}
