@@ -112,9 +112,13 @@ def catch_up(
 ) -> DataFrame:
     """Go all the way from a stream of messages to rebuilt, tested marts; return the test report.
 
-    The messages land inside the warehouse. A rerun lands and loads nothing twice.
+    The messages land inside the warehouse while the other zones' backlog is being loaded. A rerun
+    lands and loads nothing twice.
     """
     own_zone = LandingZone(warehouse.spark, warehouse.path("landing"))
-    land(messages, own_zone, warehouse.progress("landing")).drain()
-    zones = [own_zone, *other_zones]
-    return refresh(warehouse, zones, full_refresh=True, raise_on_failure=raise_on_failure)
+    together(
+        warehouse.spark,
+        land(messages, own_zone, warehouse.progress("landing")).drain,
+        lambda: [load_new_files(warehouse, zone) for zone in other_zones],
+    )
+    return refresh(warehouse, [own_zone], full_refresh=True, raise_on_failure=raise_on_failure)
