@@ -6,17 +6,21 @@ with lines as (
         generate_subscripts(string_split(text, chr(10)), 1) as line_no
     from documents
 ), filled as (
-    select doc_id, line_no, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) as content
+    select doc_id, line_no, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) as content,
+        len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) as n_words
     from lines
     where content != ''
-), runs as (
-    select doc_id, line_no as first_no, lead(line_no, 2) over next as last_no,
-        [content, lead(content) over next, lead(content, 2) over next] as run
+), ahead as (
+    select doc_id, list(line_no) over next as numbers, list(content) over next as contents,
+        list(n_words) over next as words, count(*) over (partition by doc_id) as n_lines
     from filled
-    window next as (partition by doc_id order by line_no)
+    window next as (partition by doc_id order by line_no rows between current row and 2 following)
+), runs as (
+    select doc_id, numbers[1] as first_no, numbers[size] as last_no, contents[1:size] as run
+    from ahead, (values (1), (2), (3)) as sizes(size)
+    where size <= len(numbers) and (size in (3, n_lines) or list_sum(words[1:size]) >= 30)
 ), repeats as (
     select * from runs
-    where last_no is not null
     qualify row_number() over (partition by run order by doc_id, first_no) > 1
 ), removed as (
     select distinct doc_id, unnest(generate_series(first_no, last_no)) as line_no, true as gone

@@ -8,6 +8,9 @@ Each matched fingerprint is then extended backwards and forwards to every run of
 around it. Matches that extend alike are grouped instead of paired, which finds the earliest copy
 even if the fingerprint's own line occurs earlier in other company. Fingerprints lie at most a
 window apart, so their extensions overlap and add up to the whole repeated run, however long.
+
+A line may be a whole paragraph, so a run of fewer lines counts too if it has ``ample_words`` words,
+or is all of its text. Such a run fills no window, and is its own fingerprint.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +21,16 @@ from ledgerwake.llm.expressions import bind
 from ledgerwake.llm.repeats import after_first, repeated
 
 MIN_LINES = 3
+AMPLE_WORDS = 30
+
 
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, ample_words: int = AMPLE_WORDS
+) -> DataFrame:
+    """Delete from ``text`` every long enough run of lines that occurred earlier.
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete from ``text`` every run of ``min_lines`` or more lines that occurred earlier.
+    A run is long enough with ``min_lines`` lines, or with ``ample_words`` words between white
+    space. A text that is too short for both goes if an earlier text consists of the same lines.
 
     Adds ``removed_lines``, their numbers from 0. Earlier means under a smaller id, or higher up in
     the same text; a run may overlap its earlier copy, so a line that is written many times in a
@@ -32,9 +41,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     all its lines becomes empty. Null ids come last. Rows that are equal in id and text are one
     document: they get the same result and are no copies of each other.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
-    picked = bind(_hashed_lines(whole_text()), lambda lines: _winnow(lines, min_lines))
+    if min(min_lines, ample_words) < 1:
+        raise ValueError("min_lines and ample_words must be positive")
+    picked = bind(
+        _hashed_lines(whole_text(), ample_words),
+        lambda lines: _fingerprints(lines, min_lines, ample_words),
+    )
     # Two selects, or the whole text would be hashed again for each of its fingerprints.
     fingerprints = docs.select(*identity(), "text").select(*IDENTITY, F.inline(picked))
     matches = repeated(fingerprints, ["fingerprint"])
@@ -53,20 +65,25 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     )
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The ``number`` and ``hash`` of each line that is not blank."""
+def _hashed_lines(text: Column, ample_words: int) -> Column:
+    """The ``number``, ``hash`` and ``words``, counted until ample, of each line that has any."""
+
+    def described(line: Column, number: Column) -> Column:
+        words = F.size(F.split(line, r"\s+", ample_words))
+        fields = number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")
+        return F.when(line != "", F.struct(*fields))
+
     trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\v")))
-    return F.array_compact(
-        F.transform(
-            trimmed,
-            lambda line, number: F.when(
-                line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
-            ),
-        )
-    )
+    return F.array_compact(F.transform(trimmed, described))
 
 
-def _window_starts(lines: Column, window: int) -> Column:
+def _fingerprints(lines: Column, window: int, ample_words: int) -> Column:
+    """Each ``fingerprint`` of a text, with the lines ``around`` it that a match may extend to."""
+    short = [_short_runs(lines, size, ample_words) for size in range(1, window)]
+    return F.flatten(F.array_compact(F.array(_winnow(lines, window), *short)))
+
+
+def _window_starts(lines: Column, window: int | Column) -> Column:
     """The positions, from 1, at which a whole window starts; null if there is none."""
     count = F.size(lines) - window + 1
     return F.when(count > 0, F.sequence(F.lit(1), count))
@@ -90,14 +107,29 @@ def _winnow(lines: Column, window: int) -> Column:
     return F.transform(picked, with_surroundings)
 
 
+def _short_runs(lines: Column, size: int, ample_words: int) -> Column:
+    """A ``fingerprint`` of each run of ``size`` lines that has ample words or is the whole text."""
+
+    def counts(run: Column) -> Column:
+        words = F.aggregate(run, F.lit(0), lambda total, line: total + line["words"])
+        return (words >= ample_words) | (F.size(lines) == size)
+
+    def fingerprinted(run: Column) -> Column:
+        return F.struct(F.xxhash64(run["hash"]).alias("fingerprint"), run.alias("around"))
+
+    runs = F.transform(_window_starts(lines, size), lambda start: F.slice(lines, start, size))
+    return F.transform(F.filter(runs, counts), fingerprinted)
+
+
 def _extensions(around: Column, window: int) -> Column:
     """Each ``run`` of hashes through a fingerprint, with its ``start`` and ``last`` line."""
+    size = F.least(F.size(around), F.lit(window))
     return F.transform(
-        _window_starts(around, window),
+        _window_starts(around, size),
         lambda start: F.struct(
-            F.slice(around, start, window)["hash"].alias("run"),
+            F.slice(around, start, size)["hash"].alias("run"),
             F.element_at(around, start)["number"].alias("start"),
-            F.element_at(around, start + window - 1)["number"].alias("last"),
+            F.element_at(around, start + size - 1)["number"].alias("last"),
         ),
     )
 

@@ -75,7 +75,7 @@ def test_line_dedup_corrects_the_length(spark, folder):
     ("name", "rows_left"),
     [
         ("toxicity", 14),
-        ("line_dedup", 14),
+        ("line_dedup", 13),
         ("simhash_near_dedup", 9),
         ("decontamination", 12),
         ("byte_bpe", 14),

@@ -56,6 +56,38 @@ def test_lines_by_hand(spark):
     assert by_id(cleaned, "text") == [left for _, left in cases]
 
 
+def test_copies_of_one_or_two_lines(spark):
+    ample, scant, half, rest = prose(1, 30), prose(2, 29), prose(3, 15), prose(4, 15)
+    first = f"{ample}\na\n{scant}\nb\n{half}\n{rest}"
+    cases = [
+        (first, first),
+        (f"c\n{ample}\nd", "c\nd"),
+        (f"e\n{half}\n\n {rest}\nf", "e\nf"),
+        (ample, ""),
+        (f"g\n{scant}\nh\n{half}", f"g\n{scant}\nh\n{half}"),
+        ("Yours\ntruly", "Yours\ntruly"),
+        ("Yours\ntruly", ""),
+        ("i\nYours\ntruly", "i\nYours\ntruly"),
+        ("Thanks", "Thanks"),
+        ("Thanks", ""),
+    ]
+    cleaned = remove_repeated_lines(documents(spark, [text for text, _ in cases]))
+    assert by_id(cleaned, "text") == [left for _, left in cases]
+
+
+@pytest.mark.parametrize("min_lines", [3, 5])
+def test_every_repeated_run_with_ample_words_is_found(spark, min_lines):
+    draw = random.Random(min_lines)
+    stock = [prose(seed, words) for seed, words in enumerate([1, 1, 2, 9, 14, 15, 16, 29, 30, 70])]
+    docs = [draw.choices(stock, k=draw.randrange(min_lines, 12)) for _ in range(40)]
+
+    def long_enough(run):
+        return len(run) >= min_lines or len(" ".join(run).split()) >= 30
+
+    cleaned = remove_repeated_lines(documents(spark, map("\n".join, docs)), min_lines)
+    assert by_id(cleaned, "text") == list(map("\n".join, without_later_runs(docs, long_enough)))
+
+
 def test_lines_of_the_sample_equal_their_sql(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
