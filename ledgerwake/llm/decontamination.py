@@ -70,19 +70,25 @@ def mark_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
     so punctuation and spacing don't matter. An item that is shorter than the window must be found
     whole and unchanged, and one that is shorter than every mask is too short to tell. A passage
-    that many items share is checked once, and stands for the least of their ids.
+    that many items share is checked once, and all of them are listed.
 
     Null and empty texts overlap nothing, and texts of any length are read whole. An item with a
     null id contaminates like any other, but is not listed. Repeated rows and null document ids
     each get their own text's result.
     """
-    findings = (
-        _overlapping_words(docs, benchmark, overlap)
+    passages = _passages(benchmark, overlap)
+    found = (
+        _overlapping_words(docs, passages, overlap)
         .groupBy(*IDENTITY)
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("items"),
-            F.size(F.collect_set("word")).alias("words"),
-        )
+        .agg(F.collect_set("item_set").alias("sets"), F.size(F.collect_set("word")).alias("words"))
+        .select(*IDENTITY, "words", F.explode("sets").alias("item_set"))
+    )
+    members = passages.select("item_set", "items").distinct()
+    findings = (
+        lookup(found, members, ["item_set"], "inner")
+        .select(*IDENTITY, "words", F.explode_outer("items").alias("item_id"))
+        .groupBy(*IDENTITY, "words")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
     return unpack(
         with_findings(docs, findings),
@@ -96,23 +102,31 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that ``mark_contamination`` finds clean, unchanged."""
-    found = _overlapping_words(docs, benchmark, overlap).groupBy(*IDENTITY).count()
+    passages = _passages(benchmark, overlap)
+    found = _overlapping_words(docs, passages, overlap).groupBy(*IDENTITY).count()
     return with_findings(docs, found).where("count is null").select("doc.*")
 
 
-def _overlapping_words(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The position of every ``word`` of a document that lies in a verified window of an item."""
-    prepare_workers(docs.sparkSession)
+def _passages(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each distinct ``seed`` and words ``expected`` around it, with the ``items`` that hold them.
+
+    Hits carry only ``item_set``, the hash of those ids, so that a document meets each set once.
+    """
+    prepare_workers(benchmark.sparkSession)
     item_seeds = _seeds(benchmark, [F.col("item_id").cast("bigint")], overlap, None)
     needed = F.least("length", F.lit(overlap.window)).alias("needed")
     passages = item_seeds.groupBy("seed", F.col("around").alias("expected"), needed)
-    items = materialize(passages.agg(F.min("item_id").alias("item_id")), "benchmark-seeds")
+    shared = passages.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return materialize(shared.withColumn("item_set", F.xxhash64("items")), "benchmark-seeds")
+
 
-    candidates = _seeds(docs, identity(), overlap, _bloom_filter(items))
-    hits = lookup(candidates, items, ["seed"], "inner")
+def _overlapping_words(docs: DataFrame, passages: DataFrame, overlap: Overlap) -> DataFrame:
+    """The position of every ``word`` of a document that lies in a verified window of a passage."""
+    candidates = _seeds(docs, identity(), overlap, _bloom_filter(passages))
+    hits = lookup(candidates, passages.drop("items"), ["seed"], "inner")
     verified = hits.withColumn("place", F.explode(_verified_places(overlap)))
     word = F.col("position") - overlap.lead + F.col("place") - 1
-    return verified.select(*IDENTITY, "item_id", word.alias("word"))
+    return verified.select(*IDENTITY, "item_set", word.alias("word"))
 
 
 def _verified_places(overlap: Overlap) -> Column:

@@ -57,10 +57,30 @@ def test_spelling_and_odd_items(spark):
     assert by_id(kept, "text") == clean
 
 
-def test_copies_of_an_item_are_not_paired_with_copies_of_a_document(spark):
+def test_all_copies_of_an_item_are_listed(spark):
     copies = [prose(1, 20)] * 300
     marked = mark_contamination(documents(spark, copies), documents(spark, copies, "item_id"))
-    assert by_id(marked, "item_ids") == [[0]] * 300
+    assert by_id(marked, "item_ids") == [list(range(300))] * 300
+
+
+def test_copies_of_an_item_are_not_paired_with_copies_of_a_document(spark):
+    docs = documents(spark, [prose(1, 20)] * 300)
+
+    def verified(copies):
+        benchmark = documents(spark, [prose(1, 20)] * copies, "item_id")
+        passages = decontamination._passages(benchmark, Overlap())
+        return decontamination._overlapping_words(docs, passages, Overlap()).count()
+
+    assert verified(300) == verified(1)
+
+
+def test_a_quote_from_a_shared_passage_lists_every_item_with_an_id(spark):
+    shared, nameless = prose(1, 60), prose(2, 20)
+    items = [(n, f"{prose(n, 9)} {shared} {prose(n + 10, 9)}") for n in (5, 6, 7)]
+    docs = documents(spark, [" ".join(shared.split()[20:35]), nameless])
+
+    marked = mark_contamination(docs, rows_frame(spark, [*items, (None, nameless)], "item_id"))
+    assert sorted(marked.drop("text").collect()) == [(0, True, [5, 6, 7], 15), (1, True, [], 20)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
