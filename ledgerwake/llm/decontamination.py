@@ -9,7 +9,7 @@ each seed carries along. Before the join, a Bloom filter of the items' seeds dro
 documents' seeds inside their task, so the shuffle grows with the overlaps and not with the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -59,7 +59,26 @@ class Overlap:
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest
+
+    @property
+    def shortest(self) -> int:
+        """How many words an item needs to be found at all."""
+        return min(map(len, self.masks))
+
+    @property
+    def short_substitutions(self) -> int:
+        """How many words may differ in an item that is shorter than the window."""
+        return min(1, self.substitutions, self.shortest - 1)
+
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        """The masks, then one for each place where a short item's first words may differ."""
+        gapped = (
+            "".join("0" if place in changed else "1" for place in range(self.shortest))
+            for changed in combinations(range(self.shortest), self.short_substitutions)
+        )
+        return (*self.masks, *(mask for mask in gapped if mask not in self.masks))
 
 
 def mark_contamination(
@@ -69,8 +88,8 @@ def mark_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
     so punctuation and spacing don't matter. An item that is shorter than the window must be found
-    whole and unchanged, and one that is shorter than every mask is too short to tell. A passage
-    that many items share is checked once, and all of them are listed.
+    whole with at most one word substituted, and one that is shorter than every mask is too short
+    to tell. A passage that many items share is checked once, and all of them are listed.
 
     Null and empty texts overlap nothing, and texts of any length are read whole. An item with a
     null id contaminates like any other, but is not listed. Repeated rows and null document ids
@@ -113,7 +132,12 @@ def _passages(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     Hits carry only ``item_set``, the hash of those ids, so that a document meets each set once.
     """
     prepare_workers(benchmark.sparkSession)
-    item_seeds = _seeds(benchmark, [F.col("item_id").cast("bigint")], overlap, None)
+    keys = [F.col("item_id").cast("bigint")]
+    short = F.size(plain_words(whole_text())) < overlap.window
+    long_seeds = _seeds(benchmark.where(~short), keys, overlap, overlap.masks)
+    short_seeds = _seeds(benchmark.where(short), keys, overlap, overlap.all_masks)
+    # A short item must be found whole, so the seeds of its first words miss none of its copies.
+    item_seeds = long_seeds.union(short_seeds.where("position = 0"))
     needed = F.least("length", F.lit(overlap.window)).alias("needed")
     passages = item_seeds.groupBy("seed", F.col("around").alias("expected"), needed)
     shared = passages.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
@@ -122,7 +146,9 @@ def _passages(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _overlapping_words(docs: DataFrame, passages: DataFrame, overlap: Overlap) -> DataFrame:
     """The position of every ``word`` of a document that lies in a verified window of a passage."""
-    candidates = _seeds(docs, identity(), overlap, _bloom_filter(passages))
+    only_long = passages.where(F.col("needed") < overlap.window).isEmpty()
+    masks = overlap.masks if only_long else overlap.all_masks
+    candidates = _seeds(docs, identity(), overlap, masks, _bloom_filter(passages))
     hits = lookup(candidates, passages.drop("items"), ["seed"], "inner")
     verified = hits.withColumn("place", F.explode(_verified_places(overlap)))
     word = F.col("position") - overlap.lead + F.col("place") - 1
@@ -132,7 +158,8 @@ def _overlapping_words(docs: DataFrame, passages: DataFrame, overlap: Overlap) -
 def _verified_places(overlap: Overlap) -> Column:
     """The places around a hit, from 1, that lie in a window with few enough substitutions."""
     needed = F.col("needed")
-    allowed = F.when(needed == overlap.window, overlap.substitutions).otherwise(0)
+    short = needed < overlap.window
+    allowed = F.when(short, overlap.short_substitutions).otherwise(overlap.substitutions)
 
     def difference(word: Column, expected: Column) -> Column:
         # Beyond the end of either text there is no word, and no window may reach there.
@@ -151,14 +178,19 @@ def _verified_places(overlap: Overlap) -> Column:
 
 
 def _seeds(
-    texts: DataFrame, keys: list[Column], overlap: Overlap, wanted: Broadcast | None
+    texts: DataFrame,
+    keys: list[Column],
+    overlap: Overlap,
+    masks: Sequence[str],
+    wanted: Broadcast | None = None,
 ) -> DataFrame:
     """Each ``seed`` with its text's keys and ``length``, its ``position`` and words ``around``."""
     hashes = F.transform(plain_words(whole_text()), lambda word: F.xxhash64(word))
     hashed = texts.select(*keys, hashes.alias("words"))
     key_types = hashed.drop("words").schema.toDDL()
     schema = f"{key_types}, seed bigint, length int, position int, around array<bigint>"
-    return hashed.mapInArrow(partial(_hash_seeds, overlap=overlap, wanted=wanted), schema)
+    hash_seeds = partial(_hash_seeds, overlap=overlap, masks=masks, wanted=wanted)
+    return hashed.mapInArrow(hash_seeds, schema)
 
 
 def _bloom_filter(items: DataFrame) -> Broadcast:
@@ -176,11 +208,14 @@ def _bloom_filter(items: DataFrame) -> Broadcast:
 
 
 def _hash_seeds(
-    batches: Iterator[pa.RecordBatch], overlap: Overlap, wanted: Broadcast | None
+    batches: Iterator[pa.RecordBatch],
+    overlap: Overlap,
+    masks: Sequence[str],
+    wanted: Broadcast | None,
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = batch["words"].flatten().to_numpy().view(np.uint64)
-        for number, mask in enumerate(overlap.masks):
+        for number, mask in enumerate(masks):
             seeds = np.full(max(len(words) - len(mask) + 1, 0), number, np.uint64)
             for offset in _selected(mask):
                 seeds = (seeds ^ words[offset : offset + len(seeds)]) * _MIXER

@@ -13,7 +13,7 @@ def plain_overlaps(doc, items):
     """The overlapping items and the number of covered words, by trying every alignment."""
     found, covered = set(), set()
     for item_id, item in enumerate(items):
-        size, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+        size, allowed = (13, 2) if len(item) >= 13 else (len(item), 1)
         for at in range(len(doc) - size + 1 if size >= 7 else 0):
             for start in range(len(item) - size + 1):
                 if sum(doc[at + n] != item[start + n] for n in range(size)) <= allowed:
@@ -47,6 +47,20 @@ def test_any_two_substitutions_are_tolerated_but_not_three(spark):
     assert by_id(marked, "contaminated") == [len(some) == 2 for some in changes]
 
 
+def test_a_short_item_tolerates_any_one_substitution_but_not_two(spark):
+    items = {size: prose(size, size) for size in range(7, 13)}
+    cases = [
+        (" ".join("x" if n in some else w for n, w in enumerate(item.split())), size, count)
+        for size, item in items.items()
+        for count in (0, 1, 2)
+        for some in combinations(range(size), count)
+    ]
+    docs = documents(spark, [text for text, _, _ in cases])
+
+    marked = mark_contamination(docs, rows_frame(spark, items.items(), "item_id"))
+    assert by_id(marked, "item_ids") == [[size] if count < 2 else [] for _, size, count in cases]
+
+
 def test_spelling_and_odd_items(spark):
     item, nameless = prose(1, 20), prose(2, 20)
     items = [(1, item), (1, item), (None, nameless), (3, None), (4, "")]
