@@ -47,7 +47,7 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """What masking secrets does to each text's token count, and how little is encoded again."""
     ranks = tokenizer_file(BYTE_RANKS)
-    counted = count_tokens(scan_secrets(Corpus(spark, data_dir).documents(), words=()), ranks)
+    counted = count_tokens(scan_secrets(Corpus(spark, data_dir).documents()), ranks)
     planned = counted.withColumns(
         {"original": F.col("n_tokens"), "edits": masking_edits(F.col("secrets"))}
     )

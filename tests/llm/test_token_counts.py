@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwake.llm import queries
-from ledgerwake.llm.secret_scan import find_secrets
+from ledgerwake.llm.corpus import Corpus
+from ledgerwake.llm.secret_scan import PASSWORD_WORDS, find_secrets, frequent_words
 from ledgerwake.llm.token_counts import apply_edits, count_tokens
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
 
@@ -89,13 +90,22 @@ def test_awkward_edits(spark, ranks_path, encode_plainly):
     ]
 
 
+def test_an_ordinary_word_of_the_corpus_is_not_masked(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ["the lighthouse keeper", "its secret is lighthouse", "token: x9$Kq2!vB7"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(queries.tokens_after_masking(spark, str(tmp_path)), "n_edits") == [0, 0, 1]
+
+
 def test_counts_of_the_sample_with_masked_secrets(spark, sample_dir, sample_texts, encode_plainly):
     rows = queries.tokens_after_masking(spark, sample_dir).collect()
+    words = dict.fromkeys(PASSWORD_WORDS + frequent_words(Corpus(spark, sample_dir).documents()))
+    word_ranks = {word: rank for rank, word in enumerate(words, 1)}
 
     assert len(rows) == len(sample_texts) and any(row.n_edits for row in rows)
     for row in rows:
         text, masks = sample_texts[row.doc_id], []
-        for _, start, end, _ in find_secrets(text, {}, 40.0):
+        for _, start, end, _ in find_secrets(text, word_ranks, 40.0):
             if masks and start < masks[-1][1]:
                 masks[-1][1] = max(masks[-1][1], end)
             else:
