@@ -11,6 +11,7 @@ A run that was stopped goes on after its last finished stage when it is given th
 """
 
 import argparse
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from ledgerwake.llm.queries import encoded_with_digests, toxicity_model
 from ledgerwake.llm.simhash import drop_near_duplicates
 from ledgerwake.llm.toxicity import drop_toxic
 from ledgerwake.session import scratch_folder, session_builder
-from ledgerwake.sources.tables import Table
+from ledgerwake.sources.files import FileSystem, escape_glob
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
@@ -76,17 +77,23 @@ def run_stages(
 ) -> DataFrame:
     """Apply the stages that have no finished result in ``work_dir``, and return the last result.
 
-    Each result is a Parquet table that appears whole or not at all. A work folder serves one
-    corpus folder and refuses any other; take a new one when the corpus's tables have changed.
+    Each attempt at a stage writes a new Parquet folder, which is finished once it has Spark's
+    ``_SUCCESS`` file, so nothing is ever overwritten. A work folder serves one corpus folder and
+    refuses any other; take a new one when the corpus's tables have changed.
     """
-    docs, origin = Corpus(spark, sf_dir).documents(), {sf_dir.rstrip("/"): 1}
+    files, origin = FileSystem(spark, work_dir), f"{work_dir}/corpus.txt"
+    if not files.exists(origin):
+        files.create_text(origin, sf_dir.rstrip("/"))
+    elif files.read_text(origin) != sf_dir.rstrip("/"):
+        raise ValueError(f"{work_dir} holds the stages of another corpus than {sf_dir}")
+    docs = Corpus(spark, sf_dir).documents()
     for name, stage in stages:
-        result = Table(spark, f"{work_dir}/{name}")
-        if not result.exists():
-            result.replace(stage(spark, docs, sf_dir), origin)
-        elif not result.has_reached(origin):
-            raise ValueError(f"{work_dir} holds the stages of another corpus than {sf_dir}")
-        docs = result.read()
+        if finished := files.paths(f"{work_dir}/{name}", "*/_SUCCESS"):
+            folder = finished[0].removesuffix("/_SUCCESS")
+        else:
+            folder = f"{work_dir}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(escape_glob(folder))
     return docs
 
 

@@ -64,6 +64,20 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_
     assert by_id(spark.read.parquet(output), "doc_id") == [1, 2, 4, 7]
 
 
+def test_only_a_parquet_folder_marked_as_a_success_is_a_finished_stage(spark, folder, tmp_path):
+    stages = [("copy", lambda spark, docs, sf_dir: docs)]
+    unfinished = tmp_path / "copy" / "stopped" / "part-0.parquet"
+    unfinished.parent.mkdir(parents=True)
+    # The broken file is made up for the test.
+    unfinished.write_text("cut off")
+
+    for _ in range(2):
+        assert corpus_pipeline.run_stages(spark, folder[0], str(tmp_path), stages).count() == 8
+
+    (marker,) = tmp_path.glob("copy/*/_SUCCESS")
+    assert spark.read.parquet(str(marker.parent)).count() == 8 and unfinished.exists()
+
+
 def test_line_dedup_corrects_the_length(spark, folder):
     path, _ = folder
     docs = spark.read.parquet(f"{path}/documents.parquet")
