@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwake.banking import TABLES
 from ledgerwake.functions.json_text import canonical_json, json_row
 from ledgerwake.functions.times import moment, to_epoch_ms
 from ledgerwake.operators.frames import union_all
@@ -66,12 +67,16 @@ def with_outcome(records: DataFrame, raw: RawLogs) -> DataFrame:
 def with_stored_copies(records: DataFrame, raw: RawLogs) -> DataFrame:
     """Add how many raw rows hold each record's ``event``; null if none does.
 
-    Only raw rows that share a record's table, op and change time have their images compared.
+    Comparing images is slow. A raw row must first share a record's table, op and change time, which
+    takes no parsing, and then its key, since a snapshot or a bulk write gives many rows one time.
     """
-    header = F.struct("table_name", "op", "source_ts_ms").alias("header")
-    sought = records.where("event is not null").select(header).distinct()
-    similar = lookup(all_tables(raw).select("*", header), sought, ["header"], "left_semi")
-    copies = similar.groupBy(_event().alias("event")).agg(F.count("*").alias("stored_copies"))
+    sought, header = records.where("event is not null"), ["table_name", "op", "source_ts_ms"]
+    simultaneous = _sharing(all_tables(raw), sought, *header)
+    similar = _sharing(simultaneous, sought, *header, _key_value())
+    # A generator of exactly one row. Catalyst would copy an ordinary expression into the join's
+    # test for null, push that down to the scan, and so work out the event of every raw row.
+    events = similar.select(F.explode(F.array(_event())).alias("event"))
+    copies = events.groupBy("event").agg(F.count("*").alias("stored_copies"))
     return lookup(records, copies, ["event"])
 
 
@@ -108,6 +113,20 @@ def _place() -> Column:
     return F.struct("origin", "msg_partition", "item_no").alias("place")
 
 
+def _sharing(rows: DataFrame, others: DataFrame, *values: Column | str) -> DataFrame:
+    """The rows whose values hash like those of one of the others. Null equals null."""
+    digest = F.xxhash64(*values).alias("digest")
+    known = others.select(digest).distinct()
+    return lookup(rows.select("*", digest), known, ["digest"], "left_semi").drop("digest")
+
+
+def _key_value() -> Column:
+    """The key in a record's image. Unlike ``row_id``, it is the same for 100, 100.0 and 1e2."""
+    image = F.try_parse_json(F.coalesce("after_json", "before_json"))
+    keys = {table.name: F.try_variant_get(image, f"$.{table.key}", "double") for table in TABLES}
+    return F.coalesce(*[F.when(F.col("table_name") == name, key) for name, key in keys.items()])
+
+
 def _event() -> Column:
     images = [canonical_json(image).alias(image) for image in ("after_json", "before_json")]
     return F.sha2(json_row("table_name", "op", "source_ts_ms", *images), 256)

@@ -109,9 +109,13 @@ def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     warehouse = export.seed_raw_tables(Warehouse.scratch(spark))
     streamed, uploaded = LandingZone.scratch(spark), LandingZone.scratch(spark)
-    land(export.message_stream(), streamed, warehouse.progress("landing")).drain()
-    for zone in (streamed, uploaded.restore(export.landing_lines())):
-        load.load_new_files(warehouse, zone)
+
+    def land_and_load() -> None:
+        land(export.message_stream(), streamed, warehouse.progress("landing")).drain()
+        load.load_new_files(warehouse, streamed)
+
+    together(spark, land_and_load, lambda: uploaded.restore(export.landing_lines()))
+    load.load_new_files(warehouse, uploaded)
     rejects = reject_places(rejected_messages(streamed), load.rejected_lines(warehouse))
     for _ in range(2):
         outcomes = repairs.replay_rejects(warehouse, rejects, export.reject_repairs())

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwake.operators.frames import literal_frame, union_all
-from ledgerwake.session import scratch_folder
+from ledgerwake.session import preferring, scratch_folder
 from ledgerwake.sources.files import FileSystem, escape_glob
 
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ESCAPED = "~~"
 _UNREADABLE_NAME = re.compile(r"(^|/)[._]|:|\._COPYING_$")
 # What uploaders leave beside their data: unfinished uploads, and hidden markers such as _SUCCESS.
@@ -136,9 +137,12 @@ class LandingZone:
         return files.selectExpr(f"{self._relative('path')} as stored_path")
 
     def _lines(self, paths: Sequence[str]) -> DataFrame:
-        lines = self.spark.read.text(
-            [escape_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True
-        )
+        # Left to itself, Spark starts a task for each path just to learn the size of its file.
+        tasks = str(4 * self.spark.sparkContext.defaultParallelism)
+        with preferring(self.spark, {_LISTING_TASKS: tasks}):
+            lines = self.spark.read.text(
+                [escape_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True
+            )
         line_order = F.struct(
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),

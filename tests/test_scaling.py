@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwake.banking import ACCOUNTS, TRANSACTIONS
+from ledgerwake.functions.json_text import canonical_json
 from ledgerwake.operators import ordered
+from ledgerwake.operators.frames import literal_frame
 from ledgerwake.operators.joins import lookup
-from ledgerwake.plans import marts, schedule
+from ledgerwake.plans import marts, repairs, schedule
 from ledgerwake.plans.dashboards import running_activity
 from ledgerwake.plans.envelopes import decode_messages
 from ledgerwake.plans.postings import posted_transactions
 from ledgerwake.plans.staging import current_state
 from ledgerwake.queries.catalog import all_queries
-from ledgerwake.sources.exports import Export
+from ledgerwake.schema import RAW_SCHEMA
+from ledgerwake.session import materialize
+from ledgerwake.sources.exports import REPAIR_SCHEMA, Export
+from ledgerwake.sources.landing import LandingZone
+from ledgerwake.streaming.landing import REJECT_SCHEMA
 from tests.comparing import assert_matches_definition
 
 
@@ -153,3 +159,72 @@ def test_messages_are_decoded_without_a_shuffle(spark, sample_dir):
     larger = Export(spark, sample_dir.replace("sf0.01", "sf0.1"))
     assert "Exchange" not in plan(decode_messages(larger.messages()))
     assert "Repartition" not in larger.message_stream()._jdf.logicalPlan().toString()
+
+
+def stored_copies(spark, stored: list[tuple[int, str]], repaired: list[tuple[int, str]]) -> list:
+    """How often each repaired event is stored. Events are made-up change times and images."""
+    raw = [{"op": "r", "source_ts_ms": time, "after_json": image} for time, image in stored]
+    lines = [f'{{"op": "r", "source_ts_ms": {time}, "after": {image}}}' for time, image in repaired]
+    offers = [
+        {"repair_id": n, "origin": "accounts/a.jsonl", "item_no": n, "new_text": line}
+        for n, line in enumerate(lines)
+    ]
+    offered = literal_frame(spark, offers, REPAIR_SCHEMA)
+    rejects = repairs.reject_places(
+        literal_frame(spark, [], REJECT_SCHEMA),
+        offered.selectExpr("origin as file_path", "item_no as line_no"),
+    )
+    records = materialize(repairs.repaired_records(rejects, offered), "repairs")
+    logs = {ACCOUNTS: materialize(literal_frame(spark, raw, RAW_SCHEMA), "raw")}
+    counted = repairs.with_stored_copies(records, logs).select("repair_id", "stored_copies")
+    return [copies for _, copies in sorted(counted.collect())]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+@pytest.mark.parametrize(("time", "key"), [(6, 1), (5, 2)])
+def test_images_of_another_time_or_key_are_not_compared_with_a_repair(
+    spark, settings, monkeypatch, time, key, broadcast_limit
+):
+    def refusing(image: str):
+        refused = F.when(F.col(image).contains("unrelated"), F.raise_error("compared in vain"))
+        return refused.otherwise(canonical_json(image))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr(repairs, "canonical_json", refusing)
+    event, other = (5, '{"account_id": 1}'), (time, f'{{"account_id": {key}, "unrelated": 1}}')
+    assert stored_copies(spark, [event, other, event], [event]) == [2]
+
+
+def test_a_repair_finds_its_copies_however_its_key_is_spelled(spark):
+    spellings = [
+        ["100", "1e2", "100.00"],
+        ['"100"', r'"\u003100"'],
+        ["0", "-0.0", "-0e0"],
+        ["9007199254740993", "9007199254740993.0"],
+        ["9007199254740992"],
+        ['{"a": 1, "b": 2}', '{"b": 2, "a": 1.0}'],
+        ['"n/a"'],
+        ["null"],
+    ]
+    images = [[f'{{"account_id": {key}}}' for key in same] for same in spellings]
+    images += [["{}", "{ }"], ['{"account_id": 7}', r'{"\u0061ccount_id": 7}'], ["[1]", "[1.0]"]]
+    stored = [(5, image) for same in images for image in same]
+    repaired = [(5, same[0]) for same in images] + [(5, '{"account_id": 100, "balance": 1}')]
+    assert stored_copies(spark, stored, repaired) == [*map(len, images), None]
+
+
+def test_many_landing_files_are_looked_up_by_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    paths = [f"{n}.jsonl" for n in range(40 * context.defaultParallelism)]
+    for path in paths:
+        (tmp_path / path).write_text("{}")
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        lines = LandingZone(spark, str(tmp_path)).read_lines(paths)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.file_path for row in lines.collect()) == sorted(paths)
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup(tmp_path.name)
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= len(paths) / 10
